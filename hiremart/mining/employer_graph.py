@@ -1,0 +1,104 @@
+"""Employers as a graph: which records are one employer, and who and what is central."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hiremart.functions.fields import ascii_lower, parse_field
+from hiremart.operators.components import connected_components
+from hiremart.operators.joins import join_lookup
+from hiremart.runtime.scratch import cached, materialize
+
+
+def company_groups(records: DataFrame) -> DataFrame:
+    """Group the ids of delivered company records that share a name or a link, also indirectly.
+
+    Names are compared without case, spaces, commas and periods. Each id is tied only to the lowest
+    id with the same name or link, so a very common name costs one edge per record.
+    """
+    companies = records.select(
+        parse_field(F.col("company_id"), "bigint").alias("company_id"),
+        F.translate(ascii_lower("name"), " ,.", "").alias("name"),
+        "link",
+    ).dropna(subset=["company_id"])
+    clue = ["kind", "text"]
+    clues = companies.unpivot("company_id", ["name", "link"], *clue).where(F.col("text") != "")
+    shared = (
+        clues.groupBy(*clue)
+        .agg(F.min("company_id").alias("lowest"), F.max("company_id").alias("highest"))
+        .where(F.col("lowest") < F.col("highest"))
+    )
+    links = join_lookup(clues, materialize(shared), clue, spread_by="company_id", how="inner")
+    return connected_components(
+        companies.select("company_id").distinct(), links.select("company_id", "lowest")
+    ).toDF("company_id", "group_id", "group_size")
+
+
+def skill_company_rank(
+    postings: DataFrame, pairs: DataFrame, double_steps: int = 5, damping: float = 0.85
+) -> DataFrame:
+    """Run ``2 * double_steps`` iterations of PageRank between companies and the skills they want.
+
+    An edge weighs as much as the company has postings with the skill, and each side starts with
+    half of the total score.
+
+    Scores alternate between the sides, so two iterations lead from the skills' scores to the
+    skills' scores. With the edges kept by company, that is one pass without moving them. The skills
+    carry two consecutive scores along, since the companies' last score stems from the earlier one.
+    """
+    company = Window.partitionBy("company_id")
+    edges = (
+        pairs.join(postings.where(F.col("company_id").isNotNull()), "job_id")
+        .groupBy("company_id", "skill_id")
+        .agg(F.count("*").alias("edge_weight"))
+        .withColumn("company_part", F.col("edge_weight") / F.sum("edge_weight").over(company))
+    )
+    with cached(edges):
+        skills = materialize(
+            edges.groupBy("skill_id").agg(
+                F.sum("edge_weight").alias("weight"), F.sum("company_part").alias("company_parts")
+            )
+        )
+        skill_base = 0.5 / max(skills.count(), 1)
+        company_base = 0.5 / max(edges.select("company_id").distinct().count(), 1)
+
+        def damped(base: float, inflow: Column) -> Column:
+            return (1 - damping) * base + damping * inflow
+
+        def sent_by_skill(score: str) -> Column:
+            return F.sum(F.col(score) * F.col("edge_weight") / F.col("weight"))
+
+        def with_scores(skills: DataFrame) -> DataFrame:
+            return join_lookup(edges, skills, ["skill_id"], spread_by="company_id", how="inner")
+
+        def double_step(skills: DataFrame, scores: Sequence[str]) -> DataFrame:
+            companies = {n: damped(company_base, sent_by_skill(n).over(company)) for n in scores}
+            returned = {n: damped(skill_base, F.sum(F.col(n) * F.col("company_part"))) for n in scores}
+            kept = {n: F.max(n) for n in ("weight", "odd", "even")}
+            return materialize(
+                with_scores(skills)
+                .withColumns(companies)
+                .groupBy("skill_id")
+                .agg(*(value.alias(name) for name, value in (kept | returned).items()))
+            )
+
+        first = damped(skill_base, company_base * F.col("company_parts"))
+        skills = skills.select("skill_id", "weight", first.alias("odd"), F.lit(skill_base).alias("even"))
+        for step in range(double_steps):
+            skills = double_step(skills, ["odd", "even"] if step else ["even"])
+        companies = materialize(
+            with_scores(skills)
+            .groupBy("company_id")
+            .agg(
+                F.sum("edge_weight").alias("weight"),
+                damped(company_base, sent_by_skill("odd")).alias("score"),
+            )
+        )
+    return (
+        companies.select(F.lit("company"), "company_id", "weight", "score")
+        .union(skills.select(F.lit("skill"), "skill_id", "weight", "even"))
+        .toDF("node_type", "node_id", "weight", "score")
+    )
