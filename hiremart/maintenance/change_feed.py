@@ -10,16 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.operators.merge import ACTION, DELETE, UPSERT, apply_change_set, latest_per_key
-from hiremart.tables import POSTINGS
+from hiremart.runtime.scratch import materialize
+from hiremart.tables import PAIRS, POSTINGS
 
 INSERT_OP, DELETE_OP = "insert", "delete"
 
 
+def as_change_set(changes: DataFrame) -> DataFrame:
+    """Label changes with what they do to the fact table."""
+    action = F.when(F.col("op") == DELETE_OP, DELETE).otherwise(UPSERT).alias(ACTION)
+    return changes.select(action, "change_id", *POSTINGS.columns)
+
+
 def net_changes(changes: DataFrame) -> DataFrame:
     """Reduce the feed to a change set for the fact table, with each deciding ``change_id``."""
-    action = F.when(F.col("op") == DELETE_OP, DELETE).otherwise(UPSERT).alias(ACTION)
-    labelled = changes.select(action, "change_id", *POSTINGS.columns)
-    return latest_per_key(labelled, POSTINGS.key, "change_id")
+    return latest_per_key(as_change_set(changes), POSTINGS.key, "change_id")
 
 
 def current_postings(postings: DataFrame, changes: DataFrame) -> DataFrame:
@@ -32,11 +37,27 @@ def distinct_inserts(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("op") == INSERT_OP).dropDuplicates(["change_id"])
 
 
-def current_pairs(pairs: DataFrame, new_pairs: DataFrame) -> DataFrame:
-    """Return every complete posting-skill pair once, whether it is stored or newly arrived."""
-    return pairs.union(new_pairs.select(*pairs.columns).dropna()).distinct()
+class Arrivals:
+    """A batch of changes and new pairs, and the part of the star schema that it touches.
+
+    Everything is narrowed down to the touched postings first, so the work that follows grows with
+    the batch and not with the warehouse.
+    """
+
+    def __init__(self, changes: DataFrame, new_pairs: DataFrame):
+        self._changes = changes
+        self._new_pairs = PAIRS.conform(new_pairs).dropna()
+        job_ids = changes.select("job_id").union(self._new_pairs.select("job_id"))
+        self._job_ids = materialize(job_ids.distinct())
+
+    def touched(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows of the postings that have a change or a new pair."""
+        return rows.join(self._job_ids, "job_id", "left_semi")
 
+    def postings_after(self, postings: DataFrame) -> DataFrame:
+        """Return the touched postings as the batch leaves them."""
+        return current_postings(self.touched(postings), self._changes)
 
-def touched_postings(changes: DataFrame, new_pairs: DataFrame) -> DataFrame:
-    """Return the ``job_id`` of every posting that has a change or a new pair."""
-    return changes.select("job_id").union(new_pairs.select("job_id").dropna()).distinct()
+    def pairs_after(self, pairs: DataFrame) -> DataFrame:
+        """Return each pair of the touched postings once, whether it is stored or new."""
+        return self.touched(pairs).unionByName(self._new_pairs).distinct()

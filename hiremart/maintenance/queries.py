@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.dates import moment
-from hiremart.maintenance import arrivals, statements
+from hiremart.maintenance import intake, statements
 from hiremart.maintenance.change_feed import current_postings, distinct_inserts
+from hiremart.operators.merge import DELETE, INSERT, UPDATE
 from hiremart.sources.datasets import read_table, read_tables, scratch_warehouse
 from hiremart.tables import NEW_PAIRS, PAIRS, POSTING_CHANGES, POSTINGS, SKILLS
 
@@ -17,7 +18,8 @@ from hiremart.tables import NEW_PAIRS, PAIRS, POSTING_CHANGES, POSTINGS, SKILLS
 def apply_posting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change feed to the stored fact and bridge tables, and return the fact table."""
     warehouse = scratch_warehouse(spark, data_dir, POSTINGS, PAIRS)
-    arrivals.apply_posting_changes(warehouse, read_table(spark, data_dir, POSTING_CHANGES))
+    with warehouse.transaction() as draft:
+        intake.apply_posting_changes(draft, read_table(spark, data_dir, POSTING_CHANGES))
     return warehouse.read(POSTINGS)
 
 
@@ -25,8 +27,8 @@ def append_job_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the new pairs of current postings and known skills; say what became of each pair."""
     new_pairs, skills = read_tables(spark, data_dir, NEW_PAIRS, SKILLS)
     postings = current_postings(*read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES))
-    warehouse = scratch_warehouse(spark, data_dir, PAIRS)
-    return arrivals.append_pairs(warehouse, new_pairs, postings, skills)
+    with scratch_warehouse(spark, data_dir, PAIRS).transaction() as draft:
+        return intake.append_pairs(draft, new_pairs, postings, skills)
 
 
 def append_with_next_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +71,25 @@ def merge_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = current_postings(*read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES))
     warehouse = scratch_warehouse(spark, data_dir, POSTINGS)
     return statements.sync_to_extract(warehouse, POSTINGS, extract)
+
+
+def merge_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the current postings that the stored fact table lacks, and change nothing else."""
+    return _merge_only(spark, data_dir, INSERT)
+
+
+def merge_update_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the stored postings their current values, without adding or removing any."""
+    return _merge_only(spark, data_dir, UPDATE)
+
+
+def merge_delete_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the stored postings that are no longer current, and change nothing else."""
+    return _merge_only(spark, data_dir, DELETE)
+
+
+def _merge_only(spark: SparkSession, data_dir: str, action: str) -> DataFrame:
+    extract = current_postings(*read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES))
+    warehouse = scratch_warehouse(spark, data_dir, POSTINGS)
+    statements.sync_to_extract(warehouse, POSTINGS, extract, [action])
+    return warehouse.read(POSTINGS)

@@ -2,16 +2,24 @@
 
 from hiremart.tables import POSTINGS
 
-LATEST_CHANGES = """
-FROM posting_changes QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY change_id DESC) = 1
-"""
 
-CURRENT_POSTINGS = f"""
-FROM fact_job_postings WHERE job_id NOT IN (SELECT job_id FROM posting_changes)
-UNION ALL
-SELECT * EXCLUDE (change_id, op, changed_at, received_at)
-FROM ({LATEST_CHANGES}) WHERE op <> 'delete'
-"""
+def overlay(postings: str, changes: str) -> str:
+    """The rows of the table ``postings`` after those of the table ``changes``."""
+    return f"""
+    FROM {postings} WHERE job_id NOT IN (SELECT job_id FROM {changes})
+    UNION ALL
+    SELECT * EXCLUDE (change_id, op, changed_at, received_at) FROM {changes}
+    QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY change_id DESC) = 1 AND op <> 'delete'
+    """
+
+
+def differing_names(columns: list[str]) -> str:
+    """The names of the columns in which the rows ``a`` and ``b`` differ, joined by commas."""
+    names = (f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in columns)
+    return f"concat_ws(',', {', '.join(names)})"
+
+
+CURRENT_POSTINGS = overlay("fact_job_postings", "posting_changes")
 
 CURRENT_PAIRS = """
 FROM bridge_job_skills
@@ -54,13 +62,6 @@ WHERE (job_posted_date < '2023-07-01') IS NOT TRUE
 GROUP BY 1, 2
 """
 
-
-def differing_names(columns: list[str]) -> str:
-    """The names of the columns in which the rows ``a`` and ``b`` differ, joined by commas."""
-    names = (f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in columns)
-    return f"concat_ws(',', {', '.join(names)})"
-
-
 SYNC_ACTIONS = f"""
 SELECT coalesce(a.job_id, b.job_id) AS job_id,
     CASE WHEN a.job_id IS NULL THEN 'INSERT' WHEN b.job_id IS NULL THEN 'DELETE'
@@ -69,3 +70,14 @@ SELECT coalesce(a.job_id, b.job_id) AS job_id,
     if(merge_action = 'UPDATE', {differing_names(POSTINGS.attributes)}, NULL) AS changed_columns
 FROM fact_job_postings a FULL JOIN ({CURRENT_POSTINGS}) b ON a.job_id = b.job_id
 """
+
+POSTINGS_WITH_NEW_ONES = f"""
+FROM fact_job_postings UNION ALL FROM ({CURRENT_POSTINGS}) ANTI JOIN fact_job_postings USING (job_id)
+"""
+
+POSTINGS_WITH_CURRENT_VALUES = f"""
+SELECT unnest(if(b.job_id IS NULL, a, b))
+FROM fact_job_postings a LEFT JOIN ({CURRENT_POSTINGS}) b ON a.job_id = b.job_id
+"""
+
+POSTINGS_STILL_CURRENT = f"FROM fact_job_postings SEMI JOIN ({CURRENT_POSTINGS}) USING (job_id)"

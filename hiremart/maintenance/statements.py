@@ -71,15 +71,21 @@ def delete_matching(draft: Draft, table: Table, keys: DataFrame) -> None:
     draft.delete(table, draft.read(table).join(keys, keys.columns, "left_semi"))
 
 
-def sync_to_extract(warehouse: Warehouse, table: Table, extract: DataFrame) -> DataFrame:
-    """Make the table equal to a full extract by inserting, updating and deleting.
+def sync_to_extract(
+    warehouse: Warehouse,
+    table: Table,
+    extract: DataFrame,
+    actions: Sequence[str] = (merge.INSERT, merge.UPDATE, merge.DELETE),
+) -> DataFrame:
+    """Make the table equal to a full extract, or with fewer ``actions`` only move it that way.
 
-    An extract with repeated or null keys is refused. Returns every key of either side with its
-    ``merge_action`` and, for an update, the names of its ``changed_columns``.
+    An extract with repeated or null keys is refused. Returns every key of either side with the
+    ``merge_action`` it calls for and, for an update, the names of its ``changed_columns``.
     """
     enforce({f"key of the extract for {table.name}": key_violations(extract, table.key)})
     with warehouse.transaction() as draft:
         comparison = merge.compare(draft.read(table), table.conform(extract), table.key)
-        draft.apply(table, merge.changes_of(comparison, table.key))
+        changes = merge.changes_of(comparison, table.key)
+        draft.apply(table, changes.where(F.col(merge.ACTION).isin(*actions)))
     changed = F.when(F.col(merge.ACTION) == merge.UPDATE, merge.differing_names(table.attributes))
     return comparison.select(*table.key, merge.ACTION, changed.alias("changed_columns"))

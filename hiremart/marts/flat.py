@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.maintenance.change_feed import Arrivals
 from hiremart.operators.constraints import enforce, unequal_sizes
 from hiremart.operators.joins import join_lookup
 from hiremart.operators.merge import change_set
-from hiremart.runtime.scratch import materialize
-from hiremart.sources.warehouse import Warehouse
+from hiremart.sources.warehouse import Draft, Warehouse
 from hiremart.tables import FLAT_MART, Star
 
 
@@ -57,16 +57,16 @@ def build_flat_mart(warehouse: Warehouse, star: Star) -> None:
         enforce({f"one row per posting in {FLAT_MART.name}": unequal_sizes(mart, star.postings)})
 
 
-def update_flat_mart(warehouse: Warehouse, star: Star, touched: DataFrame) -> None:
-    """Rebuild from ``star`` only the rows whose ``job_id`` is in ``touched``.
+def update_flat_mart(draft: Draft, star: Star, arrivals: Arrivals) -> None:
+    """Rebuild the rows of the postings that a batch touches, from ``star`` and that batch.
 
     Only rows that come out different are written, so a second run changes nothing.
     """
-    touched = materialize(touched)
-    with warehouse.transaction() as draft:
-        stored = draft.read(FLAT_MART).join(touched, "job_id", "left_semi")
-        fresh = flatten(star.restricted_to(touched))
-        draft.apply(FLAT_MART, change_set(stored, fresh, FLAT_MART.key))
+    after = star._replace(
+        postings=arrivals.postings_after(star.postings), pairs=arrivals.pairs_after(star.pairs)
+    )
+    stored = arrivals.touched(draft.read(FLAT_MART))
+    draft.apply(FLAT_MART, change_set(stored, flatten(after), FLAT_MART.key))
 
 
 def search_by_skills(mart: DataFrame, wanted: Sequence[str], unwanted_type: str) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.scoring import TIERS
-from hiremart.maintenance.change_feed import current_pairs, current_postings, touched_postings
+from hiremart.maintenance.change_feed import Arrivals, current_postings
 from hiremart.marts import flat, opportunity, skills
-from hiremart.operators.constraints import ConstraintViolation
+from hiremart.operators.constraints import ConstraintViolation, count_each
 from hiremart.operators.merge import ACTION, DELETE, INSERT
 from hiremart.quality.reports import counts_side_by_side
 from hiremart.runtime.session import run_together
@@ -21,7 +21,6 @@ from hiremart.sources.datasets import read_star, read_table, read_tables, scratc
 from hiremart.sources.warehouse import Warehouse
 from hiremart.tables import (
     FLAT_MART,
-    MART_SKILLS,
     MONTHS,
     NEW_PAIRS,
     PAIRS,
@@ -29,6 +28,7 @@ from hiremart.tables import (
     POSTINGS,
     SKILL_DEMAND,
     SKILLS,
+    SKILLS_MART,
     SNAPSHOT,
     SNAPSHOT_CHANGES,
     STAGING,
@@ -53,13 +53,10 @@ def flat_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the flat mart, then bring in the changed postings and the newly arrived skills."""
     star = read_star(spark, data_dir)
-    changes, new_pairs = read_tables(spark, data_dir, POSTING_CHANGES, NEW_PAIRS)
     warehouse = scratch_warehouse(spark, data_dir)
     flat.build_flat_mart(warehouse, star)
-    current = star._replace(
-        postings=current_postings(star.postings, changes), pairs=current_pairs(star.pairs, new_pairs)
-    )
-    flat.update_flat_mart(warehouse, current, touched_postings(changes, new_pairs))
+    with warehouse.transaction() as draft:
+        flat.update_flat_mart(draft, star, _arrivals(spark, data_dir))
     return warehouse.read(FLAT_MART)
 
 
@@ -78,6 +75,11 @@ def posting_skill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.posting_skill_rows(read_star(spark, data_dir))
 
 
+def skill_demand_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the postings per skill, month and title, without checking or publishing anything."""
+    return SKILL_DEMAND.conform(skills.skill_demand(*read_tables(spark, data_dir, POSTINGS, PAIRS)))
+
+
 def skills_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the skills mart and return its demand table.
 
@@ -85,12 +87,13 @@ def skills_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     postings, pairs, all_skills = read_tables(spark, data_dir, POSTINGS, PAIRS, SKILLS)
     warehouse = scratch_warehouse(spark, data_dir)
-    warehouse.register(MART_SKILLS, MONTHS, SKILL_DEMAND)
+    warehouse.register(*SKILLS_MART)
     try:
-        row_counts = skills.build_skills_mart(warehouse, postings, pairs, all_skills)
+        skills.build_skills_mart(warehouse, postings, pairs, all_skills)
     except ConstraintViolation as violation:
         logger.error("The skills mart was not published. %s", violation)
-        return SKILL_DEMAND.conform(skills.skill_demand(postings, pairs))
+        return skill_demand_monthly(spark, data_dir)
+    row_counts = count_each({table.name: warehouse.read(table) for table in SKILLS_MART})
     logger.info("Published the skills mart: %s", row_counts)
     return warehouse.read(SKILL_DEMAND)
 
@@ -98,16 +101,11 @@ def skills_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def skills_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the skill demand, update it from the changes and new pairs, and list changed cells."""
     postings, pairs, all_skills = read_tables(spark, data_dir, POSTINGS, PAIRS, SKILLS)
-    changes, new_pairs = read_tables(spark, data_dir, POSTING_CHANGES, NEW_PAIRS)
     warehouse = scratch_warehouse(spark, data_dir)
     warehouse.store({SKILL_DEMAND: skills.valid_demand(postings, pairs, all_skills)})
-    return skills.update_skill_demand(
-        warehouse,
-        before=(postings, pairs),
-        after=(current_postings(postings, changes), current_pairs(pairs, new_pairs)),
-        skills=all_skills,
-        touched=touched_postings(changes, new_pairs),
-    )
+    with warehouse.transaction() as draft:
+        skills.update_skill_demand(draft, postings, pairs, all_skills, _arrivals(spark, data_dir))
+    return warehouse.read(skills.DEMAND_CHANGES)
 
 
 def dim_date_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +125,12 @@ def partition_median(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def opportunity_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every posting its four advantages, its score and its tier, without publishing them."""
+    scored = opportunity.score_postings(read_table(spark, data_dir, POSTINGS))
+    return scored.drop(*POSTINGS.attributes, "median_salary_for_title")
+
+
 def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the postings that are High, Medium and Low opportunities."""
     scored = opportunity.score_postings(read_table(spark, data_dir, POSTINGS))
@@ -199,6 +203,10 @@ def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return opportunity.tier_transitions(*_scored_before_and_after(spark, data_dir), changes)
 
 
+def _arrivals(spark: SparkSession, data_dir: str) -> Arrivals:
+    return Arrivals(*read_tables(spark, data_dir, POSTING_CHANGES, NEW_PAIRS))
+
+
 def _current_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_postings(*read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES))
 

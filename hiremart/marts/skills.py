@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.functions.dates import posting_month, quarter_name, year_quarter
-from hiremart.operators.constraints import count_each
+from hiremart.maintenance.change_feed import Arrivals
 from hiremart.operators.joins import join_lookup
 from hiremart.operators.merge import ACTION, change_set
-from hiremart.runtime.scratch import materialize
 from hiremart.sources.warehouse import Draft, Warehouse
 from hiremart.tables import MART_SKILLS, MONTHS, SKILL_DEMAND, Table
 
@@ -73,7 +72,7 @@ def missing_key_values(postings: DataFrame, pairs: DataFrame) -> DataFrame:
         suspects.where(F.size("names") > 0)
         .join(pairs, "job_id", "left")
         .groupBy("job_id", "names")
-        .agg(F.count("skill_id").alias("skill_count"))
+        .agg(F.count_distinct("skill_id").alias("skill_count"))
     )
     return counted.select("job_id", F.explode("names").alias("column_name"), "skill_count").where(
         (F.col("column_name") == "job_posted_date") | (F.col("skill_count") > 0)
@@ -82,8 +81,8 @@ def missing_key_values(postings: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def build_skills_mart(
     warehouse: Warehouse, postings: DataFrame, pairs: DataFrame, skills: DataFrame | None = None
-) -> dict[str, int]:
-    """Replace the mart's tables together and return their row counts.
+) -> None:
+    """Replace the mart's tables together.
 
     If a primary or foreign key does not hold, ``ConstraintViolation`` is raised and readers keep
     the previous mart. Without ``skills`` the skill dimension is neither written nor checked.
@@ -94,37 +93,27 @@ def build_skills_mart(
     with warehouse.transaction() as draft:
         draft.replace_all(tables)
         draft.check(*tables)
-    return count_each({table.name: warehouse.read(table) for table in tables})
 
 
 def update_skill_demand(
-    warehouse: Warehouse,
-    before: tuple[DataFrame, DataFrame],
-    after: tuple[DataFrame, DataFrame],
-    skills: DataFrame,
-    touched: DataFrame,
-) -> DataFrame:
-    """Move the stored demand from the postings and pairs ``before`` to those ``after``.
-
-    The counts are additive, so only the postings in ``touched`` are counted: what they contributed
-    is taken out and what they contribute now is put in. Returns the change set of the cells.
-    """
-    touched = materialize(touched)
-
-    def contribution(postings: DataFrame, pairs: DataFrame) -> DataFrame:
-        postings, pairs = (rows.join(touched, "job_id", "left_semi") for rows in (postings, pairs))
-        return valid_demand(postings, pairs, skills)
+    draft: Draft, postings: DataFrame, pairs: DataFrame, skills: DataFrame, arrivals: Arrivals
+) -> None:
+    """Bring a batch into the stored demand, which so far counts ``postings`` and ``pairs``.
 
-    withdrawn = contribution(*before).withColumns({name: -F.col(name) for name in MEASURES})
-    with warehouse.transaction() as draft:
-        add_to_demand(draft, contribution(*after).unionByName(withdrawn))
-    return warehouse.read(DEMAND_CHANGES)
+    The counts are additive, so only the touched postings are counted: what they contributed is
+    taken out and what they contribute now is put in.
+    """
+    before = valid_demand(arrivals.touched(postings), arrivals.touched(pairs), skills)
+    after = valid_demand(arrivals.postings_after(postings), arrivals.pairs_after(pairs), skills)
+    withdrawn = before.withColumns({name: -F.col(name) for name in MEASURES})
+    add_to_demand(draft, after.unionByName(withdrawn))
 
 
 def add_to_demand(draft: Draft, increments: DataFrame) -> None:
     """Add signed counts to the stored cells. A cell whose total drops to zero is deleted.
 
-    Where the warehouse has the month dimension, months new to it are added, so its key holds.
+    The changed cells become ``DEMAND_CHANGES``. Where the warehouse has the month dimension, new
+    months are added to it, so that the foreign key holds.
     """
     stored = draft.read(SKILL_DEMAND)
     totals = (

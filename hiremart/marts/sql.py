@@ -1,6 +1,6 @@
 """What the marts must hold, as DuckDB SQL over a dataset. The tests compare with it."""
 
-from hiremart.maintenance.sql import CURRENT_PAIRS, CURRENT_POSTINGS, differing_names
+from hiremart.maintenance.sql import CURRENT_PAIRS, CURRENT_POSTINGS, differing_names, overlay
 from hiremart.tables import SKILL_DEMAND, STAGING
 
 
@@ -77,8 +77,7 @@ def change_set(stored: str, fresh: str, key: tuple[str, ...], compared: list[str
 def replayed(stored: str, *days: str) -> str:
     for day in days:
         received = f"(FROM posting_changes WHERE received_at < '{day}')"
-        postings = CURRENT_POSTINGS.replace("posting_changes", received)
-        stored = refreshed(stored, snapshot(postings, day))
+        stored = refreshed(stored, snapshot(overlay("fact_job_postings", received), day))
     return stored
 
 
@@ -127,6 +126,12 @@ POSTINGS_WITH_TITLE_MEDIAN = f"""
 SELECT job_id, job_title_short, salary_year_avg, median_salary_for_title FROM ({SCORED_POSTINGS})
 """
 
+POSTING_SCORES = f"""
+SELECT job_id, is_remote, no_degree_required, has_health_insurance, pays_above_title_median,
+    opportunity_score, opportunity_tier
+FROM ({SCORED_POSTINGS})
+"""
+
 POSTINGS_PER_TIER = f"""
 SELECT opportunity_tier, count(*) AS posting_count FROM ({SCORED_POSTINGS}) GROUP BY ALL
 """

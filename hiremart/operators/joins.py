@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.operators.sizing import fits_broadcast
 from hiremart.runtime.scratch import materialize
 
 # Every key outside the heaviest thousand holds less than a thousandth of the rows, which adaptive
@@ -20,16 +21,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Check the planner's size of ``rows`` against ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The size is measured for stored rows and only estimated for computed ones, so ``materialize``
-    a computed table before asking.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

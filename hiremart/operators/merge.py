@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.operators.ordering import top_per_group
+
 ACTION = "merge_action"
 INSERT, UPDATE, DELETE, UNCHANGED = "INSERT", "UPDATE", "DELETE", "UNCHANGED"
 # For a change that was not compared with the table: an insert or an update, whichever it takes.
@@ -18,10 +20,11 @@ UPSERT = "UPSERT"
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """Keep each key's row with the highest ``version``, reducing hot keys before the shuffle."""
-    others = [name for name in rows.columns if name not in key]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), version).alias("latest"))
-    return latest.select(*key, "latest.*")
+    """Keep each key's row with the highest ``version``; rows that tie must be copies.
+
+    A hot key is reduced before the shuffle, and unused columns are still pruned from the scan.
+    """
+    return top_per_group(rows, key, [F.desc(version)], 1).drop("place")
 
 
 def match_rows(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

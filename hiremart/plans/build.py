@@ -6,19 +6,22 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from hiremart.loading.strict import create_tables, load_strictly
 from hiremart.loading.tolerant import load_delivery
 from hiremart.marts.flat import build_flat_mart
 from hiremart.marts.opportunity import build_snapshot, refresh_snapshot
 from hiremart.marts.skills import KEY_SOURCES, build_skills_mart
+from hiremart.plans.incremental import take_in_batch
 from hiremart.sources.deliveries import read_delivery
 from hiremart.sources.warehouse import Warehouse
 from hiremart.tables import (
     FLAT_MART,
-    MART_SKILLS,
-    MONTHS,
+    PAIRS,
     POSTINGS,
     SKILL_DEMAND,
+    SKILLS_MART,
     SNAPSHOT,
     STAGING,
     Table,
@@ -87,13 +90,22 @@ REBUILD_STEPS = (
     Step("create_tables_dw", create_star_schema),
     Step("load_schema_dw", load_star_schema, (POSTINGS,)),
     Step("flat_mart", rebuild_flat_mart, (FLAT_MART,)),
-    Step("skills_mart", rebuild_skills_mart, (MART_SKILLS, MONTHS, SKILL_DEMAND)),
+    Step("skills_mart", rebuild_skills_mart, SKILLS_MART),
     Step("opportunity_mart", rebuild_opportunity_mart, (SNAPSHOT,)),
 )
 REFRESH_STEP = Step("update_opportunity_mart", refresh_opportunity_mart, (STAGING, SNAPSHOT))
 STEPS = (*REBUILD_STEPS, REFRESH_STEP)
 
 
+def intake_step(changes: DataFrame, new_pairs: DataFrame) -> Step:
+    """Return the step that takes a batch of arrivals into a built warehouse."""
+
+    def take_in_arrivals(build: Build) -> None:
+        take_in_batch(build.warehouse, changes, new_pairs, build.as_of)
+
+    return Step("take_in_batch", take_in_arrivals, (POSTINGS, PAIRS, FLAT_MART, SKILL_DEMAND, SNAPSHOT))
+
+
 def steps_named(*names: str) -> list[Step]:
     """Return the named steps in build order; an unknown name raises ``ValueError``."""
     known = [step.name for step in STEPS]

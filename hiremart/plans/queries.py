@@ -15,7 +15,7 @@ from hiremart.plans.build import REBUILD_STEPS, Build, steps_named
 from hiremart.quality.reports import marts_by_title
 from hiremart.runtime.session import run_together
 from hiremart.sources.datasets import read_star, read_table, scratch_warehouse
-from hiremart.sources.deliveries import SOURCE_FILES, dataset_delivery, to_records, write_delivery
+from hiremart.sources.deliveries import dataset_delivery, star_delivery, write_delivery
 from hiremart.sources.warehouse import Warehouse
 from hiremart.tables import (
     ARCHIVED_RUNS,
@@ -33,10 +33,9 @@ def full_build(spark: SparkSession, data_dir: str, root: str | None = None) -> D
 
     ``root`` names a lasting warehouse to build into.
     """
-    star = read_star(spark, data_dir)
-    delivery = {source: to_records(rows, source) for source, rows in zip(SOURCE_FILES, star)}
     warehouse = _open(spark, data_dir, root)
-    run = run_steps(Build(warehouse, write_delivery(spark, delivery)))
+    folder = write_delivery(spark, star_delivery(read_star(spark, data_dir)))
+    run = run_steps(Build(warehouse, folder))
     return run_entries(warehouse, run).select("step_name", "table_name", "status", "rows_affected")
 
 

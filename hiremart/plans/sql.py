@@ -15,7 +15,7 @@ WITH size AS (SELECT count(*) FROM fact_job_postings), failure AS (
         ELSE 7 END AS step
 )
 SELECT step_name, table_name, if(step = (FROM failure), 'FAILED', 'SUCCESS') AS status,
-    if(status = 'SUCCESS', table_size, NULL) AS rows_affected
+    if(step < (FROM failure), table_size, NULL) AS rows_affected
 FROM (VALUES
     (1, 'create_tables_dw', NULL, NULL),
     (2, 'load_schema_dw', 'fact_job_postings', (FROM size)),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiremart.maintenance.change_feed import current_pairs, current_postings
+from hiremart.maintenance.change_feed import current_postings
 from hiremart.marts.skills import missing_key_values
 from hiremart.operators.joins import union_all
 from hiremart.quality import reports
@@ -68,7 +68,6 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the current postings whose missing values would break the skills mart's keys."""
-    return missing_key_values(
-        current_postings(*read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES)),
-        current_pairs(*read_tables(spark, data_dir, PAIRS, NEW_PAIRS)),
-    )
+    postings = current_postings(*read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES))
+    pairs, new_pairs = read_tables(spark, data_dir, PAIRS, NEW_PAIRS)
+    return missing_key_values(postings, pairs.union(PAIRS.conform(new_pairs).distinct()))

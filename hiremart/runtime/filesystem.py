@@ -26,8 +26,8 @@ class Location:
         return self._system.exists(self._path)
 
     def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._system.getContentSummary(self._path).getLength()
+        """The bytes in this file, or in all files below this folder; 0 if it does not exist."""
+        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
 
     def names(self) -> list[str]:
         """The sorted entries of this folder; none if it does not exist."""

@@ -23,6 +23,13 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A hash join needs no sort; Spark picks it only where every partition was measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A stream looks up the files of each batch in a job, by default with one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # A build runs many short jobs. These let them share generated code and plan more quickly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

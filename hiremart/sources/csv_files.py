@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.fields import FORMATS, ascii_lower, parse_field
+from hiremart.operators.sizing import spread
 from hiremart.runtime.filesystem import Location
 from hiremart.sources.deliveries import MISSHAPEN, SourceFile
 
@@ -103,7 +104,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         lambda values: F.size(values) == F.size("header"),
     )
     cells = (
-        _split_records(files)
+        _split_records(spread(files))
         .select("file_name", F.posexplode(F.concat(F.array("header"), rows)).alias("line", "values"))
         .select("file_name", "line", F.posexplode("values").alias("position", "value"))
     )
@@ -116,7 +117,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     return cells.groupBy("file_name", (F.col("position") + 1).alias("column_position")).agg(
         F.max(F.when(in_header, value)).alias("column_name"),
         F.count_if(filled).alias("filled_values"),
-        inferred.alias("inferred_type"),
+        inferred.otherwise("string").alias("inferred_type"),
     )
 
 

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hiremart.functions.fields import format_field, is_filled, parse_field
+from hiremart.operators.sizing import spread
 from hiremart.runtime.scratch import scratch_path
 from hiremart.runtime.session import run_together
 from hiremart.sources.datasets import read_table
-from hiremart.tables import COMPANIES, PAIRS, POSTINGS, SKILLS, Table
+from hiremart.tables import COMPANIES, PAIRS, POSTINGS, SKILLS, Star, Table
 
 # Holds the text of a record that has more or fewer fields than the header; otherwise null.
 MISSHAPEN = "misshapen_record"
@@ -91,7 +92,7 @@ def read_csv(spark: SparkSession, path: str, source: SourceFile, multiline: bool
 
 def write_csv(records: DataFrame, path: str) -> None:
     """Write a folder of CSV parts that ``read_csv`` reads back exactly, empty text as null."""
-    records.write.options(
+    spread(records).write.options(
         **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(path)
 
@@ -127,14 +128,17 @@ def dataset_delivery(
     return {source: read_table(spark, data_dir, source.raw_table) for source in sources}
 
 
-def to_records(rows: DataFrame, source: SourceFile) -> DataFrame:
-    """Render typed rows as records under the file's header names; times keep whole seconds."""
-    return rows.select(
-        *(
-            format_field(F.col(name), source.table.columns[name]).alias(header)
-            for name, header in source.headers.items()
+def star_delivery(star: Star) -> Delivery:
+    """Render a star schema as the delivery that loads it; times keep whole seconds."""
+    return {
+        source: rows.select(
+            *(
+                format_field(F.col(name), source.table.columns[name]).alias(header)
+                for name, header in source.headers.items()
+            )
         )
-    )
+        for source, rows in zip(SOURCE_FILES, star)
+    }
 
 
 def typed_records(records: DataFrame, source: SourceFile, *carried: Column | str) -> DataFrame:

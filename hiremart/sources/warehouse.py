@@ -60,7 +60,7 @@ class Warehouse:
 
     def star(self) -> Star:
         """Return the four tables of the star schema as they were published at one moment."""
-        return Star(*map(self._draft().read, STAR_SCHEMA))
+        return self._draft().star()
 
     def progress(self, job: str) -> int:
         """Return the last position that an incremental job published, or -1."""
@@ -133,6 +133,9 @@ class Draft:
     def read(self, table: Table) -> DataFrame:
         return self._files.read(table, self._version(table))
 
+    def star(self) -> Star:
+        return Star(*map(self.read, STAR_SCHEMA))
+
     def create(self, *tables: Table) -> None:
         """Create the tables empty, unless they exist."""
         for table in tables:

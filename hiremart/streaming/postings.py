@@ -5,19 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hiremart.maintenance.change_feed import net_changes
+from hiremart.maintenance.change_feed import as_change_set
+from hiremart.maintenance.intake import APPLIED_CHANGES, record_as_applied, unapplied
 from hiremart.marts.opportunity import merge_scores, score_postings
 from hiremart.runtime.session import run_together
 from hiremart.sources.warehouse import Draft
 from hiremart.streaming.sink import StreamJob
-from hiremart.tables import POSTINGS, Table
-
-# A deleted posting keeps its row here, so that a late, older change cannot bring it back.
-APPLIED_CHANGES = Table(
-    "applied_changes", {"job_id": "bigint", "last_change_id": "bigint"}, key=POSTINGS.key
-)
+from hiremart.tables import POSTINGS
 
 
 def posting_upserts(changes: DataFrame) -> StreamJob:
@@ -37,14 +32,11 @@ def opportunity_refresh(changes: DataFrame, as_of: date | None = None) -> Stream
 
 def _apply_newer_changes(draft: Draft, changes: DataFrame) -> None:
     """Write the changes that are newer than what was applied, without reading the fact table."""
-    last = F.col("last_change_id")
-    newer = (
-        net_changes(changes)
-        .join(draft.read(APPLIED_CHANGES), "job_id", "left")
-        .where(last.isNull() | (F.col("change_id") > last))
-        .withColumn("last_change_id", F.col("change_id"))
-    )
+    newer = unapplied(draft, changes)
     run_together(
         draft.spark,
-        [lambda: draft.apply(POSTINGS, newer), lambda: draft.upsert(APPLIED_CHANGES, newer)],
+        [
+            lambda: draft.apply(POSTINGS, as_change_set(newer)),
+            lambda: record_as_applied(draft, newer),
+        ],
     )

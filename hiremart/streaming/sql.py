@@ -1,11 +1,11 @@
 """Where the streams must end up, as DuckDB SQL over a dataset. The tests compare with it."""
 
-from hiremart.maintenance.sql import CURRENT_PAIRS, CURRENT_POSTINGS, LATEST_CHANGES
+from hiremart.maintenance.sql import CURRENT_PAIRS, CURRENT_POSTINGS
 from hiremart.marts.sql import valid_demand
 
 POSTINGS_WITH_LAST_CHANGE = f"""
-SELECT p.*, change_id AS last_change_id
-FROM ({CURRENT_POSTINGS}) p LEFT JOIN ({LATEST_CHANGES}) USING (job_id)
+SELECT *, (SELECT max(change_id) FROM posting_changes WHERE job_id = p.job_id) AS last_change_id
+FROM ({CURRENT_POSTINGS}) p
 """
 
 CURRENT_DEMAND = valid_demand(CURRENT_POSTINGS, CURRENT_PAIRS)

@@ -48,12 +48,6 @@ class Star(NamedTuple):
     postings: DataFrame
     pairs: DataFrame
 
-    def restricted_to(self, job_ids: DataFrame) -> Star:
-        return self._replace(
-            postings=self.postings.join(job_ids, "job_id", "left_semi"),
-            pairs=self.pairs.join(job_ids, "job_id", "left_semi"),
-        )
-
 
 # The star schema.
 
@@ -167,7 +161,8 @@ SNAPSHOT_CHANGES = Table(
     "opportunity_mart.latest_changes", {"merge_action": "string", **SNAPSHOT.columns}
 )
 
-MARTS = (FLAT_MART, MART_SKILLS, MONTHS, SKILL_DEMAND, SNAPSHOT, SNAPSHOT_CHANGES)
+SKILLS_MART = (MART_SKILLS, MONTHS, SKILL_DEMAND)
+MARTS = (FLAT_MART, *SKILLS_MART, SNAPSHOT, SNAPSHOT_CHANGES)
 
 # The audit trail. ``sql_file`` names the code that a step ran.
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {
@@ -19,11 +20,18 @@ _SPARK_TYPES = {
 }
 
 
+def query_cases(*cases: tuple[Callable, str]) -> pytest.MarkDecorator:
+    """Run a test for each ``query`` and the SQL of its ``expected`` result."""
+    names = [query.__name__ for query, _ in cases]
+    return pytest.mark.parametrize(("query", "expected"), cases, ids=names)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB with a view for each table of a dataset."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
