@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.loading.tolerant import own_fault
-from hiremart.operators.constraints import any_null
+from hiremart.operators.constraints import missing_parents
 from hiremart.operators.joins import join_lookup
+from hiremart.operators.sizing import measured
 from hiremart.runtime.scratch import cached
 from hiremart.runtime.session import literal_rows, run_together
 from hiremart.sources.deliveries import SOURCE_FILES, Delivery, typed_records
@@ -106,12 +107,12 @@ def _count_records(typed: Mapping[Table, DataFrame], table: Table) -> tuple[int,
         .withColumn("key_hash", F.xxhash64(*table.key))
     )
     for parent in table.parents:
-        known = typed[parent].select(*parent.key, F.lit(True).alias("known")).distinct()
-        is_orphan = ~any_null(parent.key) & F.col("known").isNull()
+        parent_keys = typed[parent].select(*parent.key).distinct()
+        missing = measured(missing_parents(typed[table], parent_keys, parent.key))
         keys = (
-            join_lookup(keys, known, parent.key, spread_by="key_hash")
-            .withColumn("violating", F.col("violating") | is_orphan)
-            .drop("known")
+            join_lookup(keys, missing, parent.key, spread_by="key_hash")
+            .withColumn("violating", F.col("violating") | F.col("row_count").isNotNull())
+            .drop("row_count")
         )
     records, violating = keys.agg(
         F.sum("records"), F.sum(F.when(F.col("violating"), F.col("records")))

@@ -37,6 +37,11 @@ def distinct_inserts(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("op") == INSERT_OP).dropDuplicates(["change_id"])
 
 
+def distinct_pairs(pairs: DataFrame) -> DataFrame:
+    """Keep each pair once, in a shuffle that a following join on ``job_id`` can share."""
+    return pairs.repartition("job_id").distinct()
+
+
 class Arrivals:
     """A batch of changes and new pairs, and the part of the star schema that it touches.
 
@@ -46,8 +51,8 @@ class Arrivals:
 
     def __init__(self, changes: DataFrame, new_pairs: DataFrame):
         self._changes = changes
-        self._new_pairs = PAIRS.conform(new_pairs).dropna()
-        job_ids = changes.select("job_id").union(self._new_pairs.select("job_id"))
+        self._new_pairs = PAIRS.conform(new_pairs).dropna().distinct()
+        job_ids = changes.select("job_id").union(new_pairs.select("job_id"))
         self._job_ids = materialize(job_ids.distinct())
 
     def touched(self, rows: DataFrame) -> DataFrame:
@@ -60,4 +65,4 @@ class Arrivals:
 
     def pairs_after(self, pairs: DataFrame) -> DataFrame:
         """Return each pair of the touched postings once, whether it is stored or new."""
-        return self.touched(pairs).unionByName(self._new_pairs).distinct()
+        return distinct_pairs(self.touched(pairs).unionByName(self._new_pairs))

@@ -63,7 +63,7 @@ def judge_pairs(
     matched = (
         join_lookup(sent, known_skills, ["skill_id"], spread_by="job_id")
         .join(postings.select("job_id", found.alias("posting")), "job_id", "left")
-        .join(pairs.select(*PAIRS.key, found.alias("pair")), list(PAIRS.key), "left")
+        .join(pairs.select(*PAIRS.key, found.alias("pair")).distinct(), list(PAIRS.key), "left")
     )
     outcome = (
         F.when(any_null(PAIRS.key), "null_key")

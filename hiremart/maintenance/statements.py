@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hiremart.operators import merge
 from hiremart.operators.constraints import enforce, key_violations
 from hiremart.operators.ordering import Order, number_rows
+from hiremart.runtime.scratch import materialize
 from hiremart.sources.warehouse import Draft, Warehouse
 from hiremart.tables import Table
 
@@ -83,9 +84,15 @@ def sync_to_extract(
     ``merge_action`` it calls for and, for an update, the names of its ``changed_columns``.
     """
     enforce({f"key of the extract for {table.name}": key_violations(extract, table.key)})
+    action = F.col(merge.ACTION)
+    changed = F.when(action == merge.UPDATE, merge.differing_names(table.attributes))
     with warehouse.transaction() as draft:
-        comparison = merge.compare(draft.read(table), table.conform(extract), table.key)
-        changes = merge.changes_of(comparison, table.key)
-        draft.apply(table, changes.where(F.col(merge.ACTION).isin(*actions)))
-    changed = F.when(F.col(merge.ACTION) == merge.UPDATE, merge.differing_names(table.attributes))
-    return comparison.select(*table.key, merge.ACTION, changed.alias("changed_columns"))
+        stored = draft.read(table)
+        comparison = merge.compare(stored, table.conform(extract), table.key)
+        changes = materialize(
+            merge.changes_of(comparison, table.key, changed.alias("changed_columns"))
+        )
+        draft.apply(table, changes.where(action.isin(*actions)))
+    affected = changes.select(*table.key, action, "changed_columns")
+    unchanged = stored.join(affected, list(table.key), "left_anti")
+    return affected.union(unchanged.select(*table.key, F.lit(merge.UNCHANGED), F.lit(None)))

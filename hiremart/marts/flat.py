@@ -53,8 +53,9 @@ def posting_skill_rows(star: Star) -> DataFrame:
 def build_flat_mart(warehouse: Warehouse, star: Star) -> None:
     """Replace the flat mart, provided that it has as many rows as there are postings."""
     with warehouse.transaction() as draft:
-        mart = draft.replace(FLAT_MART, flatten(star))
-        enforce({f"one row per posting in {FLAT_MART.name}": unequal_sizes(mart, star.postings)})
+        draft.replace(FLAT_MART, flatten(star))
+        sizes = unequal_sizes(draft.read(FLAT_MART), star.postings)
+        enforce({f"one row per posting in {FLAT_MART.name}": sizes})
 
 
 def update_flat_mart(draft: Draft, star: Star, arrivals: Arrivals) -> None:

@@ -20,7 +20,7 @@ from hiremart.operators import merge
 from hiremart.operators.constraints import enforce, unequal_sizes
 from hiremart.operators.joins import join_lookup
 from hiremart.operators.quantiles import exact_quantiles
-from hiremart.runtime.scratch import materialize
+from hiremart.operators.sizing import measured
 from hiremart.sources.warehouse import Draft, Warehouse
 from hiremart.tables import SNAPSHOT, SNAPSHOT_CHANGES, STAGING
 
@@ -36,13 +36,9 @@ def title_medians(postings: DataFrame) -> DataFrame:
 
 
 def join_by_title(postings: DataFrame, per_title: DataFrame) -> DataFrame:
-    """Attach figures per title to the postings.
-
-    The figures are computed first. Only then is it known that they are few enough to broadcast,
-    which spares the postings a shuffle on a very uneven key.
-    """
+    """Attach figures per title, which usually are few enough to spare the postings a shuffle."""
     return join_lookup(
-        postings, materialize(per_title), ["job_title_short"], spread_by="job_id", match_nulls=True
+        postings, measured(per_title), ["job_title_short"], spread_by="job_id", match_nulls=True
     )
 
 
@@ -74,7 +70,8 @@ def refresh_snapshot(warehouse: Warehouse, postings: DataFrame, as_of: date) ->
     The result is published only if its key holds and it is as large as the staging table.
     """
     with warehouse.transaction() as draft:
-        staging = draft.replace(STAGING, score_postings(postings))
+        draft.replace(STAGING, score_postings(postings))
+        staging = draft.read(STAGING)
         merge_scores(draft, staging, as_of)
         sizes = unequal_sizes(draft.read(SNAPSHOT), staging)
         enforce(draft.rules(SNAPSHOT) | {"snapshot as large as its staging table": sizes})

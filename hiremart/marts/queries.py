@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hiremart.functions.scoring import TIERS
 from hiremart.maintenance.change_feed import Arrivals, current_postings
 from hiremart.marts import flat, opportunity, skills
-from hiremart.operators.constraints import ConstraintViolation, count_each
+from hiremart.operators.constraints import ConstraintViolation, count_each, key_violations
 from hiremart.operators.merge import ACTION, DELETE, INSERT
 from hiremart.quality.reports import counts_side_by_side
 from hiremart.runtime.session import run_together
@@ -204,7 +204,10 @@ def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> Arrivals:
-    return Arrivals(*read_tables(spark, data_dir, POSTING_CHANGES, NEW_PAIRS))
+    """Return the dataset's batch. A pair that its bridge repeats counts as having come again."""
+    changes, new_pairs, pairs = read_tables(spark, data_dir, POSTING_CHANGES, NEW_PAIRS, PAIRS)
+    repeated = key_violations(pairs, PAIRS.key)
+    return Arrivals(changes, PAIRS.conform(new_pairs).union(PAIRS.conform(repeated)))
 
 
 def _current_postings(spark: SparkSession, data_dir: str) -> DataFrame:

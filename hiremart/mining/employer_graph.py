@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hiremart.functions.fields import ascii_lower, parse_field
 from hiremart.operators.components import connected_components
 from hiremart.operators.joins import join_lookup
+from hiremart.operators.sizing import measured
 from hiremart.runtime.scratch import cached, materialize
 
 
@@ -31,7 +32,7 @@ def company_groups(records: DataFrame) -> DataFrame:
         .agg(F.min("company_id").alias("lowest"), F.max("company_id").alias("highest"))
         .where(F.col("lowest") < F.col("highest"))
     )
-    links = join_lookup(clues, materialize(shared), clue, spread_by="company_id", how="inner")
+    links = join_lookup(clues, measured(shared), clue, spread_by="company_id", how="inner")
     return connected_components(
         companies.select("company_id").distinct(), links.select("company_id", "lowest")
     ).toDF("company_id", "group_id", "group_size")

@@ -1,7 +1,9 @@
 """What the mining jobs must find, by brute force in DuckDB SQL. The tests compare with it."""
 
-SHARED_POSTINGS = """
-WITH sized AS (SELECT *, count(*) OVER (PARTITION BY skill_id) AS postings FROM bridge_job_skills)
+_PAIRS = "(SELECT DISTINCT * FROM bridge_job_skills)"
+
+SHARED_POSTINGS = f"""
+WITH sized AS (SELECT *, count(*) OVER (PARTITION BY skill_id) AS postings FROM {_PAIRS})
 SELECT a.skill_id AS skill_a, b.skill_id AS skill_b, count(*) AS postings_both,
     a.postings AS postings_a, b.postings AS postings_b
 FROM sized a JOIN sized b ON a.job_id = b.job_id AND a.skill_id < b.skill_id GROUP BY ALL
@@ -29,13 +31,13 @@ SELECT families.*, family_postings FROM families JOIN (
 ) USING (family_id)
 """
 
-FREQUENT_SKILL_SETS = """
+FREQUENT_SKILL_SETS = f"""
 WITH RECURSIVE total AS (SELECT count(DISTINCT job_id) FROM bridge_job_skills),
 held (job_id, ids) AS (
-    SELECT job_id, [skill_id] FROM bridge_job_skills
+    SELECT job_id, [skill_id] FROM {_PAIRS}
     UNION ALL
     SELECT job_id, list_append(ids, skill_id)
-    FROM held JOIN bridge_job_skills USING (job_id) WHERE skill_id > ids[-1] AND len(ids) < 5
+    FROM held JOIN {_PAIRS} USING (job_id) WHERE skill_id > ids[-1] AND len(ids) < 5
     QUALIFY count(*) OVER (PARTITION BY ids, skill_id) >= greatest(5, 0.002 * (FROM total))
 )
 SELECT array_to_string(ids, ',') AS skill_ids, len(ids)::INT AS set_size, count(*) AS postings,

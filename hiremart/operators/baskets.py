@@ -26,14 +26,14 @@ CANDIDATES_PER_CHUNK = 10_000
 
 
 class Baskets:
-    """Baskets of items, given as distinct rows of two non-null integer ids.
+    """Baskets of items, given as rows of two non-null integer ids; a repeated row counts once.
 
-    ``count`` is the number of baskets, and ``items`` lists each ``item`` with its ``baskets``.
+    ``count`` is the number of baskets, and ``items`` lists each ``item`` with its ``rows``.
     """
 
     def __init__(self, rows: DataFrame, basket: str, item: str):
         self._rows = rows.select(basket, item).toDF("basket", "item")
-        per_item = self._rows.groupBy("item").agg(F.count("*").alias("baskets"))
+        per_item = self._rows.groupBy("item").agg(F.count("*").alias("rows"))
         self.count, self.items = run_together(
             rows.sparkSession,
             [self._rows.select("basket").distinct().count, lambda: materialize(per_item)],
@@ -47,20 +47,25 @@ class Baskets:
         taken tile by tile, and a basket goes only to the tile pairs that it has items in.
         """
         item_total = self._common_items(min_count).count()
-        tiled = self._sharded(min_count).withColumn("tile", _deal("item", item_total, ITEMS_PER_TILE))
+        tile = _deal("item", item_total, ITEMS_PER_TILE)
+        tiled = self._sharded(min_count).withColumn("tile", tile)
         if item_total > ITEMS_PER_TILE:
             other_tiles = tiled.select("basket", F.col("tile").alias("other_tile")).distinct()
             tiled = tiled.join(other_tiles, "basket")
         else:
-            tiled = tiled.withColumn("other_tile", F.col("tile"))
-        return (
+            tiled = tiled.withColumn("other_tile", tile)
+        product = materialize(
             _multiply_tiles(tiled)
             .groupBy("item_a", "item_b")
             .agg(F.sum("shared").alias("baskets_both"))
             .where(F.col("baskets_both") >= min_count)
-            .join(self.items.toDF("item_a", "baskets_a"), "item_a")
-            .join(self.items.toDF("item_b", "baskets_b"), "item_b")
-            .select("item_a", "item_b", "baskets_both", "baskets_a", "baskets_b")
+        )
+        diagonal = product.where("item_a = item_b").drop("item_b")
+        return (
+            product.where("item_a < item_b")
+            .join(diagonal.toDF("item_a", "baskets_a"), "item_a")
+            .join(diagonal.toDF("item_b", "baskets_b"), "item_b")
+            .select(*product.columns, "baskets_a", "baskets_b")
         )
 
     def frequent_sets(self, min_count: int, max_size: int) -> DataFrame:
@@ -77,7 +82,7 @@ class Baskets:
         return _count_candidates(shards, candidates, max_size).where(F.col("baskets") >= min_count)
 
     def _common_items(self, min_count: int) -> DataFrame:
-        return self.items.where(F.col("baskets") >= min_count).select("item")
+        return self.items.where(F.col("rows") >= min_count).select("item")
 
     def _sharded(self, min_count: int) -> DataFrame:
         """Assign the shards, leaving out items too rare to be part of any result."""
@@ -96,7 +101,7 @@ def _multiply_tiles(tiled: DataFrame) -> DataFrame:
         low, high = np.isin(ids, item[tile == low_tile]), np.isin(ids, item[tile == high_tile])
         # Single precision is exact for counts below 2**24, far above the size of a shard.
         product = matrix[low].astype(np.float32) @ matrix[high].astype(np.float32).T
-        rows, columns = np.nonzero(np.triu(product, 1) if low_tile == high_tile else product)
+        rows, columns = np.nonzero(np.triu(product) if low_tile == high_tile else product)
         item_a, item_b = np.sort([ids[low][rows], ids[high][columns]], axis=0)
         shared = product[rows, columns].astype(np.int64)
         return pa.table({"item_a": item_a, "item_b": item_b, "shared": shared})
@@ -170,4 +175,4 @@ def _part_count(total: int, part_size: int) -> int:
 
 def _deal(column: str, total: int, part_size: int) -> Column:
     """Deal ``total`` distinct values out into parts of about ``part_size``."""
-    return F.pmod(F.xxhash64(column), F.lit(_part_count(total, part_size)))
+    return F.pmod(F.xxhash64(column), F.lit(_part_count(total, part_size))).cast("int")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hiremart.operators import kernels
 from hiremart.operators.joins import join_lookup
+from hiremart.operators.sizing import measured
 from hiremart.runtime.scratch import materialize
 
 # With Spark's default Arrow batch size, a task holds a million edges at a time.
@@ -47,7 +48,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     components = roots.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return join_lookup(roots, materialize(components), ["root"], spread_by="node").drop("root")
+    return join_lookup(roots, measured(components), ["root"], spread_by="node").drop("root")
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:

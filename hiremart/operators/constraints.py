@@ -76,5 +76,5 @@ def enforce(rules: Mapping[str, DataFrame]) -> None:
 
 def unequal_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
     """Return one violation, the difference in ``surplus``, if the row counts differ."""
-    signs = left.select(F.lit(1).alias("sign")).union(right.select(F.lit(-1)))
-    return signs.agg(F.sum("sign").alias("surplus")).where(F.col("surplus") != 0)
+    counts = left.agg(F.count("*").alias("rows")).union(right.agg(-F.count("*")))
+    return counts.agg(F.sum("rows").alias("surplus")).where(F.col("surplus") != 0)

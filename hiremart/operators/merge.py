@@ -48,28 +48,27 @@ def differing_names(columns: Sequence[str]) -> Column:
     return F.concat_ws(",", *(F.when(differs([name]), name) for name in columns))
 
 
-def merge_action(update_on: Sequence[str]) -> Column:
-    """Decide what a merge does with matched rows."""
-    return (
-        F.when(F.col("old").isNull(), INSERT)
-        .when(F.col("new").isNull(), DELETE)
-        .when(differs(update_on), UPDATE)
-        .otherwise(UNCHANGED)
-    )
-
-
 def compare(
     target: DataFrame, source: DataFrame, key: Sequence[str], update_on: Sequence[str] | None = None
 ) -> DataFrame:
     """Match the rows and add their action. ``update_on`` defaults to all columns."""
-    update_on = update_on or [name for name in target.columns if name not in key]
-    return match_rows(target, source, key).withColumn(ACTION, merge_action(update_on))
+    old, new = F.col("old"), F.col("new")
+    action = (
+        F.when(old.isNull(), INSERT)
+        .when(new.isNull(), DELETE)
+        .when(differs(update_on) if update_on else old != new, UPDATE)
+        .otherwise(UNCHANGED)
+    )
+    return match_rows(target, source, key).withColumn(ACTION, action)
 
 
-def changes_of(comparison: DataFrame, key: Sequence[str]) -> DataFrame:
+def changes_of(comparison: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
     """Reduce a comparison to its change set: old values for deletes, new ones otherwise."""
-    affected = comparison.where(F.col(ACTION) != UNCHANGED)
-    return affected.withColumn("row", F.coalesce("new", "old")).select(ACTION, *key, "row.*")
+    return (
+        comparison.where(F.col(ACTION) != UNCHANGED)
+        .withColumn("row", F.coalesce("new", "old"))
+        .select(ACTION, *key, "row.*", *extra)
+    )
 
 
 def change_set(

@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiremart.operators.sizing import fits_broadcast
+
 # A band spans values that differ by about 0.05%. The logarithm of a finite double is below 710.
 BANDS_PER_LOG_UNIT = 2048
 INFINITE_LOG = 710.0
@@ -22,13 +24,30 @@ def exact_quantiles(
     The quantile for fraction p lies at position p * (n - 1) of a group's sorted non-null values,
     interpolated linearly. Null keys form groups; a group without values gives no row.
 
-    Spark's ``percentile`` keeps all of a group's distinct values in one task's memory. Here they
-    are counted in narrow bands instead. The running total over a group's bands, whose number does
-    not grow with the rows, locates the wanted positions, and only those bands are put in order.
+    Spark's ``percentile`` keeps all of a group's distinct values in one task's memory, so it is
+    used only where the whole input is small enough to be broadcast.
+    """
+    values = rows.select(*keys, F.col(value).cast("double").alias("value")).where("value IS NOT NULL")
+    if not fits_broadcast(values):
+        return _quantiles_by_bands(values, keys, fractions)
+    quantiles = F.percentile("value", list(fractions.values()))
+    return values.groupBy(*keys).agg(
+        F.count("*").alias("value_count"),
+        F.avg("value").alias("value_mean"),
+        *(quantiles[index].alias(name) for index, name in enumerate(fractions)),
+    )
+
+
+def _quantiles_by_bands(
+    values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+) -> DataFrame:
+    """Count the values in narrow bands, and put only those in order that hold a wanted position.
+
+    A running total over a group's bands finds them, and the number of bands does not grow with
+    the number of rows.
     """
     histogram = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, F.col(value).cast("double").alias("value"))
+        values.groupBy(*keys, "value")
         .count()
         .select(F.struct(*keys).alias("group"), _band("value").alias("band"), "value", "count")
     )

@@ -1,9 +1,11 @@
-"""Decisions that depend on how large a frame is, taken without running it."""
+"""Decisions that depend on how large a frame is."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from hiremart.runtime.scratch import materialize
+
 # Compressed Parquet of this size is already worth a task of its own when it is turned into text.
 BYTES_PER_COSTLY_TASK = 256 * 2**10
 
@@ -14,14 +16,20 @@ def planned_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Check the size against ``spark.sql.autoBroadcastJoinThreshold``.
-
-    Estimates err on the large side, so ``materialize`` a computed table that is probably small.
-    """
+    """Check the planner's size against ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return planned_bytes(rows) <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Materialize an aggregate unless even its estimate fits a broadcast.
+
+    The planner assumes that grouping keeps all rows. It would shuffle the other side of a join
+    before finding out that the aggregate is tiny.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Prepare a scan for costly work per row, if it has too few splits to occupy the cores.
 

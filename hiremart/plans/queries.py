@@ -31,10 +31,11 @@ from hiremart.tables import (
 def full_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Deliver the dataset's star schema as CSV files, run all six steps and return the run's log.
 
-    ``root`` names a lasting warehouse to build into.
+    Each pair is delivered once. ``root`` names a lasting warehouse to build into.
     """
     warehouse = _open(spark, data_dir, root)
-    folder = write_delivery(spark, star_delivery(read_star(spark, data_dir)))
+    star = read_star(spark, data_dir)
+    folder = write_delivery(spark, star_delivery(star._replace(pairs=star.pairs.distinct())))
     run = run_steps(Build(warehouse, folder))
     return run_entries(warehouse, run).select("step_name", "table_name", "status", "rows_affected")
 

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A stream looks up the files of each batch in a job, by default with one task for every file.
+FILE_LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # A count that outgrows its declared type must fail the write, not wrap around.
@@ -25,8 +29,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A hash join needs no sort; Spark picks it only where every partition was measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A stream looks up the files of each batch in a job, by default with one task per file.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    **FILE_LISTING_SETTINGS,
     # A build runs many short jobs. These let them share generated code and plan more quickly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -44,6 +47,19 @@ def get_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

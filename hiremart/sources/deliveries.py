@@ -92,7 +92,7 @@ def read_csv(spark: SparkSession, path: str, source: SourceFile, multiline: bool
 
 def write_csv(records: DataFrame, path: str) -> None:
     """Write a folder of CSV parts that ``read_csv`` reads back exactly, empty text as null."""
-    spread(records).write.options(
+    records.write.options(
         **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(path)
 
@@ -125,13 +125,13 @@ def dataset_delivery(
     spark: SparkSession, data_dir: str, sources: Iterable[SourceFile] = SOURCE_FILES
 ) -> Delivery:
     """Return the delivery that a dataset holds in its ``raw_`` tables."""
-    return {source: read_table(spark, data_dir, source.raw_table) for source in sources}
+    return {source: spread(read_table(spark, data_dir, source.raw_table)) for source in sources}
 
 
 def star_delivery(star: Star) -> Delivery:
     """Render a star schema as the delivery that loads it; times keep whole seconds."""
     return {
-        source: rows.select(
+        source: spread(rows).select(
             *(
                 format_field(F.col(name), source.table.columns[name]).alias(header)
                 for name, header in source.headers.items()

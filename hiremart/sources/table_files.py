@@ -121,10 +121,11 @@ class TableFiles:
         return name
 
     def _create_namespace(self, name: str) -> None:
-        self._spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION :folder",
-            args={"folder": self._path(f"_namespaces/{name}")},
-        )
+        if not self._spark.catalog.databaseExists(name):
+            self._spark.sql(
+                f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION :folder",
+                args={"folder": self._path(f"_namespaces/{name}")},
+            )
 
     def _path(self, folder: str) -> str:
         return f"{self._root.uri}/{folder}"

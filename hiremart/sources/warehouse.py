@@ -142,10 +142,9 @@ class Draft:
             if not self.has(table):
                 self.versions[table.name] = Version()
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write the table anew, in its declared columns and types, and return what was written."""
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Write the table anew, in its declared columns and types."""
         self.versions[table.name] = self._files.write_base(table, rows)
-        return self.read(table)
 
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
         run_together(self.spark, [partial(self.replace, *entry) for entry in tables.items()])

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiremart.maintenance.change_feed import current_postings
+from hiremart.maintenance.change_feed import current_postings, distinct_pairs
 from hiremart.marts.opportunity import build_snapshot
 from hiremart.marts.skills import valid_demand
 from hiremart.runtime.scratch import scratch_path
@@ -68,7 +68,7 @@ def stream_skill_demand(spark: SparkSession, data_dir: str, waves: int = WAVES)
     postings = current_postings(*read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES))
     pairs, skills = read_tables(spark, data_dir, PAIRS, SKILLS)
     warehouse = scratch_warehouse(spark, data_dir)
-    warehouse.store({SKILL_DEMAND: valid_demand(postings, pairs, skills)})
+    warehouse.store({SKILL_DEMAND: valid_demand(postings, distinct_pairs(pairs), skills)})
     replay(warehouse, skill_demand(new_pairs, postings, pairs, skills), history, waves)
     return warehouse.read(SKILL_DEMAND)
 

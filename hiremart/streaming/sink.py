@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hiremart.runtime.scratch import temporary_copy
+from hiremart.runtime.session import FILE_LISTING_SETTINGS, default_settings
 from hiremart.sources.warehouse import Draft, Warehouse
 from hiremart.tables import Table
 
@@ -55,4 +56,5 @@ class StreamJob:
 
     def catch_up(self, warehouse: Warehouse) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.start(warehouse).awaitTermination()
+        with default_settings(warehouse.spark, FILE_LISTING_SETTINGS):
+            self.start(warehouse).awaitTermination()

@@ -1,7 +1,7 @@
 """A small dataset that is as odd as the tables may be.
 
 Everything here is made up for the tests, including the deliberately broken fields and files. It has
-nulls in every optional column, missing parents, ties, values on boundaries, and keys that hold a
+nulls in every optional column, missing parents, repeats, ties, values on boundaries, and keys that hold a
 third of the rows.
 """
 
@@ -143,7 +143,8 @@ def _pairs(random: Random, job_ids: list[int]) -> list[tuple]:
     }
     long_lists = {(job_id, skill_id) for job_id in job_ids[:6] for skill_id in range(20, 31)}
     chain = {(job_ids[20 + n], 40 + n + step) for n in range(12) for step in (0, 1)}
-    return sorted(pairs | long_lists | chain)
+    distinct = sorted(pairs | long_lists | chain)
+    return distinct + random.sample(distinct, 40)
 
 
 def _changes(random: Random) -> list[dict]:
