@@ -11,7 +11,7 @@ from hiremart.functions.dates import moment, month_start
 from hiremart.operators.ordering import page, top_per_group
 
 
-def well_paid_on_site_side_jobs(
+def well_paid_side_jobs(
     postings: DataFrame, year: int, yearly_from: float = 100_000, hourly_above: float = 50
 ) -> DataFrame:
     """Select a year's well-paid postings that are neither full-time nor known to be remote.

@@ -66,7 +66,7 @@ def repost_chains(postings: DataFrame, max_gap_days: int = 30) -> DataFrame:
     periods = (
         postings.dropna(subset=[*ADVERT, "job_posted_date"])
         .groupBy(*ADVERT, period)
-        .agg(F.min(posting).alias("first"), F.max(posting).alias("last"), F.count("*").alias("size"))
+        .agg(F.min(posting).alias("first"), F.max(posting).alias("last"), F.count("*").alias("n"))
     )
     in_time = Window.partitionBy(*ADVERT).orderBy("period")
     gap = F.col("first.posted") - F.lag("last.posted").over(in_time)
@@ -74,13 +74,13 @@ def repost_chains(postings: DataFrame, max_gap_days: int = 30) -> DataFrame:
         periods.withColumn("breaks", gap > timedelta(days=max_gap_days))
         .withColumn("chain", F.count_if("breaks").over(in_time))
         .groupBy(*ADVERT, "chain")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("size").alias("postings"))
-        .where(F.col("postings") >= 2)
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
+        .where(F.col("n") >= 2)
         .selectExpr(
             "first.job_id AS first_job_id",
             "last.job_id AS last_job_id",
             "company_id",
-            "postings",
+            "n AS postings",
             "first.posted AS first_posted",
             "last.posted AS last_posted",
         )

@@ -14,7 +14,7 @@ _RATING = ("salary_year_avg", "opportunity_score", "opportunity_tier")
 
 def strongest(scored: DataFrame, companies: DataFrame, count: int = 100) -> DataFrame:
     """List the best postings of all with their employer, which is looked up only for those."""
-    best = page(scored.select("job_id", "company_id", "job_title_short", *_RATING), _best_first(), count)
+    best = page(scored, _best_first(), count)
     return best.join(companies, "company_id", "left").select(
         "place", "job_id", "company_name", "job_title_short", *_RATING
     )

@@ -88,7 +88,7 @@ def repost_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_postings(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Select a year's well-paid postings that are neither full-time nor known to be remote."""
-    return browsing.well_paid_on_site_side_jobs(read_table(spark, data_dir, POSTINGS), year)
+    return browsing.well_paid_side_jobs(read_table(spark, data_dir, POSTINGS), year)
 
 
 def latest_month_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,9 @@ def latest_month_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return browsing.latest_month(read_table(spark, data_dir, POSTINGS))
 
 
-def postings_page(spark: SparkSession, data_dir: str, skip: int = 1000, count: int = 100) -> DataFrame:
+def postings_page(
+    spark: SparkSession, data_dir: str, skip: int = 1000, count: int = 100
+) -> DataFrame:
     """Fetch one page of the postings, newest first."""
     return browsing.newest_first(read_table(spark, data_dir, POSTINGS), skip, count)
 

@@ -17,7 +17,15 @@ from hiremart.sources.datasets import read_tables
 from hiremart.sources.deliveries import SOURCE_FILES
 from hiremart.sources.table_files import bucket_count
 from hiremart.sources.warehouse import Warehouse
-from hiremart.tables import AUDIT_LOG, MARTS, NEW_PAIRS, POSTING_CHANGES, POSTINGS, STAGING, STAR_SCHEMA
+from hiremart.tables import (
+    AUDIT_LOG,
+    MARTS,
+    NEW_PAIRS,
+    POSTING_CHANGES,
+    POSTINGS,
+    STAGING,
+    STAR_SCHEMA,
+)
 
 # The tables that SQL users and BI tools find by name.
 CATALOG_TABLES = (
@@ -51,7 +59,7 @@ def _build(options: argparse.Namespace) -> bool:
         buckets = bucket_count(spark, Location(spark, options.delivery).size())
         warehouse = Warehouse(spark, options.warehouse, buckets)
     warehouse.register(*CATALOG_TABLES)
-    build = Build(warehouse, options.delivery, options.quarantine, options.multiline, options.as_of)
+    build = Build(warehouse, options.delivery, options.quarantine, options.as_of)
     steps = steps_named(*options.step) if options.step else STEPS
     return (resume if options.resume else run_steps)(build, steps).succeeded
 
@@ -92,12 +100,6 @@ def _parser() -> argparse.ArgumentParser:
     )
     build.add_argument("--resume", action="store_true", help="skip the steps already finished")
     build.add_argument("--quarantine", action="store_true", help="set bad records aside")
-    build.add_argument(
-        "--single-line",
-        dest="multiline",
-        action="store_false",
-        help="no field holds a line break, so large files may be read in parallel",
-    )
     build.add_argument("--buckets", type=int, help="buckets per table (by the delivery's size)")
     build.set_defaults(command=_build)
 

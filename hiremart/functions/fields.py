@@ -6,6 +6,7 @@ salary and a bare year for a time. A field is therefore matched against its form
 
 from __future__ import annotations
 
+from math import inf
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -28,14 +29,17 @@ def parse_field(field: Column, sql_type: str) -> Column:
 
 
 def format_field(value: Column, sql_type: str) -> Column:
-    """Write a value so that ``parse_field`` reads it back; times keep whole seconds."""
+    """Write a value so that ``parse_field`` reads it back.
+
+    The formats have no fractions of a second, which are cut, and no NaN or infinity, left empty.
+    """
     text = value.cast("string")
     if sql_type == "timestamp_ntz":
         return F.substring_index(text, ".", 1)
     if sql_type == "double":
         # The cast writes very large and very small numbers with an exponent.
         plain = F.regexp_replace(F.format_string("%.340f", value), r"(\.[0-9]+?)0*\z", "$1")
-        return F.when(text.contains("E"), plain).otherwise(text)
+        return F.when(text.contains("E"), plain).when(F.abs(value) < inf, text)
     return text
 
 

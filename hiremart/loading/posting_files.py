@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hiremart.loading.tolerant import own_fault, quarantine_of
 from hiremart.runtime.scratch import materialize
 from hiremart.sources.csv_files import named_records, read_files
-from hiremart.sources.deliveries import MISSHAPEN, POSTING_FILE, typed_records
+from hiremart.sources.csv_tables import MISSHAPEN
+from hiremart.sources.deliveries import POSTING_FILE, typed_records
 from hiremart.sources.warehouse import Draft, Warehouse
 from hiremart.tables import POSTINGS, Table
 

@@ -57,7 +57,7 @@ def _orphan(source: SourceFile, parent_rows: Callable[[SourceFile], str]) -> str
     return " OR ".join(tests) or "false"
 
 
-def judged(source: SourceFile) -> str:
+def classified(source: SourceFile) -> str:
     """Each record's typed values and its ``outcome``."""
     columns, key = ", ".join(source.table.columns), ", ".join(source.table.key)
     return f"""
@@ -73,7 +73,7 @@ def judged(source: SourceFile) -> str:
 
 
 def loaded(source: SourceFile) -> str:
-    return f"SELECT * EXCLUDE (outcome) FROM ({judged(source)}) WHERE outcome = 'loaded'"
+    return f"SELECT * EXCLUDE (outcome) FROM ({classified(source)}) WHERE outcome = 'loaded'"
 
 
 LOADED_COMPANIES = loaded(COMPANY_FILE)
@@ -90,7 +90,7 @@ RECORD_OUTCOMES = "UNION ALL".join(
         count(*) FILTER (outcome = 'conflicting') AS conflicting_rows,
         count(*) FILTER (outcome = 'loaded') AS loaded_rows,
         count(*) FILTER (outcome = 'repeated') AS repeated_rows
-    FROM ({judged(source)})
+    FROM ({classified(source)})
     """
     for source in SOURCE_FILES
 )

@@ -86,11 +86,11 @@ def load_strictly(warehouse: Warehouse, delivery: Delivery) -> list[TableOutcome
 
 
 def outcome_report(spark: SparkSession, outcomes: Sequence[TableOutcome]) -> DataFrame:
-    return literal_rows(
-        spark,
-        [asdict(outcome) for outcome in outcomes],
-        "table_name string, load_order int, source_rows bigint, violating_rows bigint, status string",
+    columns = (
+        "table_name string, load_order int, "
+        "source_rows bigint, violating_rows bigint, status string"
     )
+    return literal_rows(spark, [asdict(outcome) for outcome in outcomes], columns)
 
 
 def _count_records(typed: Mapping[Table, DataFrame], table: Table) -> tuple[int, int]:

@@ -28,13 +28,8 @@ from hiremart.operators.constraints import any_null
 from hiremart.operators.joins import join_lookup, union_all
 from hiremart.runtime.scratch import cached, materialize
 from hiremart.runtime.session import run_together
-from hiremart.sources.deliveries import (
-    MISSHAPEN,
-    SOURCE_FILES,
-    Delivery,
-    SourceFile,
-    typed_records,
-)
+from hiremart.sources.csv_tables import MISSHAPEN
+from hiremart.sources.deliveries import SOURCE_FILES, Delivery, SourceFile, typed_records
 from hiremart.sources.warehouse import Draft, Warehouse
 from hiremart.tables import Table
 
@@ -86,12 +81,12 @@ def load_file(
     for parent in table.parents:
         screened = _mark_orphans(screened, draft.read(parent), parent.key)
     with cached(screened):
-        judged = _reject(_settle_shared_keys(screened, table), any_null(required), INCOMPLETE)
+        settled = _reject(_settle_shared_keys(screened, table), any_null(required), INCOMPLETE)
         sound = F.col("reason").isNull()
         draft.replace_all(
             {
-                table: judged.where(sound),
-                quarantine_of(source): judged.where(~sound).select("reason", "fields.*"),
+                table: settled.where(sound),
+                quarantine_of(source): settled.where(~sound).select("reason", "fields.*"),
             }
         )
 

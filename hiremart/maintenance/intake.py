@@ -53,7 +53,7 @@ def record_as_applied(draft: Draft, changes: DataFrame) -> None:
     draft.upsert(APPLIED_CHANGES, changes.withColumnRenamed("change_id", "last_change_id"))
 
 
-def judge_pairs(
+def classify_pairs(
     new_pairs: DataFrame, pairs: DataFrame, postings: DataFrame, skills: DataFrame
 ) -> DataFrame:
     """Give each distinct new pair its ``times_sent`` and the ``outcome`` of trying to append it."""
@@ -79,6 +79,6 @@ def append_pairs(
     draft: Draft, new_pairs: DataFrame, postings: DataFrame, skills: DataFrame
 ) -> DataFrame:
     """Append the new pairs that keep the bridge's keys intact, and return every pair's outcome."""
-    outcomes = materialize(judge_pairs(new_pairs, draft.read(PAIRS), postings, skills))
+    outcomes = materialize(classify_pairs(new_pairs, draft.read(PAIRS), postings, skills))
     draft.append(PAIRS, outcomes.where(F.col("outcome") == APPENDED))
     return outcomes

@@ -72,7 +72,8 @@ FROM fact_job_postings a FULL JOIN ({CURRENT_POSTINGS}) b ON a.job_id = b.job_id
 """
 
 POSTINGS_WITH_NEW_ONES = f"""
-FROM fact_job_postings UNION ALL FROM ({CURRENT_POSTINGS}) ANTI JOIN fact_job_postings USING (job_id)
+FROM fact_job_postings
+UNION ALL FROM ({CURRENT_POSTINGS}) ANTI JOIN fact_job_postings USING (job_id)
 """
 
 POSTINGS_WITH_CURRENT_VALUES = f"""

@@ -42,7 +42,7 @@ def insert_with_next_keys(
 def update_where(
     warehouse: Warehouse, table: Table, condition: Column, assignments: Mapping[str, Column]
 ) -> None:
-    """Set columns on the rows for which the condition is true, all judged on the old values."""
+    """Set columns on the rows for which the condition is true, all going by the old values."""
     refused = set(assignments) - set(table.attributes)
     if refused:
         raise ValueError(f"Not non-key columns of {table.name}: {', '.join(sorted(refused))}.")

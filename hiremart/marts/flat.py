@@ -21,10 +21,8 @@ def flatten(star: Star) -> DataFrame:
     A posting without skills gets one element of two nulls, so that exploding the array keeps it.
     Only the narrow pairs are grouped; the wide posting rows are joined once, one to one.
     """
-    skill = F.struct("skill_type", "skill_name")
-    skills_by_posting = (
-        _named_pairs(star).groupBy("job_id").agg(F.sort_array(F.collect_list(skill)).alias("skills"))
-    )
+    skills = F.sort_array(F.collect_list(F.struct("skill_type", "skill_name")))
+    skills_by_posting = _named_pairs(star).groupBy("job_id").agg(skills.alias("skills"))
     no_skill = F.expr("array(named_struct('skill_type', string(NULL), 'skill_name', string(NULL)))")
     return FLAT_MART.conform(
         _with_company(star)

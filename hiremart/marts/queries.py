@@ -43,11 +43,11 @@ REFRESH_DAYS = (date(2025, 1, 5), date(2025, 1, 10), REFRESHED_ON)
 
 
 def flat_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every posting with its company and nested skills, and read that table by name."""
+    """Publish every posting with its company and nested skills, and return that table."""
     warehouse = scratch_warehouse(spark, data_dir)
     warehouse.register(FLAT_MART)
     flat.build_flat_mart(warehouse, read_star(spark, data_dir))
-    return spark.table(FLAT_MART.name)
+    return warehouse.read(FLAT_MART)
 
 
 def flat_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,8 @@ def flat_mart_skill_search(
     unwanted_type: str = "cloud",
 ) -> DataFrame:
     """Search the published flat mart for postings with the wanted skills and none of one type."""
-    return flat.search_by_skills(flat_mart(spark, data_dir), wanted, unwanted_type)
+    flat_mart(spark, data_dir)
+    return flat.search_by_skills(spark.table(FLAT_MART.name), wanted, unwanted_type)
 
 
 def posting_skill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +148,9 @@ def opportunity_snapshot(spark: SparkSession, data_dir: str, as_of: date = BUILT
     return snapshot
 
 
-def opportunity_refresh(spark: SparkSession, data_dir: str, as_of: date = REFRESHED_ON) -> DataFrame:
+def opportunity_refresh(
+    spark: SparkSession, data_dir: str, as_of: date = REFRESHED_ON
+) -> DataFrame:
     """Build the snapshot, refresh it from the changed postings and return it."""
     warehouse = _with_snapshot(spark, data_dir)
     opportunity.refresh_snapshot(warehouse, _current_postings(spark, data_dir), as_of)
@@ -193,7 +196,7 @@ def refresh_replay(
 
 
 def refresh_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rows that a refresh would leave stale, to judge when a rebuild is due."""
+    """List the rows that a refresh would leave stale, to tell when a rebuild is due."""
     return opportunity.drift(*_scored_before_and_after(spark, data_dir))
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiremart.mining import employer_graph, skill_bundles
+from hiremart.mining import centrality, skill_bundles
+from hiremart.mining.company_groups import group_companies
 from hiremart.sources.datasets import read_table, read_tables
 from hiremart.sources.deliveries import COMPANY_FILE
 from hiremart.tables import PAIRS, POSTINGS
@@ -27,9 +28,9 @@ def frequent_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the delivered company records that belong to one employer."""
-    return employer_graph.company_groups(read_table(spark, data_dir, COMPANY_FILE.raw_table))
+    return group_companies(read_table(spark, data_dir, COMPANY_FILE.raw_table))
 
 
 def skill_company_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank skills and employers by how central they are in the graph of who asks for what."""
-    return employer_graph.skill_company_rank(*read_tables(spark, data_dir, POSTINGS, PAIRS))
+    return centrality.skill_company_rank(*read_tables(spark, data_dir, POSTINGS, PAIRS))

@@ -17,9 +17,8 @@ from hiremart.runtime.scratch import materialize
 def skill_pairs(pairs: DataFrame, min_postings: int = 5) -> DataFrame:
     """Count the postings that ask for two skills; a ``lift`` above 1 is more than chance."""
     baskets = _baskets(pairs)
-    counts = (
-        baskets.co_occurrences(min_postings)
-        .toDF("skill_a", "skill_b", "postings_both", "postings_a", "postings_b")
+    counts = baskets.co_occurrences(min_postings).toDF(
+        "skill_a", "skill_b", "postings_both", "postings_a", "postings_b"
     )
     by_chance = F.col("postings_a") * (F.col("postings_b") / max(baskets.count, 1))
     return counts.withColumn("lift", F.col("postings_both") / by_chance)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.functions.dates import moment
 from hiremart.functions.fields import ascii_lower
+from hiremart.runtime.scratch import materialize
 
 
 def skill_tokens(pairs: DataFrame) -> DataFrame:
@@ -30,6 +33,19 @@ def with_tokens(postings: DataFrame, pairs: DataFrame, categories: Sequence[str]
     )
 
 
+def split_by_date(
+    described: DataFrame, target: str, usable: Column, train_before: date
+) -> tuple[DataFrame, DataFrame]:
+    """Return the earlier postings with a usable target, to train on, and all the others."""
+    is_training = (F.col("job_posted_date") < moment(train_before)) & usable
+    examples = materialize(
+        described.select("job_id", target, "tokens", is_training.eqNullSafe(True).alias("training"))
+    )
+    return examples.where("training"), examples.where("NOT training")
+
+
 def vectorizer(max_tokens: int) -> CountVectorizer:
     """Turn ``tokens`` into 0/1 ``features`` for the commonest tokens, which bounds the model."""
-    return CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=max_tokens, binary=True)
+    return CountVectorizer(
+        inputCol="tokens", outputCol="features", vocabSize=max_tokens, binary=True
+    )

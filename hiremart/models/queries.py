@@ -17,12 +17,16 @@ from hiremart.tables import NEW_PAIRS, PAIRS, POSTING_CHANGES, POSTINGS
 TRAIN_BEFORE = date(2024, 7, 1)
 
 
-def salary_estimate(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
+def salary_estimate(
+    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
+) -> DataFrame:
     """Learn yearly pay from earlier postings and estimate it for all the others."""
     return estimate_salaries(*read_tables(spark, data_dir, POSTINGS, PAIRS), train_before)
 
 
-def title_classifier(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
+def title_classifier(
+    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
+) -> DataFrame:
     """Predict short titles, to fill the missing ones that would break the skills mart."""
     return predict_titles(*read_tables(spark, data_dir, POSTINGS, PAIRS), train_before)
 

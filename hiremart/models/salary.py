@@ -9,9 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.functions.dates import moment
-from hiremart.models.features import vectorizer, with_tokens
-from hiremart.runtime.scratch import materialize
+from hiremart.models.features import split_by_date, vectorizer, with_tokens
 
 CATEGORIES = (
     "job_title_short",
@@ -39,19 +37,15 @@ def estimate_salaries(postings: DataFrame, pairs: DataFrame, train_before: date)
     With nothing to learn from, the estimates are null.
     """
     salary = F.col("salary_year_avg")
-    is_training = (F.col("job_posted_date") < moment(train_before)) & (salary > 0)
-    described = materialize(
-        with_tokens(postings, pairs, CATEGORIES).select(
-            "job_id", salary, "tokens", is_training.eqNullSafe(True).alias("is_training")
-        )
-    )
-    training, others = described.where("is_training"), described.where("NOT is_training")
+    described = with_tokens(postings, pairs, CATEGORIES)
+    training, others = split_by_date(described, "salary_year_avg", salary > 0, train_before)
     size = training.count()
     if size:
         regression = LinearRegression(
             solver="normal", standardization=False, regParam=RIDGE_POSTINGS / size
         )
         labelled = training.withColumn("label", F.log(F.least(salary, F.lit(MAX_SALARY))))
-        others = Pipeline(stages=[vectorizer(MAX_TOKENS), regression]).fit(labelled).transform(others)
+        model = Pipeline(stages=[vectorizer(MAX_TOKENS), regression])
+        others = model.fit(labelled).transform(others)
     estimate = F.exp("prediction") if size else F.lit(None).cast("double")
     return others.select("job_id", salary, estimate.alias("estimated_salary"))

@@ -25,4 +25,5 @@ def segment_postings(
         k_means = KMeans(k=segments, maxIter=iterations, seed=seed, predictionCol="segment")
         model = Pipeline(stages=[vectorizer(MAX_SKILLS), k_means]).fit(described)
         clustered = model.transform(described)
-    return clustered.select("job_id", F.size("tokens").cast("bigint").alias("skill_count"), "segment")
+    skill_count = F.size("tokens").cast("bigint").alias("skill_count")
+    return clustered.select("job_id", skill_count, "segment")

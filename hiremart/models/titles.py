@@ -10,9 +10,7 @@ from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.functions.dates import moment
-from hiremart.models.features import vectorizer, with_tokens
-from hiremart.runtime.scratch import materialize
+from hiremart.models.features import split_by_date, vectorizer, with_tokens
 
 # The model has one weight per title and token.
 MAX_TITLES = 256
@@ -26,13 +24,8 @@ def predict_titles(postings: DataFrame, pairs: DataFrame, train_before: date) ->
     With nothing to learn from, the predictions are null.
     """
     title = F.col("job_title_short")
-    is_training = (F.col("job_posted_date") < moment(train_before)) & title.isNotNull()
-    described = materialize(
-        with_tokens(postings, pairs).select(
-            "job_id", title, "tokens", is_training.eqNullSafe(True).alias("is_training")
-        )
-    )
-    training, others = described.where("is_training"), described.where("NOT is_training")
+    described = with_tokens(postings, pairs)
+    training, others = split_by_date(described, "job_title_short", title.isNotNull(), train_before)
     commonest = training.groupBy(title).count().orderBy(F.desc("count"), title).head(MAX_TITLES)
     titles = [row.job_title_short for row in commonest]
     predicted = F.lit(None).cast("string")

@@ -106,11 +106,11 @@ def _multiply_tiles(tiled: DataFrame) -> DataFrame:
         shared = product[rows, columns].astype(np.int64)
         return pa.table({"item_a": item_a, "item_b": item_b, "shared": shared})
 
-    tiles = {"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")}
     return (
-        tiled.withColumns(tiles)
+        tiled.withColumn("low_tile", F.least("tile", "other_tile"))
+        .withColumn("high_tile", F.greatest("tile", "other_tile"))
         .drop("other_tile")
-        .groupBy("shard", *tiles)
+        .groupBy("shard", "low_tile", "high_tile")
         .applyInArrow(multiply, "item_a bigint, item_b bigint, shared bigint")
     )
 
@@ -122,7 +122,8 @@ def _bitmaps(sharded: DataFrame) -> DataFrame:
         ids, matrix = kernels.incidence(shard["basket"].to_numpy(), shard["item"].to_numpy())
         return pa.table({"size": [matrix.shape[1]], "ids": [ids], "packed": [kernels.pack(matrix)]})
 
-    return sharded.groupBy("shard").applyInArrow(pack, "size bigint, ids array<bigint>, packed binary")
+    columns = "size bigint, ids array<bigint>, packed binary"
+    return sharded.groupBy("shard").applyInArrow(pack, columns)
 
 
 def _nominate(shards: DataFrame, min_count: int, baskets: int, max_size: int) -> DataFrame:

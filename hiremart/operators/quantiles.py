@@ -27,7 +27,7 @@ def exact_quantiles(
     Spark's ``percentile`` keeps all of a group's distinct values in one task's memory, so it is
     used only where the whole input is small enough to be broadcast.
     """
-    values = rows.select(*keys, F.col(value).cast("double").alias("value")).where("value IS NOT NULL")
+    values = rows.selectExpr(*keys, f"CAST({value} AS double) AS value").where("value IS NOT NULL")
     if not fits_broadcast(values):
         return _quantiles_by_bands(values, keys, fractions)
     quantiles = F.percentile("value", list(fractions.values()))

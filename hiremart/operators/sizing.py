@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 from hiremart.runtime.scratch import materialize
 
@@ -11,14 +12,17 @@ BYTES_PER_COSTLY_TASK = 256 * 2**10
 
 
 def planned_bytes(rows: DataFrame) -> int:
-    """The planner's size of ``rows``: measured for stored rows, only estimated for computed ones."""
+    """The planner's size of ``rows``: measured for stored rows, estimated for computed ones."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Check the planner's size against ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return planned_bytes(rows) <= limit
+    return planned_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+
+
+def bytes_per_scan_task(spark: SparkSession) -> int:
+    return _settings(spark).filesMaxPartitionBytes()
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -40,3 +44,8 @@ def spread(rows: DataFrame) -> DataFrame:
     if wanted > 1 and rows.rdd.getNumPartitions() * 2 <= wanted:
         return rows.repartition(wanted)
     return rows
+
+
+def _settings(spark: SparkSession) -> JavaObject:
+    """The session's SQL settings, with sizes such as ``10m`` already turned into numbers."""
+    return spark._jsparkSession.sessionState().conf()

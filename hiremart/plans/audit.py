@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.plans.build import STEPS, Build, Step
+from hiremart.runtime.scratch import scratch_scope
 from hiremart.runtime.session import literal_rows, run_together
 from hiremart.sources.warehouse import Warehouse
 from hiremart.tables import AUDIT_LOG, Table
@@ -41,7 +42,8 @@ def run_steps(build: Build, steps: Sequence[Step] = STEPS) -> Run:
     for step in steps:
         record = partial(_record, build.warehouse, run_id, step, started_at=_utc_now())
         try:
-            step.job(build)
+            with scratch_scope(build.warehouse.spark):
+                step.job(build)
         except Exception as error:
             logger.error("Step %s of run %s failed: %s", step.name, run_id, error)
             record(error=error)

@@ -34,14 +34,12 @@ class Build:
 
     ``delivery`` is the folder of CSV files, which only the load needs. With ``quarantine``, records
     that the star schema or the marts cannot take are set aside instead of failing the build.
-    ``multiline`` is explained at ``read_csv``. ``as_of`` is fixed once, so that a build which runs
-    past midnight stamps a single date.
+    ``as_of`` is fixed once, so that a build which runs past midnight stamps a single date.
     """
 
     warehouse: Warehouse
     delivery: str | None = None
     quarantine: bool = False
-    multiline: bool = True
     as_of: date = field(default_factory=date.today)
 
 
@@ -61,7 +59,7 @@ def create_star_schema(build: Build) -> None:
 def load_star_schema(build: Build) -> None:
     if build.delivery is None:
         raise ValueError("The load needs the folder of a delivery.")
-    delivery = read_delivery(build.warehouse.spark, build.delivery, multiline=build.multiline)
+    delivery = read_delivery(build.warehouse.spark, build.delivery)
     if build.quarantine:
         load_delivery(build.warehouse, delivery, required={POSTINGS: KEY_SOURCES})
     else:
@@ -103,7 +101,8 @@ def intake_step(changes: DataFrame, new_pairs: DataFrame) -> Step:
     def take_in_arrivals(build: Build) -> None:
         take_in_batch(build.warehouse, changes, new_pairs, build.as_of)
 
-    return Step("take_in_batch", take_in_arrivals, (POSTINGS, PAIRS, FLAT_MART, SKILL_DEMAND, SNAPSHOT))
+    changed = (POSTINGS, PAIRS, FLAT_MART, SKILL_DEMAND, SNAPSHOT)
+    return Step("take_in_batch", take_in_arrivals, changed)
 
 
 def steps_named(*names: str) -> list[Step]:

@@ -21,7 +21,9 @@ from hiremart.sources.warehouse import Draft, Warehouse
 from hiremart.tables import PAIRS, POSTING_CHANGES, POSTINGS, Table
 
 # What the latest batch held that the keys of the star schema or of the marts do not admit.
-REFUSED_CHANGES = Table("quarantine.posting_changes", {"reason": "string", **POSTING_CHANGES.columns})
+REFUSED_CHANGES = Table(
+    "quarantine.posting_changes", {"reason": "string", **POSTING_CHANGES.columns}
+)
 REFUSED_PAIRS = Table(
     "quarantine.new_job_skills", {"outcome": "string", **PAIRS.columns, "times_sent": "bigint"}
 )
@@ -69,6 +71,6 @@ def _admit(draft: Draft, changes: DataFrame, companies: DataFrame) -> DataFrame:
         .when(any_null(KEY_SOURCES), INCOMPLETE)
     )
     matched = join_lookup(changes, known, ["company_id"], spread_by="change_id")
-    judged = matched.withColumn("reason", reason)
-    draft.replace(REFUSED_CHANGES, judged.where(F.col("reason").isNotNull()))
-    return POSTING_CHANGES.conform(judged.where(F.col("reason").isNull()))
+    screened = matched.withColumn("reason", reason)
+    draft.replace(REFUSED_CHANGES, screened.where(F.col("reason").isNotNull()))
+    return POSTING_CHANGES.conform(screened.where(F.col("reason").isNull()))

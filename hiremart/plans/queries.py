@@ -11,7 +11,7 @@ from hiremart.marts.opportunity import build_snapshot
 from hiremart.operators.joins import union_all
 from hiremart.plans import run_reports
 from hiremart.plans.audit import run_entries, run_steps
-from hiremart.plans.build import REBUILD_STEPS, Build, steps_named
+from hiremart.plans.build import REBUILD_STEPS, REFRESH_STEP, Build, steps_named
 from hiremart.quality.reports import marts_by_title
 from hiremart.runtime.session import run_together
 from hiremart.sources.datasets import read_star, read_table, scratch_warehouse
@@ -51,7 +51,7 @@ def delivery_build(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def rerun_single_step(
-    spark: SparkSession, data_dir: str, step: str = "update_opportunity_mart", root: str | None = None
+    spark: SparkSession, data_dir: str, step: str = REFRESH_STEP.name, root: str | None = None
 ) -> DataFrame:
     """Build two marts, change the fact table and rerun one step; show which tables caught up.
 

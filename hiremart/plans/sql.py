@@ -1,4 +1,4 @@
-"""What builds and run reports must give, as DuckDB SQL over a dataset. The tests compare with it."""
+"""What builds and run reports give, as DuckDB SQL over a dataset. The tests compare with it."""
 
 from hiremart.loading.sql import LOADED_PAIRS, LOADED_POSTINGS
 from hiremart.maintenance.sql import CURRENT_POSTINGS

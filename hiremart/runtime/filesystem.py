@@ -29,11 +29,10 @@ class Location:
         """The bytes in this file, or in all files below this folder; 0 if it does not exist."""
         return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
 
-    def names(self) -> list[str]:
-        """The sorted entries of this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+    def matching(self, pattern: str) -> list[str]:
+        """Return the sorted paths below this folder that match a glob pattern."""
+        entries = self._system.globStatus((self / pattern)._path)
+        return sorted(entry.getPath().toString() for entry in entries)
 
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:

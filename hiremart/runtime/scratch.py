@@ -9,6 +9,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiremart.runtime.filesystem import Location
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -29,27 +32,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Return an unused shared path whose contents last until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    """Return an unused shared path that lasts until its scope ends, or else the application."""
+    folder = _scope.get() or _session_folder(spark, shared_folder(spark)).uri
+    return f"{folder}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet and read them back.
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder of its own, and remove that folder after the block.
 
-    Besides cutting the lineage, this shows the planner their true size.
+    A stream or a long build would otherwise pile up intermediate results until it ends.
     """
-    return _copy(rows, rows.sparkSession, scratch_path(rows.sparkSession, "rows"))
+    with _session_folder(spark, shared_folder(spark)).temporary_child("scope") as folder:
+        token = _scope.set(folder.uri)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
-@contextmanager
-def temporary_copy(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Materialize rows for the session ``spark`` and remove the copy after the block.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into Parquet and read them back, by default in the same session.
 
-    This is for streams, whose application does not end and whose copies would otherwise pile up.
+    Besides cutting the lineage, this shows the planner their true size.
     """
-    parent = Location(spark, _session_folder(spark, shared_folder(spark)))
-    with parent.temporary_child("batch") as folder:
-        yield _copy(rows, spark, f"{folder.uri}/rows")
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def freeze_partitions(rows: DataFrame) -> DataFrame:
@@ -73,10 +83,5 @@ def cached(*frames: DataFrame) -> Iterator[None]:
 
 
 @cache
-def _session_folder(spark: SparkSession, parent: str) -> str:
-    return Location(spark, parent).child_until_exit("hiremart").uri
-
-
-def _copy(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def _session_folder(spark: SparkSession, parent: str) -> Location:
+    return Location(spark, parent).child_until_exit("hiremart")

@@ -2,7 +2,7 @@
 
 Spark's CSV reader applies one header to all files, cannot tell a short record from one with empty
 fields, and rewrites line breaks inside quotes. Here each file is one row, which built-in regular
-expressions split into records and fields. Large files belong in ``deliveries``.
+expressions split into records and fields. Large files belong in ``csv_tables``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from hiremart.functions.fields import FORMATS, ascii_lower, parse_field
 from hiremart.operators.sizing import spread
 from hiremart.runtime.filesystem import Location
-from hiremart.sources.deliveries import MISSHAPEN, SourceFile
+from hiremart.sources.csv_tables import MISSHAPEN
+from hiremart.sources.deliveries import SourceFile
 
 # A field is an optional quoted part, in which quotes are doubled, and then anything up to the next
 # comma or line end. The possessive quantifiers keep matching linear and off the stack.
@@ -78,7 +79,7 @@ def named_records(files: DataFrame, source: SourceFile) -> DataFrame:
     file lacks it) and ``misshapen_record``, the text of a record with a wrong number of fields.
     """
     names = list(source.headers.values())
-    lowered = F.transform("header", lambda name: ascii_lower(name))
+    lowered = F.transform("header", ascii_lower)
     positions = F.transform(F.lit(names), lambda name: F.array_position(lowered, name) - 1)
     records = (
         _split_records(files)
@@ -100,12 +101,13 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     Records with a wrong number of fields are left out, and a column without values is a string.
     """
     rows = F.filter(
-        F.transform("records", lambda record: _split_fields(record)),
+        F.transform("records", _split_fields),
         lambda values: F.size(values) == F.size("header"),
     )
+    lines = F.concat(F.array("header"), rows)
     cells = (
         _split_records(spread(files))
-        .select("file_name", F.posexplode(F.concat(F.array("header"), rows)).alias("line", "values"))
+        .select("file_name", F.posexplode(lines).alias("line", "values"))
         .select("file_name", "line", F.posexplode("values").alias("position", "value"))
     )
     value, in_header = F.col("value"), F.col("line") == 0
@@ -134,7 +136,7 @@ def _split_records(files: DataFrame) -> DataFrame:
 
 def _split_fields(record: Column) -> Column:
     written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.transform(written, lambda field: _unquote(field))
+    return F.transform(written, _unquote)
 
 
 def _unquote(field: Column) -> Column:

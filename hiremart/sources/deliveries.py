@@ -5,27 +5,21 @@ In memory a delivery maps each file to its records, a frame with one string colu
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from hiremart.functions.fields import format_field, is_filled, parse_field
 from hiremart.operators.sizing import spread
 from hiremart.runtime.scratch import scratch_path
 from hiremart.runtime.session import run_together
+from hiremart.sources.csv_tables import MISSHAPEN, read_csv, write_csv
 from hiremart.sources.datasets import read_table
 from hiremart.tables import COMPANIES, PAIRS, POSTINGS, SKILLS, Star, Table
 
-# Holds the text of a record that has more or fewer fields than the header; otherwise null.
-MISSHAPEN = "misshapen_record"
-
-# Quotes inside a field are doubled, and a backslash is an ordinary character.
-_DIALECT = {"header": True, "quote": '"', "escape": '"'}
-
 
 @dataclass(frozen=True, eq=False)
 class SourceFile:
@@ -56,6 +50,9 @@ class SourceFile:
         """The table that holds the file's untyped records in a dataset."""
         return Table(f"raw_{self.name}", dict.fromkeys(self.field_types, "string"))
 
+    def path_in(self, folder: str) -> str:
+        return f"{folder}/{self.name}.csv"
+
 
 COMPANY_FILE = SourceFile("companies", COMPANIES, {"company_name": "name"}, ignored=("link",))
 SKILL_FILE = SourceFile("skills", SKILLS, {"skill_name": "skills", "skill_type": "type"})
@@ -68,68 +65,40 @@ SOURCE_FILES = (COMPANY_FILE, SKILL_FILE, POSTING_FILE, PAIR_FILE)
 Delivery = Mapping[SourceFile, DataFrame]
 
 
-def read_csv(spark: SparkSession, path: str, source: SourceFile, multiline: bool = True) -> DataFrame:
-    """Read the loaded fields of a CSV file, or of a folder of parts, by header name in any case.
-
-    Quoted line breaks keep Spark from splitting a file, so a large delivery should come in parts.
-    If it is one file without such line breaks, pass ``multiline=False`` to read it in parallel.
-    A part whose header differs from the others fails the read instead of shifting its columns.
-    """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline)
-    found = reader.csv(path).columns
-    missing = set(source.headers.values()) - {name.lower() for name in found}
+def read_records(spark: SparkSession, path: str, source: SourceFile) -> DataFrame:
+    """Read the loaded fields of a CSV file by their header names, in any case and order."""
+    records = read_csv(spark, path)
+    missing = set(source.headers.values()) - set(records.columns)
     if missing:
         raise ValueError(f"{path} has no column named {', '.join(sorted(missing))}.")
-    schema = StructType([StructField(name, StringType()) for name in [*found, MISSHAPEN]])
-    records = (
-        reader.schema(schema)
-        .options(enforceSchema=False, columnNameOfCorruptRecord=MISSHAPEN, columnPruning=False)
-        .csv(path)
-    )
-    lowered = records.toDF(*(name.lower() for name in records.columns))
-    return lowered.select(*source.headers.values(), MISSHAPEN)
-
-
-def write_csv(records: DataFrame, path: str) -> None:
-    """Write a folder of CSV parts that ``read_csv`` reads back exactly, empty text as null."""
-    records.write.options(
-        **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    ).csv(path)
+    return records.select(*source.headers.values(), MISSHAPEN)
 
 
 def read_delivery(
-    spark: SparkSession,
-    folder: str,
-    sources: Iterable[SourceFile] = SOURCE_FILES,
-    multiline: bool = True,
+    spark: SparkSession, folder: str, sources: Sequence[SourceFile] = SOURCE_FILES
 ) -> Delivery:
     """Read ``companies.csv``, ``skills.csv``, ``postings.csv`` and ``job_skills.csv``."""
-    reads = {
-        source: partial(read_csv, spark, f"{folder}/{source.name}.csv", source, multiline)
-        for source in sources
-    }
-    return dict(zip(reads, run_together(spark, reads.values())))
+    reads = [partial(read_records, spark, source.path_in(folder), source) for source in sources]
+    return dict(zip(sources, run_together(spark, reads)))
 
 
 def write_delivery(spark: SparkSession, delivery: Delivery, folder: str | None = None) -> str:
     """Lay a delivery out as CSV files in ``folder``, by default in scratch space; return it."""
     folder = folder or scratch_path(spark, "delivery")
-    run_together(
-        spark,
-        [partial(write_csv, rows, f"{folder}/{source.name}.csv") for source, rows in delivery.items()],
-    )
+    writes = [partial(write_csv, rows, source.path_in(folder)) for source, rows in delivery.items()]
+    run_together(spark, writes)
     return folder
 
 
 def dataset_delivery(
-    spark: SparkSession, data_dir: str, sources: Iterable[SourceFile] = SOURCE_FILES
+    spark: SparkSession, data_dir: str, sources: Sequence[SourceFile] = SOURCE_FILES
 ) -> Delivery:
     """Return the delivery that a dataset holds in its ``raw_`` tables."""
     return {source: spread(read_table(spark, data_dir, source.raw_table)) for source in sources}
 
 
 def star_delivery(star: Star) -> Delivery:
-    """Render a star schema as the delivery that loads it; times keep whole seconds."""
+    """Render a star schema as the delivery that loads it."""
     return {
         source: spread(rows).select(
             *(

@@ -34,14 +34,18 @@ class Manifest:
     tables: dict[str, Version] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
-    @classmethod
-    def latest(cls, folder: Location) -> Manifest:
-        names = [name for name in folder.names() if name.endswith(".json")]
-        return cls._load(folder / names[-1]) if names else cls()
-
-    def refreshed(self, folder: Location) -> Manifest:
-        """Return the newest manifest, listing the folder only if this one has a successor."""
-        return self.latest(folder) if _file(folder, self.number + 1).exists() else self
+    def latest(self, folder: Location) -> Manifest:
+        """Return the newest manifest, searching on from this one.
+
+        They are numbered without gaps, so a few probes find it however long the history is.
+        """
+        newest, stride = self.number, 1
+        while stride:
+            if _file(folder, newest + stride).exists():
+                newest, stride = newest + stride, stride * 2
+            else:
+                stride //= 2
+        return self if newest == self.number else self._load(_file(folder, newest))
 
     def save(self, folder: Location) -> None:
         _file(folder, self.number).create_text(json.dumps(asdict(self), indent=1))

@@ -7,8 +7,10 @@ reading, so a small change to a large table is a small write.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 from math import ceil
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,12 @@ MAX_CHANGE_SETS = 24
 MIN_FOLD_BYTES = 64 * 2**20
 FOLD_SHARE = 0.25
 
+# The namespace in whose folder the tables with a plain name lie.
+DEFAULT_NAMESPACE = "main"
+
+# Spark looks for a catalog entry and creates it in two steps, so threads have to take turns.
+_CATALOG_LOCK = RLock()
+
 
 def bucket_count(spark: SparkSession, data_bytes: int) -> int:
     """Choose enough buckets to occupy every core and to keep each bucket a task's worth of data."""
@@ -82,7 +90,8 @@ class TableFiles:
     def read(self, table: Table, version: Version) -> DataFrame:
         parts = {}
         if version.buckets:
-            parts["base"] = self._spark.table(self._declare_base(table, version))
+            with _CATALOG_LOCK:
+                parts["base"] = self._spark.table(self._declare_base(table, version))
         elif version.base:
             parts["base"] = self._scan(table, [version.base])
         if version.changes:
@@ -93,16 +102,29 @@ class TableFiles:
 
     def create_view(self, table: Table, version: Version) -> None:
         """Show a version in the Spark catalog under the table's own name."""
-        namespace = table.name.rpartition(".")[0]
-        if namespace:
+        namespace, _, name = table.name.rpartition(".")
+        namespace = namespace or self._spark.catalog.currentDatabase()
+        base = f"parquet.`{self._path(version.base)}`"
+        changes = f"parquet.`{self._path('{' + ','.join(version.changes) + '}')}`"
+        with _CATALOG_LOCK:
             self._create_namespace(namespace)
+            if version.buckets:
+                base = self._declare_base(table, version)
+            query = _reconciling_query(table, version).format(base=base, changes=changes)
+            # Unlike CREATE OR REPLACE, ALTER leaves no moment in which the view is missing.
+            verb = "ALTER" if self._spark.catalog.tableExists(f"{namespace}.{name}") else "CREATE"
+            self._spark.sql(f"{verb} VIEW {namespace}.{name} AS {query}")
+
+    def forget(self, version: Version) -> None:
+        """Take a superseded base out of the catalog. It is an external table, so its files stay."""
         if version.buckets:
-            base = self._declare_base(table, version)
-        else:
-            base = f"parquet.`{self._path(version.base)}`"
-        changes = f"parquet.`{self._path('{' + ','.join(version.changes) + '}')}`"
-        query = _reconciling_query(table, version).format(base=base, changes=changes)
-        self._spark.sql(f"CREATE OR REPLACE VIEW {table.name} AS {query}")
+            with _CATALOG_LOCK:
+                self._spark.sql(f"DROP TABLE IF EXISTS {_catalog_name(version.base)}")
+
+    def folders_outside(self, versions: Iterable[Version]) -> list[str]:
+        """List the written folders that belong to none of the versions."""
+        used = {self._path(folder) for version in versions for folder in version.folders}
+        return [uri for uri in self._root.matching("*/*/*") if uri not in used]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         return self._spark.read.schema(table.ddl).parquet(*map(self._path, folders))
@@ -132,11 +154,12 @@ class TableFiles:
 
 
 def _new_folder(table: Table) -> str:
-    return f"{table.name.replace('.', '_')}_{uuid4().hex}"
+    namespace, _, name = table.name.rpartition(".")
+    return f"{namespace or DEFAULT_NAMESPACE}/{name}/{uuid4().hex}"
 
 
 def _catalog_name(folder: str) -> str:
-    return f"{BUCKETED_NAMESPACE}.{folder}"
+    return f"{BUCKETED_NAMESPACE}.{folder.replace('/', '_')}"
 
 
 def _change_layout(table: Table) -> Table:

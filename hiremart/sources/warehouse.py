@@ -44,7 +44,7 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root)
         self._manifests = self.root / "manifests"
-        self._manifest = Manifest.latest(self._manifests)
+        self._manifest = Manifest().latest(self._manifests)
         in_use = max((version.buckets for version in self._manifest.tables.values()), default=0)
         buckets = buckets or in_use or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._files = TableFiles(spark, self.root / "tables", buckets)
@@ -86,14 +86,11 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """List superseded versions and unpublished drafts, for a retention policy to remove."""
-        used = {name for version in self._current().tables.values() for name in version.folders}
-        tables = self.root / "tables"
-        names = [name for name in tables.names() if name not in used and not name.startswith("_")]
-        return [f"{tables.uri}/{name}" for name in names]
+        return self._files.folders_outside(self._current().tables.values())
 
     def _current(self) -> Manifest:
         with self._lock:
-            self._manifest = self._manifest.refreshed(self._manifests)
+            self._manifest = self._manifest.latest(self._manifests)
             return self._manifest
 
     def _draft(self) -> Draft:
@@ -111,6 +108,9 @@ class Warehouse:
             published.save(self._manifests)
             self._manifest = published
             self._show_in_catalog([name for name in draft.versions if name in self._registered])
+            for name, version in now.tables.items():
+                if version.base != published.tables[name].base:
+                    self._files.forget(version)
 
     def _show_in_catalog(self, names: list[str]) -> None:
         for name in names:

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.loading.posting_files import FILE_QUARANTINE, quarantine_file_records, typed_file_records
+from hiremart.loading.posting_files import (
+    FILE_QUARANTINE,
+    quarantine_file_records,
+    typed_file_records,
+)
 from hiremart.sources.csv_files import named_records
 from hiremart.sources.deliveries import POSTING_FILE
 from hiremart.sources.warehouse import Draft

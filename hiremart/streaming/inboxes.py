@@ -63,7 +63,7 @@ def replay(
 
     The job is started after each wave and stops when it has caught up, as under a scheduler.
     """
-    arrivals = union_all(rows.select(F.col(inbox.arrival).alias("at")) for inbox, rows in history.items())
+    arrivals = union_all(rows.select(inbox.arrival).toDF("at") for inbox, rows in history.items())
     first, last = arrivals.agg(F.min("at"), F.max("at")).first()
     if first is None:
         job.catch_up(warehouse)

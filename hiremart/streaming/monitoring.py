@@ -43,7 +43,7 @@ def change_counts(changes: DataFrame, late_after: timedelta = timedelta(hours=1)
             F.max("received_at").alias("last_received_at"),
         )
     )
-    return StreamJob("change_counts", counts, _store, creates=(CHANGE_COUNTS,), output_mode="update")
+    return StreamJob("change_counts", counts, _store, (CHANGE_COUNTS,), output_mode="update")
 
 
 def _store(draft: Draft, updated_counts: DataFrame) -> None:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hiremart.runtime.scratch import temporary_copy
+from hiremart.runtime.scratch import materialize, scratch_scope
 from hiremart.runtime.session import FILE_LISTING_SETTINGS, default_settings
 from hiremart.sources.warehouse import Draft, Warehouse
 from hiremart.tables import Table
@@ -36,8 +36,9 @@ class StreamJob:
         """
 
         def publish(batch: DataFrame, batch_no: int) -> None:
-            # A repeated batch is computed too, because Spark saves its state while doing so.
-            with temporary_copy(batch, warehouse.spark) as rows:
+            with scratch_scope(warehouse.spark):
+                # A repeated batch is computed too, because Spark saves its state while doing so.
+                rows = materialize(batch, warehouse.spark)
                 if batch_no > warehouse.progress(self.name):
                     with warehouse.transaction() as draft:
                         self.apply_batch(draft, rows)

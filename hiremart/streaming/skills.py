@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremart.functions.dates import hour_start, moment
 from hiremart.maintenance.change_feed import INSERT_OP
 from hiremart.marts.skills import add_to_demand, valid_demand
-from hiremart.runtime.scratch import temporary_copy
+from hiremart.runtime.scratch import materialize
 from hiremart.sources.warehouse import Draft
 from hiremart.streaming.sink import StreamJob
 from hiremart.tables import PAIRS, Table
 
-HOUR = timedelta(hours=1)
+HOUR, INSTANT = timedelta(hours=1), timedelta(microseconds=1)
 
 # The streamed pairs that the demand table has taken account of.
 STREAMED_PAIRS = Table("streamed_pairs", PAIRS.columns, key=PAIRS.key)
@@ -49,9 +49,9 @@ def skill_demand(
         unseen = PAIRS.conform(batch).dropna().distinct()
         for seen in (draft.read(STREAMED_PAIRS), counted_pairs):
             unseen = unseen.join(seen, list(PAIRS.key), "left_anti")
-        with temporary_copy(unseen, draft.spark) as pairs:
-            draft.append(STREAMED_PAIRS, pairs)
-            add_to_demand(draft, valid_demand(postings, pairs, skills))
+        unseen = materialize(unseen)
+        draft.append(STREAMED_PAIRS, unseen)
+        add_to_demand(draft, valid_demand(postings, unseen, skills))
 
     return StreamJob("skill_demand", new_pairs, count_new_pairs, creates=(STREAMED_PAIRS,))
 
@@ -95,17 +95,38 @@ def _match(draft: Draft, batch: DataFrame) -> None:
 
 
 def _count_in_time(inserts: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Count the skills sighted within an hour of each insert.
+    """Count the skills sighted within an hour of each insert, without pairing the two.
 
-    That span touches three clock hours and covers at least one end of each, so it holds one of a
-    sighting's times exactly if it holds the first or the last.
+    A running sum over each posting's clock hour tracks how many skills are in time at any moment.
     """
-    received = F.col("received_at")
-    hours = F.array(*(hour_start(received) + shift * HOUR for shift in (-1, 0, 1)))
-    in_time = (F.col("last") >= received - HOUR) & (F.col("first") <= received + HOUR)
+    so_far = Window.partitionBy("job_id", "hour").orderBy("received_at")
     return (
-        inserts.withColumn("hour", F.explode(hours))
-        .join(sightings, ["job_id", "hour"], "left")
-        .groupBy(*inserts.columns)
-        .agg(F.count_distinct(F.when(in_time, F.col("skill_id"))).alias("skills_in_time"))
+        inserts.withColumns({"hour": hour_start("received_at"), "step": F.lit(0)})
+        .unionByName(_coverage_steps(sightings), allowMissingColumns=True)
+        .withColumn("skills_in_time", F.sum("step").over(so_far))
+        .where(F.col("change_id").isNotNull())
     )
+
+
+def _coverage_steps(sightings: DataFrame) -> DataFrame:
+    """List, per posting and clock hour, when a skill starts (+1) or stops (-1) being in time.
+
+    Sightings in that hour or the one before cover it from its start up to an hour after the last.
+    Sightings in the hour after cover it from an hour before the first to its end.
+    """
+    shift, hour = F.col("shift"), F.col("hour")
+    coverage = (
+        sightings.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        .groupBy(*PAIRS.key, (hour + shift * HOUR).alias("hour"))
+        .agg(
+            F.max(F.when(shift >= 0, F.col("last") + (HOUR + INSTANT))).alias("stops"),
+            F.min(F.when(shift < 0, F.col("first") - HOUR)).alias("resumes"),
+        )
+    )
+    steps = F.stack(
+        F.lit(3),
+        *(F.when(F.col("stops").isNotNull(), hour), F.lit(1)),
+        *(F.col("stops"), F.lit(-1)),
+        *(F.when(F.col("resumes").isNotNull(), F.greatest("resumes", "stops")), F.lit(1)),
+    )
+    return coverage.select("job_id", "hour", steps.alias("received_at", "step")).dropna()

@@ -1,8 +1,8 @@
 """A small dataset that is as odd as the tables may be.
 
 Everything here is made up for the tests, including the deliberately broken fields and files. It has
-nulls in every optional column, missing parents, repeats, ties, values on boundaries, and keys that hold a
-third of the rows.
+nulls in every optional column, missing parents, repeats, ties, values on boundaries, and keys
+that hold a third of the rows.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ GOOD_FIELDS = {
     "string": TEXTS,
 }
 BAD_FIELDS = {
-    "bigint": ["1.0", "1e3", "1\n", "\t1", "9223372036854775808", "\N{ARABIC-INDIC DIGIT ONE}", "+"],
+    "bigint": ["1.0", "1e3", "1\n", "\t1", str(2**63), "\N{ARABIC-INDIC DIGIT ONE}", "+"],
     "boolean": ["yes", "1", "t", "true\n", "fal\N{LATIN SMALL LETTER LONG S}e"],
     "double": ["1e3", ".5", "5.", "NaN", "Infinity", "1,000", "1d"],
     "timestamp_ntz": [
@@ -152,7 +152,8 @@ def _changes(random: Random) -> list[dict]:
     for change_id in random.sample(range(-20, 2000), 400):
         op = random.choice(["insert", "insert", "update", "update", "delete", "DELETE", "insert "])
         job_id = random.choice([3, random.randrange(400), random.randrange(400)])
-        received = datetime(2025, 1, 1) + timedelta(minutes=random.choice([30, 720]) * random.randrange(31))
+        minutes = random.choice([25, 720]) * random.randrange(31)
+        received = datetime(2025, 1, 1) + timedelta(minutes=minutes)
         delay = timedelta(seconds=random.choice([-5, 0, 3600, 3600.000001, 200_000]))
         row = {"job_id": job_id} if op == "delete" else _posting(random, job_id)
         row |= dict(change_id=change_id, op=op, changed_at=received - delay, received_at=received)
@@ -197,7 +198,7 @@ def _delivery(random: Random) -> dict[str, list]:
         (_id_field(random, 40), random.choice(names), random.choice(links)) for _ in range(60)
     ]
     chain = [(str(100 + n * 7 % 40), f"n{n // 2}", f"l{(n + 1) // 2}") for n in range(40)]
-    skills = [(_id_field(random, 20), random.choice(TEXTS), random.choice(TEXTS)) for _ in range(30)]
+    skills = [(_id_field(random, 20), *random.choices(TEXTS, k=2)) for _ in range(30)]
     return {
         "raw_companies": [*companies, *companies[:9], *chain, ("77", "", "a"), ("077", None, "b")],
         "raw_skills": skills + skills[:5],
@@ -230,14 +231,14 @@ def _file_content(random: Random) -> str:
         record = _posting_record(random)
         fields = [record.get(name) for name in names]
         writer.writerow(random.choice([fields] * 12 + [fields[:-1], [*fields, ""], []]))
-    return random.choice(["", "\N{BYTE ORDER MARK}"]) + text.getvalue().removesuffix(random.choice(["", line_end]))
+    mark = random.choice(["", "\N{BYTE ORDER MARK}"])
+    return mark + text.getvalue().removesuffix(random.choice(["", line_end]))
 
 
 def _run_log(random: Random) -> list[dict]:
-    rows = []
+    rows, nights = [], [datetime(2023, 3, 12), datetime(2023, 3, 31, 22), datetime(2024, 1, 1)]
     for _ in range(600):
-        day = random.choice([datetime(2023, 3, 12), datetime(2023, 3, 31, 22), datetime(2024, 1, 1)])
-        started = day + timedelta(minutes=30 * random.randrange(8))
+        started = random.choice(nights) + timedelta(minutes=30 * random.randrange(8))
         seconds = random.choice([0.0, 0.000001, 1800.0, 1800.5, 3600.0])
         row = {
             "run_id": f"run-{random.choice([0, random.randrange(150), random.randrange(150)])}",

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from hiremart.runtime.session import run_together
 
 _SPARK_TYPES = {
     "INTEGER": "int",
@@ -40,6 +43,17 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def assert_query_matches(
+    spark: SparkSession, query: Callable, sql: str, data_dirs: Sequence[str]
+) -> None:
+    """Check a query on several datasets, all at the same time."""
+
+    def check(data_dir: str) -> None:
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+    run_together(spark, [partial(check, data_dir) for data_dir in data_dirs])
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Require the same column names, column types and rows."""
     with connect(data_dir) as connection:
@@ -50,7 +64,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def assert_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    """Require the same rows in any order. Floats may differ by what summing in another order does."""
+    """Require the same rows in any order. Floats may differ in their last digits."""
     rows = result.collect() if isinstance(result, DataFrame) else result
     actual, expected = (sorted(map(_plain, side), key=_sort_key) for side in (rows, expected))
     for got, wanted in zip(actual, expected):

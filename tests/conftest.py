@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.log.level": "ERROR",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving, to show that no result depends on it.
@@ -75,6 +76,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, awkward_dir) -> list[str]:
+    return [sample_dir, awkward_dir]
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)

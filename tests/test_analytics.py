@@ -12,7 +12,7 @@ from hiremart.analytics import browsing, employers, queries, sql
 from hiremart.sources.datasets import read_table
 from hiremart.tables import POSTINGS
 from tests.builders import frame
-from tests.comparison import assert_matches_sql, assert_rows, query_cases, sql_rows
+from tests.comparison import assert_query_matches, assert_rows, query_cases, sql_rows
 
 
 @query_cases(
@@ -36,8 +36,8 @@ from tests.comparison import assert_matches_sql, assert_rows, query_cases, sql_r
     (queries.sorted_export, sql.POSTINGS_BY_TITLE_AND_PAY),
     (queries.approx_top_companies, sql.DOMINANT_EMPLOYERS),
 )
-def test_query_matches_its_sql(spark, data_dir, query, expected):
-    assert_matches_sql(query(spark, data_dir), expected, data_dir)
+def test_query_matches_its_sql(spark, data_dirs, query, expected):
+    assert_query_matches(spark, query, expected, data_dirs)
 
 
 @pytest.fixture(params=["larger_dir", "awkward_dir"])
@@ -84,12 +84,13 @@ def test_the_sample_is_complete_unbiased_and_repeatable(spark, larger_dir):
 
 def test_estimated_quantiles_are_within_a_percent_of_their_rank(spark, estimated_dir):
     statement = """
-    SELECT skill_id, coalesce(year(job_posted_date)::VARCHAR, 'all'), list_sort(list(salary_year_avg))
+    SELECT skill_id, coalesce(year(job_posted_date)::VARCHAR, 'all'),
+        list_sort(list(salary_year_avg))
     FROM fact_job_postings JOIN bridge_job_skills USING (job_id)
     WHERE salary_year_avg IS NOT NULL AND job_posted_date IS NOT NULL
     GROUP BY skill_id, ROLLUP (year(job_posted_date))
     """
-    exact = {(skill, period): values for skill, period, values in sql_rows(statement, estimated_dir)}
+    exact = {row[:2]: row[2] for row in sql_rows(statement, estimated_dir)}
     rows = queries.approx_salary_quantiles(spark, estimated_dir).collect()
     assert_rows([row[:3] for row in rows], [(*key, len(values)) for key, values in exact.items()])
     for skill, period, size, *estimates in rows:
@@ -124,8 +125,8 @@ def test_previewed_tiers_are_exact_for_a_nearly_exact_median(spark, estimated_di
 def test_estimated_employer_counts_are_close_in_every_period(spark, estimated_dir):
     statement = """
     SELECT skill_id, period, count(*), count(DISTINCT company_id) FROM (
-        SELECT *, unnest([strftime(job_posted_date, '%Y-%m'), strftime(job_posted_date, '%Y'), 'all'])
-            AS period
+        SELECT *, unnest([
+            strftime(job_posted_date, '%Y-%m'), strftime(job_posted_date, '%Y'), 'all']) AS period
         FROM fact_job_postings JOIN bridge_job_skills USING (job_id)
         WHERE company_id IS NOT NULL AND job_posted_date IS NOT NULL)
     GROUP BY ALL

@@ -39,6 +39,6 @@ def test_a_warehouse_from_failed_build_to_query(spark, warehouse, tmp_path, caps
 
     batch = write_dataset(tmp_path, {"posting_changes": [change(1, "delete", 8)]})
     assert main(["update", *where, batch]) == 0
-    statement = "SELECT count(*) AS n FROM flat_mart.job_postings JOIN fact_job_postings USING (job_id)"
+    statement = "SELECT count(*) FROM flat_mart.job_postings JOIN fact_job_postings USING (job_id)"
     assert main(["sql", *where, statement]) == 0
-    assert "|7  |" in capsys.readouterr().out
+    assert "|7 " in capsys.readouterr().out

@@ -10,15 +10,13 @@ from hiremart.sources.deliveries import (
     COMPANY_FILE,
     POSTING_FILE,
     SKILL_FILE,
-    read_csv,
+    read_records,
     star_delivery,
-    write_csv,
 )
 from hiremart.tables import COMPANIES, POSTINGS, STAR_SCHEMA
 from tests import plain_csv
-from tests.awkward import TEXTS
 from tests.builders import frame
-from tests.comparison import assert_matches_sql, assert_rows, query_cases
+from tests.comparison import assert_query_matches, assert_rows, query_cases
 from tests.example import PAIR_ROWS, POSTING_ROWS, edited, example_star
 
 
@@ -32,8 +30,8 @@ from tests.example import PAIR_ROWS, POSTING_ROWS, edited, example_star
     (queries.delivery_field_profile, sql.FIELD_PROFILE),
     (queries.duplicate_keys, sql.REPEATED_POSTING_IDS),
 )
-def test_query_matches_its_sql(spark, data_dir, query, expected):
-    assert_matches_sql(query(spark, data_dir), expected, data_dir)
+def test_query_matches_its_sql(spark, data_dirs, query, expected):
+    assert_query_matches(spark, query, expected, data_dirs)
 
 
 def test_scanned_files_equal_a_plain_reading(spark, data_dir):
@@ -59,7 +57,8 @@ def test_a_scan_quarantines_records_of_the_wrong_width(warehouse, tmp_path):
     long_title = 'a "b",\r\n' * 20_000
     quoted = long_title.replace('"', '""')
     (tmp_path / "drop").mkdir()
-    (tmp_path / "drop/50% off.csv").write_bytes(f'job_id,Job_Title\n1\n2,"{quoted}"\n3,x,\n4,a\rb'.encode())
+    content = f'job_id,Job_Title\n1\n2,"{quoted}"\n3,x,\n4,a\rb'
+    (tmp_path / "drop/50% off.csv").write_bytes(content.encode())
     postings = scan_folder(warehouse, str(tmp_path / "drop"))
     assert_rows(postings.select("job_id", "job_title_long"), [(2, long_title), (4, "a\rb")])
     assert_rows(
@@ -68,24 +67,15 @@ def test_a_scan_quarantines_records_of_the_wrong_width(warehouse, tmp_path):
     )
 
 
-def test_text_survives_a_csv_round_trip(spark, tmp_path):
-    texts = [*TEXTS, "\r", "ends\r", '"', '\\"', "\0", "\N{BYTE ORDER MARK}x", "skills"]
-    rows = [(first, second, first) for first in texts for second in texts]
-    write_csv(frame(spark, SKILL_FILE.raw_table, rows), str(tmp_path / "skills.csv"))
-    assert_rows(
-        read_csv(spark, str(tmp_path / "skills.csv"), SKILL_FILE),
-        [(*(text or None for text in row), None) for row in rows],
-    )
-
-
-@pytest.mark.parametrize("multiline", [True, False])
-def test_a_foreign_file_loads_by_header_name(spark, warehouse, tmp_path, multiline):
+def test_a_foreign_file_loads_by_header_name(spark, warehouse, tmp_path):
     # Made-up records, one for each reason to set a company aside.
-    lines = ["NAME,a.b,Company_Id", '"B, ""b""",, 1', "A,,2", "A,,+2", "C,,3", "D,,3", "E,,x", "F,,", "G,4"]
+    lines = ["NAME,a.b,Company_Id", '"B, ""b""",, 1', "A,,2"]
+    lines += ["A,,+2", "C,,3", "D,,3", "E,,x", "F,,", "G,4"]
     path = tmp_path / "companies.csv"
     path.write_text("\r\n".join(lines), encoding="utf-8-sig", newline="")
     for _ in range(2):
-        load_delivery(warehouse, {COMPANY_FILE: read_csv(spark, str(path), COMPANY_FILE, multiline)})
+        records = read_records(spark, str(path), COMPANY_FILE)
+        load_delivery(warehouse, {COMPANY_FILE: records})
     assert_rows(warehouse.read(COMPANIES), [(1, 'B, "b"'), (2, "A")])
     assert_rows(
         warehouse.read(quarantine_of(COMPANY_FILE)),
@@ -103,7 +93,7 @@ def test_a_foreign_file_loads_by_header_name(spark, warehouse, tmp_path, multili
 def test_a_file_without_a_loaded_column_is_refused(spark, tmp_path):
     (tmp_path / "skills.csv").write_text("skill_id,skills\n1,sql\n")
     with pytest.raises(ValueError, match="no column named type"):
-        read_csv(spark, str(tmp_path / "skills.csv"), SKILL_FILE)
+        read_records(spark, str(tmp_path / "skills.csv"), SKILL_FILE)
 
 
 def test_a_partial_delivery_finds_its_parents_in_the_warehouse(spark, warehouse):

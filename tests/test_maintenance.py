@@ -6,9 +6,17 @@ from pyspark.sql import functions as F
 
 from hiremart.maintenance import intake, queries, sql, statements
 from hiremart.operators.constraints import ConstraintViolation
-from hiremart.tables import COMPANIES, NEW_PAIRS, PAIRS, POSTING_CHANGES, POSTINGS, SKILLS, STAR_SCHEMA
+from hiremart.tables import (
+    COMPANIES,
+    NEW_PAIRS,
+    PAIRS,
+    POSTING_CHANGES,
+    POSTINGS,
+    SKILLS,
+    STAR_SCHEMA,
+)
 from tests.builders import change, frame, typed_frame
-from tests.comparison import assert_matches_sql, assert_rows, query_cases
+from tests.comparison import assert_query_matches, assert_rows, query_cases
 from tests.example import COMPANY_ROWS, PAIR_ROWS, SKILL_ROWS, example_star
 
 
@@ -23,8 +31,8 @@ from tests.example import COMPANY_ROWS, PAIR_ROWS, SKILL_ROWS, example_star
     (queries.merge_update_matched, sql.POSTINGS_WITH_CURRENT_VALUES),
     (queries.merge_delete_missing, sql.POSTINGS_STILL_CURRENT),
 )
-def test_query_matches_its_sql(spark, data_dir, query, expected):
-    assert_matches_sql(query(spark, data_dir), expected, data_dir)
+def test_query_matches_its_sql(spark, data_dirs, query, expected):
+    assert_query_matches(spark, query, expected, data_dirs)
 
 
 @pytest.fixture
@@ -74,8 +82,9 @@ def test_assignments_see_the_old_values(loaded):
 def test_a_failed_or_refused_update_leaves_the_table(loaded):
     with pytest.raises(ValueError, match="company_id"):
         statements.update_where(loaded, COMPANIES, F.lit(True), {"company_id": F.lit(1)})
+    failing = {"company_name": F.raise_error("no name")}
     with pytest.raises(PySparkException):
-        statements.update_where(loaded, COMPANIES, F.lit(True), {"company_name": F.raise_error("no")})
+        statements.update_where(loaded, COMPANIES, F.lit(True), failing)
     assert_rows(loaded.read(COMPANIES), COMPANY_ROWS)
 
 

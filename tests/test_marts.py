@@ -20,7 +20,7 @@ from hiremart.tables import (
     SNAPSHOT_CHANGES,
 )
 from tests.builders import change, frame
-from tests.comparison import assert_matches_sql, assert_rows, query_cases
+from tests.comparison import assert_query_matches, assert_rows, query_cases
 from tests.example import (
     ANALYST,
     ENGINEER,
@@ -37,7 +37,6 @@ BUILT, REFRESHED = date(2024, 2, 1), date(2024, 2, 2)
 @query_cases(
     (queries.flat_mart, sql.FLAT_POSTINGS),
     (queries.flat_mart_update, sql.UPDATED_FLAT_POSTINGS),
-    (queries.flat_mart_skill_search, sql.POSTINGS_WITH_TWO_SKILLS_AND_NO_CLOUD),
     (queries.posting_skill_rows, sql.POSTING_SKILL_ROWS),
     (queries.skill_demand_monthly, sql.MONTHLY_DEMAND),
     (queries.skills_mart, sql.MONTHLY_DEMAND),
@@ -54,14 +53,18 @@ BUILT, REFRESHED = date(2024, 2, 1), date(2024, 2, 2)
     (queries.refresh_drift, sql.STALE_SNAPSHOT_ROWS),
     (queries.tier_transitions, sql.TIER_TRANSITIONS),
 )
-def test_query_matches_its_sql(spark, data_dir, query, expected):
-    assert_matches_sql(query(spark, data_dir), expected, data_dir)
+def test_query_matches_its_sql(spark, data_dirs, query, expected):
+    assert_query_matches(spark, query, expected, data_dirs)
+
+
+def test_the_search_reads_the_mart_last_published_under_its_name(spark, data_dir):
+    expected = sql.POSTINGS_WITH_TWO_SKILLS_AND_NO_CLOUD
+    assert_query_matches(spark, queries.flat_mart_skill_search, expected, [data_dir])
 
 
 def test_nested_skills_are_sorted_keep_namesakes_and_are_never_empty(spark):
-    star = example_star(
-        spark, skills=[*SKILL_ROWS, (14, "sql", "programming")], pairs=[*PAIR_ROWS, (2, 14), (2, 99)]
-    )
+    namesake = (14, "sql", "programming")
+    star = example_star(spark, skills=[*SKILL_ROWS, namesake], pairs=[*PAIR_ROWS, (2, 14), (2, 99)])
     nested = dict(flat.flatten(star).select("job_id", "skills_and_types").collect())
     assert nested[1] == [("cloud", "aws"), ("programming", "python"), ("programming", "sql")]
     assert nested[2] == [(None, None), ("programming", "sql"), ("programming", "sql")]
@@ -70,8 +73,9 @@ def test_nested_skills_are_sorted_keep_namesakes_and_are_never_empty(spark):
 
 def test_a_flat_mart_that_multiplies_postings_is_not_published(spark, warehouse):
     star = example_star(spark)
+    doubled = star._replace(companies=star.companies.union(star.companies))
     with pytest.raises(ConstraintViolation, match="one row per posting"):
-        flat.build_flat_mart(warehouse, star._replace(companies=star.companies.union(star.companies)))
+        flat.build_flat_mart(warehouse, doubled)
     assert not warehouse.has(FLAT_MART)
 
 

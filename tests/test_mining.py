@@ -5,7 +5,7 @@ import pytest
 from hiremart.mining import queries, skill_bundles, sql
 from hiremart.tables import PAIRS
 from tests.builders import frame
-from tests.comparison import assert_matches_sql, assert_rows, query_cases
+from tests.comparison import assert_query_matches, assert_rows, query_cases
 
 
 @query_cases(
@@ -15,8 +15,8 @@ from tests.comparison import assert_matches_sql, assert_rows, query_cases
     (queries.company_groups, sql.COMPANY_GROUPS),
     (queries.skill_company_rank, sql.CENTRALITY_SCORES),
 )
-def test_query_matches_its_sql(spark, data_dir, query, expected):
-    assert_matches_sql(query(spark, data_dir), expected, data_dir)
+def test_query_matches_its_sql(spark, data_dirs, query, expected):
+    assert_query_matches(spark, query, expected, data_dirs)
 
 
 @pytest.mark.parametrize(

@@ -1,4 +1,4 @@
-"""The models, judged on held-out postings against what a simple guess achieves."""
+"""The models, measured on held-out postings against what a simple guess achieves."""
 
 from __future__ import annotations
 
@@ -96,8 +96,8 @@ def test_segments_explain_a_part_of_the_variance(spark, data_dir):
 
 
 def test_suggestions_beat_the_commonest_skills(spark, larger_dir):
-    statement = "SELECT skill_id FROM bridge_job_skills GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 10"
-    commonest = [skill for (skill,) in sql_rows(statement, larger_dir)]
+    statement = "SELECT skill_id FROM bridge_job_skills GROUP BY 1 ORDER BY count(*) DESC, 1"
+    commonest = [skill for (skill,) in sql_rows(statement, larger_dir)[:10]]
     actual = set(sql_rows("SELECT job_id, skill_id FROM new_job_skills", larger_dir))
     rows = queries.skill_suggestions(spark, larger_dir).collect()
     suggested = defaultdict(dict)

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 from math import inf, nan
 from random import Random
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -35,13 +36,11 @@ def test_quantiles_equal_numpy(spark):
     fractions = {"low": 0.0, "p37": 0.37, "middle": 0.5, "high": 1.0}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     values = typed_frame(spark, "key string, amount double", [*rows, ("only null", None)])
-    assert_rows(
-        exact_quantiles(values, ["key"], "amount", fractions),
-        [
-            (key, len(group), float(np.mean(group)), *np.quantile(group, [*fractions.values()]).tolist())
-            for key, group in groups.items()
-        ],
-    )
+    expected = [
+        (key, len(group), fmean(group), *np.quantile(group, [*fractions.values()]).tolist())
+        for key, group in groups.items()
+    ]
+    assert_rows(exact_quantiles(values, ["key"], "amount", fractions), expected)
 
 
 def test_quantiles_put_infinities_and_nan_outermost(spark):
@@ -51,7 +50,9 @@ def test_quantiles_put_infinities_and_nan_outermost(spark):
     assert result.select("p25", "p50", "p75").collect() == [(-inf, 5.0, inf)]
 
 
-@pytest.mark.parametrize(("how", "match_nulls"), [("left", False), ("left", True), ("inner", False)])
+@pytest.mark.parametrize(
+    ("how", "match_nulls"), [("left", False), ("left", True), ("inner", False)]
+)
 def test_salted_lookup_equals_a_plain_one(spark, how, match_nulls):
     rows = [(n, [1, None, n % 1500][n % 3]) for n in range(6000)]
     names = {key: f"name {key}" for key in [None, *range(1, 1500, 2)]}
@@ -105,10 +106,13 @@ def test_a_preceding_value_is_carried_over_slices_without_one(spark):
 
 def test_a_change_set_turns_the_target_into_the_source(spark):
     ddl = "id bigint, a string, b double"
-    target = typed_frame(spark, ddl, [(1, None, None), (2, "x", nan), (3, "x", None), (4, None, None)])
-    source_rows = [(2, "x", nan), (3, "x", 0.0), (4, None, None), (5, None, None)]
+    unchanged = [(2, "x", nan), (4, None, None)]
+    target = typed_frame(spark, ddl, [*unchanged, (1, None, None), (3, "x", None)])
+    source_rows = [*unchanged, (3, "x", 0.0), (5, None, None)]
     changes = merge.change_set(target, typed_frame(spark, ddl, source_rows), ["id"])
-    assert_rows(changes, [("DELETE", 1, None, None), ("UPDATE", 3, "x", 0.0), ("INSERT", 5, None, None)])
+    assert_rows(
+        changes, [("DELETE", 1, None, None), ("UPDATE", 3, "x", 0.0), ("INSERT", 5, None, None)]
+    )
     assert_rows(merge.apply_change_set(target, changes, ["id"]), source_rows)
 
 
@@ -159,7 +163,7 @@ def test_basket_counts_equal_brute_force_across_shards_tiles_and_chunks(spark):
     counted = baskets.Baskets(typed_frame(spark, "b bigint, i bigint", rows), basket="b", item="i")
     assert_rows(
         counted.co_occurrences(2),
-        [(*s, n, counts[s[:1]], counts[s[1:]]) for s, n in counts.items() if len(s) == 2 and n >= 2],
+        [(*s, n, counts[s[:1]], counts[s[1:]]) for s, n in counts.items() if len(s) == 2 and n > 1],
     )
     assert_rows(
         counted.frequent_sets(6, max_size=4),

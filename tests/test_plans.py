@@ -24,7 +24,7 @@ from hiremart.tables import (
     STAR_SCHEMA,
 )
 from tests.builders import change, frame
-from tests.comparison import assert_matches_sql, assert_rows, query_cases
+from tests.comparison import assert_query_matches, assert_rows, query_cases
 from tests.example import POSTING_ROWS, example_star
 
 
@@ -37,8 +37,8 @@ from tests.example import POSTING_ROWS, example_star
     (queries.row_count_regressions, sql.SHRUNKEN_TABLES),
     (queries.failure_recovery, sql.FAILURE_RECOVERIES),
 )
-def test_query_matches_its_sql(spark, data_dir, query, expected):
-    assert_matches_sql(query(spark, data_dir), expected, data_dir)
+def test_query_matches_its_sql(spark, data_dirs, query, expected):
+    assert_query_matches(spark, query, expected, data_dirs)
 
 
 def succeed(build: Build) -> None:

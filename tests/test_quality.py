@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from hiremart.quality import queries, sql
 from tests.builders import write_dataset
-from tests.comparison import assert_matches_sql, query_cases
+from tests.comparison import assert_query_matches, query_cases
 
 
 @query_cases(
@@ -12,8 +12,8 @@ from tests.comparison import assert_matches_sql, query_cases
     (queries.foreign_key_violations, sql.MISSING_PARENTS),
     (queries.not_null_violations, sql.MISSING_KEY_VALUES),
 )
-def test_query_matches_its_sql(spark, data_dir, query, expected):
-    assert_matches_sql(query(spark, data_dir), expected, data_dir)
+def test_query_matches_its_sql(spark, data_dirs, query, expected):
+    assert_query_matches(spark, query, expected, data_dirs)
 
 
 def test_empty_tables_are_reported_too(spark, tmp_path):

@@ -18,7 +18,7 @@ from hiremart.streaming.skills import SKILL_TIMELINESS, skill_timeliness
 from hiremart.tables import NEW_PAIRS, POSTING_CHANGES, POSTINGS
 from tests import plain_csv
 from tests.builders import change, frame
-from tests.comparison import assert_matches_sql, assert_rows, query_cases, sql_rows
+from tests.comparison import assert_query_matches, assert_rows, query_cases, sql_rows
 
 NOON = datetime(2025, 1, 1, 12)
 
@@ -29,8 +29,8 @@ NOON = datetime(2025, 1, 1, 12)
     (queries.stream_change_counts, sql.HOURLY_CHANGE_COUNTS),
     (queries.stream_posting_skill_join, sql.SKILLS_IN_TIME),
 )
-def test_query_matches_its_sql(spark, data_dir, query, expected):
-    assert_matches_sql(query(spark, data_dir), expected, data_dir)
+def test_query_matches_its_sql(spark, data_dirs, query, expected):
+    assert_query_matches(spark, query, expected, data_dirs)
 
 
 def test_ingested_files_equal_a_plain_reading(spark, data_dir):

@@ -21,7 +21,8 @@ def notes(spark):
 
 
 def test_rows_are_cast_to_the_declared_columns(spark, warehouse):
-    warehouse.store({NOTES: typed_frame(spark, "extra int, note int, job_id string", [(0, 5, "1")])})
+    rows = typed_frame(spark, "extra int, note int, job_id string", [(0, 5, "1")])
+    warehouse.store({NOTES: rows})
     assert warehouse.read(NOTES).dtypes == list(NOTES.columns.items())
     assert_rows(warehouse.read(NOTES), [(1, "5")])
 
