@@ -54,9 +54,10 @@ def flat_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the flat mart, then bring in the changed postings and the newly arrived skills."""
     star = read_star(spark, data_dir)
     warehouse = scratch_warehouse(spark, data_dir)
-    flat.build_flat_mart(warehouse, star)
+    build = partial(flat.build_flat_mart, warehouse, star)
+    _, arrivals = run_together(spark, [build, partial(_arrivals, spark, data_dir)])
     with warehouse.transaction() as draft:
-        flat.update_flat_mart(draft, star, _arrivals(spark, data_dir))
+        flat.update_flat_mart(draft, star, arrivals)
     return warehouse.read(FLAT_MART)
 
 
@@ -103,9 +104,11 @@ def skills_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the skill demand, update it from the changes and new pairs, and list changed cells."""
     postings, pairs, all_skills = read_tables(spark, data_dir, POSTINGS, PAIRS, SKILLS)
     warehouse = scratch_warehouse(spark, data_dir)
-    warehouse.store({SKILL_DEMAND: skills.valid_demand(postings, pairs, all_skills)})
+    demand = skills.valid_demand(postings, pairs, all_skills)
+    build = partial(warehouse.store, {SKILL_DEMAND: demand})
+    _, arrivals = run_together(spark, [build, partial(_arrivals, spark, data_dir)])
     with warehouse.transaction() as draft:
-        skills.update_skill_demand(draft, postings, pairs, all_skills, _arrivals(spark, data_dir))
+        skills.update_skill_demand(draft, postings, pairs, all_skills, arrivals)
     return warehouse.read(skills.DEMAND_CHANGES)
 
 

@@ -30,6 +30,15 @@ MEASURES = {
 # The posting columns that end up in the mart's keys.
 KEY_SOURCES = ("job_posted_date", "job_title_short")
 
+# All posting columns that the demand depends on.
+DEMAND_SOURCES = (
+    "job_id",
+    *KEY_SOURCES,
+    "job_work_from_home",
+    "job_health_insurance",
+    "job_no_degree_mention",
+)
+
 DEMAND_CHANGES = Table("skills_mart.latest_changes", {ACTION: "string", **SKILL_DEMAND.columns})
 
 

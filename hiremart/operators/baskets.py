@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hiremart.operators import kernels
 from hiremart.operators.joins import join_lookup
-from hiremart.runtime.scratch import materialize
+from hiremart.runtime.scratch import freeze_partitions, materialize
 from hiremart.runtime.session import run_together
 
 # Together these bound a task's matrices to a few hundred megabytes.
@@ -77,7 +77,7 @@ class Baskets:
         Navathe, 1995). Unlike MLlib's FP-growth this stops at ``max_size``, so long baskets that
         recur do not cause an exponential number of sets.
         """
-        shards = materialize(_bitmaps(self._sharded(min_count)))
+        shards = freeze_partitions(_bitmaps(self._sharded(min_count)))
         candidates = materialize(_nominate(shards, min_count, self.count, max_size).distinct())
         return _count_candidates(shards, candidates, max_size).where(F.col("baskets") >= min_count)
 
@@ -159,9 +159,9 @@ def _count_candidates(shards: DataFrame, candidates: DataFrame, max_size: int) -
                 lists = pa.FixedSizeListArray.from_arrays(sets.ravel(), max_size)
                 yield pa.record_batch({"padded": lists.cast(pa.list_(pa.int64())), "count": counts})
 
+    requests = shards.withColumn("chunk", F.explode(every_chunk))
     return (
-        shards.withColumn("chunk", F.explode(every_chunk))
-        .join(chunks, "chunk")
+        join_lookup(requests, chunks, ["chunk"], spread_by="packed", how="inner")
         .select("ids", "packed", "sets")
         .mapInArrow(count, "padded array<bigint>, count bigint")
         .groupBy("padded")

@@ -25,6 +25,10 @@ def bytes_per_scan_task(spark: SparkSession) -> int:
     return _settings(spark).filesMaxPartitionBytes()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Materialize an aggregate unless even its estimate fits a broadcast.
 

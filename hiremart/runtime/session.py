@@ -16,25 +16,28 @@ from pyspark.sql import functions as F
 # A stream looks up the files of each batch in a job, by default with one task for every file.
 FILE_LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
 
-RECOMMENDED_SETTINGS = {
+# Settings that a running session cannot change.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # A count that outgrows its declared type must fail the write, not wrap around.
-    "spark.sql.ansi.enabled": "true",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A build runs many short jobs. These let them share generated code and plan more quickly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+RECOMMENDED_SETTINGS = {
     # Lets a join on (job_id, skill_id) use tables that are bucketed by job_id alone.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # A hash join needs no sort; Spark picks it only where every partition was measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keeps streaming state on disk instead of on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A hash join needs no sort; Spark picks it only where every partition was measured to fit.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     **FILE_LISTING_SETTINGS,
-    # A build runs many short jobs. These let them share generated code and plan more quickly.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -45,15 +48,15 @@ def get_session(
     builder = SparkSession.builder.appName("hiremart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_where_unset(spark, RECOMMENDED_SETTINGS)
+    return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of the settings that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    unset = _set_where_unset(spark, settings)
     try:
         yield
     finally:
@@ -80,3 +83,10 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: st
     text = json.dumps(rows, default=lambda moment: moment.isoformat())
     parsed = F.from_json(F.lit(text), f"array<struct<{ddl}>>", {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.fields import FORMATS, ascii_lower, parse_field
-from hiremart.operators.sizing import spread
+from hiremart.operators.sizing import shuffle_partitions
 from hiremart.runtime.filesystem import Location
 from hiremart.sources.csv_tables import MISSHAPEN
 from hiremart.sources.deliveries import SourceFile
@@ -81,15 +81,10 @@ def named_records(files: DataFrame, source: SourceFile) -> DataFrame:
     names = list(source.headers.values())
     lowered = F.transform("header", ascii_lower)
     positions = F.transform(F.lit(names), lambda name: F.array_position(lowered, name) - 1)
-    records = (
-        _split_records(files)
-        .withColumns({"positions": positions.cast("array<int>"), "width": F.size("header")})
-        .select("file_name", "positions", "width", F.posexplode("records").alias("index", "record"))
-        .withColumn("values", _split_fields(F.col("record")))
-    )
-    return records.selectExpr(
+    records = _records(files, positions=positions.cast("array<int>"))
+    return records.where("record_no > 0").selectExpr(
         "file_name",
-        "index + 1 AS record_no",
+        "record_no",
         *(f"get(`values`, positions[{index}]) AS {name}" for index, name in enumerate(names)),
         f"CASE WHEN size(`values`) <> width THEN record END AS {MISSHAPEN}",
     )
@@ -100,40 +95,50 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
     Records with a wrong number of fields are left out, and a column without values is a string.
     """
-    rows = F.filter(
-        F.transform("records", _split_fields),
-        lambda values: F.size(values) == F.size("header"),
-    )
-    lines = F.concat(F.array("header"), rows)
     cells = (
-        _split_records(spread(files))
-        .select("file_name", F.posexplode(lines).alias("line", "values"))
-        .select("file_name", "line", F.posexplode("values").alias("position", "value"))
+        _records(files, names=F.col("header"))
+        .where(F.size("values") == F.col("width"))
+        .select("*", F.posexplode("values").alias("position", "value"))
     )
-    value, in_header = F.col("value"), F.col("line") == 0
-    filled = ~in_header & (F.trim(value) != "")
+    value = F.col("value")
+    filled = (F.col("record_no") > 0) & (F.trim(value) != "")
     inferred = F.when(F.count_if(filled) == 0, "string")
     for sql_type in FORMATS:
         fits_all = F.bool_and(~filled | parse_field(value, sql_type).isNotNull())
         inferred = inferred.when(fits_all, sql_type.removesuffix("_ntz"))
-    return cells.groupBy("file_name", (F.col("position") + 1).alias("column_position")).agg(
-        F.max(F.when(in_header, value)).alias("column_name"),
+    return cells.groupBy(
+        "file_name",
+        (F.col("position") + 1).alias("column_position"),
+        F.get("names", "position").alias("column_name"),
+    ).agg(
         F.count_if(filled).alias("filled_values"),
         inferred.otherwise("string").alias("inferred_type"),
     )
 
 
-def _split_records(files: DataFrame) -> DataFrame:
-    """Return each non-empty file's ``header`` fields and the texts of its other ``records``."""
+def _records(files: DataFrame, **from_header: Column) -> DataFrame:
+    """Return each ``record`` with its ``values``, and its ``record_no``, which is 0 for the header.
+
+    ``from_header`` adds columns that are worked out once per file from its ``header`` fields, as is
+    their number, ``width``. The records of a long file are spread before their fields are parsed.
+    """
     lines = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), "")
-    # A generator is a barrier to the optimizer, which would otherwise split a file once per use.
-    return files.select("file_name", F.explode(F.array(lines)).alias("lines")).select(
-        "file_name",
-        _split_fields(F.get("lines", 0)).alias("header"),
-        F.slice("lines", 2, F.size("lines")).alias("records"),
+    per_file = {"width": F.size("header"), **from_header}
+    return (
+        files.select("file_name", _computed_once(lines).alias("lines"))
+        .withColumn("header", _split_fields(F.get("lines", 0)))
+        .withColumns(per_file)
+        .select("file_name", *per_file, F.posexplode("lines").alias("record_no", "record"))
+        .repartition(shuffle_partitions(files.sparkSession), "file_name", "record_no")
+        .withColumn("values", _computed_once(_split_fields(F.col("record"))))
     )
 
 
+def _computed_once(value: Column) -> Column:
+    """Wrap a costly value in a generator, or the optimizer copies it into every filter on it."""
+    return F.explode_outer(F.array(value))
+
+
 def _split_fields(record: Column) -> Column:
     written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.transform(written, _unquote)

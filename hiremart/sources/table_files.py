@@ -55,7 +55,7 @@ class TableFiles:
 
     def write_base(self, table: Table, rows: DataFrame) -> Version:
         folder, rows = _new_folder(table), table.conform(rows)
-        if table.key[:1] != (BUCKET_COLUMN,):
+        if not _is_bucketed(table):
             rows.write.parquet(self._path(folder))
             return Version(folder)
         self._create_namespace(BUCKETED_NAMESPACE)
@@ -69,8 +69,11 @@ class TableFiles:
 
     def write_changes(self, table: Table, changes: DataFrame, change_no: int) -> str:
         folder = _new_folder(table)
-        numbered = changes.withColumn("change_no", F.lit(change_no))
-        _change_layout(table).conform(numbered).write.parquet(self._path(folder))
+        rows = _change_layout(table).conform(changes.withColumn("change_no", F.lit(change_no)))
+        if _is_bucketed(table):
+            # Changes found bucket by bucket would otherwise leave a tiny file for each.
+            rows = rows.hint("rebalance")
+        rows.write.parquet(self._path(folder))
         return folder
 
     def compact_if_due(self, table: Table, version: Version) -> Version:
@@ -166,16 +169,30 @@ def _change_layout(table: Table) -> Table:
     return Table(table.name, {ACTION: "string", **table.columns, "change_no": "int"})
 
 
+def _is_bucketed(table: Table) -> bool:
+    return table.key[:1] == (BUCKET_COLUMN,)
+
+
 def _reconciling_query(table: Table, version: Version) -> str:
     """The SQL for a version's rows, with placeholders for its ``base`` and its ``changes``."""
-    columns, key = ", ".join(table.columns), ", ".join(table.key)
-    kept, changes = f"SELECT {columns} FROM {{base}}", "{changes}"
-    if not version.appends_only:
-        kept += f" ANTI JOIN {{changes}} USING ({key})"
-        if len(version.changes) > 1:
-            latest = f"SELECT max_by(struct(*), change_no) AS row FROM {{changes}} GROUP BY {key}"
-            changes = f"(SELECT row.* FROM ({latest}))"
-    supplied = f"SELECT {columns} FROM {changes} WHERE {ACTION} <> '{DELETE}'"
-    parts = [part for part, used in ((kept, version.base), (supplied, version.changes)) if used]
+    columns, parts = ", ".join(table.columns), []
+    if version.base:
+        untouched = f"ANTI JOIN {{changes}} USING ({', '.join(table.key)})"
+        parts.append(f"SELECT {columns} FROM {{base}} {'' if version.appends_only else untouched}")
+    if version.changes:
+        changes = _latest_changes(table, version)
+        parts.append(f"SELECT {columns} FROM {changes} WHERE {ACTION} <> '{DELETE}'")
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
     return " UNION ALL ".join(parts) or f"SELECT {nulls} WHERE false"
+
+
+def _latest_changes(table: Table, version: Version) -> str:
+    changes = "{changes}"
+    if version.buckets:
+        # Partitioned like the base, so that their union still spares joins the shuffle.
+        hint = f"REPARTITION({version.buckets}, {BUCKET_COLUMN})"
+        changes = f"(SELECT /*+ {hint} */ * FROM {changes})"
+    if version.appends_only or len(version.changes) == 1:
+        return changes
+    recency = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY change_no DESC)"
+    return f"(SELECT * FROM (SELECT *, {recency} AS recency FROM {changes}) WHERE recency = 1)"

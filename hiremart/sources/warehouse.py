@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hiremart.operators.constraints import declared_rules, enforce
 from hiremart.operators.merge import ACTION, DELETE, INSERT, UPSERT
+from hiremart.operators.sizing import shuffle_partitions
 from hiremart.runtime.filesystem import Location
 from hiremart.runtime.session import run_together
 from hiremart.sources.manifest import Manifest, Version
@@ -46,7 +47,7 @@ class Warehouse:
         self._manifests = self.root / "manifests"
         self._manifest = Manifest().latest(self._manifests)
         in_use = max((version.buckets for version in self._manifest.tables.values()), default=0)
-        buckets = buckets or in_use or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = buckets or in_use or shuffle_partitions(spark)
         self._files = TableFiles(spark, self.root / "tables", buckets)
         self._registered: dict[str, Table] = {}
         self._lock = RLock()

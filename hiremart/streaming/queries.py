@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiremart.maintenance.change_feed import current_postings, distinct_pairs
 from hiremart.marts.opportunity import build_snapshot
-from hiremart.marts.skills import valid_demand
-from hiremart.runtime.scratch import scratch_path
+from hiremart.marts.skills import DEMAND_SOURCES, valid_demand
+from hiremart.runtime.scratch import materialize, scratch_path
 from hiremart.sources.datasets import read_table, read_tables, scratch_warehouse
 from hiremart.streaming.file_ingest import INGESTED_POSTINGS, file_ingest
 from hiremart.streaming.inboxes import FileInbox, TableInbox, replay
@@ -65,7 +65,8 @@ def stream_opportunity_refresh(spark: SparkSession, data_dir: str, waves: int =
 def stream_skill_demand(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Keep the monthly skill demand of the current postings up to date as new pairs arrive."""
     new_pairs, history = _feed(spark, data_dir, NEW_PAIRS)
-    postings = current_postings(*read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES))
+    current = current_postings(*read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES))
+    postings = materialize(current.select(*DEMAND_SOURCES))
     pairs, skills = read_tables(spark, data_dir, PAIRS, SKILLS)
     warehouse = scratch_warehouse(spark, data_dir)
     warehouse.store({SKILL_DEMAND: valid_demand(postings, distinct_pairs(pairs), skills)})

@@ -9,6 +9,7 @@ from tests.awkward import TEXTS
 from tests.builders import typed_frame
 from tests.comparison import assert_rows
 
+# Made-up values that CSV writers and readers tend to get wrong.
 ODD_TEXTS = [*TEXTS, "\r", "ends\r", '"', '\\"', '"\n\n"', "\0", "\N{BYTE ORDER MARK}x", "a", "b"]
 ROWS = [(first, second) for first in ODD_TEXTS for second in ODD_TEXTS]
 

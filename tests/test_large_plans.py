@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,7 +12,10 @@ from hiremart.analytics import queries as analytics
 from hiremart.analytics import sql as analytics_sql
 from hiremart.loading import queries as loading
 from hiremart.loading import sql as loading_sql
+from hiremart.loading import tolerant
 from hiremart.maintenance.change_feed import net_changes
+from hiremart.maintenance.intake import apply_posting_changes
+from hiremart.maintenance.sql import CURRENT_POSTINGS
 from hiremart.marts import queries as marts
 from hiremart.marts import sql as marts_sql
 from hiremart.marts.flat import flatten
@@ -21,7 +25,7 @@ from hiremart.mining import sql as mining_sql
 from hiremart.operators.constraints import key_violations
 from hiremart.operators.merge import change_set
 from hiremart.sources.datasets import read_star, read_table, scratch_warehouse
-from hiremart.tables import PAIRS, POSTING_CHANGES, POSTINGS, STAR_SCHEMA
+from hiremart.tables import PAIRS, POSTING_CHANGES, POSTINGS, SKILL_DEMAND, STAR_SCHEMA
 from tests.comparison import assert_matches_sql, query_cases
 
 
@@ -51,6 +55,25 @@ def test_query_matches_its_sql_without_broadcasts(spark, awkward_dir, query, exp
     assert_matches_sql(query(spark, awkward_dir), expected, awkward_dir)
 
 
+def test_a_load_does_not_depend_on_what_stays_cached(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(tolerant, "cached", nullcontext)
+    report = loading.warehouse_load(spark, awkward_dir)
+    assert_matches_sql(report, loading_sql.RECORD_OUTCOMES, awkward_dir)
+
+
+def test_pending_changes_do_not_cost_a_table_its_bucketing(spark, sample_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    warehouse = scratch_warehouse(spark, sample_dir, POSTINGS, PAIRS)
+    changes = read_table(spark, sample_dir, POSTING_CHANGES)
+    for _ in range(2):
+        with warehouse.transaction() as draft:
+            apply_posting_changes(draft, changes)
+    demand = SKILL_DEMAND.conform(skill_demand(warehouse.read(POSTINGS), warehouse.read(PAIRS)))
+    assert not re.search(r"Exchange hashpartitioning\(job_id.*\n.*Union", plan_of(demand))
+    expected = marts_sql.demand(CURRENT_POSTINGS, marts_sql.STORED_PAIRS)
+    assert_matches_sql(demand, expected, sample_dir)
+
+
 def test_stored_postings_and_pairs_meet_without_a_shuffle(spark, sample_dir, settings):
     star = scratch_warehouse(spark, sample_dir, *STAR_SCHEMA).star()
     flat_mart = flatten(star)
