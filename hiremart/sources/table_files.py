@@ -24,6 +24,10 @@ from hiremart.tables import Table
 BUCKET_COLUMN = "job_id"
 BYTES_PER_BUCKET = 512 * 2**20
 
+# Spark sees that changes and base are partitioned alike only if the first branch of their union
+# makes the bucket column by renaming another. Change sets therefore hold a copy of it.
+_BUCKET_COPY = "bucket_key"
+
 # Spark keeps bucketing in the catalog, so each bucketed folder is an external table in here.
 BUCKETED_NAMESPACE = "hiremart_versions"
 
@@ -69,11 +73,11 @@ class TableFiles:
 
     def write_changes(self, table: Table, changes: DataFrame, change_no: int) -> str:
         folder = _new_folder(table)
-        rows = _change_layout(table).conform(changes.withColumn("change_no", F.lit(change_no)))
+        rows = changes.withColumn("change_no", F.lit(change_no))
         if _is_bucketed(table):
             # Changes found bucket by bucket would otherwise leave a tiny file for each.
-            rows = rows.hint("rebalance")
-        rows.write.parquet(self._path(folder))
+            rows = rows.withColumn(_BUCKET_COPY, F.col(BUCKET_COLUMN)).hint("rebalance")
+        _change_layout(table).conform(rows).write.parquet(self._path(folder))
         return folder
 
     def compact_if_due(self, table: Table, version: Version) -> Version:
@@ -165,34 +169,37 @@ def _catalog_name(folder: str) -> str:
     return f"{BUCKETED_NAMESPACE}.{folder.replace('/', '_')}"
 
 
-def _change_layout(table: Table) -> Table:
-    return Table(table.name, {ACTION: "string", **table.columns, "change_no": "int"})
-
-
 def _is_bucketed(table: Table) -> bool:
     return table.key[:1] == (BUCKET_COLUMN,)
 
 
+def _change_layout(table: Table) -> Table:
+    columns = {ACTION: "string", **table.columns, "change_no": "int"}
+    if _is_bucketed(table):
+        columns[_BUCKET_COPY] = columns[BUCKET_COLUMN]
+    return Table(table.name, columns)
+
+
 def _reconciling_query(table: Table, version: Version) -> str:
-    """The SQL for a version's rows, with placeholders for its ``base`` and its ``changes``."""
-    columns, parts = ", ".join(table.columns), []
+    """The SQL for a version's rows, with placeholders for its ``changes`` and its ``base``."""
+    parts = [_changed_rows(table, version)] if version.changes else []
     if version.base:
-        untouched = f"ANTI JOIN {{changes}} USING ({', '.join(table.key)})"
-        parts.append(f"SELECT {columns} FROM {{base}} {'' if version.appends_only else untouched}")
-    if version.changes:
-        changes = _latest_changes(table, version)
-        parts.append(f"SELECT {columns} FROM {changes} WHERE {ACTION} <> '{DELETE}'")
+        parts.append(f"SELECT {', '.join(table.columns)} FROM {{base}}")
+        if not version.appends_only:
+            parts[-1] += f" ANTI JOIN {{changes}} USING ({', '.join(table.key)})"
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
     return " UNION ALL ".join(parts) or f"SELECT {nulls} WHERE false"
 
 
-def _latest_changes(table: Table, version: Version) -> str:
-    changes = "{changes}"
+def _changed_rows(table: Table, version: Version) -> str:
+    """The SQL for the rows that the change sets supply, partitioned like the base."""
+    changes, stored_as = "{changes}", {name: name for name in table.columns}
     if version.buckets:
-        # Partitioned like the base, so that their union still spares joins the shuffle.
-        hint = f"REPARTITION({version.buckets}, {BUCKET_COLUMN})"
-        changes = f"(SELECT /*+ {hint} */ * FROM {changes})"
-    if version.appends_only or len(version.changes) == 1:
-        return changes
-    recency = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY change_no DESC)"
-    return f"(SELECT * FROM (SELECT *, {recency} AS recency FROM {changes}) WHERE recency = 1)"
+        stored_as[BUCKET_COLUMN] = _BUCKET_COPY
+        changes = f"(SELECT /*+ REPARTITION({version.buckets}, {_BUCKET_COPY}) */ * FROM {changes})"
+    if not version.appends_only and len(version.changes) > 1:
+        key = ", ".join(stored_as[name] for name in table.key)
+        recency = f"row_number() OVER (PARTITION BY {key} ORDER BY change_no DESC) AS recency"
+        changes = f"(SELECT * FROM (SELECT *, {recency} FROM {changes}) WHERE recency = 1)"
+    columns = ", ".join(f"{stored} AS {name}" for name, stored in stored_as.items())
+    return f"SELECT {columns} FROM {changes} WHERE {ACTION} <> '{DELETE}'"
