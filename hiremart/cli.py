@@ -11,21 +11,11 @@ from hiremart.loading.tolerant import quarantine_of
 from hiremart.plans.audit import resume, run_steps
 from hiremart.plans.build import STEPS, Build, intake_step, steps_named
 from hiremart.plans.incremental import REFUSED_CHANGES, REFUSED_PAIRS
-from hiremart.runtime.filesystem import Location
 from hiremart.runtime.session import get_session
 from hiremart.sources.datasets import read_tables
 from hiremart.sources.deliveries import SOURCE_FILES
-from hiremart.sources.table_files import bucket_count
 from hiremart.sources.warehouse import Warehouse
-from hiremart.tables import (
-    AUDIT_LOG,
-    MARTS,
-    NEW_PAIRS,
-    POSTING_CHANGES,
-    POSTINGS,
-    STAGING,
-    STAR_SCHEMA,
-)
+from hiremart.tables import AUDIT_LOG, MARTS, NEW_PAIRS, POSTING_CHANGES, STAGING, STAR_SCHEMA
 
 # The tables that SQL users and BI tools find by name.
 CATALOG_TABLES = (
@@ -53,12 +43,7 @@ def _list_steps(options: argparse.Namespace) -> bool:
 
 
 def _build(options: argparse.Namespace) -> bool:
-    spark = get_session()
-    warehouse = Warehouse(spark, options.warehouse, options.buckets)
-    if options.delivery and not options.buckets and not warehouse.has(POSTINGS):
-        buckets = bucket_count(spark, Location(spark, options.delivery).size())
-        warehouse = Warehouse(spark, options.warehouse, buckets)
-    warehouse.register(*CATALOG_TABLES)
+    warehouse = _open(options.warehouse, options.buckets, options.delivery)
     build = Build(warehouse, options.delivery, options.quarantine, options.as_of)
     steps = steps_named(*options.step) if options.step else STEPS
     return (resume if options.resume else run_steps)(build, steps).succeeded
@@ -75,8 +60,8 @@ def _query(options: argparse.Namespace) -> bool:
     return True
 
 
-def _open(root: str) -> Warehouse:
-    warehouse = Warehouse(get_session(), root)
+def _open(root: str, buckets: int | None = None, delivery: str | None = None) -> Warehouse:
+    warehouse = Warehouse(get_session(), root, buckets, sized_for=delivery)
     warehouse.register(*CATALOG_TABLES)
     return warehouse
 

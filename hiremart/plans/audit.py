@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hiremart.plans.build import STEPS, Build, Step
 from hiremart.runtime.scratch import scratch_scope
-from hiremart.runtime.session import literal_rows, run_together
+from hiremart.runtime.session import default_settings, literal_rows, run_together
 from hiremart.sources.warehouse import Warehouse
 from hiremart.tables import AUDIT_LOG, Table
 
@@ -37,12 +37,16 @@ class Run:
 
 
 def run_steps(build: Build, steps: Sequence[Step] = STEPS) -> Run:
-    """Run steps in order under a new run id, up to the first that fails."""
-    run_id = str(uuid4())
+    """Run steps in order under a new run id, up to the first that fails.
+
+    Unless the session says otherwise, shuffles are as wide as the warehouse's tables.
+    """
+    run_id, spark = str(uuid4()), build.warehouse.spark
+    shuffle_width = {"spark.sql.shuffle.partitions": str(build.warehouse.buckets)}
     for step in steps:
         record = partial(_record, build.warehouse, run_id, step, started_at=_utc_now())
         try:
-            with scratch_scope(build.warehouse.spark):
+            with scratch_scope(spark), default_settings(spark, shuffle_width):
                 step.job(build)
         except Exception as error:
             logger.error("Step %s of run %s failed: %s", step.name, run_id, error)

@@ -13,8 +13,9 @@ from hiremart.plans import run_reports
 from hiremart.plans.audit import run_entries, run_steps
 from hiremart.plans.build import REBUILD_STEPS, REFRESH_STEP, Build, steps_named
 from hiremart.quality.reports import marts_by_title
+from hiremart.runtime.scratch import scratch_path
 from hiremart.runtime.session import run_together
-from hiremart.sources.datasets import read_star, read_table, scratch_warehouse
+from hiremart.sources.datasets import read_star, read_table
 from hiremart.sources.deliveries import dataset_delivery, star_delivery, write_delivery
 from hiremart.sources.warehouse import Warehouse
 from hiremart.tables import (
@@ -105,4 +106,4 @@ def failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _open(spark: SparkSession, data_dir: str, root: str | None) -> Warehouse:
-    return Warehouse(spark, root) if root else scratch_warehouse(spark, data_dir)
+    return Warehouse(spark, root or scratch_path(spark, "warehouse"), sized_for=data_dir)

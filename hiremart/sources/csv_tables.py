@@ -103,9 +103,9 @@ def _parse(records: DataFrame, header: list[str]) -> DataFrame:
     fields = [f"field_{index}" for index in range(len(header))]
     ddl = ", ".join(f"{name} string" for name in [*fields, MISSHAPEN])
     is_header, text = F.col("is_header"), F.col("text")
-    unmarked = F.when(is_header, F.ltrim(text, F.lit("\N{BYTE ORDER MARK}"))).otherwise(text)
+    unmarked = F.when(is_header, F.regexp_replace(text, r"\A\uFEFF", "")).otherwise(text)
     parsed = (
-        records.withColumn("text", F.rtrim(unmarked, F.lit("\r")))
+        records.withColumn("text", F.regexp_replace(unmarked, r"\r\z", ""))
         .where(text != "")
         .select(is_header, F.inline(F.array(F.from_csv(text, ddl, _DIALECT))))
     )

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiremart.runtime.filesystem import Location
 from hiremart.runtime.scratch import scratch_path
-from hiremart.sources.table_files import bucket_count
 from hiremart.sources.warehouse import Warehouse
 from hiremart.tables import STAR_SCHEMA, Star, Table
 
@@ -28,8 +26,7 @@ def scratch_warehouse(spark: SparkSession, data_dir: str, *copied: Table) -> War
 
     Jobs that write can then be run on a dataset without changing it.
     """
-    buckets = bucket_count(spark, Location(spark, data_dir).size())
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), buckets)
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), sized_for=data_dir)
     if copied:
         warehouse.store({table: read_table(spark, data_dir, table) for table in copied})
     return warehouse

@@ -33,7 +33,7 @@ BUCKETED_NAMESPACE = "hiremart_versions"
 
 # Change sets are combined when there are this many, and folded into a new base once they reach
 # both this size and this share of the old one.
-MAX_CHANGE_SETS = 24
+MAX_CHANGE_SETS = 12
 MIN_FOLD_BYTES = 64 * 2**20
 FOLD_SHARE = 0.25
 
@@ -46,7 +46,8 @@ _CATALOG_LOCK = RLock()
 
 def bucket_count(spark: SparkSession, data_bytes: int) -> int:
     """Choose enough buckets to occupy every core and to keep each bucket a task's worth of data."""
-    return max(spark.sparkContext.defaultParallelism, ceil(data_bytes / BYTES_PER_BUCKET))
+    wanted = max(spark.sparkContext.defaultParallelism, ceil(data_bytes / BYTES_PER_BUCKET))
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
 class TableFiles:
@@ -55,7 +56,7 @@ class TableFiles:
     def __init__(self, spark: SparkSession, root: Location, buckets: int):
         self._spark = spark
         self._root = root
-        self._buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        self._buckets = buckets
 
     def write_base(self, table: Table, rows: DataFrame) -> Version:
         folder, rows = _new_folder(table), table.conform(rows)
@@ -112,7 +113,8 @@ class TableFiles:
         namespace, _, name = table.name.rpartition(".")
         namespace = namespace or self._spark.catalog.currentDatabase()
         base = f"parquet.`{self._path(version.base)}`"
-        changes = f"parquet.`{self._path('{' + ','.join(version.changes) + '}')}`"
+        scans = (f"SELECT * FROM parquet.`{self._path(folder)}`" for folder in version.changes)
+        changes = f"({' UNION ALL '.join(scans)})"
         with _CATALOG_LOCK:
             self._create_namespace(namespace)
             if version.buckets:

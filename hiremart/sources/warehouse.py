@@ -22,7 +22,7 @@ from hiremart.operators.sizing import shuffle_partitions
 from hiremart.runtime.filesystem import Location
 from hiremart.runtime.session import run_together
 from hiremart.sources.manifest import Manifest, Version
-from hiremart.sources.table_files import TableFiles
+from hiremart.sources.table_files import TableFiles, bucket_count
 from hiremart.tables import STAR_SCHEMA, Star, Table
 
 
@@ -38,17 +38,26 @@ class Warehouse:
     """The published tables below the folder ``root``.
 
     ``buckets`` is the bucket count for tables written from now on. It defaults to the count that
-    the warehouse already uses, and in a new one to the session's shuffle partitions.
+    the warehouse already uses. A new one goes by the size of the data in the folder ``sized_for``,
+    or else by the session's shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        buckets: int | None = None,
+        sized_for: str | None = None,
+    ):
         self.spark = spark
         self.root = Location(spark, root)
         self._manifests = self.root / "manifests"
         self._manifest = Manifest().latest(self._manifests)
         in_use = max((version.buckets for version in self._manifest.tables.values()), default=0)
-        buckets = buckets or in_use or shuffle_partitions(spark)
-        self._files = TableFiles(spark, self.root / "tables", buckets)
+        if sized_for and not (buckets or in_use):
+            buckets = bucket_count(spark, Location(spark, sized_for).size())
+        self.buckets = buckets or in_use or shuffle_partitions(spark)
+        self._files = TableFiles(spark, self.root / "tables", self.buckets)
         self._registered: dict[str, Table] = {}
         self._lock = RLock()
 

@@ -16,7 +16,10 @@ from hiremart.tables import POSTINGS
 
 
 def posting_upserts(changes: DataFrame) -> StreamJob:
-    """Apply a stream of changes, which may be late, repeated or out of order, to the fact table."""
+    """Apply a stream of changes, which may be late, repeated or out of order, to the fact table.
+
+    A removed posting keeps its pairs, since a later change may reopen it.
+    """
     return StreamJob("posting_upserts", changes, _apply_newer_changes, creates=(APPLIED_CHANGES,))
 
 
