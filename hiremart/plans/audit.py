@@ -41,12 +41,11 @@ def run_steps(build: Build, steps: Sequence[Step] = STEPS) -> Run:
 
     Unless the session says otherwise, shuffles are as wide as the warehouse's tables.
     """
-    run_id, spark = str(uuid4()), build.warehouse.spark
-    shuffle_width = {"spark.sql.shuffle.partitions": str(build.warehouse.buckets)}
+    run_id, warehouse, spark = str(uuid4()), build.warehouse, build.warehouse.spark
     for step in steps:
-        record = partial(_record, build.warehouse, run_id, step, started_at=_utc_now())
+        record = partial(_record, warehouse, run_id, step, started_at=_utc_now())
         try:
-            with scratch_scope(spark), default_settings(spark, shuffle_width):
+            with scratch_scope(spark), default_settings(spark, warehouse.shuffle_settings):
                 step.job(build)
         except Exception as error:
             logger.error("Step %s of run %s failed: %s", step.name, run_id, error)

@@ -61,6 +61,11 @@ class Warehouse:
         self._registered: dict[str, Table] = {}
         self._lock = RLock()
 
+    @property
+    def shuffle_settings(self) -> dict[str, str]:
+        """Session settings under which shuffles are as wide as this warehouse's tables."""
+        return {"spark.sql.shuffle.partitions": str(self.buckets)}
+
     def has(self, table: Table) -> bool:
         return self._draft().has(table)
 

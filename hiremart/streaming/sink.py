@@ -57,5 +57,5 @@ class StreamJob:
 
     def catch_up(self, warehouse: Warehouse) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        with default_settings(warehouse.spark, FILE_LISTING_SETTINGS):
+        with default_settings(warehouse.spark, FILE_LISTING_SETTINGS | warehouse.shuffle_settings):
             self.start(warehouse).awaitTermination()
