@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -9,11 +10,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 * 2**20
-REMEMBERED_WORDS = 500_000
+SLICE_BYTES = 4 * 2**20
+MEMO_BYTES = 40 * 2**20
 
 # Byte translations for ``split_words``: A-Z become a-z, and whatever parts words becomes a space.
 LOWER_CASE = bytes(range(256)).lower()
@@ -49,7 +51,10 @@ def join_word_lists(words: Words, per_distinct_word: pa.ListArray) -> pa.ListArr
 
 
 class WordMemo:
-    """Applies a costly function of words only to those that the task has not met before."""
+    """Applies a costly function of words only to those that it has not met before.
+
+    Held by a broadcast value, it serves all tasks that one Python worker runs for a job.
+    """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], value_type: pa.DataType):
         self._compute = compute
@@ -67,10 +72,21 @@ class WordMemo:
             words = pa.concat_arrays([words, new])
             values = pa.concat_arrays([values, self._compute(new)])
         # Frequent words come early, so the earliest ones are worth keeping.
-        self._words, self._values = words[:REMEMBERED_WORDS], values[:REMEMBERED_WORDS]
+        if words.nbytes + values.nbytes <= MEMO_BYTES:
+            self._words, self._values = words, values
         return values.take(places)
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package along with its class, which a plain broadcast omits."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def map_texts(
     transform: Callable[[Iterable[pa.Array]], Iterator[pa.Array]], text: Column | str, ddl: str
 ) -> Column:
