@@ -23,6 +23,8 @@ from hiremart.runtime.scratch import materialize
 
 # With Spark's default Arrow batch size, a task holds a million edges at a time.
 BATCHES_PER_BLOCK = 100
+# Once contraction has left no more edges than this, one block finishes them in a single pass.
+LAST_BLOCK_EDGES = 100_000
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -32,7 +34,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     contractions = []
     edges = materialize(edges)
-    while not edges.isEmpty():
+    while remaining := edges.count():
+        if contractions and remaining <= LAST_BLOCK_EDGES:
+            edges = edges.coalesce(1)
         merged = materialize(_contract(edges, seed=len(contractions)))
         contractions.append(merged.where("is_first").select("node", "root"))
         edges = merged.where("block_root != root").select("block_root", "root")
