@@ -10,14 +10,18 @@ import os
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.llm import pivot_search, token_store
+from hiremart.llm import pivot_search, token_store, toxicity
 from hiremart.llm.byte_bpe import BytePairCodec
+from hiremart.llm.decontamination import find_contamination
+from hiremart.llm.licenses import scan_licenses
 from hiremart.llm.main_text import main_text
+from hiremart.llm.minhash import Scheme
+from hiremart.llm.near_duplicates import duplicate_groups
 from hiremart.llm.sharding import shuffle_into_shards
-from hiremart.llm.tables import DOCUMENTS, EMBEDDINGS, PAGES
+from hiremart.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from hiremart.operators.sizing import spread
 from hiremart.runtime.scratch import scratch_path
 from hiremart.sources.datasets import read_table
@@ -33,6 +37,25 @@ def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def is_held_out() -> Column:
+    """A quarter of the documents, whose labels are kept back to measure a model by."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, LABELS).where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score every document."""
+    documents = read_table(spark, data_dir, DOCUMENTS)
+    model = toxicity.train(documents, training_labels(spark, data_dir))
+    scored = spread(documents).select(
+        "doc_id", is_held_out().alias("held_out"), model.score(spark, "text").alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the documents into eight shards of equal row counts, and list where each went."""
     sharded = shuffle_into_shards(read_table(spark, data_dir, DOCUMENTS), shards=8)
@@ -100,3 +123,44 @@ def bpe_round_trip(
         F.sha2(as_text, 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words of every document that lie in a ten-word quotation of a benchmark item."""
+    documents = spread(read_table(spark, data_dir, DOCUMENTS))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(documents, read_table(spark, data_dir, BENCHMARK)).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licenses that it names (the base) or has a notice of.
+
+    ``score`` is the highest containment of a notice, or 0 without one.
+    """
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(spread(read_table(spark, data_dir, DOCUMENTS))).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("bigint").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        listed(F.col("mentions.label")).alias("base_labels"),
+        listed(F.concat("mentions.label", "notices.label")).alias("labels"),
+        F.coalesce(F.array_max("notices.containment"), F.lit(0.0)).alias("score"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of word pairs are at least 80% alike, directly or in chains."""
+    documents = spread(read_table(spark, data_dir, DOCUMENTS))
+    return duplicate_groups(documents, Scheme(shingle_words=2, percent=80))
