@@ -21,8 +21,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return planned_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
-def bytes_per_scan_task(spark: SparkSession) -> int:
-    return _settings(spark).filesMaxPartitionBytes()
+def pinned_split_bytes(scan: DataFrame) -> int:
+    """A size up to which a file scan leaves its files in one piece.
+
+    Spark cuts files by the number of cores. That number is fixed for the session here, so that all
+    jobs on the scan cut alike even while executors come and go.
+    """
+    spark, name = scan.sparkSession, "spark.sql.files.minPartitionNum"
+    tasks = int(spark.conf.get(name, None) or spark.sparkContext.defaultParallelism)
+    spark.conf.set(name, tasks)
+    per_file = _settings(spark).filesOpenCostInBytes()
+    files = scan._jdf.queryExecution().analyzed().relation().location()
+    share = (files.sizeInBytes() + per_file * len(files.inputFiles())) // tasks
+    return min(_settings(spark).filesMaxPartitionBytes(), max(per_file, share))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,45 +1,61 @@
 """Tables in CSV form: one file, or a folder of parts with the same header.
 
-Spark cannot split a file that may have line breaks inside quotes, and would give a huge one to a
-single task. In a file whose lines end in CRLF it also rewrites those line breaks. Such files are
-read line by line instead, and the lines are put together again.
+Spark's CSV source gives a whole file to one task if fields may hold line breaks, and rewrites those
+breaks in a file whose records end in CRLF. So every file, of any size, is read by Spark's text
+source, the lines of a quoted field are joined within their split, and Spark's CSV parser splits the
+records into fields. Only the pieces of a record that crosses a split's end are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from hiremart.functions.fields import ascii_lower
-from hiremart.operators.sizing import bytes_per_scan_task
-from hiremart.runtime.filesystem import Location
+from hiremart.operators.sizing import pinned_split_bytes
 from hiremart.runtime.scratch import materialize
+from hiremart.runtime.session import literal_rows
+from hiremart.sources.csv_lines import Split, split_edges, whole_records
 
 # Holds the text of a record that has more or fewer fields than the header; otherwise null.
 MISSHAPEN = "misshapen_record"
 
+MAX_RECORD_BYTES = 16 * 2**20
+
 # Quotes inside a field are doubled, and a backslash is an ordinary character.
 _DIALECT = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": MISSHAPEN}
 
+_EDGES = (
+    "file bigint, offset bigint, starts_open boolean, has_head boolean, ends_open boolean, "
+    "head binary, tail binary"
+)
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+
+def read_csv(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Read all fields as text, under their header names in lower case, beside ``MISSHAPEN``.
 
-    A part whose header differs from the others fails the read instead of shifting its columns.
+    Records end in LF or CRLF, and a quote is special only in a field that starts with one. The read
+    fails on a part whose header differs from the others, and on a record above ``max_record_bytes``,
+    which is what a quote that is never closed makes of a large file.
     """
-    reader = spark.read.options(**_DIALECT, header=True, multiLine=True)
-    header = reader.csv(path).columns
+    text = spark.read.text(path, lineSep="\n")
+    header = _header(text)
+    large = text.where(F.col("_metadata.file_size") > pinned_split_bytes(text))
+    starts_open, crossing = _follow_splits(_placed_lines(large), max_record_bytes)
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return whole_records(batches, starts_open, max_record_bytes)
+
+    records = _placed_lines(text).mapInArrow(join_lines, "text binary, is_header boolean")
+    if crossing:
+        records = records.union(crossing)
     names = [*(name.lower() for name in header), MISSHAPEN]
-    if _has_oversized_file(spark, path) or _ends_lines_with_crlf(spark, path):
-        lines = _lines(spark, path)
-        splits = materialize(lines.groupBy("file", "split").agg(F.sum("odd").alias("odd_lines")))
-        if not splits.where(F.col("odd_lines") > 0).isEmpty():
-            return materialize(_parse(_join_lines(lines, splits), header)).toDF(*names)
-        reader = reader.option("multiLine", False)
-    schema = StructType([StructField(name, StringType()) for name in [*header, MISSHAPEN]])
-    reader = reader.schema(schema).options(enforceSchema=False, columnPruning=False)
-    return reader.csv(path).toDF(*names)
+    return _parse(records, header, max_record_bytes).toDF(*names)
 
 
 def write_csv(records: DataFrame, path: str) -> None:
@@ -49,70 +65,74 @@ def write_csv(records: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def _has_oversized_file(spark: SparkSession, path: str) -> bool:
-    """Say whether a file is larger than a scan task and well above a core's share of the work."""
-    total, task_bytes = Location(spark, path).size(), bytes_per_scan_task(spark)
-    if total <= task_bytes:
-        return False
-    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
-    return largest > max(task_bytes, 1.5 * total / spark.sparkContext.defaultParallelism)
-
-
-def _ends_lines_with_crlf(spark: SparkSession, path: str) -> bool:
-    return any(line.endswith("\r") for (line,) in spark.read.text(path, lineSep="\n").head(1))
+def _header(text: DataFrame) -> list[str]:
+    """The names in the first line of any file; none if all files are empty."""
+    at_start = (F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r")
+    return next(csv.reader(line for (line,) in text.where(at_start).head(1)), [])
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read the lines with their places; ``odd`` is 1 if a line opens or closes a quoted field."""
-    return spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_no",
-        "value AS text",
-        """(octet_length(value) - octet_length(replace(value, '"'))) & 1 AS odd""",
-    )
-
-
-def _join_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Return each record's ``text``, and whether it ``is_header``.
-
-    Quotes come in pairs within a record, so a record of several lines runs from one line with an
-    odd number of quotes to the next such line. Counting these lines numbers those records.
-    """
-    in_file = Window.partitionBy("file").orderBy("split")
-    in_split = Window.partitionBy("file", "split").orderBy("line_no")
-    starts = splits.withColumn("start", F.sum("odd_lines").over(in_file) - F.col("odd_lines"))
-    counted = lines.join(starts, ["file", "split"]).withColumns(
-        {
-            "odd_before": F.col("start") + F.sum("odd").over(in_split) - F.col("odd"),
-            "is_header": (F.col("split") == 0) & (F.row_number().over(in_split) == 1),
-        }
-    )
-    is_whole = F.expr("odd = 0 AND (odd_before & 1) = 0")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "text")))
-    joined = (
-        counted.where(~is_whole)
-        .groupBy("file", F.expr("odd_before DIV 2"))
-        .agg(F.array_join(in_order["text"], "\n").alias("text"), F.max("is_header").alias("first"))
+def _placed_lines(text: DataFrame) -> DataFrame:
+    is_split = F.col("_metadata.file_block_length") < F.col("_metadata.file_size")
+    return text.select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.when(is_split, F.col("_metadata.file_block_start")).alias("offset"),
+        F.col("value").cast("binary").alias("line"),
     )
-    return counted.where(is_whole).select("text", "is_header").union(joined.select("text", "first"))
 
 
-def _parse(records: DataFrame, header: list[str]) -> DataFrame:
+def _follow_splits(lines: DataFrame, max_bytes: int) -> tuple[dict[Split, bool], DataFrame | None]:
+    """Find out which splits start inside quotes, and put together the records that cross them."""
+    if lines.isEmpty():
+        return {}, None
+    describe = partial(split_edges, max_bytes=max_bytes)
+    edges = materialize(lines.where("offset IS NOT NULL").mapInArrow(describe, _EDGES))
+
+    # Three flags per split and assumption: no more than Spark itself keeps to schedule the scan.
+    starts_open, is_open, pieces, record = {}, {}, [], 0
+    for file, offset, assumed, has_head, ends_open in sorted(edges.drop("head", "tail").collect()):
+        if assumed == starts_open.setdefault((file, offset), is_open.get(file, False)):
+            is_open[file] = ends_open
+            piece = {"file": file, "offset": offset, "starts_open": assumed}
+            if has_head:
+                pieces.append(piece | {"record": record, "is_head": True})
+            if ends_open:
+                record += has_head or not assumed
+                pieces.append(piece | {"record": record, "is_head": False})
+    if not pieces:
+        return starts_open, None
+
+    ddl = "file bigint, offset bigint, starts_open boolean, record bigint, is_head boolean"
+    text = F.when(F.col("is_head"), F.col("head")).otherwise(F.col("tail")).cast("string")
+    chosen = edges.join(literal_rows(lines.sparkSession, pieces, ddl), edges.columns[:3])
+    chosen = chosen.select("record", "offset", text.alias("text"))
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(max_bytes + 1)))
+    fitting = chosen.groupBy("record").agg((size <= max_bytes).alias("fits"))
+    in_order = F.sort_array(F.collect_list(F.when(F.col("fits"), F.struct("offset", "text"))))
+    joined = F.when(F.col("fits"), F.array_join(in_order["text"], "\n")).cast("binary")
+    crossing = chosen.join(fitting, "record").groupBy("record", "fits").agg(joined.alias("text"))
+    return starts_open, materialize(crossing.select("text", F.lit(False).alias("is_header")))
+
+
+def _parse(records: DataFrame, header: list[str], max_bytes: int) -> DataFrame:
     """Split the records into fields, and drop each file's header after checking it."""
     fields = [f"field_{index}" for index in range(len(header))]
-    ddl = ", ".join(f"{name} string" for name in [*fields, MISSHAPEN])
-    is_header, text = F.col("is_header"), F.col("text")
-    unmarked = F.when(is_header, F.regexp_replace(text, r"\A\uFEFF", "")).otherwise(text)
-    parsed = (
-        records.withColumn("text", F.regexp_replace(unmarked, r"\r\z", ""))
-        .where(text != "")
-        .select(is_header, F.inline(F.array(F.from_csv(text, ddl, _DIALECT))))
+    ddl = ", ".join(f"{name} string" for name in ["lead", *fields, MISSHAPEN])
+    text, size = F.col("text").cast("string"), F.length("text")
+    record = (
+        F.when(
+            size.isNull() | (size > max_bytes),
+            F.raise_error(f"A CSV record has over {max_bytes} bytes; is a quote never closed?"),
+        )
+        .when(text.endswith("\r"), F.substring("text", 1, size - 1).cast("string"))
+        .otherwise(text)
     )
+    # Without an empty field in front, the parser drops a U+FEFF from the first record of a task.
+    split = F.from_csv(F.concat(F.lit(","), record), ddl, _DIALECT)
+    parsed = records.select("is_header", F.inline(F.array(split)))
     found = F.concat_ws(",", *fields)
     keep = (
-        F.when(~is_header, True)
+        F.when(~F.col("is_header"), True)
         .when(ascii_lower(found) == ascii_lower(F.lit(",".join(header))), False)
         .otherwise(F.raise_error(F.concat(F.lit("CSV header does not conform: "), found)))
     )
-    return parsed.where(keep).drop("is_header")
+    return parsed.where(keep).select(*fields, F.substr(MISSHAPEN, F.lit(2)))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import csv
+from random import Random
 
 import pytest
 
@@ -55,3 +56,47 @@ def test_parts_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "2.csv").write_text("b,a\nx,2\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_csv(spark, str(tmp_path)).collect()
+
+
+def minimally_quoted(text: str) -> str:
+    needs_quotes = text.startswith('"') or any(mark in text for mark in ",\r\n")
+    return '"' + text.replace('"', '""') + '"' if needs_quotes else text
+
+
+@pytest.mark.usefixtures("any_file_size")
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+@pytest.mark.parametrize(
+    "odd_names",
+    [{500: "Acme\rLtd"}, {100: 'Acme 27" Displays'}, {100: 'Acme 27" Displays', 900: 'A 3"'}],
+    ids=["quoted CR", "one stray quote", "two stray quotes"],
+)
+def test_no_record_is_lost_at_any_size_or_line_end(spark, tmp_path, line_end, odd_names):
+    rows = [(str(n), odd_names.get(n, f"Company {n}")) for n in range(1000)]
+    lines = (",".join(map(minimally_quoted, row)) for row in [("id", "name"), *rows])
+    (tmp_path / "table.csv").write_text(line_end.join(lines), newline="")
+    assert_rows(read_csv(spark, str(tmp_path / "table.csv")).coalesce(2), as_read(rows))
+
+
+@pytest.mark.usefixtures("any_file_size")
+def test_random_quotes_and_mixed_line_ends_in_several_files(spark, tmp_path, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    random = Random(1)
+
+    def text() -> str:
+        return "".join(random.choices(['"', '"', ",", "\n", "\r", " ", "é"], k=random.randrange(9)))
+
+    rows = [(text(), text(), text()) for _ in range(900)]
+    for part in range(2):
+        lines = [",".join(map(minimally_quoted, row)) for row in rows[part::2]]
+        content = "".join(line + random.choice(["\n", "\r\n"]) for line in ["", "a,b,c", *lines])
+        (tmp_path / f"{part}.csv").write_text(content, encoding="utf-8", newline="")
+    assert_rows(read_csv(spark, str(tmp_path)), as_read(rows))
+
+
+@pytest.mark.usefixtures("any_file_size")
+def test_a_quote_that_never_closes_cannot_gather_a_large_file(spark, tmp_path):
+    rest = "open" + "\n2,x" * 1000
+    (tmp_path / "table.csv").write_text(f'a,b\n0,first\n1,"{rest}')
+    assert_rows(read_csv(spark, str(tmp_path)), as_read([("0", "first"), ("1", rest)]))
+    with pytest.raises(Exception, match="is a quote never closed"):
+        read_csv(spark, str(tmp_path), max_record_bytes=2000).collect()
