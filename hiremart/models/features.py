@@ -1,11 +1,10 @@
-"""Describing a posting as a set of tokens, and those as a vector."""
+"""Describing a posting as a set of tokens."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,10 +41,3 @@ def split_by_date(
         described.select("job_id", target, "tokens", is_training.eqNullSafe(True).alias("training"))
     )
     return examples.where("training"), examples.where("NOT training")
-
-
-def vectorizer(max_tokens: int) -> CountVectorizer:
-    """Turn ``tokens`` into 0/1 ``features`` for the commonest tokens, which bounds the model."""
-    return CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=max_tokens, binary=True
-    )

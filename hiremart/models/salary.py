@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from math import inf
 
-from pyspark.ml import Pipeline
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.models.features import split_by_date, vectorizer, with_tokens
+from hiremart.models.features import split_by_date, with_tokens
 
 CATEGORIES = (
     "job_title_short",
@@ -20,32 +21,36 @@ CATEGORIES = (
     "job_health_insurance",
 )
 
-# Few enough features for the normal equations, which need a single pass over the postings.
-MAX_TOKENS = 1024
+# Every token is hashed to a weight. With this many weights per token, few have to share one.
+WEIGHTS_PER_TOKEN = 32
+MAX_WEIGHTS = 2**23
 
 # The ridge penalty, in postings: it holds back rare tokens and fades as the data grows.
 RIDGE_POSTINGS = 2.0
 
-# Keeps an infinite salary from ruining the fit.
-MAX_SALARY = 1e12
-
 
 def estimate_salaries(postings: DataFrame, pairs: DataFrame, train_before: date) -> DataFrame:
     """Learn from the earlier postings with a positive salary and estimate all the others.
 
     The model is a ridge regression on the logarithm of pay, so that every token acts as a factor.
-    With nothing to learn from, the estimates are null.
+    A salary that is NaN or infinite teaches nothing. No estimate lies outside the range of the
+    salaries learned from, and without any the estimates are null.
     """
     salary = F.col("salary_year_avg")
     described = with_tokens(postings, pairs, CATEGORIES)
     training, others = split_by_date(described, "salary_year_avg", salary > 0, train_before)
-    size = training.count()
+    labelled = training.where(salary < inf).withColumn("label", F.log(salary))
+    summaries = [summary("label") for summary in (F.count, F.stddev_pop, F.min, F.max)]
+    size, deviation, lowest, highest = labelled.agg(*summaries).first()
+    estimate = F.lit(None).cast("double")
     if size:
+        tokens = labelled.select(F.explode("tokens")).distinct().count()
+        weights = min(2 ** (WEIGHTS_PER_TOKEN * tokens).bit_length(), MAX_WEIGHTS)
+        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=weights, binary=True)
+        # Spark divides the penalty by the labels' standard deviation.
         regression = LinearRegression(
-            solver="normal", standardization=False, regParam=RIDGE_POSTINGS / size
+            solver="l-bfgs", standardization=False, regParam=RIDGE_POSTINGS * deviation / size
         )
-        labelled = training.withColumn("label", F.log(F.least(salary, F.lit(MAX_SALARY))))
-        model = Pipeline(stages=[vectorizer(MAX_TOKENS), regression])
-        others = model.fit(labelled).transform(others)
-    estimate = F.exp("prediction") if size else F.lit(None).cast("double")
+        others = regression.fit(hashing.transform(labelled)).transform(hashing.transform(others))
+        estimate = F.exp(F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
     return others.select("job_id", salary, estimate.alias("estimated_salary"))

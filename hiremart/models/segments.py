@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.models.features import skill_tokens, vectorizer
+from hiremart.models.features import skill_tokens
 from hiremart.runtime.scratch import materialize
 
-# The model has one weight per segment and skill.
-MAX_SKILLS = 2**18
-
 
 def segment_postings(
     pairs: DataFrame, segments: int = 12, iterations: int = 12, seed: int = 1
@@ -22,8 +20,12 @@ def segment_postings(
     if described.isEmpty():
         clustered = described.withColumn("segment", F.lit(0))
     else:
+        skills = pairs.select("skill_id").distinct().count()
+        vectorizer = CountVectorizer(
+            inputCol="tokens", outputCol="features", vocabSize=skills, binary=True
+        )
         k_means = KMeans(k=segments, maxIter=iterations, seed=seed, predictionCol="segment")
-        model = Pipeline(stages=[vectorizer(MAX_SKILLS), k_means]).fit(described)
+        model = Pipeline(stages=[vectorizer, k_means]).fit(described)
         clustered = model.transform(described)
     skill_count = F.size("tokens").cast("bigint").alias("skill_count")
     return clustered.select("job_id", skill_count, "segment")

@@ -4,34 +4,56 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.models.features import split_by_date, vectorizer, with_tokens
-
-# The model has one weight per title and token.
-MAX_TITLES = 256
-MAX_TOKENS = 16_384
+from hiremart.models.features import split_by_date, with_tokens
+from hiremart.operators.joins import join_lookup
+from hiremart.runtime.scratch import materialize
 
 
 def predict_titles(postings: DataFrame, pairs: DataFrame, train_before: date) -> DataFrame:
     """Learn from the earlier postings that have a title and predict one for all the others.
 
-    The model is naive Bayes over the commonest titles, which is fitted by counting, in one pass.
-    With nothing to learn from, the predictions are null.
+    The model is multinomial naive Bayes. Its counts stay in tables that are joined to the postings,
+    so it covers every title and every token. With nothing to learn from, the predictions are null.
     """
     title = F.col("job_title_short")
     described = with_tokens(postings, pairs)
     training, others = split_by_date(described, "job_title_short", title.isNotNull(), train_before)
-    commonest = training.groupBy(title).count().orderBy(F.desc("count"), title).head(MAX_TITLES)
-    titles = [row.job_title_short for row in commonest]
-    predicted = F.lit(None).cast("string")
-    if titles:
-        indexer = StringIndexerModel.from_labels(titles, "job_title_short", "label", "skip")
-        model = Pipeline(stages=[vectorizer(MAX_TOKENS), NaiveBayes()])
-        others = model.fit(indexer.transform(training)).transform(others)
-        predicted = F.get(F.lit(titles), F.col("prediction").cast("int"))
-    return others.select("job_id", title, predicted.alias("predicted_title"))
+    counts = materialize(_each_token(training).groupBy(title.alias("title"), "token").count())
+
+    # Adding one to every count leaves an unseen pair of title and token just the title's ``cost``.
+    is_word, count = F.col("token") != "", F.col("count")
+    vocabulary = counts.agg(F.count_distinct("token")).scalar()
+    costs = counts.groupBy("title").agg(F.sum(count * is_word.cast("int")).alias("total"))
+    costs = materialize(costs.select("title", _log(F.col("total") + vocabulary).alias("cost")))
+    gains = F.collect_list(F.struct("title", _log(count + 1).alias("gain"))).alias("gains")
+    model = materialize(counts.groupBy("token").agg(gains))
+
+    tokens = _each_token(others.repartition("job_id")).select("job_id", "token")
+    evidence = (
+        join_lookup(tokens, model, ["token"], spread_by="job_id", how="inner")
+        .groupBy("job_id")
+        .agg(F.count_if(is_word).alias("known"), F.flatten(F.collect_list("gains")).alias("gains"))
+        .select("job_id", "known", F.inline("gains"))
+        .groupBy("job_id", "known", "title")
+        .agg(F.sum("gain").alias("gain"))
+    )
+    likelihood = F.col("gain") - F.col("known") * F.col("cost")
+    predictions = (
+        join_lookup(evidence, costs, ["title"], spread_by="job_id")
+        .groupBy("job_id")
+        .agg(F.max_by("title", F.struct(likelihood, "title")).alias("predicted_title"))
+    )
+    return others.join(predictions, "job_id", "left").select("job_id", title, "predicted_title")
+
+
+def _each_token(described: DataFrame) -> DataFrame:
+    """Every posting also gets the empty token, whose counts are the titles' prior weights."""
+    return described.withColumn("token", F.explode(F.array_append("tokens", "")))
+
+
+def _log(value: Column) -> Column:
+    """In whole billionths, so that sums do not depend on their order."""
+    return (F.log(value) * 1e9).cast("bigint")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from math import isfinite, log
+from datetime import datetime
+from math import inf, isfinite, log, nan
 from statistics import mean
 
 import numpy as np
@@ -116,3 +117,31 @@ def test_unknown_roles_get_the_commonest_skills(spark):
         suggest_skills(targets, star.postings, star.pairs),
         [(job_id, place, 9 + place) for job_id in (20, 21) for place in (1, 2, 3)],
     )
+
+
+def word(number: int) -> str:
+    return "".join(chr(ord("a") + int(digit)) for digit in f"{number:05d}")
+
+
+def test_every_title_can_be_predicted(spark):
+    rows = [
+        {"job_id": n, "job_title_short": f"Title {n % 300}", "job_title_long": word(n % 300)}
+        | {"job_posted_date": datetime(2023 if n < 900 else 2025, 1, 1)}
+        for n in range(1200)
+    ]
+    predicted = predict_titles(frame(spark, POSTINGS, rows), frame(spark, PAIRS, []), queries.TRAIN_BEFORE)
+    assert predicted.where("predicted_title = job_title_short").count() == 300
+
+
+def test_a_rare_word_among_many_moves_a_salary_and_an_infinite_one_does_not(spark):
+    wordings = [(f"{word(n % 1500)} {word(n // 2 % 1500)}", 50_000.0) for n in range(6000)]
+    wordings += [("rare", 400_000.0)] * 4 + [(word(1), inf), (word(1), nan)]
+    wordings += [("rare", None), (word(1), None)]
+    rows = [
+        {"job_id": n, "job_title_long": title, "salary_year_avg": salary}
+        | {"job_posted_date": datetime(2023, 1, 1)}
+        for n, (title, salary) in enumerate(wordings)
+    ]
+    estimates = estimate_salaries(frame(spark, POSTINGS, rows), frame(spark, PAIRS, []), queries.TRAIN_BEFORE)
+    rare, common = (row.estimated_salary for row in estimates.orderBy("job_id").collect())
+    assert rare > 150_000 and 49_000 < common < 51_000
