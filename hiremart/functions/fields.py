@@ -6,7 +6,7 @@ salary and a bare year for a time. A field is therefore matched against its form
 
 from __future__ import annotations
 
-from math import inf
+from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -20,26 +20,32 @@ FORMATS = {
     "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
+# For exports of typed tables, which may hold any value of a type.
+LOSSLESS_FORMATS = FORMATS | {
+    "double": rf"(?:{FORMATS['double']}(?:[Ee][+-]?[0-9]+)?|NaN|[+-]?Infinity)",
+    "timestamp_ntz": r"[+-]?[0-9]{4,}(?:-[0-9]{2}){2} [0-9]{2}(?::[0-9]{2}){2}(?:\.[0-9]{1,6})?",
+}
+
+Formats = Mapping[str, str]
+
 
-def parse_field(field: Column, sql_type: str) -> Column:
+def parse_field(field: Column, sql_type: str, formats: Formats = FORMATS) -> Column:
     """Return a field's value: null if it is empty or malformed. Text keeps its spaces."""
     if sql_type == "string":
         return F.when(field != "", field)
-    return F.when(field.rlike(rf"\A *{FORMATS[sql_type]} *\z"), field.try_cast(sql_type))
+    return F.when(field.rlike(rf"\A *{formats[sql_type]} *\z"), field.try_cast(sql_type))
 
 
 def format_field(value: Column, sql_type: str) -> Column:
     """Write a value so that ``parse_field`` reads it back.
 
-    The formats have no fractions of a second, which are cut, and no NaN or infinity, left empty.
+    Fractions of a second, NaN and infinity need ``LOSSLESS_FORMATS``; the plain ones refuse them.
     """
     text = value.cast("string")
-    if sql_type == "timestamp_ntz":
-        return F.substring_index(text, ".", 1)
     if sql_type == "double":
         # The cast writes very large and very small numbers with an exponent.
         plain = F.regexp_replace(F.format_string("%.340f", value), r"(\.[0-9]+?)0*\z", "$1")
-        return F.when(text.contains("E"), plain).when(F.abs(value) < inf, text)
+        return F.when(text.contains("E"), plain).otherwise(text)
     return text
 
 

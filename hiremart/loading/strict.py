@@ -9,15 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiremart.functions.fields import FORMATS, Formats
 from hiremart.loading.tolerant import own_fault
-from hiremart.operators.constraints import missing_parents
-from hiremart.operators.joins import join_lookup
+from hiremart.operators.constraints import count_each, key_violations, missing_parents
+from hiremart.operators.joins import join_lookup, union_all
 from hiremart.operators.sizing import measured
-from hiremart.runtime.scratch import cached
 from hiremart.runtime.session import literal_rows, run_together
 from hiremart.sources.deliveries import SOURCE_FILES, Delivery, typed_records
-from hiremart.sources.warehouse import Warehouse
-from hiremart.tables import STAR_SCHEMA, Table
+from hiremart.sources.warehouse import Draft, Warehouse
+from hiremart.tables import APPLIED_CHANGES, POSTINGS, STAR_SCHEMA, Table
 
 LOADED, FAILED, SKIPPED = "LOADED", "FAILED", "SKIPPED"
 
@@ -50,26 +50,39 @@ def create_tables(warehouse: Warehouse) -> None:
         draft.create(*STAR_SCHEMA)
 
 
-def load_strictly(warehouse: Warehouse, delivery: Delivery) -> list[TableOutcome]:
+def load_strictly(
+    warehouse: Warehouse, delivery: Delivery, formats: Formats = FORMATS
+) -> list[TableOutcome]:
     """Replace the star schema by a delivery, or raise ``LoadFailed``.
 
     Tables load in order up to the first one with a violating record. If that or a later table
     already holds rows, loading only its parents could orphan them; then nothing is replaced.
+
+    Each file is read once into a draft, whose buckets spare the key checks a shuffle. Only a failed
+    load reads files again, to count their violating records.
     """
     typed = {
-        source.table: typed_records(delivery[source], source).select(
+        source.table: typed_records(delivery[source], source, formats=formats).select(
             *source.table.columns, own_fault(source.table).isNotNull().alias("faulty")
         )
         for source in SOURCE_FILES
     }
-    with cached(*typed.values()), warehouse.transaction() as draft:
-        draft.create(*STAR_SCHEMA)
-        counts = run_together(draft.spark, [partial(_count_records, typed, t) for t in STAR_SCHEMA])
+    with warehouse.transaction() as draft:
+        # A faulty record is written without its key, so that the key check finds it too.
+        draft.replace_all(
+            {
+                table: rows.withColumn(table.key[0], F.when(~rows.faulty, rows[table.key[0]]))
+                for table, rows in typed.items()
+            }
+        )
+        counts = run_together(draft.spark, [partial(_check, draft, typed, t) for t in STAR_SCHEMA])
         failed = next((n for n, (_, violating) in enumerate(counts) if violating), len(counts))
-        loaded = STAR_SCHEMA[:failed]
-        if not all(draft.read(table).isEmpty() for table in STAR_SCHEMA[failed:]):
-            loaded = ()
-        draft.replace_all({table: typed[table] for table in loaded})
+        kept = [table for table in STAR_SCHEMA[failed:] if warehouse.has(table)]
+        loaded = STAR_SCHEMA[:failed] if all(warehouse.read(t).isEmpty() for t in kept) else ()
+        draft.discard(*STAR_SCHEMA[len(loaded) :])
+        draft.create(*STAR_SCHEMA)
+        if POSTINGS in loaded:
+            draft.clear(APPLIED_CHANGES)
 
     outcomes = [
         TableOutcome(
@@ -93,6 +106,15 @@ def outcome_report(spark: SparkSession, outcomes: Sequence[TableOutcome]) -> Dat
     return literal_rows(spark, [asdict(outcome) for outcome in outcomes], columns)
 
 
+def _check(draft: Draft, typed: Mapping[Table, DataFrame], table: Table) -> tuple[int, int]:
+    """Count a drafted table's records, and the violating ones among them."""
+    rows = draft.read(table)
+    orphans = [missing_parents(rows, draft.read(parent), parent.key) for parent in table.parents]
+    broken = union_all(found.select() for found in (key_violations(rows, table.key), *orphans))
+    counts = count_each({"rows": rows, "broken": broken})
+    return _count_records(typed, table) if counts["broken"] else (counts["rows"], 0)
+
+
 def _count_records(typed: Mapping[Table, DataFrame], table: Table) -> tuple[int, int]:
     """Count a table's records, and those that are faulty, share their key or lack a parent."""
     foreign_keys = [name for parent in table.parents for name in parent.key]

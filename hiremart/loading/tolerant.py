@@ -24,14 +24,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.operators.constraints import any_null
+from hiremart.functions.fields import FORMATS, Formats
+from hiremart.operators.constraints import any_null, mark_orphans
 from hiremart.operators.joins import join_lookup, union_all
 from hiremart.runtime.scratch import cached, materialize
 from hiremart.runtime.session import run_together
 from hiremart.sources.csv_tables import MISSHAPEN
-from hiremart.sources.deliveries import SOURCE_FILES, Delivery, SourceFile, typed_records
+from hiremart.sources.deliveries import (
+    POSTING_FILE,
+    SOURCE_FILES,
+    Delivery,
+    SourceFile,
+    typed_records,
+)
 from hiremart.sources.warehouse import Draft, Warehouse
-from hiremart.tables import Table
+from hiremart.tables import APPLIED_CHANGES, Table
 
 MALFORMED, NULL_KEY, ORPHAN = "malformed", "null_key", "orphan"
 CONFLICTING, REPEATED, INCOMPLETE = "conflicting", "repeated", "incomplete"
@@ -51,44 +58,30 @@ def own_fault(table: Table) -> Column:
 
 
 def load_delivery(
-    warehouse: Warehouse, delivery: Delivery, required: Mapping[Table, Sequence[str]] | None = None
+    warehouse: Warehouse,
+    delivery: Delivery,
+    required: Mapping[Table, Sequence[str]] | None = None,
+    formats: Formats = FORMATS,
 ) -> None:
     """Replace the delivery's tables and their quarantines, all at once.
 
     A parent table that the delivery lacks is taken from the warehouse. ``required`` names columns
     without which a record is set aside although its table would take it.
     """
-    required = required or {}
-    with warehouse.transaction() as draft:
+    spark, required = warehouse.spark, required or {}
+    parsed = {source: _parse(records, source, formats) for source, records in delivery.items()}
+    with cached(*parsed.values()), warehouse.transaction() as draft:
+        searches = [partial(_shared_keys, rows, source.table) for source, rows in parsed.items()]
         loads = {
-            source: partial(load_file, draft, source, records, required.get(source.table, ()))
-            for source, records in delivery.items()
+            source: partial(_load_file, draft, source, rows, keys, required.get(source.table, ()))
+            for (source, rows), keys in zip(parsed.items(), run_together(spark, searches))
         }
-        run_together(draft.spark, [loads[source] for source in loads if not source.table.parents])
+        run_together(spark, [loads[source] for source in loads if not source.table.parents])
         for source in SOURCE_FILES:
             if source in loads and source.table.parents:
                 loads[source]()
-
-
-def load_file(
-    draft: Draft, source: SourceFile, records: DataFrame, required: Sequence[str] = ()
-) -> None:
-    """Split one file's records between its table and its quarantine, parsing them once."""
-    table = source.table
-    # Numbered straight off the file scan, so a recomputed partition gets the same numbers.
-    typed = typed_records(records, source, F.monotonically_increasing_id().alias("record_no"))
-    screened = typed.withColumn("reason", own_fault(table))
-    for parent in table.parents:
-        screened = _mark_orphans(screened, draft.read(parent), parent.key)
-    with cached(screened):
-        settled = _reject(_settle_shared_keys(screened, table), any_null(required), INCOMPLETE)
-        sound = F.col("reason").isNull()
-        draft.replace_all(
-            {
-                table: settled.where(sound),
-                quarantine_of(source): settled.where(~sound).select("reason", "fields.*"),
-            }
-        )
+        if POSTING_FILE in delivery:
+            draft.clear(APPLIED_CHANGES)
 
 
 def load_report(warehouse: Warehouse, sources: Iterable[SourceFile] = SOURCE_FILES) -> DataFrame:
@@ -110,27 +103,69 @@ def _reject(records: DataFrame, condition: Column, reason: str) -> DataFrame:
     return records.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
 
 
-def _mark_orphans(records: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
-    parent_keys = parent.select(*key, F.lit(True).alias("has_parent"))
-    matched = join_lookup(records, parent_keys, key, spread_by="record_no")
-    is_orphan = ~any_null(key) & F.col("has_parent").isNull()
-    return _reject(matched, is_orphan, ORPHAN).drop("has_parent")
-
+def _parse(records: DataFrame, source: SourceFile, formats: Formats) -> DataFrame:
+    """Type the records. Text is the same typed or not, so ``fields`` keeps only the other kinds."""
+    # Numbered straight off the file scan, so a recomputed partition gets the same numbers.
+    number = F.monotonically_increasing_id().alias("record_no")
+    texts = [name for name, kind in source.field_types.items() if kind == "string"]
+    fields = F.col("fields").dropFields(*texts) if texts else F.col("fields")
+    typed = typed_records(records, source, number, formats=formats)
+    return typed.withColumns({"reason": own_fault(source.table), "fields": fields})
 
-def _settle_shared_keys(records: DataFrame, table: Table) -> DataFrame:
-    """Among sound records with one key, keep the first if all agree and none otherwise.
 
-    They agree exactly if the least and the greatest of them are equal. Both combine before the
-    shuffle, so even a key shared by a large part of the file costs one row per task.
-    """
-    values = F.struct(*table.attributes)
-    agree = F.min(values) == F.max(values) if table.attributes else F.lit(True)
-    shared_keys = (
+def _shared_keys(records: DataFrame, table: Table) -> DataFrame:
+    """Find the keys of several sound records, and the ``first`` of these, shuffling only keys."""
+    return materialize(
         records.where(F.col("reason").isNull())
         .groupBy(*table.key)
-        .agg(F.count("*").alias("copies"), F.min("record_no").alias("first"), agree.alias("agree"))
+        .agg(F.count("*").alias("copies"), F.min("record_no").alias("first"))
         .where(F.col("copies") > 1)
+        .drop("copies")
     )
-    matched = join_lookup(records, materialize(shared_keys), table.key, spread_by="record_no")
+
+
+def _load_file(
+    draft: Draft,
+    source: SourceFile,
+    records: DataFrame,
+    shared_keys: DataFrame,
+    required: Sequence[str],
+) -> None:
+    """Split one file's records between its table and its quarantine."""
+    table = source.table
+    for parent in table.parents:
+        records = _reject_orphans(records, draft.read(parent), parent.key)
+    settled = _settle_shared_keys(records, shared_keys, table)
+    settled = _reject(settled, any_null(required), INCOMPLETE)
+    as_delivered = [
+        F.col(name if table.columns[name] == "string" else f"fields.{header}").alias(header)
+        for name, header in source.headers.items()
+    ]
+    sound = F.col("reason").isNull()
+    rejected = settled.where(~sound).select("reason", *as_delivered, f"fields.{MISSHAPEN}")
+    draft.replace_all({table: settled.where(sound), quarantine_of(source): rejected})
+
+
+def _reject_orphans(records: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
+    marked = mark_orphans(records, parent, key, spread_by="record_no")
+    return _reject(marked, F.col("is_orphan"), ORPHAN).drop("is_orphan")
+
+
+def _settle_shared_keys(records: DataFrame, shared_keys: DataFrame, table: Table) -> DataFrame:
+    """Among sound records with one key, keep the first if all agree and none otherwise.
+
+    Only the records of shared keys are compared. They agree exactly if the least and the greatest
+    are equal. Both combine before the shuffle, so even a very common key costs one row per task.
+    """
+    verdicts = shared_keys.withColumn("agree", F.lit(True))
+    if table.attributes:
+        values = F.struct(*table.attributes)
+        sound = records.where(F.col("reason").isNull())
+        verdicts = materialize(
+            join_lookup(sound, shared_keys, table.key, spread_by="record_no", how="inner")
+            .groupBy(*table.key)
+            .agg(F.min("record_no").alias("first"), (F.min(values) == F.max(values)).alias("agree"))
+        )
+    matched = join_lookup(records, verdicts, table.key, spread_by="record_no")
     consistent = _reject(matched, ~F.col("agree"), CONFLICTING)
     return _reject(consistent, F.col("record_no") != F.col("first"), REPEATED)

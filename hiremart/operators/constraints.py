@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.operators.joins import union_all
+from hiremart.operators.joins import join_lookup, union_all
+from hiremart.operators.sizing import fits_broadcast, measured
 from hiremart.tables import Table
 
 
@@ -46,6 +47,24 @@ def missing_parents(child: DataFrame, parent: DataFrame, key: Sequence[str]) ->
     return used.join(parent.select(*key), list(key), "left_anti")
 
 
+def mark_orphans(
+    rows: DataFrame, parent: DataFrame, key: Sequence[str], *, spread_by: str
+) -> DataFrame:
+    """Add ``is_orphan``: whether the parent lacks a row's non-null foreign key.
+
+    A large parent meets only the keys. The rows are then joined to the missing keys, usually few.
+    """
+    known = parent.select(*key, F.lit(True).alias("has_parent"))
+    if fits_broadcast(known):
+        matched = join_lookup(rows, known, key, spread_by=spread_by)
+        is_orphan = ~any_null(key) & F.col("has_parent").isNull()
+    else:
+        missing = measured(missing_parents(rows, parent, key))
+        matched = join_lookup(rows, missing, key, spread_by=spread_by)
+        is_orphan = F.col("row_count").isNotNull()
+    return matched.select(*rows.columns, is_orphan.alias("is_orphan"))
+
+
 def declared_rules(tables: Mapping[Table, DataFrame]) -> dict[str, DataFrame]:
     """Return the violations of each table's own rules and of the foreign keys among them."""
     rules = {}

@@ -27,7 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hiremart-"))
+    own = Location(spark, f"file://{tempfile.gettempdir()}").child_until_exit("hiremart")
+    spark.sparkContext.setCheckpointDir(own.uri)
     return spark.sparkContext.getCheckpointDir()
 
 

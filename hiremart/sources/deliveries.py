@@ -8,11 +8,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.functions.fields import format_field, is_filled, parse_field
+from hiremart.functions.fields import FORMATS, Formats, format_field, is_filled, parse_field
 from hiremart.operators.sizing import spread
 from hiremart.runtime.scratch import scratch_path
 from hiremart.runtime.session import run_together
@@ -65,6 +66,22 @@ SOURCE_FILES = (COMPANY_FILE, SKILL_FILE, POSTING_FILE, PAIR_FILE)
 Delivery = Mapping[SourceFile, DataFrame]
 
 
+class DeliveryPaths(NamedTuple):
+    """Where each of the four files lies, under any name. Each may also be a folder of parts."""
+
+    companies: str
+    skills: str
+    postings: str
+    job_skills: str
+
+
+def delivery_paths(delivery: str | DeliveryPaths) -> DeliveryPaths:
+    """A folder holds ``companies.csv``, ``skills.csv``, ``postings.csv`` and ``job_skills.csv``."""
+    if isinstance(delivery, str):
+        return DeliveryPaths(*(source.path_in(delivery) for source in SOURCE_FILES))
+    return delivery
+
+
 def read_records(spark: SparkSession, path: str, source: SourceFile) -> DataFrame:
     """Read the loaded fields of a CSV file by their header names, in any case and order."""
     records = read_csv(spark, path)
@@ -75,10 +92,11 @@ def read_records(spark: SparkSession, path: str, source: SourceFile) -> DataFram
 
 
 def read_delivery(
-    spark: SparkSession, folder: str, sources: Sequence[SourceFile] = SOURCE_FILES
+    spark: SparkSession, delivery: str | DeliveryPaths, sources: Sequence[SourceFile] = SOURCE_FILES
 ) -> Delivery:
-    """Read ``companies.csv``, ``skills.csv``, ``postings.csv`` and ``job_skills.csv``."""
-    reads = [partial(read_records, spark, source.path_in(folder), source) for source in sources]
+    """Read the files of a delivery, given as their folder or as a path for each."""
+    paths = dict(zip(SOURCE_FILES, delivery_paths(delivery)))
+    reads = [partial(read_records, spark, paths[source], source) for source in sources]
     return dict(zip(sources, run_together(spark, reads)))
 
 
@@ -110,7 +128,9 @@ def star_delivery(star: Star) -> Delivery:
     }
 
 
-def typed_records(records: DataFrame, source: SourceFile, *carried: Column | str) -> DataFrame:
+def typed_records(
+    records: DataFrame, source: SourceFile, *carried: Column | str, formats: Formats = FORMATS
+) -> DataFrame:
     """Convert records to the table's columns and types.
 
     Beside these and the ``carried`` columns, ``fields`` keeps the record as delivered and
@@ -121,7 +141,7 @@ def typed_records(records: DataFrame, source: SourceFile, *carried: Column | str
     parsed = records.select(
         *carried,
         F.struct(*headers.values(), misshapen.alias(MISSHAPEN)).alias("fields"),
-        *(parse_field(F.col(headers[name]), types[name]).alias(name) for name in types),
+        *(parse_field(F.col(headers[name]), types[name], formats).alias(name) for name in types),
     )
     malformed = [
         (F.col(name).isNull() & is_filled(F.col(f"fields.{headers[name]}"), kind)).cast("int")

@@ -61,7 +61,8 @@ class TableFiles:
     def write_base(self, table: Table, rows: DataFrame) -> Version:
         folder, rows = _new_folder(table), table.conform(rows)
         if not _is_bucketed(table):
-            rows.write.parquet(self._path(folder))
+            ordered = rows.sortWithinPartitions(*table.key) if table.key else rows
+            ordered.write.parquet(self._path(folder))
             return Version(folder)
         self._create_namespace(BUCKETED_NAMESPACE)
         (

@@ -23,7 +23,7 @@ from hiremart.runtime.filesystem import Location
 from hiremart.runtime.session import run_together
 from hiremart.sources.manifest import Manifest, Version
 from hiremart.sources.table_files import TableFiles, bucket_count
-from hiremart.tables import STAR_SCHEMA, Star, Table
+from hiremart.tables import POSTINGS, STAR_SCHEMA, Star, Table
 
 
 class MissingTable(LookupError):
@@ -38,8 +38,8 @@ class Warehouse:
     """The published tables below the folder ``root``.
 
     ``buckets`` is the bucket count for tables written from now on. It defaults to the count that
-    the warehouse already uses. A new one goes by the size of the data in the folder ``sized_for``,
-    or else by the session's shuffle partitions.
+    the fact table already has. A new warehouse goes by the size of the data in the folder
+    ``sized_for``, or else by the session's shuffle partitions.
     """
 
     def __init__(
@@ -51,16 +51,22 @@ class Warehouse:
     ):
         self.spark = spark
         self.root = Location(spark, root)
-        self._manifests = self.root / "manifests"
+        self._tables, self._manifests = self.root / "tables", self.root / "manifests"
         self._manifest = Manifest().latest(self._manifests)
-        in_use = max((version.buckets for version in self._manifest.tables.values()), default=0)
-        if sized_for and not (buckets or in_use):
-            buckets = bucket_count(spark, Location(spark, sized_for).size())
+        counts = {name: version.buckets for name, version in self._manifest.tables.items()}
+        in_use = counts.get(POSTINGS.name) or max(counts.values(), default=0)
+        self._chosen_buckets = buckets
         self.buckets = buckets or in_use or shuffle_partitions(spark)
-        self._files = TableFiles(spark, self.root / "tables", self.buckets)
+        if sized_for and not in_use:
+            self.size_for(sized_for)
         self._registered: dict[str, Table] = {}
         self._lock = RLock()
 
+    def size_for(self, *paths: str) -> None:
+        """Fit the bucket count to the data at some paths, unless the caller has chosen one."""
+        data_bytes = sum(Location(self.spark, path).size() for path in paths)
+        self.buckets = self._chosen_buckets or bucket_count(self.spark, data_bytes)
+
     @property
     def shuffle_settings(self) -> dict[str, str]:
         """Session settings under which shuffles are as wide as this warehouse's tables."""
@@ -103,6 +109,10 @@ class Warehouse:
         """List superseded versions and unpublished drafts, for a retention policy to remove."""
         return self._files.folders_outside(self._current().tables.values())
 
+    @property
+    def _files(self) -> TableFiles:
+        return TableFiles(self.spark, self._tables, self.buckets)
+
     def _current(self) -> Manifest:
         with self._lock:
             self._manifest = self._manifest.latest(self._manifests)
@@ -157,6 +167,16 @@ class Draft:
             if not self.has(table):
                 self.versions[table.name] = Version()
 
+    def clear(self, table: Table) -> None:
+        """Empty the table, if it exists."""
+        if self.has(table):
+            self.versions[table.name] = Version()
+
+    def discard(self, *tables: Table) -> None:
+        """Take back what this transaction has written to the tables."""
+        for table in tables:
+            self.versions.pop(table.name, None)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Write the table anew, in its declared columns and types."""
         self.versions[table.name] = self._files.write_base(table, rows)

@@ -196,6 +196,16 @@ POSTING_CHANGES = Table(
     },
 )
 NEW_PAIRS = Table("new_job_skills", {**PAIRS.columns, "received_at": "timestamp_ntz"})
+# The newest change of each posting since the last full load. A deleted posting keeps its row, so
+# that a late, older change cannot bring it back.
+APPLIED_CHANGES = Table(
+    "applied_changes", {"job_id": "bigint", "last_change_id": "bigint"}, key=POSTINGS.key
+)
 POSTING_FILES = Table(
     "posting_files", {"file_name": "string", "landed_at": "timestamp_ntz", "content": "string"}
 )
+
+
+def children_of(table: Table) -> list[Table]:
+    """The tables that have a foreign key to this one."""
+    return [child for child in (*STAR_SCHEMA, *MARTS) if table in child.parents]

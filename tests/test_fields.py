@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from math import inf, nan
 
 import pytest
 from pyspark.sql import functions as F
 
 from hiremart.functions import dates
-from hiremart.functions.fields import format_field, is_malformed, parse_field
+from hiremart.functions.fields import LOSSLESS_FORMATS, format_field, is_malformed, parse_field
 from tests.awkward import BAD_FIELDS
 from tests.builders import typed_frame
+from tests.comparison import assert_rows
 
 VALID = {
     "bigint": {" 7 ": 7, "+007": 7, "-9223372036854775808": -(2**63), "0" * 30 + "1": 1},
@@ -47,3 +49,14 @@ def test_calendar_expressions_ignore_the_daylight_saving_gap(spark):
         dates.month_label(skipped),
     )
     assert row.first() == (date(2023, 3, 1), datetime(2023, 3, 12, 2), 9000.25, "2023-03")
+
+
+@pytest.mark.parametrize(
+    ("sql_type", "values"),
+    [("double", [nan, inf, -inf]), ("timestamp_ntz", [datetime(2023, 3, 12, 2, 30, 0, 1)])],
+)
+def test_special_values_are_carried_or_refused_but_never_cut(spark, sql_type, values):
+    written = format_field(F.col("value"), sql_type)
+    rows = typed_frame(spark, f"value {sql_type}", [(value,) for value in values])
+    read = rows.select(parse_field(written, sql_type, LOSSLESS_FORMATS), is_malformed(written, sql_type))
+    assert_rows(read, [(value, True) for value in values])
