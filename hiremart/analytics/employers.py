@@ -8,26 +8,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremart.functions.scoring import HIGH
+from hiremart.marts.opportunity import score_postings
 from hiremart.operators.quantiles import exact_quantiles
 
 ADVERT = ["company_id", "job_title_long", "job_location"]
 
 
-def hiring_profile(scored: DataFrame, pairs: DataFrame, companies: DataFrame) -> DataFrame:
+def hiring_profile(postings: DataFrame, pairs: DataFrame, companies: DataFrame) -> DataFrame:
     """Describe every company's postings: their number, quality, pay, recency and skills.
 
     Each figure is reduced to a row per company before the join, so a large employer weighs no more
     there than a small one.
     """
-    scored = scored.where(F.col("company_id").isNotNull())
+    has_company = F.col("company_id").isNotNull()
+    scored, postings = score_postings(postings).where(has_company), postings.where(has_company)
     volume = scored.groupBy("company_id").agg(
         F.count("*").alias("postings"),
         F.count_if(F.col("opportunity_tier") == HIGH).alias("high_postings"),
         F.max("job_posted_date").alias("last_posted"),
     )
-    pay = exact_quantiles(scored, ["company_id"], "salary_year_avg", {"median_salary": 0.5})
+    pay = exact_quantiles(postings, ["company_id"], "salary_year_avg", {"median_salary": 0.5})
     skills = (
-        pairs.join(scored, "job_id")
+        pairs.join(postings, "job_id")
         .groupBy("company_id", "skill_id")
         .count()
         .groupBy("company_id")

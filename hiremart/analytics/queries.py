@@ -77,8 +77,7 @@ def skill_opportunity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_hiring_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every employer: how much it hires, for what, at what pay and how well."""
-    pairs, companies = read_tables(spark, data_dir, PAIRS, COMPANIES)
-    return employers.hiring_profile(_scored(spark, data_dir), pairs, companies)
+    return employers.hiring_profile(*read_tables(spark, data_dir, POSTINGS, PAIRS, COMPANIES))
 
 
 def repost_chains(spark: SparkSession, data_dir: str) -> DataFrame:

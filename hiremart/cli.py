@@ -7,13 +7,17 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from hiremart.functions.fields import FORMATS, LOSSLESS_FORMATS
 from hiremart.loading.tolerant import quarantine_of
-from hiremart.plans.audit import resume, run_steps
+from hiremart.maintenance.consolidation import MERGED_COMPANIES, MERGED_SKILLS
+from hiremart.maintenance.history import VERSIONS
+from hiremart.maintenance.statements import REFUSED_ROWS
+from hiremart.plans.audit import Run, resume, run_steps
 from hiremart.plans.build import STEPS, Build, intake_step, steps_named
 from hiremart.plans.incremental import REFUSED_CHANGES, REFUSED_PAIRS
 from hiremart.runtime.session import get_session
 from hiremart.sources.datasets import read_tables
-from hiremart.sources.deliveries import SOURCE_FILES
+from hiremart.sources.deliveries import SOURCE_FILES, DeliveryPaths
 from hiremart.sources.warehouse import Warehouse
 from hiremart.tables import AUDIT_LOG, MARTS, NEW_PAIRS, POSTING_CHANGES, STAGING, STAR_SCHEMA
 
@@ -26,6 +30,10 @@ CATALOG_TABLES = (
     *map(quarantine_of, SOURCE_FILES),
     REFUSED_CHANGES,
     REFUSED_PAIRS,
+    REFUSED_ROWS,
+    VERSIONS,
+    MERGED_COMPANIES,
+    MERGED_SKILLS,
 )
 
 
@@ -43,16 +51,25 @@ def _list_steps(options: argparse.Namespace) -> bool:
 
 
 def _build(options: argparse.Namespace) -> bool:
-    warehouse = _open(options.warehouse, options.buckets, options.delivery)
-    build = Build(warehouse, options.delivery, options.quarantine, options.as_of)
+    warehouse = _open(options.warehouse, options.buckets)
+    delivery = DeliveryPaths(*options.files) if options.files else options.delivery
+    formats = LOSSLESS_FORMATS if options.lossless else FORMATS
+    build = Build(warehouse, delivery, options.quarantine, options.as_of, formats)
     steps = steps_named(*options.step) if options.step else STEPS
-    return (resume if options.resume else run_steps)(build, steps).succeeded
+    return _show((resume if options.resume else run_steps)(build, steps))
 
 
 def _update(options: argparse.Namespace) -> bool:
     warehouse = _open(options.warehouse)
     batch = read_tables(warehouse.spark, options.batch, POSTING_CHANGES, NEW_PAIRS)
-    return run_steps(Build(warehouse, as_of=options.as_of), [intake_step(*batch)]).succeeded
+    return _show(run_steps(Build(warehouse, as_of=options.as_of), [intake_step(*batch)]))
+
+
+def _show(run: Run) -> bool:
+    for step, report in run.reports.items():
+        print(step)
+        report.show(truncate=40)
+    return run.succeeded
 
 
 def _query(options: argparse.Namespace) -> bool:
@@ -60,8 +77,8 @@ def _query(options: argparse.Namespace) -> bool:
     return True
 
 
-def _open(root: str, buckets: int | None = None, delivery: str | None = None) -> Warehouse:
-    warehouse = Warehouse(get_session(), root, buckets, sized_for=delivery)
+def _open(root: str, buckets: int | None = None) -> Warehouse:
+    warehouse = Warehouse(get_session(), root, buckets)
     warehouse.register(*CATALOG_TABLES)
     return warehouse
 
@@ -79,7 +96,12 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("steps", help="list the build steps").set_defaults(command=_list_steps)
 
     build = commands.add_parser("build", parents=[dated], help="load a delivery, build the marts")
-    build.add_argument("--delivery", help="the folder with the four CSV files")
+    source = build.add_mutually_exclusive_group()
+    source.add_argument("--delivery", help="the folder with the four CSV files")
+    source.add_argument("--files", nargs=4, metavar=DeliveryPaths._fields, help="a path for each")
+    build.add_argument(
+        "--lossless", action="store_true", help="accept fractions of seconds, exponents and NaN"
+    )
     build.add_argument(
         "--step", action="append", choices=[step.name for step in STEPS], help="run only this step"
     )

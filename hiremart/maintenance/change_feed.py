@@ -6,9 +6,13 @@ decides. The op ``delete`` removes the posting, and any other op supplies its wh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.functions.dates import moment
 from hiremart.operators.merge import ACTION, DELETE, UPSERT, apply_change_set, latest_per_key
 from hiremart.runtime.scratch import materialize
 from hiremart.tables import PAIRS, POSTINGS
@@ -42,6 +46,17 @@ def distinct_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.repartition("job_id").distinct()
 
 
+def arrival_waves(times: DataFrame, count: int) -> list[Callable[[str], Column]]:
+    """Cut the span of a column of times into equal waves, each a condition on a named column."""
+    first, last = times.toDF("at").agg(F.min("at"), F.max("at")).first()
+
+    def in_wave(wave: int, name: str) -> Column:
+        start, end = (moment(first + (last - first) * edge / count) for edge in (wave, wave + 1))
+        return (F.col(name) <= end) & (F.col(name) > start if wave else F.lit(True))
+
+    return [partial(in_wave, wave) for wave in range(count)] if first else []
+
+
 class Arrivals:
     """A batch of changes and new pairs, and the part of the star schema that it touches.
 

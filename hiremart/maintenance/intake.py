@@ -7,34 +7,30 @@ from pyspark.sql import functions as F
 
 from hiremart.maintenance.change_feed import net_changes
 from hiremart.maintenance.statements import delete_matching
-from hiremart.operators.constraints import any_null
+from hiremart.operators.constraints import any_null, enforce
 from hiremart.operators.joins import join_lookup
 from hiremart.operators.merge import ACTION, DELETE, latest_per_key
 from hiremart.runtime.scratch import materialize
 from hiremart.runtime.session import run_together
 from hiremart.sources.warehouse import Draft
-from hiremart.tables import PAIRS, POSTINGS, Table
+from hiremart.tables import APPLIED_CHANGES, PAIRS, POSTINGS
 
 APPENDED, ALREADY_PRESENT = "appended", "already_present"
 
-# A deleted posting keeps its row here, so that a late, older change cannot bring it back.
-APPLIED_CHANGES = Table(
-    "applied_changes", {"job_id": "bigint", "last_change_id": "bigint"}, key=POSTINGS.key
-)
-
 
 def apply_posting_changes(draft: Draft, changes: DataFrame) -> None:
     """Apply a batch of the change feed to the fact table; removed postings lose their pairs.
 
-    Applying the same batch again gives the same tables.
+    Applying the same batch again gives the same tables. Each posting gets one row, so only a null
+    id could break the primary key. Companies are not looked up here.
     """
+    enforce({f"primary key of {POSTINGS.name}": changes.where(any_null(POSTINGS.key))})
     net = net_changes(changes)
     removed = net.where(F.col(ACTION) == DELETE).select("job_id")
     run_together(
         draft.spark,
         [lambda: delete_matching(draft, PAIRS, removed), lambda: draft.apply(POSTINGS, net)],
     )
-    draft.check(POSTINGS)
 
 
 def unapplied(draft: Draft, changes: DataFrame) -> DataFrame:
@@ -54,11 +50,11 @@ def record_as_applied(draft: Draft, changes: DataFrame) -> None:
 
 
 def classify_pairs(
-    new_pairs: DataFrame, pairs: DataFrame, postings: DataFrame, skills: DataFrame
+    sent: DataFrame, pairs: DataFrame, postings: DataFrame, skills: DataFrame
 ) -> DataFrame:
-    """Give each distinct new pair its ``times_sent`` and the ``outcome`` of trying to append it."""
+    """Give distinct pairs with their ``times_sent`` the ``outcome`` of trying to append them."""
     found = F.lit(True)
-    sent = new_pairs.groupBy(*PAIRS.key).agg(F.count("*").alias("times_sent"))
+    pairs = pairs.join(sent.select("job_id"), "job_id", "left_semi")
     known_skills = skills.select("skill_id", found.alias("skill"))
     matched = (
         join_lookup(sent, known_skills, ["skill_id"], spread_by="job_id")
@@ -76,9 +72,20 @@ def classify_pairs(
 
 
 def append_pairs(
-    draft: Draft, new_pairs: DataFrame, postings: DataFrame, skills: DataFrame
+    draft: Draft,
+    new_pairs: DataFrame,
+    postings: DataFrame,
+    skills: DataFrame,
+    retried: DataFrame | None = None,
 ) -> DataFrame:
-    """Append the new pairs that keep the bridge's keys intact, and return every pair's outcome."""
-    outcomes = materialize(classify_pairs(new_pairs, draft.read(PAIRS), postings, skills))
+    """Append the new pairs that keep the bridge's keys intact, and return every pair's outcome.
+
+    ``retried`` holds earlier outcomes to try again. A pair in both keeps its higher ``times_sent``.
+    """
+    sent = new_pairs.groupBy(*PAIRS.key).agg(F.count("*").alias("times_sent"))
+    if retried:
+        both = sent.union(retried.select(*sent.columns))
+        sent = both.groupBy(*PAIRS.key).agg(F.max("times_sent").alias("times_sent"))
+    outcomes = materialize(classify_pairs(sent, draft.read(PAIRS), postings, skills))
     draft.append(PAIRS, outcomes.where(F.col("outcome") == APPENDED))
     return outcomes

@@ -8,11 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.dates import moment
-from hiremart.maintenance import intake, statements
-from hiremart.maintenance.change_feed import current_postings, distinct_inserts
+from hiremart.maintenance import consolidation, history, intake, statements
+from hiremart.maintenance.change_feed import arrival_waves, current_postings, distinct_inserts
 from hiremart.operators.merge import DELETE, INSERT, UPDATE
 from hiremart.sources.datasets import read_table, read_tables, scratch_warehouse
-from hiremart.tables import NEW_PAIRS, PAIRS, POSTING_CHANGES, POSTINGS, SKILLS
+from hiremart.tables import (
+    COMPANIES,
+    NEW_PAIRS,
+    PAIRS,
+    POSTING_CHANGES,
+    POSTINGS,
+    SKILLS,
+    STAR_SCHEMA,
+)
+
+# The change feed may name companies that only the next full delivery brings.
+NOT_YET_DELIVERED = (COMPANIES,)
 
 
 def apply_posting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +46,9 @@ def append_with_next_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's inserts under fresh ids that continue the fact table's, and return them."""
     inserts = distinct_inserts(read_table(spark, data_dir, POSTING_CHANGES))
     warehouse = scratch_warehouse(spark, data_dir, POSTINGS)
-    appended = statements.insert_with_next_keys(warehouse, POSTINGS, inserts, ["change_id"])
+    appended = statements.insert_with_next_keys(
+        warehouse, POSTINGS, inserts, ["change_id"], NOT_YET_DELIVERED
+    )
     return appended.select("change_id", *POSTINGS.columns)
 
 
@@ -70,7 +83,7 @@ def merge_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the stored fact table to the current postings, and say what changed in each row."""
     extract = current_postings(*read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES))
     warehouse = scratch_warehouse(spark, data_dir, POSTINGS)
-    return statements.sync_to_extract(warehouse, POSTINGS, extract)
+    return statements.sync_to_extract(warehouse, POSTINGS, extract, unchecked=NOT_YET_DELIVERED)
 
 
 def merge_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +101,37 @@ def merge_delete_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge_only(spark, data_dir, DELETE)
 
 
+def posting_history(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
+    """Record the change feed, in waves by arrival time, as dated versions of each posting."""
+    postings, changes = read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES)
+    warehouse = scratch_warehouse(spark, data_dir)
+    history.start_history(warehouse, postings)
+    for in_wave in arrival_waves(changes.select("received_at"), waves):
+        with warehouse.transaction() as draft:
+            history.record_changes(draft, changes.where(in_wave("received_at")))
+    return warehouse.read(history.VERSIONS)
+
+
+def consolidate_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge duplicate companies and skills, and show each posting's references before and after."""
+    warehouse = scratch_warehouse(spark, data_dir, *STAR_SCHEMA)
+    before = warehouse.star()
+    consolidation.consolidate(warehouse)
+    after = warehouse.star()
+    skill_ids = F.sort_array(F.collect_set("skill_id"))
+    return (
+        before.postings.select("job_id", F.col("company_id").alias("old_company_id"))
+        .join(after.postings.select("job_id", "company_id"), "job_id", "left")
+        .join(before.pairs.groupBy("job_id").agg(skill_ids.alias("old_ids")), "job_id", "left")
+        .join(after.pairs.groupBy("job_id").agg(skill_ids.alias("ids")), "job_id", "left")
+        .withColumn("old_skill_count", F.size(F.coalesce("old_ids", F.array())).cast("bigint"))
+        .withColumn("skill_ids", F.coalesce("ids", F.array()))
+        .drop("old_ids", "ids")
+    )
+
+
 def _merge_only(spark: SparkSession, data_dir: str, action: str) -> DataFrame:
     extract = current_postings(*read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES))
     warehouse = scratch_warehouse(spark, data_dir, POSTINGS)
-    statements.sync_to_extract(warehouse, POSTINGS, extract, [action])
+    statements.sync_to_extract(warehouse, POSTINGS, extract, [action], NOT_YET_DELIVERED)
     return warehouse.read(POSTINGS)

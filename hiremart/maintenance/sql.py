@@ -1,5 +1,7 @@
 """What the table changes must produce, as DuckDB SQL over a dataset. The tests compare with it."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from hiremart.tables import POSTINGS
 
 
@@ -19,6 +21,15 @@ def differing_names(columns: list[str]) -> str:
     return f"concat_ws(',', {', '.join(names)})"
 
 
+def survivors(table: str, key: str, name: str, *also_equal: str) -> str:
+    """Each id of a dimension whose name can match, and the lowest id among its duplicates."""
+    plain = f"translate({name}, '{ascii_uppercase} ,.', '{ascii_lowercase}')"
+    return f"""
+    SELECT {key}, min({key}) OVER (PARTITION BY {", ".join([plain, *also_equal])}) AS survivor
+    FROM {table} WHERE {plain} <> ''
+    """
+
+
 CURRENT_POSTINGS = overlay("fact_job_postings", "posting_changes")
 
 CURRENT_PAIRS = """
@@ -82,3 +93,36 @@ FROM fact_job_postings a LEFT JOIN ({CURRENT_POSTINGS}) b ON a.job_id = b.job_id
 """
 
 POSTINGS_STILL_CURRENT = f"FROM fact_job_postings SEMI JOIN ({CURRENT_POSTINGS}) USING (job_id)"
+
+_VALUES = f"struct_pack({', '.join(POSTINGS.columns)})"
+
+POSTING_VERSIONS = f"""
+WITH events AS (
+    SELECT DISTINCT job_id, change_id, changed_at, if(op = 'delete', NULL, {_VALUES}) AS posting
+    FROM posting_changes
+    UNION ALL SELECT job_id, NULL, NULL, {_VALUES} FROM fact_job_postings
+), altering AS (
+    FROM events WINDOW replay AS (PARTITION BY job_id ORDER BY change_id NULLS FIRST)
+    QUALIFY posting IS DISTINCT FROM lag(posting) OVER replay
+)
+SELECT unnest(posting), * EXCLUDE (posting) FROM (
+    SELECT posting, (count(posting) OVER replay)::INT AS version_no,
+        changed_at AS valid_from, lead(changed_at) OVER replay AS valid_to,
+        lead(if(posting IS NULL, 'delete', 'update')) OVER replay AS ended_by
+    FROM altering WINDOW replay AS (PARTITION BY job_id ORDER BY change_id NULLS FIRST)
+) WHERE posting IS NOT NULL
+"""
+
+CONSOLIDATED_REFERENCES = f"""
+SELECT job_id, p.company_id AS old_company_id, coalesce(survivor, p.company_id) AS company_id,
+    coalesce(old_count, 0) AS old_skill_count, coalesce(ids, []) AS skill_ids
+FROM fact_job_postings p
+LEFT JOIN ({survivors("dim_company", "company_id", "company_name")}) USING (company_id)
+LEFT JOIN (
+    SELECT job_id, count(DISTINCT skill_id) AS old_count,
+        list_sort(list(DISTINCT coalesce(survivor, skill_id))) AS ids
+    FROM bridge_job_skills
+    LEFT JOIN ({survivors("dim_skills", "skill_id", "skill_name", "skill_type")}) USING (skill_id)
+    GROUP BY job_id
+) USING (job_id)
+"""

@@ -1,32 +1,46 @@
 """The counterparts of INSERT, UPDATE, DELETE and MERGE for any keyed table of a warehouse.
 
-Each is one transaction that writes only the affected rows. If it fails, nothing is published.
+Each is one transaction that checks and writes only the affected rows. One that would break a primary
+or foreign key raises ``StatementRefused`` and publishes nothing. ``unchecked`` names parent or child
+tables whose references the caller knowingly leaves alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.maintenance.screening import Screen, StatementRefused
 from hiremart.operators import merge
 from hiremart.operators.constraints import enforce, key_violations
 from hiremart.operators.ordering import Order, number_rows
 from hiremart.runtime.scratch import materialize
 from hiremart.sources.warehouse import Draft, Warehouse
-from hiremart.tables import Table
+from hiremart.tables import Table, children_of
 
+logger = logging.getLogger(__name__)
 
-def insert_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    """Append rows, cast to the declared types; refuse them all if the primary key would break."""
+REFUSED_ROWS = Table(
+    "quarantine.statements",
+    {"statement": "string", "table_name": "string", "reason": "string", "row_json": "string"},
+)
+
+Tables = Collection[Table]
+Statement = Callable[[Warehouse, Table, DataFrame], None]
+
+
+def insert_rows(warehouse: Warehouse, table: Table, rows: DataFrame, unchecked: Tables = ()) -> None:
+    """Append rows, cast to the declared types."""
     with warehouse.transaction() as draft:
-        draft.append(table, rows)
-        draft.check(table)
+        screen = Screen(draft, table, rows).new_keys().required_values()
+        draft.append(table, screen.known_parents(_except(table.parents, unchecked)).sound_rows())
 
 
 def insert_with_next_keys(
-    warehouse: Warehouse, table: Table, rows: DataFrame, order: Order
+    warehouse: Warehouse, table: Table, rows: DataFrame, order: Order, unchecked: Tables = ()
 ) -> DataFrame:
     """Append rows under consecutive keys above the table's highest, and return them so keyed.
 
@@ -35,40 +49,66 @@ def insert_with_next_keys(
     (key,) = table.key
     highest = warehouse.read(table).agg(F.max(key)).first()[0] or 0
     keyed = number_rows(rows.drop(key), order, key).withColumn(key, F.col(key) + highest)
-    insert_rows(warehouse, table, keyed)
+    insert_rows(warehouse, table, keyed, unchecked)
     return keyed
 
 
+def update_rows(warehouse: Warehouse, table: Table, rows: DataFrame, unchecked: Tables = ()) -> None:
+    """Overwrite the stored rows that have the keys of ``rows``, which must not repeat."""
+    enforce({f"key of the update for {table.name}": key_violations(rows, table.key)})
+    with warehouse.transaction() as draft:
+        matched = rows.join(draft.read(table), list(table.key), "left_semi")
+        _update(draft, table, matched, _except(table.parents, unchecked))
+
+
 def update_where(
-    warehouse: Warehouse, table: Table, condition: Column, assignments: Mapping[str, Column]
+    warehouse: Warehouse,
+    table: Table,
+    condition: Column,
+    assignments: Mapping[str, Column],
+    unchecked: Tables = (),
 ) -> None:
     """Set columns on the rows for which the condition is true, all going by the old values."""
     refused = set(assignments) - set(table.attributes)
     if refused:
         raise ValueError(f"Not non-key columns of {table.name}: {', '.join(sorted(refused))}.")
+    repointed = [parent for parent in table.parents if set(parent.key) & set(assignments)]
     with warehouse.transaction() as draft:
         updated = draft.read(table).where(condition).withColumns(dict(assignments))
-        draft.apply(table, updated.withColumn(merge.ACTION, F.lit(merge.UPDATE)))
-        if set(assignments) & set(table.required):
-            draft.check(table)
+        _update(draft, table, updated, _except(repointed, unchecked))
+
+
+def delete_rows(
+    warehouse: Warehouse,
+    table: Table,
+    keys: DataFrame,
+    children: Tables = (),
+    unchecked: Tables = (),
+) -> None:
+    """Delete the rows with the given keys; see ``delete_where``."""
+    with warehouse.transaction() as draft:
+        doomed = draft.read(table).join(keys, list(table.key), "left_semi")
+        _delete(draft, table, doomed, children, unchecked)
 
 
 def delete_where(
-    warehouse: Warehouse, table: Table, condition: Column, children: Sequence[Table] = ()
+    warehouse: Warehouse,
+    table: Table,
+    condition: Column,
+    children: Tables = (),
+    unchecked: Tables = (),
 ) -> None:
-    """Delete the rows for which the condition is true, and the rows that point to them.
+    """Delete the rows for which the condition is true.
 
-    The children go first and everything is published together, so no reader sees an orphan.
+    The delete cascades to the rows of ``children`` that point to them, directly or through each
+    other. A reference from any other table refuses it.
     """
     with warehouse.transaction() as draft:
-        doomed = draft.read(table).where(condition)
-        for child in children:
-            delete_matching(draft, child, doomed.select(*table.key))
-        draft.delete(table, doomed)
+        _delete(draft, table, draft.read(table).where(condition), children, unchecked)
 
 
 def delete_matching(draft: Draft, table: Table, keys: DataFrame) -> None:
-    """Delete the rows that equal some row of ``keys`` in all of its columns."""
+    """Delete, without checks, the rows that equal some row of ``keys`` in all of its columns."""
     draft.delete(table, draft.read(table).join(keys, keys.columns, "left_semi"))
 
 
@@ -77,6 +117,7 @@ def sync_to_extract(
     table: Table,
     extract: DataFrame,
     actions: Sequence[str] = (merge.INSERT, merge.UPDATE, merge.DELETE),
+    unchecked: Tables = (),
 ) -> DataFrame:
     """Make the table equal to a full extract, or with fewer ``actions`` only move it that way.
 
@@ -92,7 +133,64 @@ def sync_to_extract(
         changes = materialize(
             merge.changes_of(comparison, table.key, changed.alias("changed_columns"))
         )
-        draft.apply(table, changes.where(action.isin(*actions)))
+        applied = changes.where(action.isin(*actions))
+        if (parents := _except(table.parents, unchecked)) or table.required:
+            written = Screen(draft, table, applied.where(action != merge.DELETE))
+            written.required_values().known_parents(parents).sound_rows()
+        if children := _stored_children(draft, table, unchecked):
+            deleted = Screen(draft, table, applied.where(action == merge.DELETE))
+            deleted.unreferenced(children).sound_rows()
+        draft.apply(table, applied)
     affected = changes.select(*table.key, action, "changed_columns")
     unchanged = stored.join(affected, list(table.key), "left_anti")
     return affected.union(unchanged.select(*table.key, F.lit(merge.UNCHANGED), F.lit(None)))
+
+
+def run_without_offenders(
+    warehouse: Warehouse, name: str, statement: Statement, table: Table, rows: DataFrame
+) -> dict[str, int]:
+    """Run a statement; if it is refused, keep the offenders in ``REFUSED_ROWS`` and run the rest.
+
+    Returns the number of offenders for each broken key, so nothing if the first run succeeded.
+    """
+    try:
+        statement(warehouse, table, rows)
+    except StatementRefused as refusal:
+        logger.warning("Statement %s was refused. %s", name, refusal)
+        described = {
+            "statement": F.lit(name),
+            "table_name": F.lit(table.name),
+            "row_json": F.to_json(F.struct(*table.columns)),
+        }
+        with warehouse.transaction() as draft:
+            draft.create(REFUSED_ROWS)
+            draft.append(REFUSED_ROWS, refusal.offenders.withColumns(described))
+        statement(warehouse, table, refusal.others)
+        return refusal.counts
+    return {}
+
+
+def _update(draft: Draft, table: Table, rows: DataFrame, parents: Tables) -> None:
+    if parents or table.required:
+        rows = Screen(draft, table, rows).required_values().known_parents(parents).sound_rows()
+    draft.apply(table, rows.withColumn(merge.ACTION, F.lit(merge.UPDATE)))
+
+
+def _delete(
+    draft: Draft, table: Table, doomed: DataFrame, cascading: Tables, unchecked: Tables
+) -> None:
+    if restricting := _stored_children(draft, table, [*cascading, *unchecked]):
+        doomed = Screen(draft, table, doomed).unreferenced(restricting).sound_rows()
+    for child in cascading:
+        if table in child.parents:
+            pointing = draft.read(child).join(doomed, list(table.key), "left_semi")
+            _delete(draft, child, pointing, cascading, unchecked)
+    draft.delete(table, doomed)
+
+
+def _stored_children(draft: Draft, table: Table, left_out: Tables) -> list[Table]:
+    return _except(filter(draft.has, children_of(table)), left_out)
+
+
+def _except(tables: Iterable[Table], left_out: Tables) -> list[Table]:
+    return [table for table in tables if table not in left_out]

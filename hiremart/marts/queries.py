@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -15,7 +15,9 @@ from hiremart.maintenance.change_feed import Arrivals, current_postings
 from hiremart.marts import flat, opportunity, skills
 from hiremart.operators.constraints import ConstraintViolation, count_each, key_violations
 from hiremart.operators.merge import ACTION, DELETE, INSERT
-from hiremart.quality.reports import counts_side_by_side
+from hiremart.plans.build import Build, refresh_opportunity_mart
+from hiremart.quality import reports
+from hiremart.runtime.scratch import materialize
 from hiremart.runtime.session import run_together
 from hiremart.sources.datasets import read_star, read_table, read_tables, scratch_warehouse
 from hiremart.sources.warehouse import Warehouse
@@ -32,9 +34,12 @@ from hiremart.tables import (
     SNAPSHOT,
     SNAPSHOT_CHANGES,
     STAGING,
+    STAR_SCHEMA,
 )
 
-logger = logging.getLogger(__name__)
+# Jobs that return a table give their other findings to a function, by default this one.
+Report = Callable[[str], None]
+to_stderr: Report = partial(print, file=sys.stderr)
 
 # Default dates of the first snapshot, of the refresh, and of a series of scheduled refreshes.
 BUILT_ON = date(2025, 1, 1)
@@ -52,10 +57,10 @@ def flat_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flat_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the flat mart, then bring in the changed postings and the newly arrived skills."""
-    star = read_star(spark, data_dir)
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir, *STAR_SCHEMA)
+    star = warehouse.star()
     build = partial(flat.build_flat_mart, warehouse, star)
-    _, arrivals = run_together(spark, [build, partial(_arrivals, spark, data_dir)])
+    _, arrivals = run_together(spark, [build, partial(_arrivals, data_dir, star.pairs)])
     with warehouse.transaction() as draft:
         flat.update_flat_mart(draft, star, arrivals)
     return warehouse.read(FLAT_MART)
@@ -82,8 +87,8 @@ def skill_demand_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return SKILL_DEMAND.conform(skills.skill_demand(*read_tables(spark, data_dir, POSTINGS, PAIRS)))
 
 
-def skills_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the skills mart and return its demand table.
+def skills_mart(spark: SparkSession, data_dir: str, report: Report = to_stderr) -> DataFrame:
+    """Publish the skills mart, report its three sizes and return its demand table.
 
     If the keys do not hold, nothing is published; the rejected table is returned for inspection.
     """
@@ -93,32 +98,32 @@ def skills_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         skills.build_skills_mart(warehouse, postings, pairs, all_skills)
     except ConstraintViolation as violation:
-        logger.error("The skills mart was not published. %s", violation)
+        report(f"The skills mart was not published. {violation}")
         return skill_demand_monthly(spark, data_dir)
     row_counts = count_each({table.name: warehouse.read(table) for table in SKILLS_MART})
-    logger.info("Published the skills mart: %s", row_counts)
+    report(f"Published the skills mart: {row_counts}")
     return warehouse.read(SKILL_DEMAND)
 
 
 def skills_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the skill demand, update it from the changes and new pairs, and list changed cells."""
-    postings, pairs, all_skills = read_tables(spark, data_dir, POSTINGS, PAIRS, SKILLS)
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir, POSTINGS, PAIRS, SKILLS)
+    postings, pairs, all_skills = map(warehouse.read, (POSTINGS, PAIRS, SKILLS))
     demand = skills.valid_demand(postings, pairs, all_skills)
     build = partial(warehouse.store, {SKILL_DEMAND: demand})
-    _, arrivals = run_together(spark, [build, partial(_arrivals, spark, data_dir)])
+    _, arrivals = run_together(spark, [build, partial(_arrivals, data_dir, pairs)])
     with warehouse.transaction() as draft:
         skills.update_skill_demand(draft, postings, pairs, all_skills, arrivals)
     return warehouse.read(skills.DEMAND_CHANGES)
 
 
-def dim_date_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_date_month(spark: SparkSession, data_dir: str, report: Report = to_stderr) -> DataFrame:
     """Describe each month that has a posting, and report the postings that have no date."""
     postings = read_table(spark, data_dir, POSTINGS)
     is_dated = F.col("job_posted_date").isNotNull()
     undated = postings.where(~is_dated).count()
     if undated:
-        logger.warning("%d postings without a date violate the key of %s.", undated, MONTHS.name)
+        report(f"{undated} postings without a date violate the key of {MONTHS.name}.")
     return skills.month_dimension(postings.where(is_dated))
 
 
@@ -141,13 +146,15 @@ def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return opportunity.tier_distribution(scored)
 
 
-def opportunity_snapshot(spark: SparkSession, data_dir: str, as_of: date = BUILT_ON) -> DataFrame:
+def opportunity_snapshot(
+    spark: SparkSession, data_dir: str, as_of: date = BUILT_ON, report: Report = to_stderr
+) -> DataFrame:
     """Score and tier every posting, publish the dated snapshot and report its size per tier."""
     warehouse = _with_snapshot(spark, data_dir, as_of)
     warehouse.register(SNAPSHOT)
     snapshot = warehouse.read(SNAPSHOT)
     tiers = dict(opportunity.tier_distribution(snapshot).head(len(TIERS)))
-    logger.info("Published a snapshot of %d postings: %s", sum(tiers.values()), tiers)
+    report(f"Published a snapshot of {sum(tiers.values())} postings: {tiers}")
     return snapshot
 
 
@@ -177,7 +184,7 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     previous = warehouse.read(SNAPSHOT)
     opportunity.refresh_snapshot(warehouse, _current_postings(spark, data_dir), REFRESHED_ON)
     changes = warehouse.read(SNAPSHOT_CHANGES)
-    return counts_side_by_side(
+    return reports.counts_side_by_side(
         previous_row_count=previous,
         inserted_rows=changes.where(F.col(ACTION) == INSERT),
         deleted_rows=changes.where(F.col(ACTION) == DELETE),
@@ -186,6 +193,27 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the refresh step on the changed postings, and return its count of the stored tiers."""
+    warehouse = _with_snapshot(spark, data_dir)
+    warehouse.store({POSTINGS: _current_postings(spark, data_dir)})
+    return refresh_opportunity_mart(Build(warehouse, as_of=REFRESHED_ON))
+
+
+def mart_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the flat and skills marts from the rows that their keys admit, and preview them."""
+    star = skills.admitted_star(read_star(spark, data_dir))
+    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse.store({PAIRS: star.pairs})
+    star = star._replace(pairs=warehouse.read(PAIRS))
+    builds = [
+        partial(flat.build_flat_mart, warehouse, star),
+        partial(skills.build_skills_mart, warehouse, star.postings, star.pairs, star.skills),
+    ]
+    run_together(spark, builds)
+    return reports.mart_previews(warehouse)
+
+
 def refresh_replay(
     spark: SparkSession, data_dir: str, days: Sequence[date] = REFRESH_DAYS
 ) -> DataFrame:
@@ -209,11 +237,15 @@ def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return opportunity.tier_transitions(*_scored_before_and_after(spark, data_dir), changes)
 
 
-def _arrivals(spark: SparkSession, data_dir: str) -> Arrivals:
-    """Return the dataset's batch. A pair that its bridge repeats counts as having come again."""
-    changes, new_pairs, pairs = read_tables(spark, data_dir, POSTING_CHANGES, NEW_PAIRS, PAIRS)
-    repeated = key_violations(pairs, PAIRS.key)
-    return Arrivals(changes, PAIRS.conform(new_pairs).union(PAIRS.conform(repeated)))
+def _arrivals(data_dir: str, stored_pairs: DataFrame) -> Arrivals:
+    """Return the dataset's batch. A pair that its bridge repeats counts as having come again.
+
+    The bridge was stored without a load's key check, so that check runs here, once and within its
+    buckets, beside the first build. The update itself sees only the findings.
+    """
+    batch = read_tables(stored_pairs.sparkSession, data_dir, POSTING_CHANGES, NEW_PAIRS)
+    repeated = materialize(PAIRS.conform(key_violations(stored_pairs, PAIRS.key)))
+    return Arrivals(batch[0], PAIRS.conform(batch[1]).union(repeated))
 
 
 def _current_postings(spark: SparkSession, data_dir: str) -> DataFrame:

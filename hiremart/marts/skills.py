@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.functions.dates import posting_month, quarter_name, year_quarter
-from hiremart.maintenance.change_feed import Arrivals
+from hiremart.maintenance.change_feed import Arrivals, distinct_pairs
 from hiremart.operators.joins import join_lookup
 from hiremart.operators.merge import ACTION, change_set
 from hiremart.sources.warehouse import Draft, Warehouse
-from hiremart.tables import MART_SKILLS, MONTHS, SKILL_DEMAND, Table
+from hiremart.tables import MART_SKILLS, MONTHS, SKILL_DEMAND, Star, Table
 
 CELL = SKILL_DEMAND.key
 
@@ -30,15 +30,6 @@ MEASURES = {
 # The posting columns that end up in the mart's keys.
 KEY_SOURCES = ("job_posted_date", "job_title_short")
 
-# All posting columns that the demand depends on.
-DEMAND_SOURCES = (
-    "job_id",
-    *KEY_SOURCES,
-    "job_work_from_home",
-    "job_health_insurance",
-    "job_no_degree_mention",
-)
-
 DEMAND_CHANGES = Table("skills_mart.latest_changes", {ACTION: "string", **SKILL_DEMAND.columns})
 
 
@@ -65,6 +56,13 @@ def known_pairs(pairs: DataFrame, skills: DataFrame) -> DataFrame:
     return join_lookup(pairs, known, ["skill_id"], spread_by="job_id", how="inner")
 
 
+def admitted_star(star: Star) -> Star:
+    """Keep the postings and the distinct pairs that the mart's keys admit."""
+    postings = complete_postings(star.postings)
+    pairs = distinct_pairs(known_pairs(star.pairs, star.skills))
+    return star._replace(postings=postings, pairs=pairs.join(postings, "job_id", "left_semi"))
+
+
 def valid_demand(postings: DataFrame, pairs: DataFrame, skills: DataFrame) -> DataFrame:
     """Count only the pairs that the mart's keys admit."""
     return skill_demand(complete_postings(postings), known_pairs(pairs, skills))
@@ -89,16 +87,18 @@ def missing_key_values(postings: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def build_skills_mart(
-    warehouse: Warehouse, postings: DataFrame, pairs: DataFrame, skills: DataFrame | None = None
+    warehouse: Warehouse, postings: DataFrame, pairs: DataFrame, skills: DataFrame
 ) -> None:
-    """Replace the mart's tables together.
+    """Replace the mart's three tables together.
 
     If a primary or foreign key does not hold, ``ConstraintViolation`` is raised and readers keep
-    the previous mart. Without ``skills`` the skill dimension is neither written nor checked.
+    the previous mart.
     """
-    tables = {MONTHS: month_dimension(postings), SKILL_DEMAND: skill_demand(postings, pairs)}
-    if skills is not None:
-        tables[MART_SKILLS] = skills
+    tables = {
+        MART_SKILLS: skills,
+        MONTHS: month_dimension(postings),
+        SKILL_DEMAND: skill_demand(postings, pairs),
+    }
     with warehouse.transaction() as draft:
         draft.replace_all(tables)
         draft.check(*tables)

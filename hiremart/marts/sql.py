@@ -169,3 +169,35 @@ SELECT coalesce(a.opportunity_tier, 'None') AS old_tier,
     count(*) FILTER (job_id NOT IN (SELECT job_id FROM posting_changes)) AS untouched_postings
 FROM ({FIRST_SNAPSHOT}) a FULL JOIN ({REBUILT_SNAPSHOT}) b USING (job_id) GROUP BY 1, 2
 """
+
+TIERS_AFTER_REFRESH = f"""
+SELECT opportunity_tier, count(*) AS posting_count,
+    count(*) FILTER (snapshot_date = '2025-01-15') AS refreshed_count,
+    (rank() OVER (ORDER BY count(*) DESC))::INT AS size_rank
+FROM ({REFRESHED_SNAPSHOT}) GROUP BY opportunity_tier
+"""
+
+# All columns but ``row_text``, whose form is Spark's own.
+FIRST_MART_ROWS = f"""
+WITH used AS (
+    FROM fact_job_postings WHERE job_posted_date IS NOT NULL AND job_title_short IS NOT NULL
+), pairs AS (
+    SELECT DISTINCT * FROM bridge_job_skills SEMI JOIN dim_skills USING (skill_id)
+), marts (table_name, shown, job_id, skill_id, month_start_date, label, pair_count) AS (
+    SELECT 'flat_mart.job_postings', 10, job_id, NULL, NULL, company_name,
+        (SELECT count(*) FROM pairs WHERE pairs.job_id = used.job_id)
+    FROM used LEFT JOIN dim_company USING (company_id)
+    UNION ALL SELECT 'skills_mart.dim_skills', 5, NULL, skill_id, NULL, skill_name, NULL
+    FROM dim_skills
+    UNION ALL SELECT DISTINCT 'skills_mart.dim_date_month', 5, NULL, NULL,
+        date_trunc('month', job_posted_date)::DATE AS day, year(day) || '-Q' || quarter(day), NULL
+    FROM used
+    UNION ALL SELECT 'skills_mart.fact_skill_demand_monthly', 5, NULL, skill_id, month_start_date,
+        job_title_short, total_postings_count
+    FROM ({demand("FROM used", "FROM pairs")})
+)
+SELECT table_name,
+    (row_number() OVER (whole ORDER BY job_id, skill_id, month_start_date, label))::INT AS row_no,
+    count(*) OVER whole AS table_rows, * EXCLUDE (table_name, shown)
+FROM marts WINDOW whole AS (PARTITION BY table_name) QUALIFY row_no <= shown
+"""

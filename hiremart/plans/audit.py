@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -12,9 +12,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.plans.build import STEPS, Build, Step
+from hiremart.plans.build import STEPS, Build, Step, load_star_schema
 from hiremart.runtime.scratch import scratch_scope
 from hiremart.runtime.session import default_settings, literal_rows, run_together
+from hiremart.sources.deliveries import delivery_paths
 from hiremart.sources.warehouse import Warehouse
 from hiremart.tables import AUDIT_LOG, Table
 
@@ -25,9 +26,13 @@ SUCCESS, FAILED = "SUCCESS", "FAILED"
 
 @dataclass(frozen=True)
 class Run:
-    """The outcome of a run: its id in the audit trail and, if it failed, where and why."""
+    """The outcome of a run: its id in the audit trail and, if it failed, where and why.
+
+    ``reports`` holds the validation report of each finished step, under the step's name.
+    """
 
     run_id: str
+    reports: Mapping[str, DataFrame]
     failed_step: str | None = None
     error: Exception | None = None
 
@@ -39,20 +44,25 @@ class Run:
 def run_steps(build: Build, steps: Sequence[Step] = STEPS) -> Run:
     """Run steps in order under a new run id, up to the first that fails.
 
-    Unless the session says otherwise, shuffles are as wide as the warehouse's tables.
+    A load chooses the bucket count anew for its delivery. Unless the session says otherwise,
+    shuffles are as wide as the warehouse's tables.
     """
     run_id, warehouse, spark = str(uuid4()), build.warehouse, build.warehouse.spark
+    reports = {}
     for step in steps:
         record = partial(_record, warehouse, run_id, step, started_at=_utc_now())
         try:
+            if step.job is load_star_schema and build.delivery:
+                warehouse.size_for(*delivery_paths(build.delivery))
             with scratch_scope(spark), default_settings(spark, warehouse.shuffle_settings):
-                step.job(build)
+                if report := step.job(build):
+                    reports[step.name] = report
         except Exception as error:
             logger.error("Step %s of run %s failed: %s", step.name, run_id, error)
             record(error=error)
-            return Run(run_id, step.name, error)
+            return Run(run_id, reports, step.name, error)
         record()
-    return Run(run_id)
+    return Run(run_id, reports)
 
 
 def resume(build: Build, steps: Sequence[Step] = STEPS) -> Run:

@@ -8,13 +8,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from hiremart.loading.strict import create_tables, load_strictly
-from hiremart.loading.tolerant import load_delivery
+from hiremart.functions.fields import FORMATS, Formats
+from hiremart.loading.strict import create_tables, load_strictly, outcome_report
+from hiremart.loading.tolerant import load_delivery, load_report
 from hiremart.marts.flat import build_flat_mart
 from hiremart.marts.opportunity import build_snapshot, refresh_snapshot
 from hiremart.marts.skills import KEY_SOURCES, build_skills_mart
 from hiremart.plans.incremental import take_in_batch
-from hiremart.sources.deliveries import read_delivery
+from hiremart.quality.reports import mart_previews, tier_report
+from hiremart.sources.deliveries import DeliveryPaths, read_delivery
 from hiremart.sources.warehouse import Warehouse
 from hiremart.tables import (
     FLAT_MART,
@@ -32,23 +34,28 @@ from hiremart.tables import (
 class Build:
     """What the steps work with.
 
-    ``delivery`` is the folder of CSV files, which only the load needs. With ``quarantine``, records
-    that the star schema or the marts cannot take are set aside instead of failing the build.
-    ``as_of`` is fixed once, so that a build which runs past midnight stamps a single date.
+    ``delivery``, which only the load needs, is the folder of the four CSV files or a path for each.
+    ``formats`` says how their fields are written. With ``quarantine``, records that the star schema
+    or the marts cannot take are set aside instead of failing the build. ``as_of`` is fixed once, so
+    that a build which runs past midnight stamps a single date.
     """
 
     warehouse: Warehouse
-    delivery: str | None = None
+    delivery: str | DeliveryPaths | None = None
     quarantine: bool = False
     as_of: date = field(default_factory=date.today)
+    formats: Formats = field(default_factory=FORMATS.copy)
 
 
 @dataclass(frozen=True)
 class Step:
-    """A named job and the tables whose sizes the audit trail records after it."""
+    """A named job and the tables whose sizes the audit trail records after it.
+
+    The job may return a report on the tables it published, which costs nothing until it is read.
+    """
 
     name: str
-    job: Callable[[Build], None]
+    job: Callable[[Build], DataFrame | None]
     counted: tuple[Table, ...] = ()
 
 
@@ -56,31 +63,36 @@ def create_star_schema(build: Build) -> None:
     create_tables(build.warehouse)
 
 
-def load_star_schema(build: Build) -> None:
+def load_star_schema(build: Build) -> DataFrame:
     if build.delivery is None:
-        raise ValueError("The load needs the folder of a delivery.")
-    delivery = read_delivery(build.warehouse.spark, build.delivery)
-    if build.quarantine:
-        load_delivery(build.warehouse, delivery, required={POSTINGS: KEY_SOURCES})
-    else:
-        load_strictly(build.warehouse, delivery)
+        raise ValueError("The load needs a delivery.")
+    warehouse, spark = build.warehouse, build.warehouse.spark
+    delivery = read_delivery(spark, build.delivery)
+    if not build.quarantine:
+        return outcome_report(spark, load_strictly(warehouse, delivery, build.formats))
+    load_delivery(warehouse, delivery, {POSTINGS: KEY_SOURCES}, build.formats)
+    return load_report(warehouse)
 
 
-def rebuild_flat_mart(build: Build) -> None:
+def rebuild_flat_mart(build: Build) -> DataFrame:
     build_flat_mart(build.warehouse, build.warehouse.star())
+    return mart_previews(build.warehouse, [FLAT_MART])
 
 
-def rebuild_skills_mart(build: Build) -> None:
+def rebuild_skills_mart(build: Build) -> DataFrame:
     star = build.warehouse.star()
     build_skills_mart(build.warehouse, star.postings, star.pairs, star.skills)
+    return mart_previews(build.warehouse, SKILLS_MART)
 
 
-def rebuild_opportunity_mart(build: Build) -> None:
+def rebuild_opportunity_mart(build: Build) -> DataFrame:
     build_snapshot(build.warehouse, build.warehouse.read(POSTINGS), build.as_of)
+    return tier_report(build.warehouse.read(SNAPSHOT), build.as_of)
 
 
-def refresh_opportunity_mart(build: Build) -> None:
+def refresh_opportunity_mart(build: Build) -> DataFrame:
     refresh_snapshot(build.warehouse, build.warehouse.read(POSTINGS), build.as_of)
+    return tier_report(build.warehouse.read(SNAPSHOT), build.as_of)
 
 
 # The step names are those under which the audit trail knows them.
@@ -98,8 +110,9 @@ STEPS = (*REBUILD_STEPS, REFRESH_STEP)
 def intake_step(changes: DataFrame, new_pairs: DataFrame) -> Step:
     """Return the step that takes a batch of arrivals into a built warehouse."""
 
-    def take_in_arrivals(build: Build) -> None:
+    def take_in_arrivals(build: Build) -> DataFrame:
         take_in_batch(build.warehouse, changes, new_pairs, build.as_of)
+        return tier_report(build.warehouse.read(SNAPSHOT), build.as_of)
 
     changed = (POSTINGS, PAIRS, FLAT_MART, SKILL_DEMAND, SNAPSHOT)
     return Step("take_in_batch", take_in_arrivals, changed)

@@ -18,9 +18,9 @@ from hiremart.operators.joins import join_lookup
 from hiremart.runtime.scratch import materialize
 from hiremart.runtime.session import run_together
 from hiremart.sources.warehouse import Draft, Warehouse
-from hiremart.tables import PAIRS, POSTING_CHANGES, POSTINGS, Table
+from hiremart.tables import APPLIED_CHANGES, PAIRS, POSTING_CHANGES, POSTINGS, Table
 
-# What the latest batch held that the keys of the star schema or of the marts do not admit.
+# What the batches held that the keys of the star schema or of the marts do not admit.
 REFUSED_CHANGES = Table(
     "quarantine.posting_changes", {"reason": "string", **POSTING_CHANGES.columns}
 )
@@ -35,17 +35,19 @@ def take_in_batch(
     """Apply changes and new pairs to a built warehouse, writing only the affected rows.
 
     The star schema and the three marts are published together, so they always agree, and taking in
-    the same batch again changes nothing.
+    the same batch again changes nothing. Refused rows stay in their quarantines. Refused pairs are
+    tried again with every batch, so one that came before its posting is loaded along with it.
     """
     with warehouse.transaction() as draft:
         before = draft.star()
-        draft.create(intake.APPLIED_CHANGES)
+        draft.create(APPLIED_CHANGES, REFUSED_CHANGES, REFUSED_PAIRS)
         accepted = materialize(intake.unapplied(draft, _admit(draft, changes, before.companies)))
         intake.record_as_applied(draft, accepted)
         intake.apply_posting_changes(draft, accepted)
         postings = draft.read(POSTINGS)
 
-        outcomes = intake.append_pairs(draft, new_pairs, postings, before.skills)
+        waiting = draft.read(REFUSED_PAIRS)
+        outcomes = intake.append_pairs(draft, new_pairs, postings, before.skills, waiting)
         outcome = F.col("outcome")
         refused = outcomes.where(~outcome.isin(intake.APPENDED, intake.ALREADY_PRESENT))
         arrivals = Arrivals(accepted, outcomes.where(outcome == intake.APPENDED))
@@ -72,5 +74,6 @@ def _admit(draft: Draft, changes: DataFrame, companies: DataFrame) -> DataFrame:
     )
     matched = join_lookup(changes, known, ["company_id"], spread_by="change_id")
     screened = matched.withColumn("reason", reason)
-    draft.replace(REFUSED_CHANGES, screened.where(F.col("reason").isNotNull()))
+    refused = screened.where(F.col("reason").isNotNull()).dropDuplicates(["change_id"])
+    draft.append(REFUSED_CHANGES, refused.join(draft.read(REFUSED_CHANGES), "change_id", "anti"))
     return POSTING_CHANGES.conform(screened.where(F.col("reason").isNull()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiremart.functions.fields import LOSSLESS_FORMATS
 from hiremart.maintenance.change_feed import net_changes
 from hiremart.marts.flat import build_flat_mart
 from hiremart.marts.opportunity import build_snapshot
@@ -32,12 +33,11 @@ from hiremart.tables import (
 def full_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Deliver the dataset's star schema as CSV files, run all six steps and return the run's log.
 
-    Each pair is delivered once. ``root`` names a lasting warehouse to build into.
+    ``root`` names a lasting warehouse to build into.
     """
     warehouse = _open(spark, data_dir, root)
-    star = read_star(spark, data_dir)
-    folder = write_delivery(spark, star_delivery(star._replace(pairs=star.pairs.distinct())))
-    run = run_steps(Build(warehouse, folder))
+    folder = write_delivery(spark, star_delivery(read_star(spark, data_dir)))
+    run = run_steps(Build(warehouse, folder, formats=LOSSLESS_FORMATS))
     return run_entries(warehouse, run).select("step_name", "table_name", "status", "rows_affected")
 
 
@@ -72,7 +72,10 @@ def rerun_single_step(
     )
     with warehouse.transaction() as draft:
         draft.apply(POSTINGS, net_changes(read_table(spark, data_dir, POSTING_CHANGES)))
-    entries = run_entries(warehouse, run_steps(build, steps))
+    run = run_steps(build, steps)
+    if run.error:
+        raise run.error
+    entries = run_entries(warehouse, run)
     sizes = union_all(
         warehouse.read(table).agg(
             F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")

@@ -10,6 +10,7 @@ WITH size AS (SELECT count(*) FROM fact_job_postings), failure AS (
     SELECT CASE
         WHEN EXISTS (FROM ({MISSING_PARENTS})
                      WHERE child_table IN ('fact_job_postings', 'bridge_job_skills')) THEN 2
+        WHEN EXISTS (SELECT * FROM bridge_job_skills GROUP BY ALL HAVING count(*) > 1) THEN 2
         WHEN EXISTS (FROM fact_job_postings WHERE job_posted_date IS NULL)
             OR EXISTS (FROM ({MONTHLY_DEMAND}) WHERE coalesce(job_title_short, '') = '') THEN 4
         ELSE 7 END AS step

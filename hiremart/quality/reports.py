@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiremart.functions.dates import moment
 from hiremart.functions.scoring import tier_counts
 from hiremart.operators.constraints import key_violations, missing_parents
-from hiremart.operators.joins import union_all
+from hiremart.operators.joins import join_lookup, union_all
 from hiremart.operators.ordering import page
-from hiremart.tables import Table
+from hiremart.sources.warehouse import Warehouse
+from hiremart.tables import FLAT_MART, MART_SKILLS, MONTHS, PAIRS, SKILL_DEMAND, Star, Table
+
+# How many rows of each mart table a preview shows, and the column by which a reader knows them.
+MART_PREVIEWS = {
+    FLAT_MART: (10, "company_name"),
+    MART_SKILLS: (5, "skill_name"),
+    MONTHS: (5, "year_quarter"),
+    SKILL_DEMAND: (5, "job_title_short"),
+}
+_PREVIEW_KEYS = {"job_id": "bigint", "skill_id": "bigint", "month_start_date": "date"}
 
 
 def row_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -45,6 +57,28 @@ def preview(table: Table, rows: DataFrame, label: str | None, count: int) -> Dat
     )
 
 
+def mart_previews(warehouse: Warehouse, tables: Iterable[Table] = MART_PREVIEWS) -> DataFrame:
+    """Show the size and the rows with the lowest keys of stored mart tables, in a shared layout."""
+    return union_all(_mart_preview(warehouse, table) for table in tables)
+
+
+def tier_report(snapshot: DataFrame, as_of: date) -> DataFrame:
+    """Count a snapshot's rows per tier, largest tier first, and those among them dated ``as_of``."""
+    counts = snapshot.groupBy("opportunity_tier").agg(
+        F.count("*").alias("posting_count"),
+        F.count_if(F.col("snapshot_date") == moment(as_of).cast("date")).alias("refreshed_count"),
+    )
+    size_rank = F.rank().over(Window.orderBy(F.desc("posting_count")))
+    return counts.withColumn("size_rank", size_rank).orderBy("size_rank", "opportunity_tier")
+
+
+def loaded_postings(star: Star) -> DataFrame:
+    """List each posting with what the other tables hold for it: its company and its skill count."""
+    counts = star.pairs.groupBy("job_id").agg(F.count("*").alias("skill_count"))
+    named = join_lookup(star.postings, star.companies, ["company_id"], spread_by="job_id")
+    return named.join(counts, "job_id", "left").fillna(0, ["skill_count"])
+
+
 def insert_conflicts(table: Table, stored: DataFrame, batch: DataFrame) -> DataFrame:
     """List the keys that a plain insert of ``batch`` would leave null or repeated.
 
@@ -78,3 +112,37 @@ def marts_by_title(flat_mart: DataFrame, demand: DataFrame, snapshot: DataFrame)
     mentions = demand.groupBy(title).agg(F.sum("total_postings_count").alias("skill_mentions"))
     tiers = snapshot.groupBy(title).agg(*tier_counts())
     return postings.join(mentions, title, "full").join(tiers, title, "full").fillna(0)
+
+
+def with_current_titles(snapshot: DataFrame, flat_mart: DataFrame) -> DataFrame:
+    """Retitle a refreshed snapshot, which keeps a posting's old title as long as its tier stays.
+
+    A row that should have been deleted gets a null title, and so stands out in ``marts_by_title``.
+    """
+    titles = flat_mart.select("job_id", "job_title_short")
+    return snapshot.drop("job_title_short").join(titles, "job_id", "left")
+
+
+def _mart_preview(warehouse: Warehouse, table: Table) -> DataFrame:
+    count, label = MART_PREVIEWS[table]
+    rows = warehouse.read(table)
+    first, pair_count = page(rows, table.key, count), F.lit(None)
+    if table is SKILL_DEMAND:
+        pair_count = F.col("total_postings_count")
+    elif table is FLAT_MART:
+        # The array cannot tell a posting without skills from one with a nameless, untyped skill.
+        pairs = warehouse.read(PAIRS).join(first.select("job_id"), "job_id", "left_semi")
+        first = first.join(pairs.groupBy("job_id").count(), "job_id", "left")
+        pair_count = F.coalesce("count", F.lit(0))
+    return first.select(
+        F.lit(table.name).alias("table_name"),
+        F.col("place").alias("row_no"),
+        rows.agg(F.count("*")).scalar().alias("table_rows"),
+        *(
+            (F.col(name) if name in table.key else F.lit(None).cast(kind)).alias(name)
+            for name, kind in _PREVIEW_KEYS.items()
+        ),
+        F.col(label).alias("label"),
+        pair_count.cast("bigint").alias("pair_count"),
+        F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"}).alias("row_text"),
+    )

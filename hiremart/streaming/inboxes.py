@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hiremart.functions.dates import moment
+from hiremart.maintenance.change_feed import arrival_waves
 from hiremart.operators.joins import union_all
 from hiremart.runtime.filesystem import Location
 from hiremart.sources.csv_files import land_files, named_texts
@@ -64,13 +63,10 @@ def replay(
     The job is started after each wave and stops when it has caught up, as under a scheduler.
     """
     arrivals = union_all(rows.select(inbox.arrival).toDF("at") for inbox, rows in history.items())
-    first, last = arrivals.agg(F.min("at"), F.max("at")).first()
-    if first is None:
-        job.catch_up(warehouse)
-        return
-    for wave in range(waves):
-        start, end = (first + (last - first) * edge / waves for edge in (wave, wave + 1))
+    conditions = arrival_waves(arrivals, waves)
+    for in_wave in conditions:
         for inbox, rows in history.items():
-            arrived = rows.where(F.col(inbox.arrival) <= moment(end))
-            inbox.land(arrived.where(F.col(inbox.arrival) > moment(start)) if wave else arrived)
+            inbox.land(rows.where(in_wave(inbox.arrival)))
+        job.catch_up(warehouse)
+    if not conditions:
         job.catch_up(warehouse)

@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from hiremart.maintenance.change_feed import as_change_set
-from hiremart.maintenance.intake import APPLIED_CHANGES, record_as_applied, unapplied
+from hiremart.maintenance.intake import record_as_applied, unapplied
 from hiremart.marts.opportunity import merge_scores, score_postings
 from hiremart.runtime.session import run_together
 from hiremart.sources.warehouse import Draft
 from hiremart.streaming.sink import StreamJob
-from hiremart.tables import POSTINGS
+from hiremart.tables import APPLIED_CHANGES, POSTINGS
 
 
 def posting_upserts(changes: DataFrame) -> StreamJob:

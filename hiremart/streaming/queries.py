@@ -9,17 +9,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiremart.maintenance.change_feed import current_postings, distinct_pairs
+from hiremart.maintenance.change_feed import current_postings
 from hiremart.marts.opportunity import build_snapshot
-from hiremart.marts.skills import DEMAND_SOURCES, valid_demand
-from hiremart.runtime.scratch import materialize, scratch_path
+from hiremart.marts.skills import valid_demand
+from hiremart.runtime.scratch import scratch_path
 from hiremart.sources.datasets import read_table, read_tables, scratch_warehouse
 from hiremart.streaming.file_ingest import INGESTED_POSTINGS, file_ingest
 from hiremart.streaming.inboxes import FileInbox, TableInbox, replay
 from hiremart.streaming.monitoring import CHANGE_COUNTS, change_counts
-from hiremart.streaming.postings import APPLIED_CHANGES, opportunity_refresh, posting_upserts
+from hiremart.streaming.postings import opportunity_refresh, posting_upserts
 from hiremart.streaming.skills import SKILL_TIMELINESS, skill_demand, skill_timeliness
 from hiremart.tables import (
+    APPLIED_CHANGES,
     NEW_PAIRS,
     PAIRS,
     POSTING_CHANGES,
@@ -66,10 +67,11 @@ def stream_skill_demand(spark: SparkSession, data_dir: str, waves: int = WAVES)
     """Keep the monthly skill demand of the current postings up to date as new pairs arrive."""
     new_pairs, history = _feed(spark, data_dir, NEW_PAIRS)
     current = current_postings(*read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES))
-    postings = materialize(current.select(*DEMAND_SOURCES))
-    pairs, skills = read_tables(spark, data_dir, PAIRS, SKILLS)
     warehouse = scratch_warehouse(spark, data_dir)
-    warehouse.store({SKILL_DEMAND: valid_demand(postings, distinct_pairs(pairs), skills)})
+    warehouse.store({POSTINGS: current, PAIRS: read_table(spark, data_dir, PAIRS)})
+    postings, pairs = warehouse.read(POSTINGS), warehouse.read(PAIRS)
+    skills = read_table(spark, data_dir, SKILLS)
+    warehouse.store({SKILL_DEMAND: valid_demand(postings, pairs.distinct(), skills)})
     replay(warehouse, skill_demand(new_pairs, postings, pairs, skills), history, waves)
     return warehouse.read(SKILL_DEMAND)
 

@@ -42,16 +42,19 @@ def skill_demand(
 ) -> StreamJob:
     """Add streamed pairs to the stored demand table, which so far counts ``counted_pairs``.
 
-    A pair counts once, however often and however late it arrives.
+    A pair counts once, however often and however late it arrives. Give the postings and pairs as
+    stored in a warehouse: they are then narrowed to each batch within their buckets.
     """
 
     def count_new_pairs(draft: Draft, batch: DataFrame) -> None:
-        unseen = PAIRS.conform(batch).dropna().distinct()
-        for seen in (draft.read(STREAMED_PAIRS), counted_pairs):
-            unseen = unseen.join(seen, list(PAIRS.key), "left_anti")
-        unseen = materialize(unseen)
+        def touched(rows: DataFrame) -> DataFrame:
+            return rows.join(batch.select("job_id").distinct(), "job_id", "left_semi")
+
+        seen = touched(draft.read(STREAMED_PAIRS)).union(touched(counted_pairs))
+        sent = PAIRS.conform(batch).dropna().distinct()
+        unseen = materialize(sent.join(seen, list(PAIRS.key), "left_anti"))
         draft.append(STREAMED_PAIRS, unseen)
-        add_to_demand(draft, valid_demand(postings, unseen, skills))
+        add_to_demand(draft, valid_demand(touched(postings), unseen, skills))
 
     return StreamJob("skill_demand", new_pairs, count_new_pairs, creates=(STREAMED_PAIRS,))
 

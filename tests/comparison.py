@@ -16,6 +16,7 @@ from hiremart.runtime.session import run_together
 _SPARK_TYPES = {
     "INTEGER": "int",
     "VARCHAR": "string",
+    "BIGINT[]": "array<bigint>",
     "TIMESTAMP": "timestamp_ntz",
     "STRUCT(skill_type VARCHAR, skill_name VARCHAR)[]": (
         "array<struct<skill_type:string,skill_name:string>>"

@@ -6,7 +6,7 @@ import re
 from contextlib import nullcontext
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from hiremart.analytics import queries as analytics
 from hiremart.analytics import sql as analytics_sql
@@ -22,9 +22,11 @@ from hiremart.marts.flat import flatten
 from hiremart.marts.skills import skill_demand
 from hiremart.mining import queries as mining
 from hiremart.mining import sql as mining_sql
+from hiremart.operators import joins
 from hiremart.operators.constraints import key_violations
 from hiremart.operators.merge import change_set
 from hiremart.sources.datasets import read_star, read_table, scratch_warehouse
+from hiremart.streaming import queries as streaming
 from hiremart.tables import PAIRS, POSTING_CHANGES, POSTINGS, SKILL_DEMAND, STAR_SCHEMA
 from tests.comparison import assert_matches_sql, query_cases
 
@@ -56,7 +58,7 @@ def test_query_matches_its_sql_without_broadcasts(spark, awkward_dir, query, exp
 
 
 def test_a_load_does_not_depend_on_what_stays_cached(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(tolerant, "cached", nullcontext)
+    monkeypatch.setattr(tolerant, "cached", lambda *frames: nullcontext())
     report = loading.warehouse_load(spark, awkward_dir)
     assert_matches_sql(report, loading_sql.RECORD_OUTCOMES, awkward_dir)
 
@@ -112,3 +114,37 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, settings):
     assert "GreaterThan(salary_hour_avg" in filtered
     for query in (marts.tier_distribution, marts.tier_transitions, marts.skill_demand_monthly):
         assert "job_title_long" not in plan_of(query(spark, sample_dir))
+
+
+def operators_above(plan: str, leaf: str) -> list[list[str]]:
+    """For each line of a plan that holds ``leaf``, the lines of its ancestors, nearest first."""
+    paths, ancestors = [], {}
+    for line in plan.splitlines():
+        depth = len(re.match(r"[ :+-]*", line)[0])
+        ancestors = {level: text for level, text in ancestors.items() if level < depth}
+        if leaf in line:
+            paths.append(list(ancestors.values())[::-1])
+        ancestors[depth] = line
+    return paths
+
+
+@pytest.mark.parametrize(
+    "job", [marts.flat_mart_update, marts.skills_mart_update, streaming.stream_skill_demand]
+)
+def test_updates_narrow_the_bridge_before_any_shuffle(spark, sample_dir, settings, monkeypatch, job):
+    # The skills can be broadcast, but not the ids of a batch.
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "fits_broadcast", lambda rows: "job_id" not in rows.columns)
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    job(spark, sample_dir)
+    assert not any("bridge_job_skills.parquet" in plan for plan in plans)
+    scans = [path for plan in plans for path in operators_above(plan, "main_bridge_job_skills")]
+    assert any("LeftSemi" in line for path in scans for line in path)
+    for path in scans:
+        assert "Exchange" not in next(line for line in path if re.search("Exchange|Semi|Agg", line))

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from hiremart.maintenance import intake, queries, sql, statements
-from hiremart.operators.constraints import ConstraintViolation
+from hiremart.maintenance import consolidation, history, intake, queries, sql, statements
+from hiremart.operators.constraints import ConstraintViolation, declared_rules, enforce
+from hiremart.sources import table_files
 from hiremart.tables import (
     COMPANIES,
     NEW_PAIRS,
@@ -17,7 +20,7 @@ from hiremart.tables import (
 )
 from tests.builders import change, frame, typed_frame
 from tests.comparison import assert_query_matches, assert_rows, query_cases
-from tests.example import COMPANY_ROWS, PAIR_ROWS, SKILL_ROWS, example_star
+from tests.example import COMPANY_ROWS, PAIR_ROWS, POSTING_ROWS, SKILL_ROWS, example_star
 
 
 @query_cases(
@@ -30,6 +33,8 @@ from tests.example import COMPANY_ROWS, PAIR_ROWS, SKILL_ROWS, example_star
     (queries.merge_insert_new, sql.POSTINGS_WITH_NEW_ONES),
     (queries.merge_update_matched, sql.POSTINGS_WITH_CURRENT_VALUES),
     (queries.merge_delete_missing, sql.POSTINGS_STILL_CURRENT),
+    (queries.posting_history, sql.POSTING_VERSIONS),
+    (queries.consolidate_dimensions, sql.CONSOLIDATED_REFERENCES),
 )
 def test_query_matches_its_sql(spark, data_dirs, query, expected):
     assert_query_matches(spark, query, expected, data_dirs)
@@ -101,3 +106,89 @@ def test_a_sync_refuses_bad_keys(spark, loaded, rows):
     with pytest.raises(ConstraintViolation):
         statements.sync_to_extract(loaded, COMPANIES, frame(spark, COMPANIES, rows))
     assert_rows(loaded.read(COMPANIES), COMPANY_ROWS)
+
+
+def manifests(warehouse) -> list[str]:
+    return warehouse.root.matching("manifests/*.json")
+
+
+@pytest.mark.parametrize("state", ["updated", "deleted from", "compacted"])
+def test_an_insert_refuses_a_taken_key_in_every_table_state(spark, loaded, monkeypatch, state):
+    if state == "compacted":
+        monkeypatch.setattr(table_files, "MIN_FOLD_BYTES", 0)
+    if state == "deleted from":
+        statements.delete_where(loaded, POSTINGS, F.col("job_id") == 8)
+        statements.insert_rows(loaded, POSTINGS, frame(spark, POSTINGS, [{"job_id": 8}]))
+    else:
+        statements.update_where(loaded, POSTINGS, F.col("job_id") == 8, {"job_via": F.lit("web")})
+    published = manifests(loaded)
+    rows = frame(spark, POSTINGS, [{"job_id": n} for n in (1, 8, 20, 20, 21, None)])
+    with pytest.raises(ConstraintViolation) as refusal:
+        statements.insert_rows(loaded, POSTINGS, rows)
+    counts = {reason.split()[0]: count for reason, count in refusal.value.counts.items()}
+    assert counts == {"existing": 2, "repeated": 2, "null": 1}
+    assert manifests(loaded) == published
+
+
+def test_no_statement_leaves_an_orphan(spark, loaded):
+    first, everything = F.col("job_id") == 1, F.lit(True)
+    moved = frame(spark, POSTINGS, [row | {"company_id": 99} for row in POSTING_ROWS])
+    refused = [
+        (statements.insert_rows, PAIRS, frame(spark, PAIRS, [(999, 999)])),
+        (statements.update_where, POSTINGS, first, {"company_id": F.lit(99)}),
+        (statements.update_rows, POSTINGS, moved),
+        (statements.delete_where, POSTINGS, first),
+        (statements.delete_where, COMPANIES, everything, [POSTINGS]),
+        (statements.sync_to_extract, POSTINGS, moved),
+        (statements.sync_to_extract, COMPANIES, frame(spark, COMPANIES, [])),
+    ]
+    published = manifests(loaded)
+    for statement, *arguments in refused:
+        with pytest.raises(ConstraintViolation, match="foreign key"):
+            statement(loaded, *arguments)
+    assert manifests(loaded) == published
+
+    statements.delete_where(loaded, COMPANIES, everything, children=[POSTINGS, PAIRS])
+    assert [rows.count() for rows in loaded.star()] == [0, 4, 1, 1]
+
+
+def test_offenders_are_kept_and_the_rest_goes_in(spark, loaded):
+    rows = frame(spark, PAIRS, [(7, 13), (7, 99)])
+    rule = "foreign key from bridge_job_skills to dim_skills"
+    broken = statements.run_without_offenders(loaded, "add", statements.insert_rows, PAIRS, rows)
+    assert broken == {rule: 1}
+    assert_rows(loaded.read(PAIRS), [*PAIR_ROWS, (7, 13)])
+    kept = [("add", PAIRS.name, rule, '{"job_id":7,"skill_id":99}')]
+    assert_rows(loaded.read(statements.REFUSED_ROWS), kept)
+
+
+def test_a_late_change_takes_its_place_in_the_history(spark, warehouse):
+    def made_on(day: int, op: str, **values) -> dict:
+        return change(day, op, 1, changed_at=datetime(2025, 1, day), **values)
+
+    history.start_history(warehouse, frame(spark, POSTINGS, [{"job_id": 1, "job_via": "a"}]))
+    on_time = [made_on(3, "update", job_via="a"), made_on(4, "delete")]
+    for batch in (on_time, [made_on(2, "update", job_via="b")] * 2, on_time):
+        published = manifests(warehouse)
+        with warehouse.transaction() as draft:
+            history.record_changes(draft, frame(spark, POSTING_CHANGES, batch))
+    assert manifests(warehouse) == published
+    versions = warehouse.read(history.VERSIONS)
+    assert_rows(
+        versions.select("version_no", "job_via", F.day("valid_from"), F.day("valid_to"), "ended_by"),
+        [(1, "a", None, 2, "update"), (2, "b", 2, 3, "update"), (3, "a", 3, 4, "delete")],
+    )
+    assert_rows(history.postings_as_of(versions, datetime(2025, 1, 2)).select("job_via"), [("b",)])
+
+
+def test_consolidation_keeps_the_keys_and_then_rests(spark, loaded):
+    statements.update_where(loaded, COMPANIES, F.lit(True), {"company_name": F.lit("A.c, me")})
+    statements.update_where(loaded, SKILLS, F.col("skill_id") > 10, {"skill_name": F.lit("S QL")})
+    for _ in range(2):
+        published = manifests(loaded)
+        consolidation.consolidate(loaded)
+    assert manifests(loaded) == published
+    assert_rows(loaded.read(consolidation.MERGED_COMPANIES), [(2, 1), (3, 1)])
+    assert_rows(loaded.read(consolidation.MERGED_SKILLS), [(11, 10), (13, 10)])
+    assert [rows.count() for rows in loaded.star()] == [1, 2, 8, 7]
+    enforce(declared_rules(dict(zip(STAR_SCHEMA, loaded.star()))))

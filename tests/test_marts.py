@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -19,8 +20,8 @@ from hiremart.tables import (
     SNAPSHOT,
     SNAPSHOT_CHANGES,
 )
-from tests.builders import change, frame
-from tests.comparison import assert_query_matches, assert_rows, query_cases
+from tests.builders import change, frame, write_dataset
+from tests.comparison import assert_matches_sql, assert_query_matches, assert_rows, query_cases
 from tests.example import (
     ANALYST,
     ENGINEER,
@@ -52,6 +53,7 @@ BUILT, REFRESHED = date(2024, 2, 1), date(2024, 2, 2)
     (queries.refresh_replay, sql.REPLAYED_SNAPSHOT),
     (queries.refresh_drift, sql.STALE_SNAPSHOT_ROWS),
     (queries.tier_transitions, sql.TIER_TRANSITIONS),
+    (queries.refresh_tier_report, sql.TIERS_AFTER_REFRESH),
 )
 def test_query_matches_its_sql(spark, data_dirs, query, expected):
     assert_query_matches(spark, query, expected, data_dirs)
@@ -182,3 +184,35 @@ class TestRefresh:
         opportunity.replay_refreshes(warehouse, postings, changes, [third, first])
         added = warehouse.read(SNAPSHOT).where("job_id > 20").select("job_id", "snapshot_date")
         assert_rows(added, [(21, first), (22, second), (23, third)])
+
+
+def test_previews_show_the_first_stored_rows_whole(spark, data_dir):
+    previews = queries.mart_previews(spark, data_dir)
+    assert_matches_sql(previews.drop("row_text"), sql.FIRST_MART_ROWS, data_dir)
+    columns = {table.name: list(table.columns) for table in (FLAT_MART, *SKILLS_MART)}
+    assert {row.table_name: list(json.loads(row.row_text)) for row in previews.collect()} == columns
+
+
+def test_the_skills_mart_is_stored_in_key_order(spark, warehouse):
+    star = example_star(spark)
+    skills.build_skills_mart(warehouse, star.postings, star.pairs, star.skills)
+    for table in (MONTHS, SKILL_DEMAND):
+        for file in warehouse.read(table).inputFiles():
+            keys = spark.read.parquet(file).select(*table.key).collect()
+            assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize(
+    ("job", "postings", "findings"),
+    [
+        (queries.skills_mart, POSTING_ROWS, ["dim_skills': 4", "month': 5", "monthly': 8"]),
+        (queries.skills_mart, edited(7, job_posted_date=None), ["not published", MONTHS.name]),
+        (queries.dim_date_month, edited(7, job_posted_date=None), ["1 postings without a date"]),
+        (queries.opportunity_snapshot, POSTING_ROWS, ["8 postings", "'Low': 5", "'High': 1"]),
+    ],
+)
+def test_jobs_report_their_findings(spark, tmp_path, job, postings, findings):
+    tables = {"dim_skills": SKILL_ROWS, POSTINGS.name: postings, "bridge_job_skills": PAIR_ROWS}
+    reported = []
+    job(spark, write_dataset(tmp_path, tables), report=reported.append)
+    assert len(reported) == 1 and all(finding in reported[0] for finding in findings)

@@ -10,22 +10,27 @@ from hiremart.marts.skills import skill_demand
 from hiremart.operators.constraints import declared_rules, enforce
 from hiremart.plans import queries, sql
 from hiremart.plans.audit import resume, run_entries, run_steps, unfinished_steps
-from hiremart.plans.build import REBUILD_STEPS, Build, Step
+from hiremart.plans.build import REBUILD_STEPS, Build, Step, steps_named
 from hiremart.plans.incremental import REFUSED_CHANGES, REFUSED_PAIRS, take_in_batch
-from hiremart.sources.deliveries import star_delivery, write_delivery
+from hiremart.quality.reports import marts_by_title, with_current_titles
+from hiremart.sources import table_files
+from hiremart.sources.csv_tables import write_csv
+from hiremart.sources.deliveries import DeliveryPaths, star_delivery, write_delivery
 from hiremart.sources.warehouse import Warehouse
 from hiremart.tables import (
     FLAT_MART,
     MARTS,
     NEW_PAIRS,
+    PAIRS,
     POSTING_CHANGES,
+    POSTINGS,
     SKILL_DEMAND,
     SNAPSHOT,
     STAR_SCHEMA,
 )
-from tests.builders import change, frame
+from tests.builders import change, frame, write_dataset
 from tests.comparison import assert_query_matches, assert_rows, query_cases
-from tests.example import POSTING_ROWS, example_star
+from tests.example import COMPANY_ROWS, PAIR_ROWS, POSTING_ROWS, SKILL_ROWS, example_star
 
 
 @query_cases(
@@ -115,3 +120,63 @@ def test_batches_leave_the_marts_as_a_rebuild_would(spark, warehouse):
     assert_rows(refused, [(7, "orphan"), (8, "incomplete")])
     assert_rows(warehouse.read(REFUSED_PAIRS), [("unknown_job", 10, 10, 1)])
     enforce(declared_rules({table: warehouse.read(table) for table in (*STAR_SCHEMA, *MARTS)}))
+
+
+def test_nothing_is_lost_between_batches_or_across_a_rebuild(spark, warehouse):
+    def take_in(changes: list[dict], pairs: list[tuple]) -> None:
+        batch = frame(spark, POSTING_CHANGES, changes), frame(spark, NEW_PAIRS, pairs)
+        take_in_batch(warehouse, *batch, date(2025, 1, 2))
+
+    build = Build(warehouse, write_delivery(spark, star_delivery(example_star(spark))))
+    assert run_steps(build, REBUILD_STEPS).succeeded
+    arrival = change(5, "insert", **POSTING_ROWS[0] | {"job_id": 9})
+    take_in([change(4, "insert", 10)], [(9, 13), (9, 99)])
+    take_in([arrival], [])
+    assert_rows(warehouse.read(PAIRS), [*PAIR_ROWS, (9, 13)])
+    assert_rows(warehouse.read(FLAT_MART), flatten(warehouse.star()).collect())
+    assert_rows(warehouse.read(REFUSED_PAIRS), [("unknown_skill", 9, 99, 1)])
+    assert_rows(warehouse.read(REFUSED_CHANGES).select("change_id"), [(4,)])
+
+    assert run_steps(build, REBUILD_STEPS).succeeded
+    take_in([arrival], [])
+    assert warehouse.read(POSTINGS).count() == 9
+
+
+def test_a_surplus_snapshot_row_shows_in_the_reconciliation(spark):
+    star = example_star(spark, postings=POSTING_ROWS[:1])
+    stale = score_postings(frame(spark, POSTINGS, POSTING_ROWS[:2]))
+    flat_mart, demand = flatten(star), skill_demand(star.postings, star.pairs)
+    report = marts_by_title(flat_mart, demand, with_current_titles(stale, flat_mart))
+    assert (None, 0, 0, 0, 0, 1) in report.collect()
+
+
+def test_a_build_from_four_paths_sizes_its_buckets_and_reports(spark, tmp_path, monkeypatch):
+    paths = DeliveryPaths(*(str(tmp_path / name) for name in ("a/x", "b/x", "c.txt", "d")))
+    for records, path in zip(star_delivery(example_star(spark)).values(), paths):
+        write_csv(records, path)
+    root = str(tmp_path / "warehouse")
+    reports = run_steps(Build(Warehouse(spark, root), paths)).reports
+    assert [row.source_rows for row in reports["load_schema_dw"].collect()] == [3, 4, 8, 9]
+    assert {row.table_rows for row in reports["flat_mart"].collect()} == {8}
+    assert reports["skills_mart"].count() == 4 + 5 + 5
+    tiers = [("Low", 5, 5, 1), ("Medium", 2, 2, 2), ("High", 1, 1, 3)]
+    assert reports["update_opportunity_mart"].collect() == tiers
+
+    small = Warehouse(spark, root)
+    buckets = small.buckets
+    monkeypatch.setattr(table_files, "BYTES_PER_BUCKET", 200)
+    assert run_steps(Build(small, paths), steps_named("load_schema_dw")).succeeded
+    assert Warehouse(spark, root).buckets > buckets
+
+
+def test_a_repeated_pair_fails_the_load_of_a_full_build(spark, tmp_path):
+    rows = COMPANY_ROWS, SKILL_ROWS, POSTING_ROWS, [*PAIR_ROWS, PAIR_ROWS[0]]
+    folder = write_dataset(tmp_path, {table.name: r for table, r in zip(STAR_SCHEMA, rows)})
+    statuses = queries.full_build(spark, folder).select("step_name", "status")
+    assert_rows(statuses, [("create_tables_dw", "SUCCESS"), ("load_schema_dw", "FAILED")])
+
+
+def test_a_failed_rerun_raises(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(queries, "steps_named", lambda name: [Step(name, fail, (SNAPSHOT,))])
+    with pytest.raises(OSError, match="disk full"):
+        queries.rerun_single_step(spark, sample_dir)
