@@ -7,9 +7,7 @@ unless ``tokenizer_dir`` is given.
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,17 +79,7 @@ def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         end_id=2,
         word_by_word=True,
     )
-
-    def checksums(id_lists: pa.Array) -> pa.Array:
-        as_bytes = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-        return pa.array(map(zlib.crc32, as_bytes), pa.int64())
-
-    return token_store.read_tokens(spark, path).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(checksums, "bigint")("ids").alias("ids_crc32"),
-    )
+    return token_store.read_tokens(spark, path, with_ids=False)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

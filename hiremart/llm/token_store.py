@@ -8,6 +8,7 @@ commits gets into the manifest, so lost or repeated tasks cannot damage a store.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import cached_property, partial
 from itertools import batched, groupby
@@ -91,8 +92,12 @@ def write_tokens(
     manifest.write.parquet(f"{uri}/manifest")
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Read a store: ``doc_id``, ``start`` (the ids of all documents before it) and ``ids``."""
+def read_tokens(spark: SparkSession, path: str, *, with_ids: bool = True) -> DataFrame:
+    """Decode a store into a row for each document.
+
+    Returns ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``, ``ids_crc32``
+    (of the ids as little-endian 32-bit integers) and, unless only verifying, the ``ids``.
+    """
     uri = Location(spark, path).uri
 
     def read_files(entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,14 +105,19 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         for entry in (entry for batch in entries for entry in batch.to_pylist()):
             with system.open_input_file(f"{root}/{entry['file']}") as file:
                 doc_ids, ids = dac.Reader(file).documents()
-            starts = entry["start"] + ids.offsets.to_numpy()[:-1].astype(np.int64)
-            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": ids})
-
-    return (
-        _manifest(spark, uri)
-        .repartition(shuffle_partitions(spark))
-        .mapInArrow(read_files, "doc_id bigint, start bigint, ids array<int>")
-    )
+            offsets = ids.offsets.to_numpy().astype(np.int64)
+            each = np.split(ids.values.to_numpy().astype("<i4", copy=False), offsets[1:-1])
+            columns = {
+                "doc_id": doc_ids,
+                "start": entry["start"] + offsets[:-1],
+                "n_tokens": np.diff(offsets),
+                "ids_crc32": pa.array(map(zlib.crc32, each), pa.int64()),
+            }
+            yield pa.record_batch(columns | {"ids": ids} if with_ids else columns)
+
+    ddl = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    entries = _manifest(spark, uri).repartition(shuffle_partitions(spark))
+    return entries.mapInArrow(read_files, f"{ddl}, ids array<int>" if with_ids else ddl)
 
 
 def tokens_at(positions: DataFrame, path: str) -> DataFrame:
