@@ -13,7 +13,7 @@ BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 # Elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not running text.
@@ -48,13 +48,17 @@ SCOPE_TAGS = frozenset("dl menu ol table ul".split())
 
 
 class Context(NamedTuple):
-    """What the markup around a piece of text says about it."""
+    """What the markup around a piece of text says about it.
+
+    ``furniture`` counts the enclosing elements that are marked as such, and ``heading`` is a
+    heading's level or 0.
+    """
 
     tag: str = ""
     unread: bool = False
-    furniture: bool = False
+    furniture: int = 0
     article: bool = False
-    heading: bool = False
+    heading: int = 0
     link: bool = False
 
 
@@ -111,9 +115,9 @@ class _BlockParser(HTMLParser):
 
     def end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
-        if any(text.strip() and not context.furniture for text, context in pieces):
-            # An inline advert leaves its paragraph instead of condemning it.
-            pieces = [(text, context) for text, context in pieces if not context.furniture]
+        # An inline advert leaves its paragraph instead of condemning it.
+        least = min((context.furniture for text, context in pieces if text.strip()), default=0)
+        pieces = [(text, context) for text, context in pieces if context.furniture <= least]
         if words := "".join(text for text, _ in pieces).split():
             sizes = [(len(text.strip()), context) for text, context in pieces]
             linked = sum(size for size, context in sizes if context.link)
@@ -138,8 +142,7 @@ def _enter(outer: Context, tag: str, attributes: dict[str, str | None]) -> Conte
     role = (attributes.get("role") or "").lower()
     is_main = tag == "main" or role == "main" or attributes.get("itemprop") == "articleBody"
     furniture = (
-        outer.furniture
-        or tag in FURNITURE_TAGS
+        tag in FURNITURE_TAGS
         or role in FURNITURE_ROLES
         or _named_as_furniture(tag, attributes, outer.article)
     )
@@ -147,9 +150,9 @@ def _enter(outer: Context, tag: str, attributes: dict[str, str | None]) -> Conte
     return Context(
         tag,
         outer.unread or tag in UNREAD_TAGS or "hidden" in attributes or "display:none" in style,
-        furniture and not is_main,
+        0 if is_main else outer.furniture + furniture,
         outer.article or is_main or tag == "article",
-        outer.heading or tag in HEADING_TAGS,
+        HEADING_LEVELS.get(tag, outer.heading),
         outer.link or (tag == "a" and "href" in attributes),
     )
 

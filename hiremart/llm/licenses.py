@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import re
-import string
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.functions.fields import ascii_lower
 from hiremart.llm.containment import containment_join
 from hiremart.runtime.scratch import materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A block ends at an empty line or with a line that ends a sentence, so wrapped lines stay together.
 BLOCK_END = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*\n)"
-_CASES = (string.ascii_uppercase, string.ascii_lowercase)
 
 
 class Notice(NamedTuple):
@@ -51,7 +50,8 @@ _CREATIVE_COMMONS_NAMES = {
 _OTHER_NOTICES = {
     "apache": [
         "Licensed under the Apache License, Version 2.0",
-        "Licensed to the Apache Software Foundation under one or more contributor license agreements",
+        "Licensed to the Apache Software Foundation under one or more contributor license "
+        "agreements",
     ],
     "mit": [
         "Released under the MIT License",
@@ -96,18 +96,18 @@ def scan_licenses(
 ) -> DataFrame:
     """Report the licenses of each ``text``, whose words are compared with A-Z in lower case.
 
-    Returns ``doc_id``, ``n_words`` and two arrays in text order. ``mentions`` has the ``word`` (from
-    0) and ``label`` of every place where the words of one of ``names`` stand in a row. ``notices``
-    has the ``block`` (from 0), ``label`` and ``containment`` of every block that holds at least the
-    share ``threshold`` of a notice's distinct words. Within a family the highest containment wins,
-    then the most shared words, then the last label.
+    Returns ``doc_id``, ``n_words`` and two arrays in text order. ``mentions`` has the ``word``
+    (from 0) and ``label`` of every place where the words of one of ``names`` stand in a row.
+    ``notices`` has the ``block`` (from 0), ``label`` and ``containment`` of every block that holds
+    at least the share ``threshold`` of a notice's distinct words. Within a family the highest
+    containment wins, then the most shared words, then the last label.
 
-    Every row gets a row, also a repeated one or one with a null id. A null text is empty, and a text
-    of any length is scanned whole. Other columns are ignored. No rows give no rows.
+    Every row gets a row, also a repeated one or one with a null id. A null text is empty, and a
+    text of any length is scanned whole. Other columns are ignored. No rows give no rows.
     """
     templates = [words_of(notice.text) for notice in notices]
     vocabulary = sorted({word for template in templates for word in template})
-    lowered = F.translate(F.coalesce("text", F.lit("")), *_CASES)
+    lowered = ascii_lower(F.coalesce("text", F.lit("")))
     blocks = F.transform(
         F.split(lowered, BLOCK_END), lambda block: F.regexp_extract_all(block, F.lit(WORD), 0)
     )
@@ -117,14 +117,14 @@ def scan_licenses(
 
     # The texts are read once; what the join needs of them is a small fraction.
     scanned = materialize(
-        documents.select("doc_id", F.monotonically_increasing_id().alias("row"), blocks.alias("b"))
-        .withColumn("words", F.flatten("b"))
+        documents.select("doc_id", blocks.alias("blocks"))
+        .withColumn("words", F.flatten("blocks"))
         .select(
-            "row",
+            F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.size("words").cast("bigint").alias("n_words"),
             _mentions(F.col("words"), names).alias("mentions"),
-            F.transform("b", notice_words).alias("blocks"),
+            F.transform("blocks", notice_words).alias("blocks"),
         )
     )
     each_block = scanned.select("row", F.posexplode("blocks").alias("number", "tokens"))
@@ -148,7 +148,7 @@ def scan_licenses(
 
 
 def words_of(text: str) -> list[str]:
-    return re.findall(WORD, text.translate(str.maketrans(*_CASES)))
+    return re.findall(WORD, text.encode().lower().decode())
 
 
 def _mentions(words: Column, names: Mapping[str, str]) -> Column:

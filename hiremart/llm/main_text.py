@@ -68,7 +68,7 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
 
 
 def page_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    blocks = [block for block in split_blocks(html) if not block.context.furniture]
+    blocks = _without_furniture(split_blocks(html))
     labelled = [(block, judge_alone(block, rules)) for block in blocks]
     article = [(block, label) for block, label in labelled if block.context.article]
     # A teaser marked as an article must not push out much longer unmarked prose.
@@ -114,6 +114,17 @@ def judge_in_context(labels: Sequence[str], edge: str) -> list[str]:
     return _inherit(labels, SHORT, edge, good_neighbours=1 if edge == GOOD else 2)
 
 
+def _without_furniture(blocks: Sequence[Block]) -> list[Block]:
+    """What encloses an article with the page's title is a wrapper, whatever it is called."""
+    contexts = [block.context for block in blocks]
+    wrappers = min((c.furniture for c in contexts if c.article and c.heading == 1), default=0)
+    return [
+        block
+        for block, context in zip(blocks, contexts)
+        if context.furniture <= (wrappers if context.article else 0)
+    ]
+
+
 def _inherit(labels: Sequence[str], undecided: str, edge: str, good_neighbours: int) -> list[str]:
     def nearest_decided(ordered: Iterable[str]) -> list[str]:
         def step(last: str, label: str) -> str:

@@ -37,8 +37,8 @@ class Scheme:
     its runs of ``shingle_words`` words, or all its words as one if it has fewer. Two texts are
     linked if their sets have a Jaccard similarity of at least ``percent`` in a hundred.
 
-    A signature keeps ``bits`` bits, at most 16, of each minimum. After lowering ``percent``, shorten
-    the chunks or allow more errors until ``miss_probability`` is small again.
+    A signature keeps ``bits`` bits, at most 16, of each minimum. After lowering ``percent``,
+    shorten the chunks or allow more errors until ``miss_probability`` is small again.
     """
 
     shingle_words: int = 5
@@ -105,8 +105,8 @@ def signature_matrix(signatures: pa.Array, scheme: Scheme) -> np.ndarray:
 def neighbourhoods(signatures: DataFrame, scheme: Scheme) -> DataFrame:
     """Group the ``node`` of each ``signature`` with all nodes that may be within the distance.
 
-    Returns ``anchor``, ``node`` and the number of ``shared_keys`` of which that anchor is the lowest
-    node. An anchor's neighbourhood is itself and its nodes. Any two nodes within
+    Returns ``anchor``, ``node`` and the number of ``shared_keys`` of which that anchor is the
+    lowest node. An anchor's neighbourhood is itself and its nodes. Any two nodes within
     ``scheme.max_distance`` have one in common, yet ``n`` alike nodes take only ``O(n)`` rows.
     """
     # Ranges of key and node keep most keys together, and split a frequent one over many tasks.
@@ -115,7 +115,8 @@ def neighbourhoods(signatures: DataFrame, scheme: Scheme) -> DataFrame:
         .repartitionByRange("key", "node")
         .sortWithinPartitions("key", "node")
     )
-    anchored = materialize(ordered.mapInArrow(_anchor, "cut_key bigint, anchor bigint, node bigint"))
+    columns = "cut_key bigint, anchor bigint, node bigint"
+    anchored = materialize(ordered.mapInArrow(_anchor, columns))
     cut = anchored.where("cut_key IS NOT NULL").drop("anchor")
     lowest = materialize(cut.groupBy("cut_key").agg(F.min("node").alias("anchor")))
     return (

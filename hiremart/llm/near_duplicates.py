@@ -102,10 +102,10 @@ def _link_to_anchors(neighbours: DataFrame, suspects: DataFrame, scheme: Scheme)
     likeliest = F.max_by("anchor", F.struct("shared_keys", F.bitwise_not("anchor")))
     pairs = neighbours.groupBy("node").agg(likeliest.alias("anchor")).join(suspects, "node")
     anchors = suspects.drop("size").toDF("anchor", "anchor_signature", "anchor_text")
-    is_linked = F.arrow_udf(linked, "boolean")("signature", "anchor_signature", "text", "anchor_text")
+    is_linked = F.arrow_udf(linked, "boolean")
     return (
         join_lookup(pairs, anchors, ["anchor"], spread_by="node", how="inner")
-        .where(is_linked)
+        .where(is_linked("signature", "anchor_signature", "text", "anchor_text"))
         .select("node", "anchor")
     )
 

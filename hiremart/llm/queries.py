@@ -69,7 +69,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write the documents as a token store, and report each one's place and checksum from it."""
     path = scratch_path(spark, "tokens")
     token_store.write_tokens(
@@ -136,7 +138,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
-    return scan_licenses(spread(read_table(spark, data_dir, DOCUMENTS))).select(
+    return scan_licenses(read_table(spark, data_dir, DOCUMENTS)).select(
         "doc_id",
         "n_words",
         F.size("mentions").cast("bigint").alias("n_base"),
@@ -149,6 +151,6 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose sets of word pairs are at least 80% alike, directly or in chains."""
+    """Group the documents whose sets of word pairs are at least 80% alike, also in chains."""
     documents = spread(read_table(spark, data_dir, DOCUMENTS))
     return duplicate_groups(documents, Scheme(shingle_words=2, percent=80))

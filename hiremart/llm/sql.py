@@ -19,7 +19,8 @@ WITH vectors AS (
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scores QUALIFY rank <= 20
 """
@@ -42,7 +43,8 @@ WITH texts AS (
           FROM phrases JOIN windows USING (phrase))
     GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(quoted), 0) AS n_items,
+SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit,
+    coalesce(len(quoted), 0) AS n_items,
     sha256(coalesce(array_to_string(list_sort(quoted), ','), '')) AS items_sha256,
     n_hit > 0 AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id)

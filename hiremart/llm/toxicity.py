@@ -58,7 +58,8 @@ class ToxicityModel:
         alone and without a shuffle: equal texts get equal scores, an empty table gives an empty
         one, and other columns are untouched.
         """
-        model = batches.broadcast_with_code(spark, replace(self, machine=replace(self.machine)))
+        without_caches = replace(self, machine=replace(self.machine))
+        model = batches.broadcast_with_code(spark, without_caches)
 
         def score(slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
             return (pa.array(model.value.probabilities(texts)) for texts in slices)
@@ -107,12 +108,13 @@ def train(
     cost: float = 30.0,
     kernel: SubsequenceKernel = SubsequenceKernel(),
 ) -> ToxicityModel:
-    """Fit a model to the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
+    """Fit a model to each ``text`` whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     Fitting uses a repeatable sample of at most ``max_documents`` whole texts and ``max_bytes``, a
-    third of each reserved for toxic texts. Null ids, labels and texts teach nothing; a document
-    labelled both ways is toxic, and repeated rows count once. Without examples of both kinds, the
-    model gives every text the same score, near 1 if all were toxic and otherwise near 0.
+    third of each reserved for toxic texts; no single text may take over a tenth of the bytes. Null
+    ids, labels and texts teach nothing, a document labelled both ways is toxic, and repeated rows
+    count once. Without examples of both kinds, the model gives every text the same score: near 1 if
+    all were toxic and otherwise near 0.
     """
     sample = _sample(documents, labels, max_documents, max_bytes)
     texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1
@@ -152,10 +154,13 @@ def _sample(
         known.where(F.col("toxic") == label).orderBy(*draw).limit(max_documents * thirds // 3)
         for label, thirds in ((0, 2), (1, 1))
     )
-    sample = materialize(texts.join(F.broadcast(chosen), "doc_id").where("text != ''").distinct())
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(*draw))
-    fitting = sample.select("doc_id", (3 * so_far <= (2.0 - F.col("toxic")) * max_bytes).alias("ok"))
-    rows = sample.join(F.broadcast(fitting.where("ok")), "doc_id", "left_semi").toArrow()
+    size = F.octet_length("text")
+    labelled = texts.join(F.broadcast(chosen), "doc_id")
+    sample = materialize(labelled.where(size.between(1, max_bytes // 10)).distinct())
+    so_far = F.sum(size).over(Window.partitionBy("toxic").orderBy(*draw))
+    fits = so_far <= (2 - F.col("toxic")) * (max_bytes / 3)
+    fitting = sample.select("doc_id", fits.alias("fits")).where("fits")
+    rows = sample.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow()
     return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
@@ -190,7 +195,8 @@ def _toxic_sentence_spans(sentences: Sentences) -> np.ndarray:
 
 def _evidence(sentences: Sentences) -> np.ndarray:
     """The log-likelihood ratio that a span, or five characters in a row of it, mark an insult."""
-    toxic, clean = (_contexts(sentences.spans, among) for among in (sentences.toxic, ~sentences.toxic))
+    toxic = _contexts(sentences.spans, sentences.toxic)
+    clean = _contexts(sentences.spans, ~sentences.toxic)
     usual = min(toxic.sum() / (toxic.sum() + clean.sum()), 0.9)
     own = toxic * np.log(INSULT_PURITY / usual) + clean * np.log((1 - INSULT_PURITY) / (1 - usual))
     # Pooling over shared characters finds insults that are spelled differently each time.

@@ -20,7 +20,8 @@ from hiremart.runtime.scratch import materialize
 # Of several entries for one pattern and moment, the action that comes last here wins.
 ACTIONS = ("remove", "allow", "block")
 
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_SCHEME_AND_USER = r"(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+_URL = rf"^\s*{_SCHEME_AND_USER}(?<host>\[[^\]]*\]|[^/?#:\s]*)[^/?#]*(?<path>[^?#\s]*)"
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -56,9 +57,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     The join runs in range slices of pattern and time, so one huge site does not fill one task.
     """
     intervals = materialize(validity_intervals(entries))
-    numbered = materialize(
-        captures.select("page_id", "url", "fetched_at", F.monotonically_increasing_id().alias("row"))
-    )
+    row = F.monotonically_increasing_id().alias("row")
+    numbered = materialize(captures.select("page_id", "url", "fetched_at", row))
     entry = F.struct("pattern", "action", "valid_from", "valid_to")
     starts = intervals.select("pattern", F.col("valid_from").alias("at"), entry.alias("entry"))
     timeline = starts.unionByName(_probes(numbered, intervals), allowMissingColumns=True)

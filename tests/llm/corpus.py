@@ -22,8 +22,8 @@ ODD_TEXTS = [
     "",
     " \t\n ",
     "one",
-    "It's  WE'LL\r\n\r\n they'd   x \n y z   \x1c\x85 ",
-    "ÀÉ İ \N{KELVIN SIGN} é ́ J̌ ΟΔΟΣ 日本語 👩‍👩‍👧 \0 ﻿",
+    "It's  WE'LL\r\n\r\n they'd   x \n y\u00a0z \u2003 \x1c\x85 ",
+    "ÀÉ İ \N{KELVIN SIGN} e\u0301 \u0301 J\u030c ΟΔΟΣ 日本語 👩\u200d👩\u200d👧 \0 \ufeff",
     "<|endoftext|> 12345 3.14 a_b-c",
     "=" * 3001,
 ]

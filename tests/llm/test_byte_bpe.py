@@ -47,7 +47,7 @@ def test_documents_have_the_ids_of_the_library(spark, sample_dir, library_ids):
 
 
 @settings(deadline=None, database=None, max_examples=150)
-@given(st.lists(st.text(" \t\n\x1c\x85  　'stlea1=é日😀"), max_size=5))
+@given(st.lists(st.text(" \t\n\x1c\x85\u00a0\u2003\u3000'stlea1=é日😀"), max_size=5))
 def test_any_text_is_encoded_like_the_library_and_decodes_back(worker, library_ids, texts):
     ids = worker.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == list(map(library_ids, texts))

@@ -13,7 +13,7 @@ from tests.llm.corpus import documents, prose, stored
 
 @pytest.fixture
 def planted(spark, tmp_path) -> tuple[list[tuple], str]:
-    """Made-up documents with cases for each filter, and a folder with their labels and benchmark."""
+    """Made-up documents with cases for each filter, and the folder of labels and benchmark."""
     random = Random(1)
 
     def text(length: int = 100) -> str:

@@ -26,12 +26,12 @@ def test_the_job_finds_every_mention_and_adds_notices(spark, larger_dir):
     result = {row.doc_id: row for row in queries.document_licenses(spark, larger_dir).collect()}
     texts = dict(stored(larger_dir, "documents", ["doc_id", "text"]))
     assert result.keys() == texts.keys()
+    added = {"cc-by-nc": "Licensed under CC BY-NC", "all-rights-reserved": "All rights reserved"}
     for doc_id, text in texts.items():
         found, row = dict(mentions(text)), result[doc_id]
         ends = min(found, default=None), max(found, default=None)
         base = sorted(set(found.values()))
         assert row[1:6] == (len(words_of(text)), len(found), *ends, ",".join(base))
-        added = {"cc-by-nc": "Licensed under CC BY-NC", "all-rights-reserved": "All rights reserved"}
         due = {label for label, notice in added.items() if notice in text}
         assert due | set(base) <= set(row.labels.split(","))
         assert row.score == 1 if due else 0 <= row.score <= 1
@@ -61,10 +61,11 @@ def test_wrapped_reworded_and_lookalike_notices(spark):
         "# modify it under the terms of the GNU Lesser General Public\n"
         "# License as published by the Free Software Foundation."
     )
+    dual = "Licensed under CC BY-NC-SA 4.0\n\nreleased under the MIT license"
     cases = [
         (f"Intro.\r\n{lesser}", [(1, "lgpl")]),
         (lesser.replace("Lesser ", ""), [(0, "gpl")]),
-        ("Licensed under CC BY-NC-SA 4.0\n\nreleased under the MIT license", [(0, "cc-by-nc-sa"), (1, "mit")]),
+        (dual, [(0, "cc-by-nc-sa"), (1, "mit")]),
         ("All is well.\nRights matter.\nSeats are reserved.", []),
     ]
     found = scan_licenses(documents(spark, enumerate(text for text, _ in cases))).orderBy("doc_id")

@@ -8,13 +8,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hiremart.llm import queries
-from hiremart.llm.main_text import BAD, GOOD, NEAR_GOOD, SHORT, judge_in_context, main_text, page_text
+from hiremart.llm.main_text import (
+    BAD,
+    GOOD,
+    NEAR_GOOD,
+    SHORT,
+    judge_in_context,
+    main_text,
+    page_text,
+)
 from tests.builders import typed_frame
 from tests.comparison import assert_rows
 from tests.llm.corpus import stored, with_clashes
 
 # The pages here are made up for the tests.
-PROSE = " ".join(["The river rose in the night and the people of the town went up to the hill."] * 3)
+PROSE = " ".join(["The river rose in the night and the people of the town went to the hill."] * 3)
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a></ul>"
 KEYWORDS = " ".join(f"keyword{n}" for n in range(30))
 
@@ -72,12 +80,18 @@ def test_references_white_space_and_inline_markup():
     assert page_text(page) == "A&B A unbroken line\n\n<p>"
 
 
+def test_a_wrapper_named_like_furniture_keeps_its_article():
+    article = f"<article><h1>Title</h1><p>{PROSE}<aside>{PROSE}</aside></article>"
+    page = f"<form><div class=content-sidebar-wrap>{article}<div>{PROSE}</div></div></form>"
+    assert page_text(page) == f"Title\n\n{PROSE}"
+
+
 def test_a_teaser_does_not_push_out_the_real_text():
     assert page_text(f"<div>{PROSE}</div>{LINKS}<article>Read on</article>") == PROSE
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <![ <!-- &# & ; x ' = p li a table script article".split())))
+@given(st.lists(st.sampled_from("< > </ <![ <!-- &# & ; x ' = p li a td script article".split())))
 def test_no_markup_is_too_broken(pieces):
     text = page_text("<article>" + "".join(pieces))
     assert text == text.strip()

@@ -18,6 +18,9 @@ from tests.builders import typed_frame
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
 
+# Characters that normalization joins, splits or turns into white space.
+TRICKY = " \n\u00a0\u0301\u0327eİA's1.각\u11a8"
+
 
 @pytest.fixture(scope="module")
 def tokenizer_file() -> str:
@@ -44,7 +47,7 @@ def test_stored_documents_have_the_ids_of_the_library(spark, sample_dir, library
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text() | st.text(" \n ̧́eİA's1.각ᆨ") | st.sampled_from(ODD_TEXTS)))
+@given(st.lists(st.text() | st.text(TRICKY) | st.sampled_from(ODD_TEXTS)))
 def test_word_by_word_equals_whole_texts(word_by_word, library_ids, texts):
     assert word_by_word(pa.array(texts, pa.string())).to_pylist() == list(map(library_ids, texts))
 

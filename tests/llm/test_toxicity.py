@@ -60,7 +60,8 @@ def test_held_out_documents_are_classified_well(spark, larger_dir):
     assert len(rows) == len(stored(larger_dir, "documents", ["doc_id"]))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     held_out = {row.doc_id: row.predicted for row in rows if row.held_out}
-    assert not held_out.keys() & {r.doc_id for r in queries.training_labels(spark, larger_dir).collect()}
+    learned = queries.training_labels(spark, larger_dir).collect()
+    assert not held_out.keys() & {row.doc_id for row in learned}
     outcomes = Counter((toxic[n], held_out[n]) for n in held_out.keys() & toxic.keys())
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) >= 0.75
 
