@@ -44,13 +44,15 @@ def survivors(rows: DataFrame, key: str, name: str, *also_equal: str) -> DataFra
 
 
 def _merge_companies(draft: Draft) -> None:
-    if mapping := _remove_duplicates(draft, COMPANIES, MERGED_COMPANIES, "company_name"):
+    mapping = _remove_duplicates(draft, COMPANIES, MERGED_COMPANIES, "company_name")
+    if mapping is not None:
         moved = _pointing_to(draft.read(POSTINGS), mapping, COMPANIES)
         draft.upsert(POSTINGS, moved.withColumn("company_id", F.col("survivor_id")))
 
 
 def _merge_skills(draft: Draft) -> None:
-    if mapping := _remove_duplicates(draft, SKILLS, MERGED_SKILLS, "skill_name", "skill_type"):
+    mapping = _remove_duplicates(draft, SKILLS, MERGED_SKILLS, "skill_name", "skill_type")
+    if mapping is not None:
         both = F.stack(F.lit(2), F.lit(DELETE), "skill_id", F.lit(UPSERT), "survivor_id")
         moved = _pointing_to(draft.read(PAIRS), mapping, SKILLS)
         draft.apply(PAIRS, moved.select("job_id", both.alias(ACTION, "skill_id")).distinct())

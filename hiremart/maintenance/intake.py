@@ -83,7 +83,7 @@ def append_pairs(
     ``retried`` holds earlier outcomes to try again. A pair in both keeps its higher ``times_sent``.
     """
     sent = new_pairs.groupBy(*PAIRS.key).agg(F.count("*").alias("times_sent"))
-    if retried:
+    if retried is not None:
         both = sent.union(retried.select(*sent.columns))
         sent = both.groupBy(*PAIRS.key).agg(F.max("times_sent").alias("times_sent"))
     outcomes = materialize(classify_pairs(sent, draft.read(PAIRS), postings, skills))

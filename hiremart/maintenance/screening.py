@@ -83,7 +83,8 @@ class Screen:
         return self._given.drop("row_no")
 
     def _fail(self, condition: Column, reason: str) -> Screen:
-        self._rows = self._rows.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
+        first_reason = F.coalesce("reason", F.when(condition, reason))
+        self._rows = self._rows.withColumn("reason", first_reason)
         return self
 
 

@@ -1,8 +1,8 @@
 """The counterparts of INSERT, UPDATE, DELETE and MERGE for any keyed table of a warehouse.
 
-Each is one transaction that checks and writes only the affected rows. One that would break a primary
-or foreign key raises ``StatementRefused`` and publishes nothing. ``unchecked`` names parent or child
-tables whose references the caller knowingly leaves alone.
+Each is one transaction that checks and writes only the affected rows. One that would break a
+primary or foreign key raises ``StatementRefused`` and publishes nothing. ``unchecked`` names parent
+or child tables whose references the caller knowingly leaves alone.
 """
 
 from __future__ import annotations
@@ -32,7 +32,9 @@ Tables = Collection[Table]
 Statement = Callable[[Warehouse, Table, DataFrame], None]
 
 
-def insert_rows(warehouse: Warehouse, table: Table, rows: DataFrame, unchecked: Tables = ()) -> None:
+def insert_rows(
+    warehouse: Warehouse, table: Table, rows: DataFrame, unchecked: Tables = ()
+) -> None:
     """Append rows, cast to the declared types."""
     with warehouse.transaction() as draft:
         screen = Screen(draft, table, rows).new_keys().required_values()
@@ -53,7 +55,9 @@ def insert_with_next_keys(
     return keyed
 
 
-def update_rows(warehouse: Warehouse, table: Table, rows: DataFrame, unchecked: Tables = ()) -> None:
+def update_rows(
+    warehouse: Warehouse, table: Table, rows: DataFrame, unchecked: Tables = ()
+) -> None:
     """Overwrite the stored rows that have the keys of ``rows``, which must not repeat."""
     enforce({f"key of the update for {table.name}": key_violations(rows, table.key)})
     with warehouse.transaction() as draft:

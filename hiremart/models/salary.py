@@ -46,7 +46,9 @@ def estimate_salaries(postings: DataFrame, pairs: DataFrame, train_before: date)
     if size:
         tokens = labelled.select(F.explode("tokens")).distinct().count()
         weights = min(2 ** (WEIGHTS_PER_TOKEN * tokens).bit_length(), MAX_WEIGHTS)
-        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=weights, binary=True)
+        hashing = HashingTF(
+            inputCol="tokens", outputCol="features", numFeatures=weights, binary=True
+        )
         # Spark divides the penalty by the labels' standard deviation.
         regression = LinearRegression(
             solver="l-bfgs", standardization=False, regParam=RIDGE_POSTINGS * deviation / size

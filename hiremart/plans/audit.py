@@ -55,7 +55,7 @@ def run_steps(build: Build, steps: Sequence[Step] = STEPS) -> Run:
             if step.job is load_star_schema and build.delivery:
                 warehouse.size_for(*delivery_paths(build.delivery))
             with scratch_scope(spark), default_settings(spark, warehouse.shuffle_settings):
-                if report := step.job(build):
+                if (report := step.job(build)) is not None:
                     reports[step.name] = report
         except Exception as error:
             logger.error("Step %s of run %s failed: %s", step.name, run_id, error)

@@ -63,7 +63,7 @@ def mart_previews(warehouse: Warehouse, tables: Iterable[Table] = MART_PREVIEWS)
 
 
 def tier_report(snapshot: DataFrame, as_of: date) -> DataFrame:
-    """Count a snapshot's rows per tier, largest tier first, and those among them dated ``as_of``."""
+    """Count a snapshot's rows per tier, largest tier first, and those dated ``as_of``."""
     counts = snapshot.groupBy("opportunity_tier").agg(
         F.count("*").alias("posting_count"),
         F.count_if(F.col("snapshot_date") == moment(as_of).cast("date")).alias("refreshed_count"),

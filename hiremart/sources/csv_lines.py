@@ -31,7 +31,7 @@ Split = tuple[int, int | None]
 def whole_records(
     batches: Iterable[pa.RecordBatch], starts_open: Mapping[Split, bool], max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Yield the ``text`` of each record that lies within one split, and whether it ``is_header``."""
+    """Yield the ``text`` of each record within one split, and whether it ``is_header``."""
     for (file, offset), runs in _by_split(batches):
         if offset is not None and (file, offset) not in starts_open:
             raise RuntimeError("The split size changed while a CSV file was being read.")

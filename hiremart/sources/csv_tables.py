@@ -40,8 +40,8 @@ def read_csv(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_
     """Read all fields as text, under their header names in lower case, beside ``MISSHAPEN``.
 
     Records end in LF or CRLF, and a quote is special only in a field that starts with one. The read
-    fails on a part whose header differs from the others, and on a record above ``max_record_bytes``,
-    which is what a quote that is never closed makes of a large file.
+    fails on a part whose header differs from the others, and on a record above
+    ``max_record_bytes``, which is what a quote that is never closed makes of a large file.
     """
     text = spark.read.text(path, lineSep="\n")
     header = _header(text)
@@ -52,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_
         return whole_records(batches, starts_open, max_record_bytes)
 
     records = _placed_lines(text).mapInArrow(join_lines, "text binary, is_header boolean")
-    if crossing:
+    if crossing is not None:
         records = records.union(crossing)
     names = [*(name.lower() for name in header), MISSHAPEN]
     return _parse(records, header, max_record_bytes).toDF(*names)
@@ -68,7 +68,7 @@ def write_csv(records: DataFrame, path: str) -> None:
 def _header(text: DataFrame) -> list[str]:
     """The names in the first line of any file; none if all files are empty."""
     at_start = (F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r")
-    return next(csv.reader(line for (line,) in text.where(at_start).head(1)), [])
+    return next(csv.reader(line.value for line in text.where(at_start).head(1)), [])
 
 
 def _placed_lines(text: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def _parse(records: DataFrame, header: list[str], max_bytes: int) -> DataFrame:
     found = F.concat_ws(",", *fields)
     keep = (
         F.when(~F.col("is_header"), True)
-        .when(ascii_lower(found) == ascii_lower(F.lit(",".join(header))), False)
+        .when(ascii_lower(found) == ascii_lower(F.lit(",".join(filter(None, header)))), False)
         .otherwise(F.raise_error(F.concat(F.lit("CSV header does not conform: "), found)))
     )
     return parsed.where(keep).select(*fields, F.substr(MISSHAPEN, F.lit(2)))

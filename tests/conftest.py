@@ -63,7 +63,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 def given_dataset(name: str) -> str:
     if not os.environ.get("TEST_DATA_DIR"):
-        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the dataset {name}.", pytrace=False)
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

@@ -83,7 +83,7 @@ def test_random_quotes_and_mixed_line_ends_in_several_files(spark, tmp_path, set
     random = Random(1)
 
     def text() -> str:
-        return "".join(random.choices(['"', '"', ",", "\n", "\r", " ", "é"], k=random.randrange(9)))
+        return "".join(random.choices('"",\n\r é', k=random.randrange(9)))
 
     rows = [(text(), text(), text()) for _ in range(900)]
     for part in range(2):

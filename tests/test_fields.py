@@ -58,5 +58,6 @@ def test_calendar_expressions_ignore_the_daylight_saving_gap(spark):
 def test_special_values_are_carried_or_refused_but_never_cut(spark, sql_type, values):
     written = format_field(F.col("value"), sql_type)
     rows = typed_frame(spark, f"value {sql_type}", [(value,) for value in values])
-    read = rows.select(parse_field(written, sql_type, LOSSLESS_FORMATS), is_malformed(written, sql_type))
+    carried = parse_field(written, sql_type, LOSSLESS_FORMATS)
+    read = rows.select(carried, is_malformed(written, sql_type))
     assert_rows(read, [(value, True) for value in values])

@@ -131,7 +131,7 @@ def operators_above(plan: str, leaf: str) -> list[list[str]]:
 @pytest.mark.parametrize(
     "job", [marts.flat_mart_update, marts.skills_mart_update, streaming.stream_skill_demand]
 )
-def test_updates_narrow_the_bridge_before_any_shuffle(spark, sample_dir, settings, monkeypatch, job):
+def test_updates_narrow_the_bridge_before_a_shuffle(spark, sample_dir, settings, monkeypatch, job):
     # The skills can be broadcast, but not the ids of a batch.
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr(joins, "fits_broadcast", lambda rows: "job_id" not in rows.columns)

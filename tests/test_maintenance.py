@@ -174,8 +174,9 @@ def test_a_late_change_takes_its_place_in_the_history(spark, warehouse):
             history.record_changes(draft, frame(spark, POSTING_CHANGES, batch))
     assert manifests(warehouse) == published
     versions = warehouse.read(history.VERSIONS)
+    days = F.day("valid_from"), F.day("valid_to")
     assert_rows(
-        versions.select("version_no", "job_via", F.day("valid_from"), F.day("valid_to"), "ended_by"),
+        versions.select("version_no", "job_via", *days, "ended_by"),
         [(1, "a", None, 2, "update"), (2, "b", 2, 3, "update"), (3, "a", 3, 4, "delete")],
     )
     assert_rows(history.postings_as_of(versions, datetime(2025, 1, 2)).select("job_via"), [("b",)])

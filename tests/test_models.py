@@ -129,7 +129,8 @@ def test_every_title_can_be_predicted(spark):
         | {"job_posted_date": datetime(2023 if n < 900 else 2025, 1, 1)}
         for n in range(1200)
     ]
-    predicted = predict_titles(frame(spark, POSTINGS, rows), frame(spark, PAIRS, []), queries.TRAIN_BEFORE)
+    postings, pairs = frame(spark, POSTINGS, rows), frame(spark, PAIRS, [])
+    predicted = predict_titles(postings, pairs, queries.TRAIN_BEFORE)
     assert predicted.where("predicted_title = job_title_short").count() == 300
 
 
@@ -142,6 +143,7 @@ def test_a_rare_word_among_many_moves_a_salary_and_an_infinite_one_does_not(spar
         | {"job_posted_date": datetime(2023, 1, 1)}
         for n, (title, salary) in enumerate(wordings)
     ]
-    estimates = estimate_salaries(frame(spark, POSTINGS, rows), frame(spark, PAIRS, []), queries.TRAIN_BEFORE)
+    postings, pairs = frame(spark, POSTINGS, rows), frame(spark, PAIRS, [])
+    estimates = estimate_salaries(postings, pairs, queries.TRAIN_BEFORE)
     rare, common = (row.estimated_salary for row in estimates.orderBy("job_id").collect())
     assert rare > 150_000 and 49_000 < common < 51_000
