@@ -26,8 +26,8 @@ from hiremart.operators.ordering import top_per_group
 from hiremart.operators.sizing import shuffle_partitions
 from hiremart.runtime.scratch import materialize
 
-# Distances are stored as 32-bit floats; bounds are loosened by this share to cover the rounding.
-ROUNDING = 1e-6
+# Bounds are worked out in 32-bit floats, and loosened by this share to cover the rounding.
+ROUNDING = 1e-5
 
 
 class Block(NamedTuple):
@@ -131,23 +131,26 @@ def search_block(
     queries: Block, index: int, candidates: Block, k: int
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """Return one query's best ids and scores, and how many candidates had to be scored."""
-    own = queries.distances[:, index, None]
-    gaps = candidates.distances - own
-    lower = np.abs(gaps, out=gaps).max(axis=0, initial=0).astype(np.float64)
+    own = queries.distances[:, index]
+    lower, gaps = np.zeros((2, len(candidates.ids)), np.float32)
+    for to_pivot, own_distance in zip(candidates.distances, own):
+        np.abs(np.subtract(to_pivot, own_distance, out=gaps), out=gaps)
+        np.maximum(lower, gaps, out=lower)
     lower = np.maximum(lower - ROUNDING * (lower + own.max(initial=0)), 0)
     norms = candidates.squared_norms + queries.squared_norms[index]
     bounds = (norms * (1 + ROUNDING) - np.square(lower)) / 2
     order = np.argsort(-bounds)
     order = order[candidates.ids[order] != queries.ids[index]]
-    rising = -bounds[order]
+    rising = -bounds[order].astype(np.float64)
 
     ids = scores = np.empty(0, np.int64)
     done, stop, step = 0, len(order), 2 * k
     while done < stop:
         rows = order[done : min(done + step, stop)]
-        new = np.einsum("ij,j->i", candidates.vectors.take(rows, axis=0), queries.vectors[index])
+        new = (candidates.vectors.take(rows, axis=0) @ queries.vectors[index]).astype(np.int64)
         good = new >= scores[-1] if len(ids) == k else slice(None)
-        ids, scores = _best(np.r_[ids, candidates.ids[rows[good]]], np.r_[scores, new[good]], k)
+        ids = np.concatenate([ids, candidates.ids[rows[good]]])
+        ids, scores = _best(ids, np.concatenate([scores, new[good]]), k)
         done, step = done + len(rows), min(4 * step, 2048)
         if len(ids) == k:
             # A bound equal to the k-th score may still win the tie.
@@ -158,7 +161,7 @@ def search_block(
 def as_block(rows: pa.Table, width: int = 0) -> Block:
     vectors = _matrix(rows["vector"].combine_chunks(), width)
     distances = np.ascontiguousarray(_matrix(rows["distances"].combine_chunks()).T)
-    squared_norms = np.square(vectors, dtype=np.float64).sum(axis=1)
+    squared_norms = np.square(vectors, dtype=np.float64).sum(axis=1).astype(np.float32)
     return Block(rows["vec_id"].to_numpy(), vectors, squared_norms, distances)
 
 
@@ -167,6 +170,12 @@ def _search_tile(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     if len(asked) and len(offered):
         width = max(list_lengths(side["vector"]).max() for side in (asked, offered))
         queries, candidates = as_block(asked, width), as_block(offered, width)
+        if max(queries.squared_norms.max(), candidates.squared_norms.max()) < 2**24:
+            # No partial sum can then leave the whole numbers that a 32-bit float holds exactly.
+            queries, candidates = (
+                side._replace(vectors=side.vectors.astype(np.float32))
+                for side in (queries, candidates)
+            )
         for index, query_id in enumerate(queries.ids.tolist()):
             best = search_block(queries, index, candidates, k)[:2]
             if query_id in found:
