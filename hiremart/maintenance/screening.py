@@ -42,7 +42,7 @@ class Screen:
         given = self._given.select(key)
         stored = self._draft.read(self._table).select(key)
         # Narrowing by the leading column uses the stored table's buckets.
-        nearby = stored.join(given.select(key[0]).distinct(), key[0], "left_semi")
+        nearby = stored.join(materialize(given.select(key[0]).distinct()), key[0], "left_semi")
         taken = (
             given.withColumn("is_stored", F.lit(False))
             .union(nearby.withColumn("is_stored", F.lit(True)))

@@ -47,8 +47,10 @@ def skill_demand(
     """
 
     def count_new_pairs(draft: Draft, batch: DataFrame) -> None:
+        job_ids = materialize(batch.select("job_id").distinct())
+
         def touched(rows: DataFrame) -> DataFrame:
-            return rows.join(batch.select("job_id").distinct(), "job_id", "left_semi")
+            return rows.join(job_ids, "job_id", "left_semi")
 
         seen = touched(draft.read(STREAMED_PAIRS)).union(touched(counted_pairs))
         sent = PAIRS.conform(batch).dropna().distinct()
