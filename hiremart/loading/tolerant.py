@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from hiremart.functions.fields import FORMATS, Formats
 from hiremart.operators.constraints import any_null, mark_orphans
 from hiremart.operators.joins import join_lookup, union_all
-from hiremart.runtime.scratch import cached, materialize
+from hiremart.runtime.scratch import materialize
 from hiremart.runtime.session import run_together
 from hiremart.sources.csv_tables import MISSHAPEN
 from hiremart.sources.deliveries import (
@@ -69,17 +69,18 @@ def load_delivery(
     without which a record is set aside although its table would take it.
     """
     spark, required = warehouse.spark, required or {}
-    parsed = {source: _parse(records, source, formats) for source, records in delivery.items()}
-    with cached(*parsed.values()), warehouse.transaction() as draft:
-        searches = [partial(_shared_keys, rows, source.table) for source, rows in parsed.items()]
-        loads = {
-            source: partial(_load_file, draft, source, rows, keys, required.get(source.table, ()))
-            for (source, rows), keys in zip(parsed.items(), run_together(spark, searches))
-        }
-        run_together(spark, [loads[source] for source in loads if not source.table.parents])
-        for source in SOURCE_FILES:
-            if source in loads and source.table.parents:
-                loads[source]()
+
+    def load(draft: Draft, source: SourceFile) -> None:
+        """Stage a file while its parents load. No table is the parent of two others."""
+        parents = [partial(load, draft, p) for p in delivery if p.table in source.table.parents]
+        stage = partial(_stage, delivery[source], source, formats)
+        records, shared_keys = run_together(spark, [stage, *parents])[0]
+        _load_file(draft, source, records, shared_keys, required.get(source.table, ()))
+
+    parent_tables = {parent for source in delivery for parent in source.table.parents}
+    with warehouse.transaction() as draft:
+        last = [source for source in delivery if source.table not in parent_tables]
+        run_together(spark, [partial(load, draft, source) for source in last])
         if POSTING_FILE in delivery:
             draft.clear(APPLIED_CHANGES)
 
@@ -103,21 +104,20 @@ def _reject(records: DataFrame, condition: Column, reason: str) -> DataFrame:
     return records.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
 
 
-def _parse(records: DataFrame, source: SourceFile, formats: Formats) -> DataFrame:
-    """Type the records. Text is the same typed or not, so ``fields`` keeps only the other kinds."""
-    # Numbered straight off the file scan, so a recomputed partition gets the same numbers.
+def _stage(records: DataFrame, source: SourceFile, formats: Formats) -> tuple[DataFrame, DataFrame]:
+    """Parse a file once into scratch space, and find the keys of several sound records.
+
+    Text is the same typed or not, so ``fields`` keeps only the other kinds. The search shuffles
+    nothing but each key, its count and the number of its ``first`` record.
+    """
     number = F.monotonically_increasing_id().alias("record_no")
     texts = [name for name, kind in source.field_types.items() if kind == "string"]
     fields = F.col("fields").dropFields(*texts) if texts else F.col("fields")
     typed = typed_records(records, source, number, formats=formats)
-    return typed.withColumns({"reason": own_fault(source.table), "fields": fields})
-
-
-def _shared_keys(records: DataFrame, table: Table) -> DataFrame:
-    """Find the keys of several sound records, and the ``first`` of these, shuffling only keys."""
-    return materialize(
-        records.where(F.col("reason").isNull())
-        .groupBy(*table.key)
+    staged = materialize(typed.withColumns({"reason": own_fault(source.table), "fields": fields}))
+    return staged, materialize(
+        staged.where(F.col("reason").isNull())
+        .groupBy(*source.table.key)
         .agg(F.count("*").alias("copies"), F.min("record_no").alias("first"))
         .where(F.col("copies") > 1)
         .drop("copies")

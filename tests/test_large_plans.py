@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -12,7 +11,6 @@ from hiremart.analytics import queries as analytics
 from hiremart.analytics import sql as analytics_sql
 from hiremart.loading import queries as loading
 from hiremart.loading import sql as loading_sql
-from hiremart.loading import tolerant
 from hiremart.maintenance.change_feed import net_changes
 from hiremart.maintenance.intake import apply_posting_changes
 from hiremart.maintenance.sql import CURRENT_POSTINGS
@@ -57,10 +55,13 @@ def test_query_matches_its_sql_without_broadcasts(spark, awkward_dir, query, exp
     assert_matches_sql(query(spark, awkward_dir), expected, awkward_dir)
 
 
-def test_a_load_does_not_depend_on_what_stays_cached(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(tolerant, "cached", lambda *frames: nullcontext())
-    report = loading.warehouse_load(spark, awkward_dir)
-    assert_matches_sql(report, loading_sql.RECORD_OUTCOMES, awkward_dir)
+@query_cases(
+    (loading.warehouse_load, loading_sql.RECORD_OUTCOMES),
+    (loading.warehouse_load_strict, loading_sql.STRICT_LOAD_OUTCOMES),
+)
+def test_a_load_caches_nothing(spark, awkward_dir, monkeypatch, query, expected):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: pytest.fail("It caches."))
+    assert_matches_sql(query(spark, awkward_dir), expected, awkward_dir)
 
 
 def test_pending_changes_do_not_cost_a_table_its_bucketing(spark, sample_dir, settings):
