@@ -11,7 +11,7 @@ count as toxic if a span of theirs is significantly tied to toxic texts, or else
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -19,8 +19,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hiremart.llm import batches
 from hiremart.llm.spans import split_spans
@@ -43,6 +44,15 @@ TRUSTED_USES = 5
 MINING_PASSES = 3
 CLEAN_SPANS_PER_PASS = 1500
 
+MODEL = pa.schema(
+    {
+        "landmarks": pa.list_(pa.string()),
+        "coefficients": pa.list_(pa.float64()),
+        "bias": pa.float64(),
+        "calibration": pa.list_(pa.float64()),
+    }
+)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -51,6 +61,21 @@ class ToxicityModel:
     machine: KernelMachine
     calibration: np.ndarray
 
+    @classmethod
+    def from_row(cls, row: Mapping | Row, kernel: SubsequenceKernel) -> ToxicityModel:
+        landmarks = pa.array(row["landmarks"], pa.string())
+        machine = KernelMachine(kernel, landmarks, np.array(row["coefficients"]), row["bias"])
+        return cls(machine, np.array(row["calibration"]))
+
+    def as_row(self) -> dict:
+        """Everything that was learned, as plain values that a table or a JSON file can keep."""
+        return {
+            "landmarks": self.machine.landmarks.to_pylist(),
+            "coefficients": self.machine.coefficients.tolist(),
+            "bias": self.machine.bias,
+            "calibration": self.calibration.tolist(),
+        }
+
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """How likely each whole text is toxic, from 0 to 1.
 
@@ -116,9 +141,16 @@ def train(
     count once. Without examples of both kinds, the model gives every text the same score: near 1 if
     all were toxic and otherwise near 0.
     """
+
+    def fit_sample(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1
+        return pa.Table.from_pylist([fit(texts, toxic, landmarks, cost, kernel).as_row()], MODEL)
+
+    # The sample is bounded, so one task can fit it; only the small model comes back.
     sample = _sample(documents, labels, max_documents, max_bytes)
-    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1
-    return fit(texts, toxic, landmarks, cost, kernel)
+    rows = sample.groupBy().applyInArrow(fit_sample, from_arrow_schema(MODEL)).collect()
+    return ToxicityModel.from_row(rows[0], kernel) if rows else _constant(kernel, toxic=False)
 
 
 def fit(
@@ -126,8 +158,7 @@ def fit(
 ) -> ToxicityModel:
     sentences = _split_sentences(texts, toxic)
     if sentences.toxic.all() or not sentences.toxic.any():
-        blind = KernelMachine(kernel, pa.array([], pa.string()), np.zeros(0), -1.0)
-        return ToxicityModel(blind, np.array([0, 0, 10.0 if sentences.toxic.any() else -10.0]))
+        return _constant(kernel, sentences.toxic.any())
     uses = np.bincount(_toxic_sentence_spans(sentences), minlength=len(sentences.spans.distinct))
     insults = np.argsort(-uses, kind="stable")[: min(np.count_nonzero(uses), MAX_INSULTS)]
     is_clean = np.bincount(sentences.spans.codes[~sentences.toxic], minlength=len(uses)) > uses
@@ -140,9 +171,14 @@ def fit(
     return ToxicityModel(machine, _calibrate(np.concatenate(margins), toxic))
 
 
+def _constant(kernel: SubsequenceKernel, toxic: bool) -> ToxicityModel:
+    blind = KernelMachine(kernel, pa.array([], pa.string()), np.zeros(0), -1.0)
+    return ToxicityModel(blind, np.array([0, 0, 10.0 if toxic else -10.0]))
+
+
 def _sample(
     documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
-) -> pa.Table:
+) -> DataFrame:
     texts = documents.select("doc_id", "text")
     known = (
         labels.groupBy("doc_id")
@@ -160,8 +196,7 @@ def _sample(
     so_far = F.sum(size).over(Window.partitionBy("toxic").orderBy(*draw))
     fits = so_far <= (2 - F.col("toxic")) * (max_bytes / 3)
     fitting = sample.select("doc_id", fits.alias("fits")).where("fits")
-    rows = sample.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow()
-    return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return sample.join(F.broadcast(fitting), "doc_id", "left_semi")
 
 
 def _split_sentences(texts: pa.Array, toxic: np.ndarray) -> Sentences:
