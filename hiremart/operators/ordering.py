@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hiremart.runtime.scratch import freeze_partitions
+from hiremart.runtime.scratch import freeze_partitions, materialize
 
 Order = Sequence[Column | str]
 
@@ -38,7 +38,7 @@ def page(rows: DataFrame, order: Order, count: int, skip: int = 0) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 without gaps. The partitions of the result follow the order."""
-    sliced = _sorted_slices(rows, order)
+    sliced = freeze_partitions(_sorted_slices(rows, order))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})[_slice]")
@@ -55,7 +55,7 @@ def with_preceding(
     and only one closing value per slice and group is handed on to the following slices.
     """
     tagged = rows.withColumns({"_group": F.struct(*keys), "_value": value})
-    sliced = _sorted_slices(tagged, [*keys, *order])
+    sliced = materialize(_sorted_slices(tagged, [*keys, *order]))
 
     def nearest(window: WindowSpec) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -77,11 +77,9 @@ def with_preceding(
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort into consecutive slices and give each row its ``_slice`` and its ``_offset`` there.
 
-    The slice boundaries come from a sample, so they are frozen before anything depends on them.
+    The slice boundaries come from a sample, so store the result before depending on them.
     """
     # The low 33 bits of an increasing id count the rows of its partition.
     offset = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return freeze_partitions(
-        ordered.withColumns({"_slice": F.spark_partition_id(), "_offset": offset})
-    )
+    return ordered.withColumns({"_slice": F.spark_partition_id(), "_offset": offset})
