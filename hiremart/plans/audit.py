@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from hiremart.plans.build import STEPS, Build, Step, load_star_schema
 from hiremart.runtime.scratch import scratch_scope
 from hiremart.runtime.session import default_settings, literal_rows, run_together
 from hiremart.sources.deliveries import delivery_paths
-from hiremart.sources.warehouse import Warehouse
+from hiremart.sources.warehouse import Draft, Warehouse
 from hiremart.tables import AUDIT_LOG, Table
 
 logger = logging.getLogger(__name__)
@@ -41,27 +42,31 @@ class Run:
         return self.error is None
 
 
+class Attempt(NamedTuple):
+    started_at: datetime
+    finished_at: datetime
+    error: Exception | None = None
+    report: DataFrame | None = None
+
+
 def run_steps(build: Build, steps: Sequence[Step] = STEPS) -> Run:
     """Run steps in order under a new run id, up to the first that fails.
 
     A load chooses the bucket count anew for its delivery. Unless the session says otherwise,
     shuffles are as wide as the warehouse's tables.
     """
-    run_id, warehouse, spark = str(uuid4()), build.warehouse, build.warehouse.spark
-    reports = {}
+    run_id, warehouse, reports = str(uuid4()), build.warehouse, {}
+    unrecorded = []
     for step in steps:
-        record = partial(_record, warehouse, run_id, step, started_at=_utc_now())
-        try:
-            if step.job is load_star_schema and build.delivery:
-                warehouse.size_for(*delivery_paths(build.delivery))
-            with scratch_scope(spark), default_settings(spark, warehouse.shuffle_settings):
-                if (report := step.job(build)) is not None:
-                    reports[step.name] = report
-        except Exception as error:
-            logger.error("Step %s of run %s failed: %s", step.name, run_id, error)
-            record(error=error)
-            return Run(run_id, reports, step.name, error)
-        record()
+        # A step's audit rows are counted and written while the next step is already at work.
+        attempt = run_together(warehouse.spark, [partial(_attempt, build, step), *unrecorded])[0]
+        unrecorded = [partial(_record, warehouse, warehouse.as_published(), run_id, step, attempt)]
+        if attempt.error:
+            run_together(warehouse.spark, unrecorded)
+            return Run(run_id, reports, step.name, attempt.error)
+        if attempt.report is not None:
+            reports[step.name] = attempt.report
+    run_together(warehouse.spark, unrecorded)
     return Run(run_id, reports)
 
 
@@ -94,15 +99,22 @@ def run_entries(warehouse: Warehouse, run: Run) -> DataFrame:
     return warehouse.read(AUDIT_LOG).where(F.col("run_id") == run.run_id)
 
 
-def _record(
-    warehouse: Warehouse,
-    run_id: str,
-    step: Step,
-    started_at: datetime,
-    error: Exception | None = None,
-) -> None:
+def _attempt(build: Build, step: Step) -> Attempt:
+    warehouse, spark, started_at = build.warehouse, build.warehouse.spark, _utc_now()
+    try:
+        if step.job is load_star_schema and build.delivery:
+            warehouse.size_for(*delivery_paths(build.delivery))
+        with scratch_scope(spark), default_settings(spark, warehouse.shuffle_settings):
+            report = step.job(build)
+    except Exception as error:
+        logger.error("Step %s failed: %s", step.name, error)
+        return Attempt(started_at, _utc_now(), error)
+    return Attempt(started_at, _utc_now(), report=report)
+
+
+def _record(warehouse: Warehouse, after: Draft, run_id: str, step: Step, attempt: Attempt) -> None:
     """Append one row for each of the step's tables, or a single row if it counts none."""
-    finished_at = _utc_now()
+    started_at, finished_at, error, _ = attempt
     entry = {
         "run_id": run_id,
         "step_name": step.name,
@@ -115,7 +127,7 @@ def _record(
     }
     sizes = dict.fromkeys(table.name for table in step.counted)
     if not error:
-        counts = [partial(_size_or_none, warehouse, table) for table in step.counted]
+        counts = [partial(_size_or_none, after, table) for table in step.counted]
         sizes = dict(zip(sizes, run_together(warehouse.spark, counts)))
         logger.info("Step %s took %.1f s. Rows: %s", step.name, entry["duration_sec"], sizes)
     rows = [entry | {"table_name": name, "rows_affected": size} for name, size in sizes.items()]
@@ -124,10 +136,10 @@ def _record(
         draft.append(AUDIT_LOG, literal_rows(warehouse.spark, rows or [entry], AUDIT_LOG.ddl))
 
 
-def _size_or_none(warehouse: Warehouse, table: Table) -> int | None:
+def _size_or_none(published: Draft, table: Table) -> int | None:
     """Count a table. The step's work is already published, so a failed count does not fail it."""
     try:
-        return warehouse.read(table).count()
+        return published.read(table).count()
     except Exception as error:
         logger.warning("Could not count %s: %s", table.name, error)
         return None

@@ -22,7 +22,8 @@ _INSIDE = r'(?:[^"]|"")*'
 _FIELD_END = r'(?:[^",][^,]*)?,'
 _UP_TO_OPEN_FIELD = rf'(?:(?:"{_INSIDE}")?{_FIELD_END})*"{_INSIDE}'
 # The lines that end inside quotes, if they start outside and if they start inside.
-_ENDS_OPEN = (f"^{_UP_TO_OPEN_FIELD}$", f'^{_INSIDE}(?:"{_FIELD_END}{_UP_TO_OPEN_FIELD})?$')
+_OPENS = f"^{_UP_TO_OPEN_FIELD}$"
+_STAYS_OPEN = f'^{_INSIDE}(?:"{_FIELD_END}{_UP_TO_OPEN_FIELD})?$'
 
 # A file's hash and a split's offset in it, which is null for a file that is read in one piece.
 Split = tuple[int, int | None]
@@ -101,10 +102,15 @@ class _Joiner:
 
 def _open_after(lines: pa.Array, starts_open: bool) -> np.ndarray:
     """Each line keeps the state, flips it, or sets it whatever it was."""
-    from_outside, from_inside = (
-        np.r_[starts_open, pc.match_substring_regex(lines, ending).to_numpy(zero_copy_only=False)]
-        for ending in _ENDS_OPEN
-    )
+
+    def ends_open(pattern: str) -> np.ndarray:
+        matches = pc.match_substring_regex(lines, pattern)
+        return np.r_[starts_open, matches.to_numpy(zero_copy_only=False)]
+
+    from_outside = ends_open(_OPENS)
+    if not from_outside.any():
+        return from_outside[1:]
+    from_inside = ends_open(_STAYS_OPEN)
     last_set = np.maximum.accumulate(np.arange(len(lines) + 1) * (from_outside == from_inside))
     flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
     return (from_outside[last_set] ^ flipped ^ flipped[last_set])[1:]

@@ -72,16 +72,20 @@ class Warehouse:
         """Session settings under which shuffles are as wide as this warehouse's tables."""
         return {"spark.sql.shuffle.partitions": str(self.buckets)}
 
+    def as_published(self) -> Draft:
+        """Return a view of all tables as they are now, which later changes do not affect."""
+        return Draft(self.spark, self._files, self._current())
+
     def has(self, table: Table) -> bool:
-        return self._draft().has(table)
+        return self.as_published().has(table)
 
     def read(self, table: Table) -> DataFrame:
         """Return the table as published now; later changes do not affect the result."""
-        return self._draft().read(table)
+        return self.as_published().read(table)
 
     def star(self) -> Star:
         """Return the four tables of the star schema as they were published at one moment."""
-        return self._draft().star()
+        return self.as_published().star()
 
     def progress(self, job: str) -> int:
         """Return the last position that an incremental job published, or -1."""
@@ -90,7 +94,7 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Draft]:
         """Publish everything written to the draft at once, unless the block raises."""
-        draft = self._draft()
+        draft = self.as_published()
         yield draft
         if draft.versions or draft.progress:
             self._publish(draft)
@@ -118,9 +122,6 @@ class Warehouse:
             self._manifest = self._manifest.latest(self._manifests)
             return self._manifest
 
-    def _draft(self) -> Draft:
-        return Draft(self.spark, self._files, self._current())
-
     def _publish(self, draft: Draft) -> None:
         with self._lock:
             now = self._current()
