@@ -4,6 +4,11 @@ A text is split into words by a pattern. Each word becomes one row per byte, and
 joins neighbouring tokens to the merge table and contracts the word's leftmost pair of lowest rank
 until none is left. Decoding joins ids to their bytes and concatenates them in order. The ids equal
 those of the tiktoken library. Nothing is shuffled, and a worker encodes a repeated word only once.
+
+A word takes a step for each merge, so a long one, such as a gene sequence, is contracted in short
+pieces side by side. A row of tokens is a word's encoding exactly if every two neighbours stay apart
+when contracted on their own. So only the seams need testing, and only around those that do not hold
+is the word contracted again.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ from hiremart.llm import batches
 # The split pattern that belongs to the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+PIECE_BYTES = 32
 LONG_WORD_BYTES = 256
 ROWS_PER_QUERY = 2**17
 
@@ -55,10 +61,10 @@ WITH RECURSIVE state(word, start, stop, token, next_token, done) AS (
     ) best ON s.word = best.word
     WHERE NOT s.done AND s.start IS DISTINCT FROM best.start
 )
-SELECT word, token FROM state WHERE done ORDER BY word, start
+SELECT word, start, token FROM state WHERE done
 """
 
-# One contraction per step would take quadratic time on a word such as a line of a million dashes.
+# In a line of a million dashes, one seam can shift all later tokens, so no short piece will do.
 # Where the new token cannot enter a merge of lower rank, the next leftmost pairs are just the
 # following occurrences of the same rank, so this query contracts them in the same step.
 CONTRACT_RUNS_OF_PAIRS = """
@@ -86,7 +92,7 @@ WITH RECURSIVE state(word, start, token, done) AS (
         QUALIFY lag(contracts) OVER (PARTITION BY word ORDER BY start) IS NOT TRUE
     )
 )
-SELECT word, token FROM state WHERE done ORDER BY word, start
+SELECT word, start, token FROM state WHERE done
 """
 
 CONCATENATE_BYTES = """
@@ -204,40 +210,91 @@ class WorkerCodec:
         words = words.cast(pa.binary())
         whole = self._whole_tokens(words)
         is_token = whole.is_valid().to_numpy(zero_copy_only=False)
-        is_long = pc.binary_length(words).to_numpy() > LONG_WORD_BYTES
-        short, long = np.flatnonzero(~is_token & ~is_long), np.flatnonzero(~is_token & is_long)
-        encoded = [batches.as_lists(whole.drop_null(), np.ones(is_token.sum(), np.int32))]
-        for places, sql in ((short, CONTRACT_LEFTMOST_PAIRS), (long, CONTRACT_RUNS_OF_PAIRS)):
-            some = words.take(places)
-            parts = batches.text_slices(some, ROWS_PER_QUERY)
-            encoded += [self._contract(some[part], sql) for part in parts]
-        order = np.concatenate([np.flatnonzero(is_token), short, long])
-        return pa.concat_arrays(encoded).take(np.argsort(order))
+        alone = batches.as_lists(whole.drop_null(), np.ones(is_token.sum(), np.int32))
+        merged = self._merge(words.filter(~is_token))
+        order = np.concatenate([np.flatnonzero(is_token), np.flatnonzero(~is_token)])
+        return pa.concat_arrays([alone, merged]).take(np.argsort(order))
 
     def _whole_tokens(self, words: pa.Array) -> pa.Array:
         places = pc.index_in(words, self._vocabulary["bytes"])
         return self._vocabulary["token"].take(places).combine_chunks()
 
-    def _contract(self, words: pa.Array, sql: str) -> pa.ListArray:
+    def _merge(self, words: pa.Array) -> pa.ListArray:
+        """Contract the words in pieces, then ever further around the seams until all hold."""
+        byte_ids = self._byte_ids[_bytes_of(words)]
         lengths = pc.binary_length(words).to_numpy()
-        tokens = self._byte_ids[_bytes_of(words)]
-        following = np.roll(tokens, -1)
-        following[np.cumsum(lengths) - 1] = -1
-        rows = {
-            "word": np.repeat(np.arange(len(words), dtype=np.int32), lengths),
-            "start": batches.ranges(np.zeros_like(lengths), lengths).astype(np.int32),
-            "token": tokens,
-            "next_token": following,
-        }
-        result = self._query(sql, "word_bytes", rows)
-        counts = np.bincount(result["word"].to_numpy(), minlength=len(words))
-        return batches.as_lists(result["token"].combine_chunks(), counts)
+        edges = batches.offsets_of(lengths)
+        in_word = batches.ranges(np.zeros_like(lengths), lengths)
+        cuts = np.flatnonzero(in_word % PIECE_BYTES == 0)
+        tokens = self._contract(byte_ids, cuts, np.diff(cuts, append=edges[-1]))
+        seams, reach = cuts[in_word[cuts] > 0], 2
+        while len(seams := self._broken_seams(byte_ids, tokens, seams)):
+            starts, sizes = _stretches_around(seams, _token_edges(tokens), edges, reach)
+            tokens[batches.ranges(starts, sizes)] = self._contract(byte_ids, starts, sizes)
+            seams, reach = np.setdiff1d(np.r_[starts, starts + sizes], edges), 2 * reach
+        counts = np.diff(_token_edges(tokens).searchsorted(edges))
+        return batches.as_lists(tokens[tokens >= 0], counts)
+
+    def _broken_seams(
+        self, byte_ids: np.ndarray, tokens: np.ndarray, seams: np.ndarray
+    ) -> np.ndarray:
+        """The seams that a merge crosses when the two tokens beside them are contracted anew."""
+        token_edges = _token_edges(tokens)
+        at = token_edges.searchsorted(seams)
+        starts, sizes = token_edges[at - 1], token_edges[at + 1] - token_edges[at - 1]
+        pairs = self._contract(byte_ids, starts, sizes)
+        return seams[pairs[batches.offsets_of(sizes)[:-1] + seams - starts] < 0]
+
+    def _contract(self, byte_ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Treat each stretch as a word, and give each byte the token that starts there or -1."""
+        offsets = batches.offsets_of(sizes)
+        tokens = np.full(offsets[-1], -1, np.int32)
+        is_long = sizes > LONG_WORD_BYTES
+        for chosen, sql in ((~is_long, CONTRACT_LEFTMOST_PAIRS), (is_long, CONTRACT_RUNS_OF_PAIRS)):
+            words = np.flatnonzero(chosen).astype(np.int32)
+            for part in batches.slices(sizes[words], ROWS_PER_QUERY):
+                some = words[part]
+                rows = _byte_rows(byte_ids, some, starts[some], sizes[some])
+                result = self._query(sql, "word_bytes", rows)
+                word, start, token = (column.to_numpy() for column in result.columns)
+                tokens[offsets[word] + start] = token
+        return tokens
 
     def _query(self, sql: str, name: str, columns: dict) -> pa.Table:
         self._database.register(name, pa.table(columns))
         return self._database.sql(sql).to_arrow_table()
 
 
+def _byte_rows(
+    byte_ids: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> dict[str, np.ndarray]:
+    tokens = byte_ids[batches.ranges(starts, sizes)]
+    following = np.roll(tokens, -1)
+    following[np.cumsum(sizes) - 1] = -1
+    return {
+        "word": np.repeat(words, sizes),
+        "start": batches.ranges(np.zeros_like(sizes), sizes).astype(np.int32),
+        "token": tokens,
+        "next_token": following,
+    }
+
+
+def _token_edges(tokens: np.ndarray) -> np.ndarray:
+    return np.append(np.flatnonzero(tokens >= 0), len(tokens))
+
+
+def _stretches_around(
+    seams: np.ndarray, token_edges: np.ndarray, word_edges: np.ndarray, reach: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and sizes of what lies within ``reach`` tokens of a seam, and in the same word."""
+    at, word = token_edges.searchsorted(seams), word_edges.searchsorted(seams)
+    starts = np.maximum(token_edges.take(at - reach, mode="clip"), word_edges[word - 1])
+    stops = np.minimum(token_edges.take(at + reach, mode="clip"), word_edges[word])
+    apart = starts[1:] >= stops[:-1]
+    starts, stops = starts[np.r_[True, apart]], stops[np.r_[apart, True]]
+    return starts, stops - starts
+
+
 def _cut_before_spaced_words(texts: pa.Array) -> batches.Words:
     """Cut texts where the standard pattern always starts a word: at the last space before one.
 

@@ -10,7 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hiremart.llm import batches, queries
+from hiremart.llm import batches, byte_bpe, queries
 from hiremart.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, Ranks, WorkerCodec, read_ranks
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
@@ -54,10 +54,12 @@ def test_any_text_is_encoded_like_the_library_and_decodes_back(worker, library_i
     assert worker.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 5, byte_bpe.PIECE_BYTES, 1000])
 @pytest.mark.parametrize("seed", range(3))
-def test_ranks_in_any_order_contract_leftmost_first(tmp_path, monkeypatch, seed):
+def test_ranks_in_any_order_contract_leftmost_first(tmp_path, monkeypatch, seed, piece_bytes):
     # A made-up vocabulary in which long tokens may rank before their parts, and a full memo.
     monkeypatch.setattr(batches, "MEMO_BYTES", 0)
+    monkeypatch.setattr(byte_bpe, "PIECE_BYTES", piece_bytes)
     random = Random(seed)
     longer = {bytes(random.choices(b"ab", k=random.randint(2, 5))): None for _ in range(30)}
     tokens = [*(bytes([byte]) for byte in range(256)), *longer]
@@ -70,6 +72,18 @@ def test_ranks_in_any_order_contract_leftmost_first(tmp_path, monkeypatch, seed)
     assert ids.to_pylist() == list(map(library_encoder(ranks, r"\S+|\s+"), texts))
 
 
+@pytest.mark.parametrize("alphabet", ["ACGT", "abcdefghijklmnopqrstuvwxyz", "日本語の文章です"])
+def test_a_long_word_is_contracted_in_short_pieces(worker, library_ids, monkeypatch, alphabet):
+    monkeypatch.setattr(byte_bpe, "CONTRACT_RUNS_OF_PAIRS", "SELECT error('a long stretch')")
+    word = "".join(Random(1).choices(alphabet, k=50_000))
+    assert worker.encode(pa.array([word])).to_pylist() == [library_ids(word)]
+
+
+def test_a_seam_may_shift_all_later_tokens(worker, library_ids):
+    words = [f"{lead}{unit * 3000}" for lead in ("", " ") for unit in ("-", "a", "ha", "abc", "0")]
+    assert worker.encode(pa.array(words)).to_pylist() == list(map(library_ids, words))
+
+
 def test_odd_rows_make_the_round_trip(spark, rank_file, library_ids):
     texts = [*ODD_TEXTS, "-" * 100_000, " ".join(prose(Random(1), 100_000))]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
