@@ -1,10 +1,14 @@
-"""Cutting HTML, however broken, into blocks of text that know where in the page they stand."""
+"""Cutting HTML, however broken, into blocks of text that know where in the page they stand.
+
+The time is linear in a page's length. Python's own HTML parser takes quadratic time on unfinished
+tags and comments, so that a single page could stall a task.
+"""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from html.parser import HTMLParser
+from collections import defaultdict
+from html import unescape
 from typing import NamedTuple
 
 # Elements that start and end a block of text.
@@ -32,8 +36,9 @@ FURNITURE_NAMES = frozenset(
     "pagination popup promo related replies reply share sidebar social sponsor sponsored "
     "subscribe widget".split()
 )
-# Class names such as "has-sidebar" or "tag-cookies" say nothing about the element's own part.
+# Class names such as "has-sidebar" or "comments-open" say nothing about the element's own part.
 DESCRIPTIVE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
+DESCRIPTIVE_SUFFIXES = ("comments-open", "comments-closed", "-enabled", "-disabled")
 # A start tag ends these open elements, unless a list or table of its own lies in between.
 IMPLIED_ENDS = {
     "a": {"a"},
@@ -46,12 +51,30 @@ IMPLIED_ENDS = {
 }
 SCOPE_TAGS = frozenset("dl menu ol table ul".split())
 
+# A tag, a comment or a declaration. As in browsers, an unfinished one runs to the end of the page.
+_MARKUP = re.compile(
+    r"""<(?P<end>/?) (?P<tag>[A-Za-z][^\s/>]*+)
+            (?P<attributes>(?: [^>=]++ | =\s*+(?: "[^"]*+"? | '[^']*+'? )? )*+) >?
+      | <!-- (?: -?> | .*?(?: --!?> | \Z) )
+      | <[!?/] [^>]*+ >?""",
+    re.VERBOSE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# In these elements nothing is markup but their own end tag.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE | re.ASCII)
+    for tag in ("script", "style", "textarea")
+}
+# Eight digits exceed every code point, and Python refuses to convert thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Context(NamedTuple):
     """What the markup around a piece of text says about it.
 
     ``furniture`` counts the enclosing elements that are marked as such, and ``heading`` is a
-    heading's level or 0.
+    heading's level or 0. ``article`` holds in all that is marked as the page's content, and
+    ``story`` only within an ``<article>`` element.
     """
 
     tag: str = ""
@@ -60,6 +83,7 @@ class Context(NamedTuple):
     article: bool = False
     heading: int = 0
     link: bool = False
+    story: bool = False
 
 
 class Block(NamedTuple):
@@ -70,28 +94,37 @@ class Block(NamedTuple):
 
 def split_blocks(html: str) -> list[Block]:
     """Return a page's non-empty blocks, with references decoded and white space collapsed."""
-    parser = _BlockParser()
-    # Browsers read a marked section as a comment; the standard parser rejects unknown ones.
-    parser.feed(html.replace("<![", "<! ["))
-    parser.close()
-    parser.end_block()
-    return parser.blocks
-
-
-class _BlockParser(HTMLParser):
+    builder, place = _BlockBuilder(), 0
+    while markup := _MARKUP.search(html, place):
+        builder.add_text(html[place : markup.start()])
+        place, tag, attributes = markup.end(), (markup["tag"] or "").lower(), markup["attributes"]
+        if markup["end"]:
+            builder.end_element(tag)
+        elif tag:
+            builder.start_element(tag, attributes)
+            if attributes[-2:].lstrip() in ("/", '"/', "'/"):
+                builder.end_element(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                end = _RAW_TEXT_ENDS[tag].search(html, place)
+                place = end.start() if end else len(html)
+    builder.add_text(html[place:])
+    builder.end_block()
+    return builder.blocks
+
+
+class _BlockBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._open = [Context()]
-        self._open_tags: Counter[str] = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[tuple[str, Context]] = []
         self._after_line_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_element(self, tag: str, attributes: str) -> None:
         if tag == "br":
             if self._after_line_break:
                 self.end_block()
-            self.handle_data(" ")
+            self.add_text(" ")
             self._after_line_break = True
         if tag in BLOCK_TAGS and not self._open[-1].unread:
             self.end_block()
@@ -100,20 +133,23 @@ class _BlockParser(HTMLParser):
         if tag in IMPLIED_ENDS:
             self._close_sibling(IMPLIED_ENDS[tag])
         if tag not in VOID_TAGS:
-            self._open.append(_enter(self._open[-1], tag, dict(attrs)))
-            self._open_tags[tag] += 1
+            self._depths[tag].append(len(self._open))
+            self._open.append(_enter(self._open[-1], tag, _attribute_values(attributes)))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         if tag in BLOCK_TAGS and not self._open[-1].unread:
             self.end_block()
         self._close(tag)
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unread:
-            self._pieces.append((data, self._open[-1]))
-            self._after_line_break &= data.isspace()
+    def add_text(self, source: str) -> None:
+        if source and not self._open[-1].unread:
+            text = unescape(_LONG_NUMBER.sub(r"&#\1", source))
+            self._pieces.append((text, self._open[-1]))
+            self._after_line_break &= text.isspace()
 
     def end_block(self) -> None:
+        if not self._pieces:
+            return
         pieces, self._pieces = self._pieces, []
         # An inline advert leaves its paragraph instead of condemning it.
         least = min((context.furniture for text, context in pieces if text.strip()), default=0)
@@ -126,27 +162,32 @@ class _BlockParser(HTMLParser):
 
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag``, if any, and everything left open inside it."""
-        remaining = self._open_tags[tag] - 1
-        while self._open_tags[tag] > remaining >= 0:
-            self._open_tags[self._open.pop().tag] -= 1
+        if self._depths[tag]:
+            for _ in range(len(self._open) - self._depths[tag][-1]):
+                self._depths[self._open.pop().tag].pop()
 
     def _close_sibling(self, tags: set[str]) -> None:
-        if any(self._open_tags[tag] for tag in tags):
-            stops = tags | SCOPE_TAGS
-            nearest = next(context.tag for context in reversed(self._open) if context.tag in stops)
+        if any(self._depths[tag] for tag in tags):
+            nearest = max(tags | SCOPE_TAGS, key=lambda tag: self._depths[tag][-1:])
             if nearest in tags:
                 self._close(nearest)
 
 
-def _enter(outer: Context, tag: str, attributes: dict[str, str | None]) -> Context:
-    role = (attributes.get("role") or "").lower()
+def _attribute_values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _enter(outer: Context, tag: str, attributes: dict[str, str]) -> Context:
+    role = attributes.get("role", "").lower()
     is_main = tag == "main" or role == "main" or attributes.get("itemprop") == "articleBody"
     furniture = (
         tag in FURNITURE_TAGS
         or role in FURNITURE_ROLES
+        # By the HTML standard, an article within an article is a comment on it or related to it.
+        or (tag == "article" and outer.story)
         or _named_as_furniture(tag, attributes, outer.article)
     )
-    style = (attributes.get("style") or "").replace(" ", "").lower()
+    style = attributes.get("style", "").replace(" ", "").lower()
     return Context(
         tag,
         outer.unread or tag in UNREAD_TAGS or "hidden" in attributes or "display:none" in style,
@@ -154,15 +195,16 @@ def _enter(outer: Context, tag: str, attributes: dict[str, str | None]) -> Conte
         outer.article or is_main or tag == "article",
         HEADING_LEVELS.get(tag, outer.heading),
         outer.link or (tag == "a" and "href" in attributes),
+        outer.story or tag == "article",
     )
 
 
-def _named_as_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split()
+def _named_as_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split()
     words = {tag}
     if tag not in ("html", "body"):
         for name in names:
-            if not name.startswith(DESCRIPTIVE_PREFIXES):
+            if not (name.startswith(DESCRIPTIVE_PREFIXES) or name.endswith(DESCRIPTIVE_SUFFIXES)):
                 words.update(re.findall("[a-z]+", name))
     # An article's own header holds its title.
     return not FURNITURE_NAMES.isdisjoint(words) or ("header" in words and not in_article)

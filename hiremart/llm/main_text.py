@@ -70,12 +70,16 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
 def page_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = _without_furniture(split_blocks(html))
     labelled = [(block, judge_alone(block, rules)) for block in blocks]
-    article = [(block, label) for block, label in labelled if block.context.article]
-    # A teaser marked as an article must not push out much longer unmarked prose.
-    if 0 < _prose_length(labelled) <= 5 * _prose_length(article):
-        labelled, edge = article, GOOD
-    else:
-        edge = BAD
+    marks = ["article"]
+    # Beside an article element that has the page's title stand comments and teasers.
+    if any(block.context.story and block.context.heading == 1 for block in blocks):
+        marks.append("story")
+    edge = BAD
+    for mark in marks:
+        marked = [(block, label) for block, label in labelled if getattr(block.context, mark)]
+        # A teaser marked as an article must not push out much longer unmarked prose.
+        if 0 < _prose_length(labelled) <= 5 * _prose_length(marked):
+            labelled, edge = marked, GOOD
     labels = judge_in_context([label for _, label in labelled], edge)
     # A heading belongs to the text that follows it, even when it is a link to that text.
     kept = [

@@ -86,6 +86,38 @@ def test_a_wrapper_named_like_furniture_keeps_its_article():
     assert page_text(page) == f"Title\n\n{PROSE}"
 
 
+def test_comments_without_a_class_name_go():
+    article = f"<article><h1>Title</h1><p>{PROSE}<article>Inside.</article></article>"
+    page = f"<main>{article}<section><h2>Comments</h2><p>Beside. {PROSE}</section></main>"
+    assert page_text(page) == f"Title\n\n{PROSE}"
+
+
+def test_an_article_that_allows_comments_is_no_comment():
+    assert page_text(f"<article class='post comments-open'><p>{PROSE}") == PROSE
+
+
+@pytest.mark.parametrize(
+    ("source", "text"),
+    [
+        (f"a &#{'9' * 5000}; b", "a \N{REPLACEMENT CHARACTER} b"),
+        (f"a &#{'0' * 5000}65; b", "a A b"),
+        (f"<p title='&#{'9' * 5000};'>a", "a"),
+        ("<p title='1 > 0' lang=it's>a < b <3", "a < b <3"),
+        ("a<!-->b<!-- > --!>c<![CDATA[x]]>d<?php ?>e", "abcde"),
+        ("<svg/>a<SCRIPT>'<!--'</Script >b<textarea><p>c</textarea>", "ab"),
+        ("a<p title='cut off", "a"),
+    ],
+    ids=lambda value: value[:12],
+)
+def test_markup_is_read_as_browsers_do(source, text):
+    assert page_text(f"<article>{source}") == text
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<!--", "<a b='", "</", "<b><li></li>"])
+def test_a_megabyte_of_unfinished_markup_does_not_stall(unit):
+    assert page_text(f"<article><p>{PROSE}<li><table>{unit * (2**20 // len(unit))}") == PROSE
+
+
 def test_a_teaser_does_not_push_out_the_real_text():
     assert page_text(f"<div>{PROSE}</div>{LINKS}<article>Read on</article>") == PROSE
 
