@@ -154,6 +154,13 @@ def _phrases(queries: pa.Table, window: int | None) -> Phrases:
     counts = np.where(sizes > 0, sizes - lengths + 1, 0)
     owners = np.repeat(np.arange(len(sizes)), counts)
     starts = batches.ranges(words.offsets[:-1], counts)
+    # A window that recurs in its query, as in a table of zeros, is searched only once.
+    kinds = owners
+    for offset in range(window or 0):
+        terms = words.codes.take(starts + offset, mode="clip")
+        kinds = np.unique(kinds << 32 | terms, return_inverse=True)[1]
+    first_of_kind = np.unique(kinds, return_index=True)[1]
+    owners, starts = owners[first_of_kind], starts[first_of_kind]
     return Phrases(queries["query_id"].combine_chunks(), words, owners, starts, lengths[owners])
 
 

@@ -68,6 +68,19 @@ def test_queries_in_several_blocks_find_exact_places(spark, tmp_path):
     )
 
 
+def test_a_long_table_of_zeros_on_both_sides(spark):
+    rows = [(1, f"sum {'0 ' * 500_000}"), (2, "0 " * 9 + "1"), (3, "0 " * 9)]
+    items = [("zeros", "0, " * 5000), ("then one", "0, " * 5000 + "1")]
+    assert_rows(
+        find_contamination(documents(spark, rows), benchmark(spark, items)),
+        [
+            (1, 500_001, 500_000, ["then one", "zeros"], True),
+            (2, 10, 10, ["then one"], True),
+            (3, 9, 0, [], False),
+        ],
+    )
+
+
 def test_empty_sides(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [("a", "b")])).collect() == []
     found = find_contamination(documents(spark, [(1, "b"), (2, None)]), benchmark(spark, []))
