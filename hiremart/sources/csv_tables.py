@@ -46,12 +46,16 @@ def read_csv(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_
     text = spark.read.text(path, lineSep="\n")
     header = _header(text)
     large = text.where(F.col("_metadata.file_size") > pinned_split_bytes(text))
-    starts_open, crossing = _follow_splits(_placed_lines(large), max_record_bytes)
+    # Spark derives the split size from the files that a scan keeps, so both passes keep them all.
+    lines = _placed_lines(text)
+    starts_open, crossing = {}, None
+    if not large.isEmpty():
+        starts_open, crossing = _follow_splits(lines, max_record_bytes)
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return whole_records(batches, starts_open, max_record_bytes)
 
-    records = _placed_lines(text).mapInArrow(join_lines, "text binary, is_header boolean")
+    records = lines.mapInArrow(join_lines, "text binary, is_header boolean")
     if crossing is not None:
         records = records.union(crossing)
     names = [*(name.lower() for name in header), MISSHAPEN]
@@ -82,8 +86,6 @@ def _placed_lines(text: DataFrame) -> DataFrame:
 
 def _follow_splits(lines: DataFrame, max_bytes: int) -> tuple[dict[Split, bool], DataFrame | None]:
     """Find out which splits start inside quotes, and put together the records that cross them."""
-    if lines.isEmpty():
-        return {}, None
     describe = partial(split_edges, max_bytes=max_bytes)
     edges = materialize(lines.where("offset IS NOT NULL").mapInArrow(describe, _EDGES))
 
