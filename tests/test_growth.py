@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from hiremart.loading import queries as loading
 from hiremart.plans import queries as plans
 from tests.builders import write_dataset
 from tests.comparison import assert_rows
@@ -24,3 +25,8 @@ def uneven_delivery(tmp_path, settings) -> str:
 
 def test_marts_are_built_from_parts_of_uneven_size(spark, uneven_delivery):
     assert_rows(plans.delivery_build(spark, uneven_delivery), [("Analyst", 100, 100, 0, 0, 100)])
+
+
+def test_pairs_load_from_parts_of_uneven_size(spark, uneven_delivery):
+    pairs = loading.load_bridge_job_skills(spark, uneven_delivery)
+    assert_rows(pairs, [(n, 1) for n in range(100)])
