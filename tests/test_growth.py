@@ -30,3 +30,8 @@ def test_marts_are_built_from_parts_of_uneven_size(spark, uneven_delivery):
 def test_pairs_load_from_parts_of_uneven_size(spark, uneven_delivery):
     pairs = loading.load_bridge_job_skills(spark, uneven_delivery)
     assert_rows(pairs, [(n, 1) for n in range(100)])
+
+
+def test_postings_load_from_parts_of_uneven_size(spark, uneven_delivery):
+    postings = loading.load_fact_job_postings(spark, uneven_delivery)
+    assert_rows(postings.select("job_id", "job_title_short"), [(n, "Analyst") for n in range(100)])
