@@ -35,3 +35,8 @@ def test_pairs_load_from_parts_of_uneven_size(spark, uneven_delivery):
 def test_postings_load_from_parts_of_uneven_size(spark, uneven_delivery):
     postings = loading.load_fact_job_postings(spark, uneven_delivery)
     assert_rows(postings.select("job_id", "job_title_short"), [(n, "Analyst") for n in range(100)])
+
+
+def test_every_record_in_parts_of_uneven_size_is_counted(spark, uneven_delivery):
+    report = loading.warehouse_load(spark, uneven_delivery).select("source_rows", "loaded_rows")
+    assert_rows(report, [(0, 0), (1, 1), (100, 100), (100, 100)])
