@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremart.models.features import split_by_date, with_tokens
 from hiremart.operators.joins import join_lookup
+from hiremart.operators.ordering import number_rows
+from hiremart.operators.sizing import task_count
 from hiremart.runtime.scratch import materialize
 
+# The titles of a block are scored side by side, each in a column of its own.
+TITLES_PER_BLOCK = 32
+POSTINGS_PER_TASK = 100_000
+
 
 def predict_titles(postings: DataFrame, pairs: DataFrame, train_before: date) -> DataFrame:
     """Learn from the earlier postings that have a title and predict one for all the others.
@@ -27,26 +33,59 @@ def predict_titles(postings: DataFrame, pairs: DataFrame, train_before: date) ->
     is_word, count = F.col("token") != "", F.col("count")
     vocabulary = counts.agg(F.count_distinct("token")).scalar()
     costs = counts.groupBy("title").agg(F.sum(count * is_word.cast("int")).alias("total"))
-    costs = materialize(costs.select("title", _log(F.col("total") + vocabulary).alias("cost")))
-    gains = F.collect_list(F.struct("title", _log(count + 1).alias("gain"))).alias("gains")
-    model = materialize(counts.groupBy("token").agg(gains))
+    costs = costs.select("title", _log(F.col("total") + vocabulary).alias("cost"))
+
+    spread = others.repartition(task_count(others, POSTINGS_PER_TASK), "job_id")
+    predictions = _likeliest_titles(_each_token(spread).select("job_id", "token"), counts, costs)
+    return others.join(predictions, "job_id", "left").select("job_id", title, "predicted_title")
+
+
+def _likeliest_titles(tokens: DataFrame, counts: DataFrame, costs: DataFrame) -> DataFrame:
+    """Score all titles with one row of running sums per posting and block of titles."""
+    titles = materialize(
+        number_rows(materialize(costs), ["title"], "place").selectExpr(
+            "title",
+            "cost",
+            f"(place - 1) DIV {TITLES_PER_BLOCK} AS block",
+            f"(place - 1) % {TITLES_PER_BLOCK} AS slot",
+        )
+    )
+    slots = range(min(TITLES_PER_BLOCK, titles.count() or 1))
+    gains = [F.max(F.when(F.col("slot") == n, _log(F.col("count") + 1))) for n in slots]
 
-    tokens = _each_token(others.repartition("job_id")).select("job_id", "token")
+    # A word is known once, in however many blocks it occurs.
+    is_first = F.col("block") == F.min("block").over(Window.partitionBy("token"))
+    model = materialize(
+        join_lookup(counts, titles, ["title"], spread_by="token")
+        .groupBy("token", "block")
+        .agg(F.array(*gains).alias("gains"))
+        .withColumn("is_known", is_first & (F.col("token") != ""))
+        .groupBy("token")
+        .agg(F.collect_list(F.struct("block", "is_known", "gains")).alias("blocks"))
+    )
+    sums = [F.sum(F.col("gains")[n]).alias(f"gain_{n}") for n in slots]
     evidence = (
         join_lookup(tokens, model, ["token"], spread_by="job_id", how="inner")
-        .groupBy("job_id")
-        .agg(F.count_if(is_word).alias("known"), F.flatten(F.collect_list("gains")).alias("gains"))
-        .select("job_id", "known", F.inline("gains"))
-        .groupBy("job_id", "known", "title")
-        .agg(F.sum("gain").alias("gain"))
+        .select("job_id", F.inline("blocks"))
+        .groupBy("job_id", "block")
+        .agg(F.count_if("is_known").alias("known"), *sums)
+        .withColumn("known", F.sum("known").over(Window.partitionBy("job_id")))
     )
-    likelihood = F.col("gain") - F.col("known") * F.col("cost")
-    predictions = (
-        join_lookup(evidence, costs, ["title"], spread_by="job_id")
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "cost", "title")))
+    blocks = materialize(
+        titles.groupBy("block").agg(in_order.cost.alias("costs"), in_order.title.alias("titles"))
+    )
+    # Of equally likely titles, the one that sorts last wins.
+    likelihoods = [F.col(f"gain_{n}") - F.col("known") * F.get("costs", n) for n in slots[::-1]]
+    best_slot = len(slots) - F.array_position("likelihoods", F.col("best")).cast("int")
+    return (
+        join_lookup(evidence, blocks, ["block"], spread_by="job_id")
+        .withColumn("likelihoods", F.array(*likelihoods))
+        .withColumn("best", F.array_max("likelihoods"))
+        .withColumn("title", F.get("titles", best_slot))
         .groupBy("job_id")
-        .agg(F.max_by("title", F.struct(likelihood, "title")).alias("predicted_title"))
+        .agg(F.max_by("title", F.struct("best", "title")).alias("predicted_title"))
     )
-    return others.join(predictions, "job_id", "left").select("job_id", title, "predicted_title")
 
 
 def _each_token(described: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +42,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame, rows_per_task: int) -> int:
+    """Enough tasks to occupy every core and to give each at most ``rows_per_task`` on average.
+
+    Spark merges shuffle partitions by their compressed size, which says little about the memory
+    that the work on narrow rows will take.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, ceil(rows.count() / rows_per_task))
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Materialize an aggregate unless even its estimate fits a broadcast.
 

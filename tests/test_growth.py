@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import date, datetime
+from math import log
+from random import Random
+
 import pytest
 
 from hiremart.loading import queries as loading
+from hiremart.models.titles import predict_titles
 from hiremart.plans import queries as plans
-from tests.builders import write_dataset
+from hiremart.tables import PAIRS, POSTINGS
+from tests.builders import frame, write_dataset
 from tests.comparison import assert_rows
+from tests.test_large_plans import plan_of
 
 
 @pytest.fixture
@@ -40,3 +48,28 @@ def test_postings_load_from_parts_of_uneven_size(spark, uneven_delivery):
 def test_every_record_in_parts_of_uneven_size_is_counted(spark, uneven_delivery):
     report = loading.warehouse_load(spark, uneven_delivery).select("source_rows", "loaded_rows")
     assert_rows(report, [(0, 0), (1, 1), (100, 100), (100, 100)])
+
+
+def test_titles_follow_naive_bayes_without_gathering_the_model_per_posting(spark):
+    random = Random(1)
+    skills = {n: random.sample(range(150), n % 4) for n in range(300)}
+    labels = {n: f"Title {n % 70}" for n in range(150)}
+    rows = [
+        {"job_id": n, "job_title_short": labels.get(n), "job_posted_date": datetime(2023, 1, 1)}
+        for n in skills
+    ]
+    pairs = [(n, skill) for n in skills for skill in skills[n]]
+    seen = [(labels[n], skill) for n, skill in pairs if n in labels]
+    priors, counts, totals = Counter(labels.values()), Counter(seen), Counter(t for t, _ in seen)
+    known = {skill for _, skill in seen}
+
+    def likelihood(n: int, title: str) -> int:
+        gains = [int(1e9 * log(counts[title, skill] + 1)) for skill in known & set(skills[n])]
+        cost = int(1e9 * log(totals[title] + len(known) + 1))
+        return int(1e9 * log(priors[title] + 1)) + sum(gains) - len(gains) * cost
+
+    postings = frame(spark, POSTINGS, rows)
+    predicted = predict_titles(postings, frame(spark, PAIRS, pairs), date(2024, 1, 1))
+    expected = [(n, None, max((likelihood(n, t), t) for t in priors)[1]) for n in range(150, 300)]
+    assert_rows(predicted, expected)
+    assert "collect_list" not in plan_of(predicted)
