@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hiremart.functions.dates import moment
 from hiremart.operators.merge import ACTION, DELETE, UPSERT, apply_change_set, latest_per_key
+from hiremart.operators.sizing import shuffle_partitions
 from hiremart.runtime.scratch import materialize
 from hiremart.tables import PAIRS, POSTINGS
 
@@ -41,9 +42,13 @@ def distinct_inserts(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("op") == INSERT_OP).dropDuplicates(["change_id"])
 
 
-def distinct_pairs(pairs: DataFrame) -> DataFrame:
-    """Keep each pair once, in a shuffle that a following join on ``job_id`` can share."""
-    return pairs.repartition("job_id").distinct()
+def distinct_pairs(pairs: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Keep each pair once, in a shuffle that a following join on ``job_id`` can share.
+
+    Given a warehouse's ``buckets``, storing the pairs there shares that shuffle too.
+    """
+    partitions = buckets or shuffle_partitions(pairs.sparkSession)
+    return pairs.repartition(partitions, "job_id").distinct()
 
 
 def arrival_waves(times: DataFrame, count: int) -> list[Callable[[str], Column]]:
@@ -66,7 +71,7 @@ class Arrivals:
 
     def __init__(self, changes: DataFrame, new_pairs: DataFrame):
         self._changes = changes
-        self._new_pairs = PAIRS.conform(new_pairs).dropna().distinct()
+        self._new_pairs = PAIRS.conform(new_pairs).dropna()
         job_ids = changes.select("job_id").union(new_pairs.select("job_id"))
         self._job_ids = materialize(job_ids.distinct())
 
@@ -78,6 +83,6 @@ class Arrivals:
         """Return the touched postings as the batch leaves them."""
         return current_postings(self.touched(postings), self._changes)
 
-    def pairs_after(self, pairs: DataFrame) -> DataFrame:
+    def pairs_after(self, pairs: DataFrame, buckets: int | None = None) -> DataFrame:
         """Return each pair of the touched postings once, whether it is stored or new."""
-        return distinct_pairs(self.touched(pairs).unionByName(self._new_pairs))
+        return distinct_pairs(self.touched(pairs).unionByName(self._new_pairs), buckets)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hiremart.maintenance.change_feed import Arrivals
 from hiremart.operators.constraints import enforce, unequal_sizes
-from hiremart.operators.joins import join_lookup
+from hiremart.operators.joins import join_lookup, join_lookup_by_id
 from hiremart.operators.merge import change_set
 from hiremart.sources.warehouse import Draft, Warehouse
 from hiremart.tables import FLAT_MART, Star
@@ -51,7 +51,7 @@ def posting_skill_rows(star: Star) -> DataFrame:
 def build_flat_mart(warehouse: Warehouse, star: Star) -> None:
     """Replace the flat mart, provided that it has as many rows as there are postings."""
     with warehouse.transaction() as draft:
-        draft.replace(FLAT_MART, flatten(star))
+        draft.replace(FLAT_MART, flatten(_in_buckets(star, draft.buckets)))
         sizes = unequal_sizes(draft.read(FLAT_MART), star.postings)
         enforce({f"one row per posting in {FLAT_MART.name}": sizes})
 
@@ -62,7 +62,8 @@ def update_flat_mart(draft: Draft, star: Star, arrivals: Arrivals) -> None:
     Only rows that come out different are written, so a second run changes nothing.
     """
     after = star._replace(
-        postings=arrivals.postings_after(star.postings), pairs=arrivals.pairs_after(star.pairs)
+        postings=arrivals.postings_after(star.postings),
+        pairs=arrivals.pairs_after(star.pairs, draft.buckets),
     )
     stored = arrivals.touched(draft.read(FLAT_MART))
     draft.apply(FLAT_MART, change_set(stored, flatten(after), FLAT_MART.key))
@@ -80,10 +81,21 @@ def search_by_skills(mart: DataFrame, wanted: Sequence[str], unwanted_type: str)
     )
 
 
+def _in_buckets(star: Star, buckets: int) -> Star:
+    """Partition like the mart before nesting, so that its wider rows need no shuffle.
+
+    Spark skips this for tables that are already stored in those buckets.
+    """
+    return star._replace(
+        postings=star.postings.repartition(buckets, "job_id"),
+        pairs=star.pairs.repartition(buckets, "job_id"),
+    )
+
+
 def _with_company(star: Star) -> DataFrame:
     """Add the company's name, and its id as ``company_id_1`` where the dimension knows it."""
     companies = star.companies.withColumn("company_id_1", F.col("company_id"))
-    return join_lookup(star.postings, companies, ["company_id"], spread_by="job_id")
+    return join_lookup_by_id(star.postings, companies, "company_id", row_id="job_id")
 
 
 def _named_pairs(star: Star) -> DataFrame:

@@ -50,6 +50,23 @@ def join_lookup(
     return rows.join(lookup, condition, how).select(*columns)
 
 
+def join_lookup_by_id(rows: DataFrame, lookup: DataFrame, key: str, *, row_id: str) -> DataFrame:
+    """Left-join like ``join_lookup``, for wide rows that are best left partitioned by ``row_id``.
+
+    Only the ids and keys travel to a large lookup, and what they find there travels back by id.
+    Rows with a null id cannot be found again, so where there are any, the rows travel whole.
+    """
+    if fits_broadcast(lookup) or not rows.where(F.col(row_id).isNull()).isEmpty():
+        return join_lookup(rows, lookup, [key], spread_by=row_id)
+    references = rows.select(row_id, key).distinct()
+    found = join_lookup(references, lookup, [key], spread_by=row_id, how="inner")
+    found = found.withColumnsRenamed({row_id: "_found_id", key: "_found_key"})
+    # An equality would make the key a second shuffle column, and so move the rows after all.
+    same_key = F.col(key).between(F.col("_found_key"), F.col("_found_key"))
+    matched = rows.join(found, (F.col(row_id) == F.col("_found_id")) & same_key, "left")
+    return matched.drop("_found_id", "_found_key")
+
+
 def _salt_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
 ) -> tuple[DataFrame, DataFrame]:

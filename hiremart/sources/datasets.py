@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hiremart.runtime.filesystem import Location
 from hiremart.runtime.scratch import scratch_path
 from hiremart.sources.warehouse import Warehouse
-from hiremart.tables import STAR_SCHEMA, Star, Table
+from hiremart.tables import NEW_PAIRS, POSTING_CHANGES, POSTING_FILES, STAR_SCHEMA, Star, Table
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -21,12 +22,20 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Star(*read_tables(spark, data_dir, *STAR_SCHEMA))
 
 
+def warehouse_for(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
+    """Open a warehouse, by default in scratch space, sized for the tables that can feed it."""
+    tables = (*STAR_SCHEMA, POSTING_CHANGES, NEW_PAIRS, POSTING_FILES)
+    paths = [f"{data_dir}/{table.name}.parquet" for table in tables]
+    paths += Location(spark, data_dir).matching("raw_*.parquet")
+    return Warehouse(spark, root or scratch_path(spark, "warehouse"), sized_for=paths)
+
+
 def scratch_warehouse(spark: SparkSession, data_dir: str, *copied: Table) -> Warehouse:
     """Open a new warehouse in scratch space, sized for the dataset, with copies of some tables.
 
     Jobs that write can then be run on a dataset without changing it.
     """
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), sized_for=data_dir)
+    warehouse = warehouse_for(spark, data_dir)
     if copied:
         warehouse.store({table: read_table(spark, data_dir, table) for table in copied})
     return warehouse

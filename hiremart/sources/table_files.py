@@ -22,7 +22,11 @@ from hiremart.sources.manifest import Version
 from hiremart.tables import Table
 
 BUCKET_COLUMN = "job_id"
-BYTES_PER_BUCKET = 512 * 2**20
+
+# A task sorts and joins a bucket unpacked, so its size is reckoned as CSV text. Compressed Parquet
+# holds the same rows in about an eighth of that.
+BYTES_PER_BUCKET = 64 * 2**20
+PARQUET_EXPANSION = 8
 
 # Spark sees that changes and base are partitioned alike only if the first branch of their union
 # makes the bucket column by renaming another. Change sets therefore hold a copy of it.
@@ -44,6 +48,11 @@ DEFAULT_NAMESPACE = "main"
 _CATALOG_LOCK = RLock()
 
 
+def unpacked_bytes(data: Location) -> int:
+    """Estimate the size as text of a file or folder; ``NAME.parquet`` counts as compressed."""
+    return data.size() * (PARQUET_EXPANSION if data.uri.endswith(".parquet") else 1)
+
+
 def bucket_count(spark: SparkSession, data_bytes: int) -> int:
     """Choose enough buckets to occupy every core and to keep each bucket a task's worth of data."""
     wanted = max(spark.sparkContext.defaultParallelism, ceil(data_bytes / BYTES_PER_BUCKET))
@@ -56,7 +65,7 @@ class TableFiles:
     def __init__(self, spark: SparkSession, root: Location, buckets: int):
         self._spark = spark
         self._root = root
-        self._buckets = buckets
+        self.buckets = buckets
 
     def write_base(self, table: Table, rows: DataFrame) -> Version:
         folder, rows = _new_folder(table), table.conform(rows)
@@ -66,12 +75,12 @@ class TableFiles:
             return Version(folder)
         self._create_namespace(BUCKETED_NAMESPACE)
         (
-            rows.repartition(self._buckets, BUCKET_COLUMN)
-            .write.bucketBy(self._buckets, BUCKET_COLUMN)
+            rows.repartition(self.buckets, BUCKET_COLUMN)
+            .write.bucketBy(self.buckets, BUCKET_COLUMN)
             .sortBy(*table.key)
             .saveAsTable(_catalog_name(folder), format="parquet", path=self._path(folder))
         )
-        return Version(folder, self._buckets)
+        return Version(folder, self.buckets)
 
     def write_changes(self, table: Table, changes: DataFrame, change_no: int) -> str:
         folder = _new_folder(table)

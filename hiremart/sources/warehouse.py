@@ -7,7 +7,7 @@ overwritten or removed, so a table can be rebuilt from itself and running reader
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
@@ -22,7 +22,7 @@ from hiremart.operators.sizing import shuffle_partitions
 from hiremart.runtime.filesystem import Location
 from hiremart.runtime.session import run_together
 from hiremart.sources.manifest import Manifest, Version
-from hiremart.sources.table_files import TableFiles, bucket_count
+from hiremart.sources.table_files import TableFiles, bucket_count, unpacked_bytes
 from hiremart.tables import POSTINGS, STAR_SCHEMA, Star, Table
 
 
@@ -38,7 +38,7 @@ class Warehouse:
     """The published tables below the folder ``root``.
 
     ``buckets`` is the bucket count for tables written from now on. It defaults to the count that
-    the fact table already has. A new warehouse goes by the size of the data in the folder
+    the fact table already has. A new warehouse goes by the size of the data at the path or paths
     ``sized_for``, or else by the session's shuffle partitions.
     """
 
@@ -47,7 +47,7 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         buckets: int | None = None,
-        sized_for: str | None = None,
+        sized_for: str | Sequence[str] | None = None,
     ):
         self.spark = spark
         self.root = Location(spark, root)
@@ -58,13 +58,13 @@ class Warehouse:
         self._chosen_buckets = buckets
         self.buckets = buckets or in_use or shuffle_partitions(spark)
         if sized_for and not in_use:
-            self.size_for(sized_for)
+            self.size_for(*([sized_for] if isinstance(sized_for, str) else sized_for))
         self._registered: dict[str, Table] = {}
         self._lock = RLock()
 
     def size_for(self, *paths: str) -> None:
         """Fit the bucket count to the data at some paths, unless the caller has chosen one."""
-        data_bytes = sum(Location(self.spark, path).size() for path in paths)
+        data_bytes = sum(unpacked_bytes(Location(self.spark, path)) for path in paths)
         self.buckets = self._chosen_buckets or bucket_count(self.spark, data_bytes)
 
     @property
@@ -149,6 +149,7 @@ class Draft:
     def __init__(self, spark: SparkSession, files: TableFiles, start: Manifest):
         self.spark = spark
         self.start = start
+        self.buckets = files.buckets
         self.versions: dict[str, Version] = {}
         self.progress: dict[str, int] = {}
         self._files = files

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from datetime import date, datetime
 from math import log
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrame
 
 from hiremart.loading import queries as loading
+from hiremart.marts.flat import flatten
 from hiremart.models.titles import predict_titles
+from hiremart.operators import joins
 from hiremart.plans import queries as plans
-from hiremart.tables import PAIRS, POSTINGS
-from tests.builders import frame, write_dataset
+from hiremart.tables import PAIRS, POSTINGS, STAR_SCHEMA, Star
+from tests.builders import frame, typed_frame, write_dataset
 from tests.comparison import assert_rows
+from tests.example import example_star
 from tests.test_large_plans import plan_of
 
 
@@ -73,3 +78,39 @@ def test_titles_follow_naive_bayes_without_gathering_the_model_per_posting(spark
     expected = [(n, None, max((likelihood(n, t), t) for t in priors)[1]) for n in range(150, 300)]
     assert_rows(predicted, expected)
     assert "collect_list" not in plan_of(predicted)
+
+
+def wide_shuffles(rows: DataFrame) -> int:
+    """Count the shuffles that carry the long titles, and so whole postings."""
+
+    def below(node) -> Iterator:
+        yield node
+        for index in range(node.children().size()):
+            yield from below(node.children().apply(index))
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    nodes = below(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+    return sum(n.nodeName() == "Exchange" and "job_title_long" in n.schema().json() for n in nodes)
+
+
+@pytest.fixture
+def many_companies(spark, warehouse, settings) -> Star:
+    """A stored star schema whose companies are too many to broadcast."""
+    companies = spark.range(50_000).selectExpr("id AS company_id", "string(id) AS company_name")
+    warehouse.store(dict(zip(STAR_SCHEMA, example_star(spark)._replace(companies=companies))))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    return warehouse.star()
+
+
+def test_postings_get_their_company_without_leaving_their_buckets(many_companies):
+    assert wide_shuffles(flatten(many_companies)) == 0
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("last_id", [4, None])
+def test_a_lookup_by_id_is_a_left_join_whatever_the_ids(spark, last_id):
+    given = [(1, 7), (1, 7), (1, 8), (1, None), (2, 9), (3, None), (last_id, 7)]
+    rows = typed_frame(spark, "id bigint, key bigint", given)
+    lookup = typed_frame(spark, "key bigint, name string", [(7, "a"), (8, "b"), (None, "c")])
+    joined = joins.join_lookup_by_id(rows, lookup, "key", row_id="id")
+    assert_rows(joined, [(n, key, {7: "a", 8: "b"}.get(key)) for n, key in given])
