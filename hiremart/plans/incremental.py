@@ -13,8 +13,7 @@ from hiremart.maintenance.change_feed import DELETE_OP, Arrivals
 from hiremart.marts.flat import update_flat_mart
 from hiremart.marts.opportunity import merge_scores, score_postings
 from hiremart.marts.skills import KEY_SOURCES, update_skill_demand
-from hiremart.operators.constraints import any_null
-from hiremart.operators.joins import join_lookup
+from hiremart.operators.constraints import any_null, mark_orphans
 from hiremart.runtime.scratch import materialize
 from hiremart.runtime.session import run_together
 from hiremart.sources.warehouse import Draft, Warehouse
@@ -66,13 +65,12 @@ def take_in_batch(
 
 def _admit(draft: Draft, changes: DataFrame, companies: DataFrame) -> DataFrame:
     """Quarantine the changes with an unknown company, or without date or title; return the rest."""
-    known = companies.select("company_id", F.lit(True).alias("known"))
     reason = (
         F.when(F.col("op") == DELETE_OP, None)
-        .when(F.col("company_id").isNotNull() & F.col("known").isNull(), ORPHAN)
+        .when(F.col("is_orphan"), ORPHAN)
         .when(any_null(KEY_SOURCES), INCOMPLETE)
     )
-    matched = join_lookup(changes, known, ["company_id"], spread_by="change_id")
+    matched = mark_orphans(changes, companies, ["company_id"], spread_by="change_id")
     screened = matched.withColumn("reason", reason)
     refused = screened.where(F.col("reason").isNotNull()).dropDuplicates(["change_id"])
     draft.append(REFUSED_CHANGES, refused.join(draft.read(REFUSED_CHANGES), "change_id", "anti"))

@@ -15,9 +15,10 @@ from hiremart.loading import queries as loading
 from hiremart.marts.flat import flatten
 from hiremart.models.titles import predict_titles
 from hiremart.operators import joins
+from hiremart.plans import incremental
 from hiremart.plans import queries as plans
-from hiremart.tables import PAIRS, POSTINGS, STAR_SCHEMA, Star
-from tests.builders import frame, typed_frame, write_dataset
+from hiremart.tables import PAIRS, POSTING_CHANGES, POSTINGS, STAR_SCHEMA, Star
+from tests.builders import change, frame, typed_frame, write_dataset
 from tests.comparison import assert_rows
 from tests.example import example_star
 from tests.test_large_plans import plan_of
@@ -114,3 +115,14 @@ def test_a_lookup_by_id_is_a_left_join_whatever_the_ids(spark, last_id):
     lookup = typed_frame(spark, "key bigint, name string", [(7, "a"), (8, "b"), (None, "c")])
     joined = joins.join_lookup_by_id(rows, lookup, "key", row_id="id")
     assert_rows(joined, [(n, key, {7: "a", 8: "b"}.get(key)) for n, key in given])
+
+
+def test_changes_are_checked_against_the_companies_by_key_alone(spark, warehouse, many_companies):
+    values = {"job_title_short": "Analyst", "job_posted_date": datetime(2024, 1, 1)}
+    rows = [change(n, "insert", n, company_id=n, **values) for n in (-1, 1)]
+    with warehouse.transaction() as draft:
+        draft.create(incremental.REFUSED_CHANGES)
+        changes = frame(spark, POSTING_CHANGES, rows)
+        admitted = incremental._admit(draft, changes, many_companies.companies)
+    assert_rows(admitted.select("job_id"), [(1,)])
+    assert wide_shuffles(admitted) == 0
