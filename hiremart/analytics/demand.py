@@ -9,9 +9,12 @@ from hiremart.functions.dates import month_number, posting_month, year_label, ye
 from hiremart.marts.skills import MEASURES, complete_postings
 from hiremart.operators.joins import join_lookup
 from hiremart.operators.ordering import top_per_group
+from hiremart.operators.sizing import task_count
 
 ALL_TIME = "all"
 
+PAIRS_PER_TASK = 1_000_000
+
 
 def monthly_trend(postings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Give each skill's ``postings``, ``share`` and change in every month that has any posting.
@@ -155,7 +158,8 @@ def type_demand(postings: DataFrame, pairs: DataFrame, skills: DataFrame) -> Dat
     The distinct counts come from grouping in steps, from postings to companies to months, which
     keeps a popular type spread over many tasks until only counts are left.
     """
-    typed = join_lookup(pairs, skills, ["skill_id"], spread_by="job_id")
+    by_posting = pairs.repartition(task_count(pairs, PAIRS_PER_TASK), "job_id")
+    typed = join_lookup(by_posting, skills, ["skill_id"], spread_by="job_id")
     cell = ["skill_type", "month_start_date"]
     sums = [F.sum(name).alias(name) for name in ("skill_mentions", "postings")]
     return (

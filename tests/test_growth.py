@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from datetime import date, datetime
@@ -11,6 +12,7 @@ from random import Random
 import pytest
 from pyspark.sql import DataFrame
 
+from hiremart.analytics import demand
 from hiremart.loading import queries as loading
 from hiremart.marts.flat import flatten
 from hiremart.models.titles import predict_titles
@@ -126,3 +128,10 @@ def test_changes_are_checked_against_the_companies_by_key_alone(spark, warehouse
         admitted = incremental._admit(draft, changes, many_companies.companies)
     assert_rows(admitted.select("job_id"), [(1,)])
     assert wide_shuffles(admitted) == 0
+
+
+def test_type_demand_gets_more_tasks_for_more_pairs(spark):
+    star = example_star(spark)
+    pairs = spark.range(30_000_000).selectExpr("id DIV 3 AS job_id", "id % 3 AS skill_id")
+    plan = plan_of(demand.type_demand(star.postings, pairs, star.skills))
+    assert re.search(r"hashpartitioning\(job_id#\w+, 30\), REPARTITION_BY_NUM", plan)
