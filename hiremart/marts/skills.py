@@ -56,10 +56,13 @@ def known_pairs(pairs: DataFrame, skills: DataFrame) -> DataFrame:
     return join_lookup(pairs, known, ["skill_id"], spread_by="job_id", how="inner")
 
 
-def admitted_star(star: Star) -> Star:
-    """Keep the postings and the distinct pairs that the mart's keys admit."""
+def admitted_star(star: Star, buckets: int | None = None) -> Star:
+    """Keep the postings and the distinct pairs that the mart's keys admit.
+
+    ``buckets`` is the bucket count of the warehouse that is to store them.
+    """
     postings = complete_postings(star.postings)
-    pairs = distinct_pairs(known_pairs(star.pairs, star.skills))
+    pairs = distinct_pairs(known_pairs(star.pairs, star.skills), buckets)
     return star._replace(postings=postings, pairs=pairs.join(postings, "job_id", "left_semi"))
 
 
@@ -113,7 +116,8 @@ def update_skill_demand(
     taken out and what they contribute now is put in.
     """
     before = valid_demand(arrivals.touched(postings), arrivals.touched(pairs), skills)
-    after = valid_demand(arrivals.postings_after(postings), arrivals.pairs_after(pairs), skills)
+    pairs_after = arrivals.pairs_after(pairs, draft.buckets)
+    after = valid_demand(arrivals.postings_after(postings), pairs_after, skills)
     withdrawn = before.withColumns({name: -F.col(name) for name in MEASURES})
     add_to_demand(draft, after.unionByName(withdrawn))
 

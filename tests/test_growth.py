@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from hiremart.analytics import demand
 from hiremart.loading import queries as loading
 from hiremart.marts.flat import flatten
+from hiremart.marts.skills import admitted_star
 from hiremart.models.titles import predict_titles
 from hiremart.operators import joins
 from hiremart.plans import incremental
@@ -22,7 +23,7 @@ from hiremart.plans import queries as plans
 from hiremart.tables import PAIRS, POSTING_CHANGES, POSTINGS, STAR_SCHEMA, Star
 from tests.builders import change, frame, typed_frame, write_dataset
 from tests.comparison import assert_rows
-from tests.example import example_star
+from tests.example import PAIR_ROWS, example_star
 from tests.test_large_plans import plan_of
 
 
@@ -135,3 +136,9 @@ def test_type_demand_gets_more_tasks_for_more_pairs(spark):
     pairs = spark.range(30_000_000).selectExpr("id DIV 3 AS job_id", "id % 3 AS skill_id")
     plan = plan_of(demand.type_demand(star.postings, pairs, star.skills))
     assert re.search(r"hashpartitioning\(job_id#\w+, 30\), REPARTITION_BY_NUM", plan)
+
+
+def test_admitted_pairs_reach_their_buckets_in_one_shuffle(spark):
+    stored = admitted_star(example_star(spark), buckets=5).pairs.repartition(5, "job_id")
+    assert plan_of(stored).count("Exchange hashpartitioning") == 1
+    assert_rows(stored.select(*PAIRS.key), PAIR_ROWS)
