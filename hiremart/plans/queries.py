@@ -14,11 +14,9 @@ from hiremart.plans import run_reports
 from hiremart.plans.audit import run_entries, run_steps
 from hiremart.plans.build import REBUILD_STEPS, REFRESH_STEP, Build, steps_named
 from hiremart.quality.reports import marts_by_title
-from hiremart.runtime.scratch import scratch_path
 from hiremart.runtime.session import run_together
-from hiremart.sources.datasets import read_star, read_table
+from hiremart.sources.datasets import read_star, read_table, warehouse_for
 from hiremart.sources.deliveries import dataset_delivery, star_delivery, write_delivery
-from hiremart.sources.warehouse import Warehouse
 from hiremart.tables import (
     ARCHIVED_RUNS,
     FLAT_MART,
@@ -35,7 +33,7 @@ def full_build(spark: SparkSession, data_dir: str, root: str | None = None) -> D
 
     ``root`` names a lasting warehouse to build into.
     """
-    warehouse = _open(spark, data_dir, root)
+    warehouse = warehouse_for(spark, data_dir, root)
     folder = write_delivery(spark, star_delivery(read_star(spark, data_dir)))
     run = run_steps(Build(warehouse, folder, formats=LOSSLESS_FORMATS))
     return run_entries(warehouse, run).select("step_name", "table_name", "status", "rows_affected")
@@ -43,7 +41,7 @@ def full_build(spark: SparkSession, data_dir: str, root: str | None = None) -> D
 
 def delivery_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the marts from a dirty delivery, with a quarantine, and reconcile them per title."""
-    warehouse = _open(spark, data_dir, root)
+    warehouse = warehouse_for(spark, data_dir, root)
     folder = write_delivery(spark, dataset_delivery(spark, data_dir))
     run = run_steps(Build(warehouse, folder, quarantine=True), REBUILD_STEPS)
     if run.error:
@@ -60,7 +58,7 @@ def rerun_single_step(
     """
     steps = steps_named(step)
     star = read_star(spark, data_dir)
-    warehouse = _open(spark, data_dir, root)
+    warehouse = warehouse_for(spark, data_dir, root)
     build = Build(warehouse)
     run_together(
         spark,
@@ -106,7 +104,3 @@ def row_count_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every failed step the run that got it through, and how long that took."""
     return run_reports.failure_recovery(read_table(spark, data_dir, ARCHIVED_RUNS))
-
-
-def _open(spark: SparkSession, data_dir: str, root: str | None) -> Warehouse:
-    return Warehouse(spark, root or scratch_path(spark, "warehouse"), sized_for=data_dir)

@@ -20,6 +20,7 @@ from hiremart.models.titles import predict_titles
 from hiremart.operators import joins
 from hiremart.plans import incremental
 from hiremart.plans import queries as plans
+from hiremart.sources.warehouse import Warehouse
 from hiremart.tables import PAIRS, POSTING_CHANGES, POSTINGS, STAR_SCHEMA, Star
 from tests.builders import change, frame, typed_frame, write_dataset
 from tests.comparison import assert_rows
@@ -142,3 +143,9 @@ def test_admitted_pairs_reach_their_buckets_in_one_shuffle(spark):
     stored = admitted_star(example_star(spark), buckets=5).pairs.repartition(5, "job_id")
     assert plan_of(stored).count("Exchange hashpartitioning") == 1
     assert_rows(stored.select(*PAIRS.key), PAIR_ROWS)
+
+
+def test_a_gigabyte_of_csv_gets_buckets_that_a_task_can_sort(spark, tmp_path):
+    with open(tmp_path / "postings.csv", "wb") as file:
+        file.truncate(2**30)
+    assert Warehouse(spark, str(tmp_path / "warehouse"), sized_for=file.name).buckets == 16
