@@ -202,8 +202,8 @@ def refresh_tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the flat and skills marts from the rows that their keys admit, and preview them."""
-    star = skills.admitted_star(read_star(spark, data_dir))
     warehouse = scratch_warehouse(spark, data_dir)
+    star = skills.admitted_star(read_star(spark, data_dir), warehouse.buckets)
     warehouse.store({PAIRS: star.pairs})
     star = star._replace(pairs=warehouse.read(PAIRS))
     builds = [

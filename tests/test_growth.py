@@ -10,10 +10,11 @@ from math import log
 from random import Random
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from hiremart.analytics import demand
 from hiremart.loading import queries as loading
+from hiremart.marts import queries as marts
 from hiremart.marts.flat import flatten
 from hiremart.marts.skills import admitted_star
 from hiremart.models.titles import predict_titles
@@ -24,7 +25,7 @@ from hiremart.sources.warehouse import Warehouse
 from hiremart.tables import PAIRS, POSTING_CHANGES, POSTINGS, STAR_SCHEMA, Star
 from tests.builders import change, frame, typed_frame, write_dataset
 from tests.comparison import assert_rows
-from tests.example import PAIR_ROWS, example_star
+from tests.example import COMPANY_ROWS, PAIR_ROWS, POSTING_ROWS, SKILL_ROWS, example_star
 from tests.test_large_plans import plan_of
 
 
@@ -149,3 +150,33 @@ def test_a_gigabyte_of_csv_gets_buckets_that_a_task_can_sort(spark, tmp_path):
     with open(tmp_path / "postings.csv", "wb") as file:
         file.truncate(2**30)
     assert Warehouse(spark, str(tmp_path / "warehouse"), sized_for=file.name).buckets == 16
+
+
+@pytest.fixture
+def bulky_dir(tmp_path) -> str:
+    """The example star schema, in a dataset that holds 30 MB for the warehouse."""
+    rows = COMPANY_ROWS, SKILL_ROWS, POSTING_ROWS, PAIR_ROWS
+    folder = write_dataset(tmp_path, {table.name: r for table, r in zip(STAR_SCHEMA, rows)})
+    # Made-up filler that is never read. The documents have no part in a warehouse.
+    for name in ("posting_files", "documents"):
+        with open(tmp_path / f"{name}.parquet", "wb") as file:
+            file.truncate(30 * 2**20)
+    return folder
+
+
+@pytest.fixture
+def bucket_counts(monkeypatch) -> set[int]:
+    """The bucket counts of the tables that a test writes."""
+    counts, bucket_by = set(), DataFrameWriter.bucketBy
+
+    def record(writer: DataFrameWriter, count: int, column: str) -> DataFrameWriter:
+        counts.add(count)
+        return bucket_by(writer, count, column)
+
+    monkeypatch.setattr(DataFrameWriter, "bucketBy", record)
+    return counts
+
+
+def test_a_preview_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
+    marts.mart_previews(spark, bulky_dir)
+    assert bucket_counts == {4}
