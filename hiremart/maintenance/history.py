@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremart.functions.dates import moment
@@ -16,8 +16,9 @@ from hiremart.maintenance.change_feed import DELETE_OP
 from hiremart.operators.joins import join_lookup
 from hiremart.operators.merge import change_set
 from hiremart.operators.ordering import number_rows, with_preceding
-from hiremart.operators.sizing import measured
+from hiremart.operators.sizing import measured, shuffle_partitions
 from hiremart.runtime.scratch import materialize
+from hiremart.runtime.session import BUCKET_JOIN_SETTINGS, default_settings
 from hiremart.sources.warehouse import Draft, Warehouse
 from hiremart.tables import POSTING_CHANGES, POSTINGS, Table
 
@@ -34,6 +35,9 @@ VERSIONS = Table(
 )
 CHANGE_LOG = Table("history.posting_changes", POSTING_CHANGES.columns, key=("job_id", "change_id"))
 
+# A posting with more rows than this to replay is spread over several tasks.
+MAX_EVENTS_IN_TASK = 100_000
+
 
 def start_history(warehouse: Warehouse, postings: DataFrame) -> None:
     """Begin anew with one version of each posting, whose start is unknown and so null."""
@@ -48,27 +52,67 @@ def record_changes(draft: Draft, changes: DataFrame) -> None:
     """Take in changes that may be late or repeated, writing only the versions that they alter."""
     job_ids = materialize(changes.select("job_id").distinct())
     logged, stored = (
-        materialize(draft.read(table).join(job_ids, "job_id", "left_semi"))
-        for table in (CHANGE_LOG, VERSIONS)
+        draft.read(table).join(job_ids, "job_id", "left_semi") for table in (CHANGE_LOG, VERSIONS)
     )
+    logged = materialize(logged)
     new = materialize(changes.dropDuplicates(["change_id"]).join(logged, "change_id", "left_anti"))
     if not new.isEmpty():
         draft.append(CHANGE_LOG, new)
-        replayed = versions(stored.where(F.col("valid_from").isNull()), logged.unionByName(new))
-        draft.apply(VERSIONS, change_set(stored, replayed, VERSIONS.key))
+        first_rows = stored.where(F.col("valid_from").isNull())
+        replayed = versions(first_rows, logged.unionByName(new), draft.buckets)
+        with default_settings(draft.spark, BUCKET_JOIN_SETTINGS):
+            draft.apply(VERSIONS, change_set(stored, replayed, VERSIONS.key))
 
 
-def versions(postings: DataFrame, changes: DataFrame) -> DataFrame:
+def versions(postings: DataFrame, changes: DataFrame, buckets: int | None = None) -> DataFrame:
     """Replay distinct changes on postings, skipping those that alter nothing.
 
-    The work runs in range slices, so a posting may have any number of changes.
+    Postings are replayed after one shuffle, into ``buckets`` partitions if given. Those with very
+    many changes are replayed in range slices instead, so a posting may have any number of them.
     """
-    values, order = F.struct(*POSTINGS.attributes), ["job_id", "change_id"]
+    values = F.struct(*POSTINGS.attributes)
     supplied = F.when(F.col("op") != DELETE_OP, values).alias("values")
     # A posting's first row has a null ``change_id``, which sorts first.
-    events = changes.select(*order, "changed_at", supplied).unionByName(
+    events = changes.select("job_id", "change_id", "changed_at", supplied).unionByName(
         postings.select("job_id", values.alias("values")), allowMissingColumns=True
     )
+    is_sliced = (F.col("count") > MAX_EVENTS_IN_TASK) | F.col("id").isNull()
+    sliced = materialize(events.groupBy(F.col("job_id").alias("id")).count().where(is_sliced))
+    partitions = buckets or shuffle_partitions(events.sparkSession)
+    if sliced.isEmpty():
+        return _replay_by_posting(events, partitions)
+    few, many = (events.join(sliced, F.expr("job_id <=> id"), how) for how in ("anti", "semi"))
+    return _replay_by_posting(few, partitions).union(_replay_in_slices(many))
+
+
+def postings_as_of(history: DataFrame, at: datetime) -> DataFrame:
+    """Return the versions that were valid at a moment."""
+    started = F.col("valid_from").isNull() | (F.col("valid_from") <= moment(at))
+    not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > moment(at))
+    return POSTINGS.conform(history.where(started & not_ended))
+
+
+def _replay_by_posting(events: DataFrame, partitions: int) -> DataFrame:
+    in_order = Window.partitionBy("job_id").orderBy("change_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    validity = {
+        "version_no": F.count("values").over(so_far),
+        "valid_from": F.col("changed_at"),
+        "valid_to": F.lead("changed_at").over(in_order),
+        "ended_by": F.lead(_kind_of_event()).over(in_order),
+    }
+    return VERSIONS.conform(
+        events.repartition(partitions, "job_id")
+        .withColumn("before", F.lag("values").over(in_order))
+        .where(~F.col("values").eqNullSafe(F.col("before")))
+        .withColumns(validity)
+        .where(F.col("values").isNotNull())
+        .select("*", "values.*")
+    )
+
+
+def _replay_in_slices(events: DataFrame) -> DataFrame:
+    order = ["job_id", "change_id"]
     compared = with_preceding(events, ["job_id"], ["change_id"], F.struct("values"), "before")
     altering = compared.where(~F.col("values").eqNullSafe(F.col("before.values"))).drop("before")
     numbered = number_rows(altering, order, "place")
@@ -76,7 +120,7 @@ def versions(postings: DataFrame, changes: DataFrame) -> DataFrame:
         "job_id",
         (F.col("place") - 1).alias("place"),
         F.col("changed_at").alias("valid_to"),
-        F.when(F.col("values").isNull(), "delete").otherwise("update").alias("ended_by"),
+        _kind_of_event().alias("ended_by"),
     )
     ended = numbered.where(F.col("values").isNotNull()).join(ends, ["job_id", "place"], "left")
     counted = number_rows(ended.drop("place"), order, "place")
@@ -88,8 +132,5 @@ def versions(postings: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def postings_as_of(history: DataFrame, at: datetime) -> DataFrame:
-    """Return the versions that were valid at a moment."""
-    started = F.col("valid_from").isNull() | (F.col("valid_from") <= moment(at))
-    not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > moment(at))
-    return POSTINGS.conform(history.where(started & not_ended))
+def _kind_of_event() -> Column:
+    return F.when(F.col("values").isNull(), "delete").otherwise("update")

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # A stream looks up the files of each batch in a job, by default with one task for every file.
 FILE_LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
 
+# Lets a join on (job_id, skill_id) use tables that are bucketed by job_id alone.
+BUCKET_JOIN_SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 # Settings that a running session cannot change.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -28,8 +31,7 @@ STARTUP_SETTINGS = {
 
 # Settings that apply unless the cluster or the caller has chosen otherwise.
 RECOMMENDED_SETTINGS = {
-    # Lets a join on (job_id, skill_id) use tables that are bucketed by job_id alone.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    **BUCKET_JOIN_SETTINGS,
     # A hash join needs no sort; Spark picks it only where every partition was measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keeps streaming state on disk instead of on the executors' heap.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from hiremart.analytics import demand
 from hiremart.loading import queries as loading
+from hiremart.maintenance import history
 from hiremart.marts import queries as marts
 from hiremart.marts.flat import flatten
 from hiremart.marts.skills import admitted_star
@@ -180,3 +181,19 @@ def bucket_counts(monkeypatch) -> set[int]:
 def test_a_preview_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
     marts.mart_previews(spark, bulky_dir)
     assert bucket_counts == {4}
+
+
+def test_only_postings_with_very_many_changes_are_replayed_in_slices(spark, monkeypatch):
+    random = Random(1)
+    rows = [
+        change(n, random.choice(["update", "update", "delete"]), n % 2 and n % 20)
+        | {"job_via": random.choice(["a", None]), "changed_at": datetime(2025, 1, 1 + n % 28)}
+        for n in range(120)
+    ]
+    postings = frame(spark, POSTINGS, [{"job_id": n} for n in range(10)])
+    changes = frame(spark, POSTING_CHANGES, rows)
+    replayed = history.versions(postings, changes)
+    assert plan_of(replayed).count("Exchange") == 1 and "ExistingRDD" not in plan_of(replayed)
+    for limit in (0, 20):
+        monkeypatch.setattr(history, "MAX_EVENTS_IN_TASK", limit)
+        assert_rows(history.versions(postings, changes), replayed.collect())
