@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from hiremart.analytics import demand
 from hiremart.loading import queries as loading
 from hiremart.maintenance import history
+from hiremart.maintenance.change_feed import distinct_pairs
 from hiremart.marts import queries as marts
 from hiremart.marts.flat import flatten
 from hiremart.marts.skills import admitted_star
@@ -197,3 +198,9 @@ def test_only_postings_with_very_many_changes_are_replayed_in_slices(spark, monk
     for limit in (0, 20):
         monkeypatch.setattr(history, "MAX_EVENTS_IN_TASK", limit)
         assert_rows(history.versions(postings, changes), replayed.collect())
+
+
+def test_the_tasks_that_make_pairs_distinct_are_not_merged(spark):
+    pairs = frame(spark, PAIRS, PAIR_ROWS * 2)
+    assert distinct_pairs(pairs).rdd.getNumPartitions() == 8
+    assert distinct_pairs(pairs, buckets=5).rdd.getNumPartitions() == 5
