@@ -24,6 +24,7 @@ from hiremart.operators import joins
 from hiremart.plans import incremental
 from hiremart.plans import queries as plans
 from hiremart.sources.warehouse import Warehouse
+from hiremart.streaming import queries as streaming
 from hiremart.tables import PAIRS, POSTING_CHANGES, POSTINGS, STAR_SCHEMA, Star
 from tests.builders import change, frame, typed_frame, write_dataset
 from tests.comparison import assert_rows
@@ -204,3 +205,8 @@ def test_the_tasks_that_make_pairs_distinct_are_not_merged(spark):
     pairs = frame(spark, PAIRS, PAIR_ROWS * 2)
     assert distinct_pairs(pairs).rdd.getNumPartitions() == 8
     assert distinct_pairs(pairs, buckets=5).rdd.getNumPartitions() == 5
+
+
+def test_streamed_demand_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
+    streaming.stream_skill_demand(spark, bulky_dir)
+    assert bucket_counts == {4}
