@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hiremart.functions.dates import moment
 from hiremart.functions.scoring import tier_counts
 from hiremart.operators.constraints import key_violations, missing_parents
-from hiremart.operators.joins import join_lookup, union_all
+from hiremart.operators.joins import join_lookup_by_id, union_all
 from hiremart.operators.ordering import page
 from hiremart.sources.warehouse import Warehouse
 from hiremart.tables import FLAT_MART, MART_SKILLS, MONTHS, PAIRS, SKILL_DEMAND, Star, Table
@@ -75,7 +75,7 @@ def tier_report(snapshot: DataFrame, as_of: date) -> DataFrame:
 def loaded_postings(star: Star) -> DataFrame:
     """List each posting with what the other tables hold for it: its company and its skill count."""
     counts = star.pairs.groupBy("job_id").agg(F.count("*").alias("skill_count"))
-    named = join_lookup(star.postings, star.companies, ["company_id"], spread_by="job_id")
+    named = join_lookup_by_id(star.postings, star.companies, "company_id", row_id="job_id")
     return named.join(counts, "job_id", "left").fillna(0, ["skill_count"])
 
 

@@ -23,6 +23,7 @@ from hiremart.models.titles import predict_titles
 from hiremart.operators import joins
 from hiremart.plans import incremental
 from hiremart.plans import queries as plans
+from hiremart.quality.reports import loaded_postings
 from hiremart.sources.warehouse import Warehouse
 from hiremart.streaming import queries as streaming
 from hiremart.tables import PAIRS, POSTING_CHANGES, POSTINGS, STAR_SCHEMA, Star
@@ -210,3 +211,7 @@ def test_the_tasks_that_make_pairs_distinct_are_not_merged(spark):
 def test_streamed_demand_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
     streaming.stream_skill_demand(spark, bulky_dir)
     assert bucket_counts == {4}
+
+
+def test_loaded_postings_are_listed_without_leaving_their_buckets(many_companies):
+    assert wide_shuffles(loaded_postings(many_companies)) == 0
