@@ -215,3 +215,8 @@ def test_streamed_demand_gets_more_buckets_for_more_data(spark, bulky_dir, bucke
 
 def test_loaded_postings_are_listed_without_leaving_their_buckets(many_companies):
     assert wide_shuffles(loaded_postings(many_companies)) == 0
+
+
+def test_a_rerun_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
+    plans.rerun_single_step(spark, bulky_dir)
+    assert bucket_counts == {4}
