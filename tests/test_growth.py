@@ -220,3 +220,8 @@ def test_loaded_postings_are_listed_without_leaving_their_buckets(many_companies
 def test_a_rerun_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
     plans.rerun_single_step(spark, bulky_dir)
     assert bucket_counts == {4}
+
+
+def test_a_demand_update_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
+    marts.skills_mart_update(spark, bulky_dir)
+    assert bucket_counts == {4}
