@@ -225,3 +225,8 @@ def test_a_rerun_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts
 def test_a_demand_update_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
     marts.skills_mart_update(spark, bulky_dir)
     assert bucket_counts == {4}
+
+
+def test_the_flat_mart_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
+    marts.flat_mart(spark, bulky_dir)
+    assert bucket_counts == {4}
