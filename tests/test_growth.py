@@ -230,3 +230,8 @@ def test_a_demand_update_gets_more_buckets_for_more_data(spark, bulky_dir, bucke
 def test_the_flat_mart_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
     marts.flat_mart(spark, bulky_dir)
     assert bucket_counts == {4}
+
+
+def test_a_skill_search_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
+    marts.flat_mart_skill_search(spark, bulky_dir)
+    assert bucket_counts == {4}
