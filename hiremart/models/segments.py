@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.models.features import skill_tokens
+from hiremart.operators.sizing import task_count
 from hiremart.runtime.scratch import materialize
 
+# The fit caches each posting as objects, which are many times larger than its Parquet row.
+POSTINGS_PER_TASK = 250_000
+
 
 def segment_postings(
     pairs: DataFrame, segments: int = 12, iterations: int = 12, seed: int = 1
@@ -25,7 +29,15 @@ def segment_postings(
             inputCol="tokens", outputCol="features", vocabSize=skills, binary=True
         )
         k_means = KMeans(k=segments, maxIter=iterations, seed=seed, predictionCol="segment")
-        model = Pipeline(stages=[vectorizer, k_means]).fit(described)
+        model = Pipeline(stages=[vectorizer, k_means]).fit(_in_small_tasks(described))
         clustered = model.transform(described)
     skill_count = F.size("tokens").cast("bigint").alias("skill_count")
     return clustered.select("job_id", skill_count, "segment")
+
+
+def _in_small_tasks(described: DataFrame) -> DataFrame:
+    """Deal many postings out by their number, in a fixed order so that the seed decides the fit."""
+    if described.count() <= POSTINGS_PER_TASK * described.rdd.getNumPartitions():
+        return described
+    tasks = task_count(described, POSTINGS_PER_TASK)
+    return described.repartition(tasks, "job_id").sortWithinPartitions("job_id")

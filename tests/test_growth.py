@@ -19,6 +19,7 @@ from hiremart.maintenance.change_feed import distinct_pairs
 from hiremart.marts import queries as marts
 from hiremart.marts.flat import flatten
 from hiremart.marts.skills import admitted_star
+from hiremart.models import segments
 from hiremart.models.titles import predict_titles
 from hiremart.operators import joins
 from hiremart.plans import incremental
@@ -235,3 +236,18 @@ def test_the_flat_mart_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_
 def test_a_skill_search_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
     marts.flat_mart_skill_search(spark, bulky_dir)
     assert bucket_counts == {4}
+
+
+def test_segments_are_fitted_in_more_tasks_for_more_postings(spark, monkeypatch):
+    tasks, fit = [], segments.Pipeline.fit
+
+    def record(pipeline, rows: DataFrame):
+        tasks.append(rows.rdd.getNumPartitions())
+        return fit(pipeline, rows)
+
+    monkeypatch.setattr(segments.Pipeline, "fit", record)
+    monkeypatch.setattr(segments, "POSTINGS_PER_TASK", 10)
+    pairs = frame(spark, PAIRS, [(n, n % 2) for n in range(50)])
+    segmented = segments.segment_postings(pairs, segments=2)
+    assert_rows(segmented.groupBy("segment").count(), [(0, 25), (1, 25)])
+    assert tasks == [5]
