@@ -251,3 +251,8 @@ def test_segments_are_fitted_in_more_tasks_for_more_postings(spark, monkeypatch)
     segmented = segments.segment_postings(pairs, segments=2)
     assert_rows(segmented.groupBy("segment").count(), [(0, 25), (1, 25)])
     assert tasks == [5]
+
+
+def test_a_streamed_refresh_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
+    streaming.stream_opportunity_refresh(spark, bulky_dir)
+    assert bucket_counts == {4}
