@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from hiremart.analytics import demand
 from hiremart.loading import queries as loading
 from hiremart.maintenance import history
+from hiremart.maintenance import queries as maintenance
 from hiremart.maintenance.change_feed import distinct_pairs
 from hiremart.marts import queries as marts
 from hiremart.marts.flat import flatten
@@ -256,3 +257,8 @@ def test_segments_are_fitted_in_more_tasks_for_more_postings(spark, monkeypatch)
 def test_a_streamed_refresh_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
     streaming.stream_opportunity_refresh(spark, bulky_dir)
     assert bucket_counts == {4}
+
+
+def test_a_deleting_merge_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
+    maintenance.merge_delete_missing(spark, bulky_dir)
+    assert bucket_counts == {4}
