@@ -262,3 +262,8 @@ def test_a_streamed_refresh_gets_more_buckets_for_more_data(spark, bulky_dir, bu
 def test_a_deleting_merge_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
     maintenance.merge_delete_missing(spark, bulky_dir)
     assert bucket_counts == {4}
+
+
+def test_an_inserting_merge_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
+    maintenance.merge_insert_new(spark, bulky_dir)
+    assert bucket_counts == {4}
