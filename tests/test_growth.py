@@ -267,3 +267,8 @@ def test_a_deleting_merge_gets_more_buckets_for_more_data(spark, bulky_dir, buck
 def test_an_inserting_merge_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
     maintenance.merge_insert_new(spark, bulky_dir)
     assert bucket_counts == {4}
+
+
+def test_a_full_merge_gets_more_buckets_for_more_data(spark, bulky_dir, bucket_counts):
+    maintenance.merge_sync(spark, bulky_dir)
+    assert bucket_counts == {4}
