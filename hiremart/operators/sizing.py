@@ -34,7 +34,7 @@ def pinned_split_bytes(scan: DataFrame) -> int:
     spark.conf.set(name, tasks)
     per_file = _settings(spark).filesOpenCostInBytes()
     files = scan._jdf.queryExecution().analyzed().relation().location()
-    share = (files.sizeInBytes() + per_file * len(files.inputFiles())) // tasks
+    share = (files.sizeInBytes() + per_file * _scanned_file_count(spark, files)) // tasks
     return min(_settings(spark).filesMaxPartitionBytes(), max(per_file, share))
 
 
@@ -73,6 +73,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _scanned_file_count(spark: SparkSession, files: JavaObject) -> int:
+    """Count the files that a scan opens, which leaves out the empty ones."""
+    no_filters = spark._jvm.PythonUtils.toSeq([])
+    folders = files.listFiles(no_filters, no_filters)
+    return sum(folders.apply(index).files().size() for index in range(folders.size()))
+
+
 def _settings(spark: SparkSession) -> JavaObject:
     """The session's SQL settings, with sizes such as ``10m`` already turned into numbers."""
     return spark._jsparkSession.sessionState().conf()

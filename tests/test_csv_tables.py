@@ -100,3 +100,11 @@ def test_a_quote_that_never_closes_cannot_gather_a_large_file(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path)), as_read([("0", "first"), ("1", rest)]))
     with pytest.raises(Exception, match="is a quote never closed"):
         read_csv(spark, str(tmp_path), max_record_bytes=2000).collect()
+
+
+def test_empty_parts_do_not_hide_that_another_is_split(spark, tmp_path, settings):
+    settings({"spark.sql.files.openCostInBytes": 2000})
+    (tmp_path / "full.csv").write_text("a,b\n" + "".join(f'{n},"x\ny"\n' for n in range(500)))
+    for part in range(4):
+        (tmp_path / f"empty-{part}.csv").touch()
+    assert_rows(read_csv(spark, str(tmp_path)), [(str(n), "x\ny", None) for n in range(500)])
