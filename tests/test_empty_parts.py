@@ -29,3 +29,8 @@ def with_empty_parts(spark, tmp_path, settings, monkeypatch) -> str:
 def test_postings_load_beside_empty_parts(spark, with_empty_parts):
     postings = loading.load_fact_job_postings(spark, with_empty_parts)
     assert_rows(postings.select("job_id"), [(n,) for n in range(1000)])
+
+
+def test_every_record_beside_empty_parts_is_counted(spark, with_empty_parts):
+    report = loading.warehouse_load(spark, with_empty_parts).select("source_rows", "loaded_rows")
+    assert_rows(report, [(0, 0), (0, 0), (0, 0), (1000, 1000)])
