@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -42,6 +44,10 @@ RECOMMENDED_SETTINGS = {
     **FILE_LISTING_SETTINGS,
 }
 
+# How many running blocks rely on each setting that ``default_settings`` has given a session.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_HOLDERS_LOCK = Lock()
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -57,13 +63,23 @@ def get_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of the settings that the session leaves unset."""
-    unset = _set_where_unset(spark, settings)
+    """Apply, for the length of a block, those of the settings that the session leaves unset.
+
+    Where blocks overlap, as in ``run_together``, a setting lasts until the last of them ends.
+    """
+    with _HOLDERS_LOCK:
+        held = {(spark, name) for name in _set_where_unset(spark, settings)}
+        held |= {(spark, name) for name in settings} & _holders.keys()
+        _holders.update(held)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _HOLDERS_LOCK:
+            _holders.subtract(held)
+            for _, name in held:
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.operators.merge import ACTION, DELETE, latest_per_key
+from hiremart.operators.sizing import shuffle_partitions
 from hiremart.runtime.filesystem import Location
 from hiremart.sources.manifest import Version
 from hiremart.tables import Table
@@ -59,6 +60,20 @@ def bucket_count(spark: SparkSession, data_bytes: int) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
+def task_settings(spark: SparkSession, buckets: int) -> dict[str, str]:
+    """Session settings under which a task gets about a bucket's worth of data.
+
+    Otherwise a shuffle is no wider for a larger table, and Spark merges its partitions up to 64 MB
+    of compressed rows, which can be many millions of keys.
+    """
+    width = max(buckets, shuffle_partitions(spark))
+    merged_bytes = BYTES_PER_BUCKET // PARQUET_EXPANSION
+    return {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(merged_bytes),
+    }
+
+
 class TableFiles:
     """Writes versions of tables into new folders below ``root``; never touches an existing one."""
 

@@ -8,7 +8,7 @@ overwritten or removed, so a table can be rebuilt from itself and running reader
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import replace
 from functools import partial
 from threading import RLock
@@ -20,9 +20,9 @@ from hiremart.operators.constraints import declared_rules, enforce
 from hiremart.operators.merge import ACTION, DELETE, INSERT, UPSERT
 from hiremart.operators.sizing import shuffle_partitions
 from hiremart.runtime.filesystem import Location
-from hiremart.runtime.session import run_together
+from hiremart.runtime.session import default_settings, run_together
 from hiremart.sources.manifest import Manifest, Version
-from hiremart.sources.table_files import TableFiles, bucket_count, unpacked_bytes
+from hiremart.sources.table_files import TableFiles, bucket_count, task_settings, unpacked_bytes
 from hiremart.tables import POSTINGS, STAR_SCHEMA, Star, Table
 
 
@@ -72,6 +72,10 @@ class Warehouse:
         """Session settings under which shuffles are as wide as this warehouse's tables."""
         return {"spark.sql.shuffle.partitions": str(self.buckets)}
 
+    def bucket_sized_tasks(self) -> AbstractContextManager[None]:
+        """Keep the tasks of a block about as large as a bucket, as every transaction does."""
+        return default_settings(self.spark, task_settings(self.spark, self.buckets))
+
     def as_published(self) -> Draft:
         """Return a view of all tables as they are now, which later changes do not affect."""
         return Draft(self.spark, self._files, self._current())
@@ -95,7 +99,8 @@ class Warehouse:
     def transaction(self) -> Iterator[Draft]:
         """Publish everything written to the draft at once, unless the block raises."""
         draft = self.as_published()
-        yield draft
+        with self.bucket_sized_tasks():
+            yield draft
         if draft.versions or draft.progress:
             self._publish(draft)
 
