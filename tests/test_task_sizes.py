@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from hiremart.maintenance.statements import insert_rows
 from hiremart.runtime.session import default_settings
+from hiremart.streaming import queries as streaming
 from hiremart.tables import PAIRS, POSTINGS, STAR_SCHEMA
 from tests.builders import frame
 from tests.example import example_star
@@ -56,3 +57,8 @@ def test_a_default_lasts_until_the_last_overlapping_block_ends(spark):
             first.close()
             assert spark.conf.get(name, None) == "1m"
     assert spark.conf.get(name, None) is None
+
+
+def test_streamed_pairs_are_compared_in_a_task_per_bucket(spark, sample_dir, run_plans):
+    streaming.stream_skill_demand(spark, sample_dir, waves=1)
+    assert narrowest_shuffle(run_plans, "job_id") == 2
