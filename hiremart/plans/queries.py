@@ -60,10 +60,12 @@ def rerun_single_step(
     star = read_star(spark, data_dir)
     warehouse = warehouse_for(spark, data_dir, root)
     build = Build(warehouse)
+    warehouse.store({POSTINGS: star.postings})
+    # The marts have the buckets of the stored postings, which so need no further shuffle.
+    star = star._replace(postings=warehouse.read(POSTINGS))
     run_together(
         spark,
         [
-            lambda: warehouse.store({POSTINGS: star.postings}),
             lambda: build_flat_mart(warehouse, star),
             lambda: build_snapshot(warehouse, star.postings, build.as_of),
         ],

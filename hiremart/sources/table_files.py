@@ -71,6 +71,9 @@ def task_settings(spark: SparkSession, buckets: int) -> dict[str, str]:
     return {
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(merged_bytes),
+        # Spark drops the shuffle before a write whose rows come from equal buckets. It would then
+        # see no use for those buckets either, and leave one task to sort many of them.
+        "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     }
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from hiremart.maintenance.statements import insert_rows
+from hiremart.plans.queries import rerun_single_step
 from hiremart.runtime.session import default_settings
 from hiremart.streaming import queries as streaming
 from hiremart.tables import PAIRS, POSTINGS, STAR_SCHEMA
@@ -62,3 +63,9 @@ def test_a_default_lasts_until_the_last_overlapping_block_ends(spark):
 def test_streamed_pairs_are_compared_in_a_task_per_bucket(spark, sample_dir, run_plans):
     streaming.stream_skill_demand(spark, sample_dir, waves=1)
     assert narrowest_shuffle(run_plans, "job_id") == 2
+
+
+def test_a_rerun_builds_its_marts_from_the_stored_buckets(spark, sample_dir, settings, run_plans):
+    settings({"spark.sql.maxMetadataStringLength": 2000})
+    rerun_single_step(spark, sample_dir)
+    assert sum("fact_job_postings.parquet" in plan for plan in run_plans) == 1
