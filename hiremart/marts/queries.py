@@ -111,7 +111,8 @@ def skills_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
     postings, pairs, all_skills = map(warehouse.read, (POSTINGS, PAIRS, SKILLS))
     demand = skills.valid_demand(postings, pairs, all_skills)
     build = partial(warehouse.store, {SKILL_DEMAND: demand})
-    _, arrivals = run_together(spark, [build, partial(_arrivals, data_dir, pairs)])
+    with warehouse.bucket_sized_tasks():
+        _, arrivals = run_together(spark, [build, partial(_arrivals, data_dir, pairs)])
     with warehouse.transaction() as draft:
         skills.update_skill_demand(draft, postings, pairs, all_skills, arrivals)
     return warehouse.read(skills.DEMAND_CHANGES)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from hiremart.maintenance.statements import insert_rows
+from hiremart.marts import queries as marts
 from hiremart.plans.queries import rerun_single_step
 from hiremart.runtime.session import default_settings
 from hiremart.streaming import queries as streaming
@@ -69,3 +70,8 @@ def test_a_rerun_builds_its_marts_from_the_stored_buckets(spark, sample_dir, set
     settings({"spark.sql.maxMetadataStringLength": 2000})
     rerun_single_step(spark, sample_dir)
     assert sum("fact_job_postings.parquet" in plan for plan in run_plans) == 1
+
+
+def test_a_demand_update_has_a_task_per_bucket_throughout(spark, sample_dir, run_plans):
+    marts.skills_mart_update(spark, sample_dir)
+    assert narrowest_shuffle(run_plans, "job_id") == narrowest_shuffle(run_plans, "skill_id") == 2
