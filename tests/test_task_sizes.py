@@ -75,3 +75,9 @@ def test_a_rerun_builds_its_marts_from_the_stored_buckets(spark, sample_dir, set
 def test_a_demand_update_has_a_task_per_bucket_throughout(spark, sample_dir, run_plans):
     marts.skills_mart_update(spark, sample_dir)
     assert narrowest_shuffle(run_plans, "job_id") == narrowest_shuffle(run_plans, "skill_id") == 2
+
+
+def test_the_flat_mart_finds_companies_in_a_task_per_bucket(spark, sample_dir, settings, run_plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    marts.flat_mart(spark, sample_dir)
+    assert narrowest_shuffle(run_plans, "company_id") == 2
