@@ -81,3 +81,10 @@ def test_the_flat_mart_finds_companies_in_a_task_per_bucket(spark, sample_dir, s
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     marts.flat_mart(spark, sample_dir)
     assert narrowest_shuffle(run_plans, "company_id") == 2
+
+
+def test_a_search_finds_companies_in_a_task_per_bucket(spark, sample_dir, settings, run_plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    marts.flat_mart_skill_search(spark, sample_dir).collect()
+    assert narrowest_shuffle(run_plans, "company_id") == 2
+    assert "Exchange" not in run_plans[-1]
