@@ -88,3 +88,9 @@ def test_a_search_finds_companies_in_a_task_per_bucket(spark, sample_dir, settin
     marts.flat_mart_skill_search(spark, sample_dir).collect()
     assert narrowest_shuffle(run_plans, "company_id") == 2
     assert "Exchange" not in run_plans[-1]
+
+
+def test_a_streamed_refresh_reads_its_tables_bucket_by_bucket(spark, sample_dir, run_plans):
+    streaming.stream_opportunity_refresh(spark, sample_dir, waves=1)
+    assert any("Bucketed: true" in plan for plan in run_plans)
+    assert not any("Bucketed: false (disabled by query planner)" in plan for plan in run_plans)
