@@ -59,7 +59,7 @@ def update_rows(
     warehouse: Warehouse, table: Table, rows: DataFrame, unchecked: Tables = ()
 ) -> None:
     """Overwrite the stored rows that have the keys of ``rows``, which must not repeat."""
-    enforce({f"key of the update for {table.name}": key_violations(rows, table.key)})
+    _enforce_key(warehouse, table, rows, "update")
     with warehouse.transaction() as draft:
         matched = rows.join(draft.read(table), list(table.key), "left_semi")
         _update(draft, table, matched, _except(table.parents, unchecked))
@@ -128,7 +128,7 @@ def sync_to_extract(
     An extract with repeated or null keys is refused. Returns every key of either side with the
     ``merge_action`` it calls for and, for an update, the names of its ``changed_columns``.
     """
-    enforce({f"key of the extract for {table.name}": key_violations(extract, table.key)})
+    _enforce_key(warehouse, table, extract, "extract")
     action = F.col(merge.ACTION)
     changed = F.when(action == merge.UPDATE, merge.differing_names(table.attributes))
     with warehouse.transaction() as draft:
@@ -174,6 +174,16 @@ def run_without_offenders(
     return {}
 
 
+def _enforce_key(warehouse: Warehouse, table: Table, rows: DataFrame, role: str) -> None:
+    """Refuse null or repeated keys.
+
+    Sound keys all differ, so counting them before the shuffle would only fill a task's memory.
+    """
+    keys = rows.select(*table.key).repartition(warehouse.buckets, *table.key)
+    with warehouse.bucket_sized_tasks():
+        enforce({f"key of the {role} for {table.name}": key_violations(keys, table.key)})
+
+
 def _update(draft: Draft, table: Table, rows: DataFrame, parents: Tables) -> None:
     if parents or table.required:
         rows = Screen(draft, table, rows).required_values().known_parents(parents).sound_rows()

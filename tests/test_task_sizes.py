@@ -8,6 +8,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from hiremart.maintenance import queries as maintenance
 from hiremart.maintenance.statements import insert_rows
 from hiremart.marts import queries as marts
 from hiremart.plans.queries import rerun_single_step
@@ -94,3 +95,14 @@ def test_a_streamed_refresh_reads_its_tables_bucket_by_bucket(spark, sample_dir,
     streaming.stream_opportunity_refresh(spark, sample_dir, waves=1)
     assert any("Bucketed: true" in plan for plan in run_plans)
     assert not any("Bucketed: false (disabled by query planner)" in plan for plan in run_plans)
+
+
+def assert_keys_are_counted_in_buckets(plans: list[str]) -> None:
+    counting = r"HashAggregate\(keys=\[job_id#\w+\], functions=\[partial_count.*\n(.*)"
+    (counted,) = re.findall(counting, "\n".join(plans))
+    assert re.search(r"Exchange hashpartitioning\(job_id#\w+, 2\), REPARTITION_BY_NUM", counted)
+
+
+def test_a_deleting_merge_checks_its_extract_bucket_by_bucket(spark, sample_dir, run_plans):
+    maintenance.merge_delete_missing(spark, sample_dir)
+    assert_keys_are_counted_in_buckets(run_plans)
