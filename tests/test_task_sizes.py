@@ -106,3 +106,8 @@ def assert_keys_are_counted_in_buckets(plans: list[str]) -> None:
 def test_a_deleting_merge_checks_its_extract_bucket_by_bucket(spark, sample_dir, run_plans):
     maintenance.merge_delete_missing(spark, sample_dir)
     assert_keys_are_counted_in_buckets(run_plans)
+
+
+def test_an_inserting_merge_checks_its_extract_bucket_by_bucket(spark, sample_dir, run_plans):
+    maintenance.merge_insert_new(spark, sample_dir)
+    assert_keys_are_counted_in_buckets(run_plans)
