@@ -111,3 +111,8 @@ def test_a_deleting_merge_checks_its_extract_bucket_by_bucket(spark, sample_dir,
 def test_an_inserting_merge_checks_its_extract_bucket_by_bucket(spark, sample_dir, run_plans):
     maintenance.merge_insert_new(spark, sample_dir)
     assert_keys_are_counted_in_buckets(run_plans)
+
+
+def test_a_full_merge_checks_its_extract_bucket_by_bucket(spark, sample_dir, run_plans):
+    maintenance.merge_sync(spark, sample_dir)
+    assert_keys_are_counted_in_buckets(run_plans)
