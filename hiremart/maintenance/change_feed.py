@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hiremart.functions.dates import moment
 from hiremart.operators.merge import ACTION, DELETE, UPSERT, apply_change_set, latest_per_key
-from hiremart.operators.sizing import shuffle_partitions
+from hiremart.operators.sizing import fits_unpacked, shuffle_partitions
 from hiremart.runtime.scratch import materialize
 from hiremart.tables import PAIRS, POSTINGS
 
@@ -32,9 +32,17 @@ def net_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(as_change_set(changes), POSTINGS.key, "change_id")
 
 
-def current_postings(postings: DataFrame, changes: DataFrame) -> DataFrame:
-    """Return the postings as they are after all the changes."""
-    return apply_change_set(postings, net_changes(changes), POSTINGS.key)
+def current_postings(
+    postings: DataFrame, changes: DataFrame, buckets: int | None = None
+) -> DataFrame:
+    """Return the postings as they are after all the changes.
+
+    Given a warehouse's ``buckets``, changes too many to broadcast are applied in those, in a
+    shuffle that storing or merging the result there shares.
+    """
+    if buckets and fits_unpacked(changes):
+        buckets = None
+    return apply_change_set(postings, net_changes(changes), POSTINGS.key, buckets)
 
 
 def distinct_inserts(changes: DataFrame) -> DataFrame:

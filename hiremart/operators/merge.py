@@ -78,7 +78,17 @@ def change_set(
     return changes_of(compare(target, source, key, update_on), key)
 
 
-def apply_change_set(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Return ``target`` as it is after the changes."""
-    untouched = target.join(changes.select(*key), list(key), "left_anti").select(*target.columns)
+def apply_change_set(
+    target: DataFrame, changes: DataFrame, key: Sequence[str], buckets: int | None = None
+) -> DataFrame:
+    """Return ``target`` as it is after the changes.
+
+    Given ``buckets``, both are dealt out by key, and a task holds the changed keys of one bucket.
+    """
+    if buckets:
+        target, changes = (rows.repartition(buckets, *key) for rows in (target, changes))
+    # Spark chooses its own partitions for a join unless a step, like this renaming, precedes it.
+    changed = changes.select(*(F.col(name).alias(f"_changed_{name}") for name in key))
+    same = [F.col(name) == F.col(f"_changed_{name}") for name in key]
+    untouched = target.join(changed.hint("shuffle_hash") if buckets else changed, same, "left_anti")
     return untouched.union(changes.where(F.col(ACTION) != DELETE).select(*target.columns))

@@ -12,6 +12,9 @@ from hiremart.runtime.scratch import materialize
 # Compressed Parquet of this size is already worth a task of its own when it is turned into text.
 BYTES_PER_COSTLY_TASK = 256 * 2**10
 
+# Unpacked rows take about this many times their size in compressed Parquet.
+PARQUET_EXPANSION = 8
+
 
 def planned_bytes(rows: DataFrame) -> int:
     """The planner's size of ``rows``: measured for stored rows, estimated for computed ones."""
@@ -23,6 +26,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return planned_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
+def fits_unpacked(stored: DataFrame) -> bool:
+    """Check stored rows against the broadcast limit by their size in memory.
+
+    The planner goes by compressed bytes, scaled down to the columns in use. It would broadcast
+    millions of ids, and every task would work on a hash table of them all.
+    """
+    limit = _settings(stored.sparkSession).autoBroadcastJoinThreshold()
+    return planned_bytes(stored) * PARQUET_EXPANSION <= limit
+
+
+def hint_if_large(stored: DataFrame, strategy: str = "merge") -> DataFrame:
+    """Give the next join of stored rows a ``strategy``, unless they fit a broadcast unpacked."""
+    return stored if fits_unpacked(stored) else stored.hint(strategy)
+
+
 def pinned_split_bytes(scan: DataFrame) -> int:
     """A size up to which a file scan leaves its files in one piece.
 

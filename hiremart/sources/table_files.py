@@ -17,17 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.operators.merge import ACTION, DELETE, latest_per_key
-from hiremart.operators.sizing import shuffle_partitions
+from hiremart.operators.sizing import PARQUET_EXPANSION, shuffle_partitions
 from hiremart.runtime.filesystem import Location
 from hiremart.sources.manifest import Version
 from hiremart.tables import Table
 
 BUCKET_COLUMN = "job_id"
 
-# A task sorts and joins a bucket unpacked, so its size is reckoned as CSV text. Compressed Parquet
-# holds the same rows in about an eighth of that.
+# A task sorts and joins a bucket unpacked, so its size is reckoned as CSV text.
 BYTES_PER_BUCKET = 64 * 2**20
-PARQUET_EXPANSION = 8
 
 # Spark sees that changes and base are partitioned alike only if the first branch of their union
 # makes the bucket column by renaming another. Change sets therefore hold a copy of it.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hiremart.maintenance.change_feed import current_postings
 from hiremart.marts.opportunity import build_snapshot
 from hiremart.marts.skills import valid_demand
+from hiremart.operators.sizing import hint_if_large
 from hiremart.runtime.scratch import scratch_path
 from hiremart.sources.datasets import read_table, read_tables, scratch_warehouse
 from hiremart.streaming.file_ingest import INGESTED_POSTINGS, file_ingest
@@ -66,12 +67,13 @@ def stream_opportunity_refresh(spark: SparkSession, data_dir: str, waves: int =
 def stream_skill_demand(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Keep the monthly skill demand of the current postings up to date as new pairs arrive."""
     new_pairs, history = _feed(spark, data_dir, NEW_PAIRS)
-    current = current_postings(*read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES))
     warehouse = scratch_warehouse(spark, data_dir)
+    original, changes = read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES)
+    current = current_postings(original, changes, warehouse.buckets)
     warehouse.store({POSTINGS: current, PAIRS: read_table(spark, data_dir, PAIRS)})
     postings, pairs = warehouse.read(POSTINGS), warehouse.read(PAIRS)
     skills = read_table(spark, data_dir, SKILLS)
-    warehouse.store({SKILL_DEMAND: valid_demand(postings, pairs.distinct(), skills)})
+    warehouse.store({SKILL_DEMAND: valid_demand(hint_if_large(postings), pairs.distinct(), skills)})
     replay(warehouse, skill_demand(new_pairs, postings, pairs, skills), history, waves)
     return warehouse.read(SKILL_DEMAND)
 

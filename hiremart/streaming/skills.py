@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremart.functions.dates import hour_start, moment
-from hiremart.maintenance.change_feed import INSERT_OP
+from hiremart.maintenance.change_feed import INSERT_OP, distinct_pairs
 from hiremart.marts.skills import add_to_demand, valid_demand
+from hiremart.operators.sizing import hint_if_large
 from hiremart.runtime.scratch import materialize
 from hiremart.sources.warehouse import Draft
 from hiremart.streaming.sink import StreamJob
@@ -47,16 +48,16 @@ def skill_demand(
     """
 
     def count_new_pairs(draft: Draft, batch: DataFrame) -> None:
-        job_ids = materialize(batch.select("job_id").distinct())
+        sent = distinct_pairs(PAIRS.conform(batch).dropna(), draft.buckets)
+        job_ids = hint_if_large(materialize(sent.select("job_id").distinct()))
 
         def touched(rows: DataFrame) -> DataFrame:
             return rows.join(job_ids, "job_id", "left_semi")
 
         seen = touched(draft.read(STREAMED_PAIRS)).union(touched(counted_pairs))
-        sent = PAIRS.conform(batch).dropna().distinct()
-        unseen = materialize(sent.join(seen, list(PAIRS.key), "left_anti"))
+        unseen = materialize(sent.join(hint_if_large(seen), list(PAIRS.key), "left_anti"))
         draft.append(STREAMED_PAIRS, unseen)
-        add_to_demand(draft, valid_demand(touched(postings), unseen, skills))
+        add_to_demand(draft, valid_demand(hint_if_large(touched(postings)), unseen, skills))
 
     return StreamJob("skill_demand", new_pairs, count_new_pairs, creates=(STREAMED_PAIRS,))
 
