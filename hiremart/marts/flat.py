@@ -24,11 +24,11 @@ def flatten(star: Star) -> DataFrame:
     skills = F.sort_array(F.collect_list(F.struct("skill_type", "skill_name")))
     skills_by_posting = _named_pairs(star).groupBy("job_id").agg(skills.alias("skills"))
     no_skill = F.expr("array(named_struct('skill_type', string(NULL), 'skill_name', string(NULL)))")
-    return FLAT_MART.conform(
-        _with_company(star)
-        .join(skills_by_posting, "job_id", "left")
-        .withColumn("skills_and_types", F.coalesce("skills", no_skill))
-    )
+    # Skills come first: beside the grouped pairs, Spark keeps the partitions of the postings. In a
+    # first join to the companies it would choose its own, and later move the nested rows back.
+    nested = star.postings.join(skills_by_posting, "job_id", "left")
+    nested = nested.withColumn("skills_and_types", F.coalesce("skills", no_skill))
+    return FLAT_MART.conform(_with_company(star._replace(postings=nested)))
 
 
 def posting_skill_rows(star: Star) -> DataFrame:

@@ -6,6 +6,8 @@ import re
 
 import pytest
 
+from hiremart.marts import queries as marts
+from hiremart.marts import sql as marts_sql
 from hiremart.operators.sizing import hint_if_large
 from hiremart.sources.datasets import read_star
 from hiremart.streaming import queries as streaming
@@ -37,3 +39,12 @@ def test_no_task_holds_all_ids_of_a_batch_of_pairs(spark, sample_dir, run_plans)
     demand = streaming.stream_skill_demand(spark, sample_dir, waves=1)
     assert id_broadcasts(run_plans) == []
     assert_matches_sql(demand, streaming_sql.CURRENT_DEMAND, sample_dir)
+
+
+def test_nested_rows_stay_in_fewer_buckets_than_partitions(spark, larger_dir, settings, run_plans):
+    settings({"spark.sql.shuffle.partitions": 7, "spark.sql.autoBroadcastJoinThreshold": "8k"})
+    mart = marts.flat_mart(spark, larger_dir)
+    (build,) = [plan for plan in run_plans if "collect_list" in plan]
+    assert set(re.findall(r"Exchange hashpartitioning\(job_id#\w+, (\d+)\)", build)) == {"2"}
+    assert build.count("partial_collect_list") == 1
+    assert_matches_sql(mart, marts_sql.FLAT_POSTINGS, larger_dir)
