@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.operators.sizing import fits_broadcast, shuffle_partitions
+from hiremart.operators.sizing import fits_broadcast, shuffle_width
 from hiremart.runtime.scratch import materialize
 
 # Every key outside the heaviest thousand holds less than a thousandth of the rows, which adaptive
@@ -89,7 +89,7 @@ def _salt_hot_keys(
 
 def _salt_counts(key_hashes: DataFrame) -> DataFrame:
     """Cut each of the heaviest keys into pieces of a quarter of a shuffle partition."""
-    pieces = 4 * shuffle_partitions(key_hashes.sparkSession)
+    pieces = 4 * shuffle_width(key_hashes.sparkSession)
     counts = key_hashes.groupBy("_key_hash").count()
     total = counts.agg(F.sum("count")).scalar()
     heaviest = counts.orderBy(F.desc("count"), "_key_hash").limit(SALTED_KEYS)

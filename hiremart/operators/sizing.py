@@ -60,6 +60,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The partitions that a shuffle starts with, which a transaction raises to its buckets."""
+    return _settings(spark).numShufflePartitions()
+
+
 def task_count(rows: DataFrame, rows_per_task: int) -> int:
     """Enough tasks to occupy every core and to give each at most ``rows_per_task`` on average.
 

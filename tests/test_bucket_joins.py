@@ -5,11 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hiremart.marts import queries as marts
 from hiremart.marts import sql as marts_sql
+from hiremart.operators.joins import join_lookup
 from hiremart.operators.sizing import hint_if_large
+from hiremart.runtime.session import default_settings
 from hiremart.sources.datasets import read_star
+from hiremart.sources.warehouse import Warehouse
 from hiremart.streaming import queries as streaming
 from hiremart.streaming import sql as streaming_sql
 from tests import test_task_sizes
@@ -48,3 +52,20 @@ def test_nested_rows_stay_in_fewer_buckets_than_partitions(spark, larger_dir, se
     assert set(re.findall(r"Exchange hashpartitioning\(job_id#\w+, (\d+)\)", build)) == {"2"}
     assert build.count("partial_collect_list") == 1
     assert_matches_sql(mart, marts_sql.FLAT_POSTINGS, larger_dir)
+
+
+def test_a_large_employer_is_dealt_out_over_more_tasks_for_more_buckets(spark, tmp_path, settings):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": 1,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+        }
+    )
+    postings = spark.range(8000).selectExpr("id AS job_id", "id DIV 7990 AS company_id")
+    companies = spark.range(2).toDF("company_id")
+    unmerged = default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"})
+    with unmerged, Warehouse(spark, str(tmp_path), buckets=32).transaction():
+        found = join_lookup(postings, companies, ["company_id"], spread_by="job_id")
+        sizes = [rows for _, rows in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 1000
