@@ -10,6 +10,7 @@ from hiremart.maintenance.statements import delete_matching
 from hiremart.operators.constraints import any_null, enforce
 from hiremart.operators.joins import join_lookup
 from hiremart.operators.merge import ACTION, DELETE, latest_per_key
+from hiremart.operators.sizing import hint_if_large
 from hiremart.runtime.scratch import materialize
 from hiremart.runtime.session import run_together
 from hiremart.sources.warehouse import Draft
@@ -38,7 +39,7 @@ def unapplied(draft: Draft, changes: DataFrame) -> DataFrame:
     last = F.col("last_change_id")
     return (
         latest_per_key(changes, POSTINGS.key, "change_id")
-        .join(draft.read(APPLIED_CHANGES), "job_id", "left")
+        .join(hint_if_large(draft.read(APPLIED_CHANGES)), "job_id", "left")
         .where(last.isNull() | (F.col("change_id") > last))
         .drop("last_change_id")
     )

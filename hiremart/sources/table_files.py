@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.operators.merge import ACTION, DELETE, latest_per_key
-from hiremart.operators.sizing import PARQUET_EXPANSION, shuffle_partitions
+from hiremart.operators.sizing import PARQUET_EXPANSION, hint_if_large, shuffle_partitions
 from hiremart.runtime.filesystem import Location
 from hiremart.sources.manifest import Version
 from hiremart.tables import Table
@@ -129,7 +129,10 @@ class TableFiles:
         elif version.base:
             parts["base"] = self._scan(table, [version.base])
         if version.changes:
-            parts["changes"] = self._scan(_change_layout(table), version.changes)
+            parts["changes"] = parts["keys"] = self._scan(_change_layout(table), version.changes)
+            if version.buckets and table.key == (BUCKET_COLUMN,):
+                # Folding keeps the changed keys of one bucket few enough for a hash table.
+                parts["keys"] = hint_if_large(parts["changes"], "shuffle_hash")
         if list(parts) == ["base"]:
             return parts["base"]
         return self._spark.sql(_reconciling_query(table, version), **parts)
@@ -145,7 +148,8 @@ class TableFiles:
             self._create_namespace(namespace)
             if version.buckets:
                 base = self._declare_base(table, version)
-            query = _reconciling_query(table, version).format(base=base, changes=changes)
+            parts = {"base": base, "changes": changes, "keys": changes}
+            query = _reconciling_query(table, version).format(**parts)
             # Unlike CREATE OR REPLACE, ALTER leaves no moment in which the view is missing.
             verb = "ALTER" if self._spark.catalog.tableExists(f"{namespace}.{name}") else "CREATE"
             self._spark.sql(f"{verb} VIEW {namespace}.{name} AS {query}")
@@ -209,12 +213,12 @@ def _change_layout(table: Table) -> Table:
 
 
 def _reconciling_query(table: Table, version: Version) -> str:
-    """The SQL for a version's rows, with placeholders for its ``changes`` and its ``base``."""
+    """A version's rows in SQL, with placeholders for ``base``, ``changes`` and their ``keys``."""
     parts = [_changed_rows(table, version)] if version.changes else []
     if version.base:
         parts.append(f"SELECT {', '.join(table.columns)} FROM {{base}}")
         if not version.appends_only:
-            parts[-1] += f" ANTI JOIN {{changes}} USING ({', '.join(table.key)})"
+            parts[-1] += f" ANTI JOIN {{keys}} USING ({', '.join(table.key)})"
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
     return " UNION ALL ".join(parts) or f"SELECT {nulls} WHERE false"
 

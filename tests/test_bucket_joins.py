@@ -7,17 +7,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from hiremart.maintenance.change_feed import current_postings
 from hiremart.marts import queries as marts
 from hiremart.marts import sql as marts_sql
+from hiremart.marts.opportunity import score_postings
 from hiremart.operators.joins import join_lookup
 from hiremart.operators.sizing import hint_if_large
 from hiremart.runtime.session import default_settings
-from hiremart.sources.datasets import read_star
+from hiremart.sources.datasets import read_star, read_tables
 from hiremart.sources.warehouse import Warehouse
 from hiremart.streaming import queries as streaming
 from hiremart.streaming import sql as streaming_sql
+from hiremart.tables import POSTING_CHANGES, POSTINGS
 from tests import test_task_sizes
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.test_large_plans import plan_of
 
 run_plans = test_task_sizes.run_plans
@@ -69,3 +72,12 @@ def test_a_large_employer_is_dealt_out_over_more_tasks_for_more_buckets(spark, t
         found = join_lookup(postings, companies, ["company_id"], spread_by="job_id")
         sizes = [rows for _, rows in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8000 and max(sizes) < 1000
+
+
+@pytest.mark.usefixtures("small_only_when_packed")
+def test_no_task_of_a_streamed_refresh_holds_all_changed_ids(spark, sample_dir, run_plans):
+    snapshot = streaming.stream_opportunity_refresh(spark, sample_dir, waves=2)
+    assert id_broadcasts(run_plans) == []
+    current = current_postings(*read_tables(spark, sample_dir, POSTINGS, POSTING_CHANGES))
+    tiers = ["job_id", "opportunity_tier"]
+    assert_rows(snapshot.select(tiers), score_postings(current).select(tiers).collect())
