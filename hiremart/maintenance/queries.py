@@ -81,8 +81,9 @@ def delete_with_children(
 
 def merge_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the stored fact table to the current postings, and say what changed in each row."""
-    extract = current_postings(*read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES))
     warehouse = scratch_warehouse(spark, data_dir, POSTINGS)
+    postings, changes = read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES)
+    extract = current_postings(postings, changes, warehouse.buckets)
     return statements.sync_to_extract(warehouse, POSTINGS, extract, unchecked=NOT_YET_DELIVERED)
 
 
@@ -131,7 +132,8 @@ def consolidate_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_only(spark: SparkSession, data_dir: str, action: str) -> DataFrame:
-    extract = current_postings(*read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES))
     warehouse = scratch_warehouse(spark, data_dir, POSTINGS)
+    postings, changes = read_tables(spark, data_dir, POSTINGS, POSTING_CHANGES)
+    extract = current_postings(postings, changes, warehouse.buckets)
     statements.sync_to_extract(warehouse, POSTINGS, extract, [action], NOT_YET_DELIVERED)
     return warehouse.read(POSTINGS)

@@ -7,6 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from hiremart.maintenance import queries as maintenance
+from hiremart.maintenance import sql as maintenance_sql
 from hiremart.maintenance.change_feed import current_postings
 from hiremart.marts import queries as marts
 from hiremart.marts import sql as marts_sql
@@ -81,3 +83,10 @@ def test_no_task_of_a_streamed_refresh_holds_all_changed_ids(spark, sample_dir,
     current = current_postings(*read_tables(spark, sample_dir, POSTINGS, POSTING_CHANGES))
     tiers = ["job_id", "opportunity_tier"]
     assert_rows(snapshot.select(tiers), score_postings(current).select(tiers).collect())
+
+
+@pytest.mark.usefixtures("small_only_when_packed")
+def test_no_task_of_an_inserting_merge_holds_all_changed_ids(spark, sample_dir, run_plans):
+    merged = maintenance.merge_insert_new(spark, sample_dir)
+    assert id_broadcasts([*run_plans, plan_of(merged)]) == []
+    assert_matches_sql(merged, maintenance_sql.POSTINGS_WITH_NEW_ONES, sample_dir)
