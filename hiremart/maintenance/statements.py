@@ -17,6 +17,7 @@ from hiremart.maintenance.screening import Screen, StatementRefused
 from hiremart.operators import merge
 from hiremart.operators.constraints import enforce, key_violations
 from hiremart.operators.ordering import Order, number_rows
+from hiremart.operators.sizing import hint_if_large
 from hiremart.runtime.scratch import materialize
 from hiremart.sources.warehouse import Draft, Warehouse
 from hiremart.tables import Table, children_of
@@ -146,7 +147,7 @@ def sync_to_extract(
             deleted.unreferenced(children).sound_rows()
         draft.apply(table, applied)
     affected = changes.select(*table.key, action, "changed_columns")
-    unchanged = stored.join(affected, list(table.key), "left_anti")
+    unchanged = stored.join(hint_if_large(changes), list(table.key), "left_anti")
     return affected.union(unchanged.select(*table.key, F.lit(merge.UNCHANGED), F.lit(None)))
 
 

@@ -90,3 +90,11 @@ def test_no_task_of_an_inserting_merge_holds_all_changed_ids(spark, sample_dir,
     merged = maintenance.merge_insert_new(spark, sample_dir)
     assert id_broadcasts([*run_plans, plan_of(merged)]) == []
     assert_matches_sql(merged, maintenance_sql.POSTINGS_WITH_NEW_ONES, sample_dir)
+
+
+@pytest.mark.usefixtures("small_only_when_packed")
+def test_a_full_merge_lists_its_unchanged_rows_bucket_by_bucket(spark, sample_dir, run_plans):
+    actions = maintenance.merge_sync(spark, sample_dir)
+    assert id_broadcasts([*run_plans, plan_of(actions)]) == []
+    assert "Bucketed: true" in plan_of(actions)
+    assert_matches_sql(actions, maintenance_sql.SYNC_ACTIONS, sample_dir)
