@@ -37,12 +37,15 @@ def settings(spark) -> Iterator:
 
     def change(values: dict[str, object]) -> None:
         for name, value in values.items():
-            previous.setdefault(name, spark.conf.get(name))
+            previous.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in previous.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
